@@ -1,27 +1,25 @@
 """Strict date parsing, and clock arithmetic that ignores the session's time zone."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-@dataclass(frozen=True)
-class DateFormat:
-    """A Spark date pattern, and optionally a regular expression that the whole text must match.
+def day_month_year(text: Column) -> Column:
+    """Read dates such as ``4/3/24`` and ``04/03/24``, in the years 2000 to 2099.
 
-    Patterns alone are lenient about field widths: ``d`` reads ``004`` as a day.
+    Null for any other text and for days that do not exist. ``try_to_date`` is lenient about
+    field widths, and takes over twice as long as this cast of the reordered fields.
     """
 
-    pattern: str
-    shape: str | None = None
+    def fields(source: Column, count: int) -> Column:
+        return F.substring_index(source, "/", count)
 
-    def parse(self, text: Column) -> Column:
-        """The date, or null for text in another format or a day that does not exist."""
-        date = F.try_to_date(text, self.pattern)
-        return F.when(text.rlike(rf"^(?:{self.shape})\z"), date) if self.shape else date
+    day, month, year = fields(text, 1), fields(fields(text, 2), -1), fields(text, -1)
+    iso = F.concat(F.lit("20"), F.concat_ws("-", year, month, day))
+    return F.when(text.rlike(_DAY_MONTH_YEAR), iso.try_cast("date"))
 
 
 def span_days(first: Column, last: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from finishline.functions.numbers import ratio_or_zero
+from finishline.functions.sql_text import double_literal, quoted
 
 DECISION_THRESHOLD = 0.5
 CELLS = ("tp", "fp", "fn", "tn")
@@ -21,9 +22,10 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def linear_margin(intercept: float | Column, slopes: Mapping[str, float | Column]) -> Column:
+def linear_margin(intercept: float, slopes: Mapping[str, float]) -> Column:
     """``intercept + sum(slope * column)`` over the named columns."""
-    return sum((F.col(name) * slope for name, slope in slopes.items()), F.lit(intercept))
+    terms = (f"{quoted(name)} * {double_literal(slope)}" for name, slope in slopes.items())
+    return F.expr(" + ".join([double_literal(intercept), *terms]))
 
 
 def nine_decimals(score: Column) -> Column:
@@ -31,7 +33,7 @@ def nine_decimals(score: Column) -> Column:
 
     Unlike ``round``, this does not build a big decimal for every row.
     """
-    return F.rint(score * 1e9) / 1e9
+    return F.floor(score * 1e9 + 0.5) / 1e9
 
 
 def decide(score: Column, threshold: float = DECISION_THRESHOLD) -> Column:

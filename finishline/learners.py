@@ -1,11 +1,14 @@
 """The rules of the learner export, and the views of it that most jobs start from."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.functions.dates import DateFormat
+from finishline.functions.dates import day_month_year
 from finishline.functions.numbers import is_finite
 from finishline.functions.scores import is_binary, linear_margin, nine_decimals, sigmoid
+from finishline.models.training_set import TrainingSet, prepared
 from finishline.operators.cleaning import CleaningRules, clean
 from finishline.operators.features import FeatureRules, add_features, all_finite
 from finishline.operators.splitting import HashSplit
@@ -34,12 +37,9 @@ CLEANING = CleaningRules(
     },
 )
 
-# Dates in the export are day/month/year, with two digits for the years 2000 to 2099.
-EXPORT_DATES = DateFormat("d/M/yy", shape="[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}")
-
 ENGAGEMENT = FeatureRules(
     dates={"start_dt": "start_time_di", "last_dt": "last_event_di"},
-    date_format=EXPORT_DATES,
+    parse_date=day_month_year,
     spans={"active_span_days": ("start_dt", "last_dt")},
     rates={
         "video_per_day": ("nplay_video", "ndays_act"),
@@ -114,9 +114,23 @@ def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_features(spread(read_records(spark, data_dir)))
+    return engagement_features(spread(read_records(spark, data_dir), by="row_id"))
+
+
+def read_scorable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorable(spread(read_records(spark, data_dir), by="row_id"))
 
 
 def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records labelled 0 or 1 that the scorecard can score, with their ``score``."""
     return with_scorecard(read_records(spark, data_dir).where(is_binary(LABEL) & fits_scorecard()))
+
+
+def training_set(
+    spark: SparkSession, data_dir: str, *keep: str
+) -> AbstractContextManager[TrainingSet]:
+    """The completion model's train and test rows, cached for a ``with`` block.
+
+    ``keep`` names the columns to carry besides the label and the features.
+    """
+    return prepared(SPLIT(read_features(spark, data_dir)), LABEL, FEATURES, BARRED, keep)

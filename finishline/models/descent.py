@@ -23,26 +23,26 @@ def descent_trace(
     if data.train_counts.total == 0:
         return small_frame(spark, [], _TRACE)
 
-    standardised = data.standardised()
-    examples = data.train.withColumns(standardised)
+    features = data.features
+    examples = data.train.select(data.label, "class_weight", *data.standardised())
     margin, label, weight = F.col("margin"), F.col(data.label), F.col("class_weight")
     log_loss = F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))
     error = F.col("error")
     weighted_means = [
         F.sum(weight * value) / F.sum(weight)
-        for value in (log_loss, error, *(error * F.col(name) for name in standardised))
+        for value in (log_loss, error, *(error * F.col(name) for name in features))
     ]
 
-    intercept, slopes, trace = 0.0, [0.0] * len(standardised), []
+    intercept, slopes, trace = 0.0, [0.0] * len(features), []
     for iteration in range(iterations + 1):
         loss, intercept_gradient, *gradients = (
-            examples.withColumn("margin", linear_margin(intercept, dict(zip(standardised, slopes))))
+            examples.withColumn("margin", linear_margin(intercept, dict(zip(features, slopes))))
             .withColumn("error", sigmoid(margin) - label)
             .agg(*weighted_means)
             .first()
         )
         objective = loss + strength / 2 * sum(slope**2 for slope in slopes)
-        terms = zip([*data.features, INTERCEPT], [*slopes, intercept])
+        terms = zip([*features, INTERCEPT], [*slopes, intercept])
         trace += [(iteration, term, coefficient, objective) for term, coefficient in terms]
         intercept -= step * intercept_gradient
         slopes = [

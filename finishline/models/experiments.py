@@ -1,37 +1,52 @@
-"""Comparisons between models. Fits run side by side, and all are measured in one query."""
+"""Comparisons between models. The rivals share their passes over the train and the test rows."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import product
-from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.functions.scores import HEADLINE_METRICS
-from finishline.models.logistic import Penalty, fit_logistic
+from finishline.models.logistic import LogisticModel, Penalty, fit_logistic
 from finishline.models.training_set import TrainingSet
 from finishline.models.trees import fit_boosted_trees, fit_forest
-from finishline.operators.balancing import ClassCounts, downsample, oversample
+from finishline.models.variants import Variant, fit_variants, refit
+from finishline.operators.balancing import mark_downsample
 from finishline.operators.evaluation import classification_metrics
 from finishline.operators.outcomes import class_counts
-from finishline.operators.splitting import TEST, TRAIN
 from finishline.runtime import evaluate_now, in_parallel, small_frame
 
 PENALTY_GRID = tuple(Penalty(*pair) for pair in product((0.001, 0.01, 0.1), (0.0, 0.5)))
 
+_TUNING = (
+    "strength double, l1_share double, n_train long, mean_auc double, is_best boolean, "
+    "test_auc double"
+)
+
+
+def held_out_metrics(data: TrainingSet, model: LogisticModel) -> DataFrame:
+    """The model's one row of :func:`classification_metrics` on the test rows, evaluated."""
+    scored = data.test.select(data.label, model.probability().alias("score"))
+    return evaluate_now(classification_metrics(scored, data.label))
+
 
 def compare_families(data: TrainingSet) -> DataFrame:
     """The three model families and always predicting dropout, on the same test rows."""
-    fits = {"logistic": fit_logistic, "random_forest": fit_forest, "boosted_trees": fit_boosted_trees}
-    models = in_parallel(data.rows.sparkSession, lambda fit: fit(data), fits.values())
-    predictions = {name: model.predict(data.test) for name, model in zip(fits, models)}
-    predictions["always_dropout"] = data.test.withColumn("probability", F.lit(0.0))
+    logistic, forest, boosted = in_parallel(
+        data.rows.sparkSession, lambda fit: fit(data), [fit_logistic, fit_forest, fit_boosted_trees]
+    )
+    test = forest.with_probability(boosted.with_probability(data.test, "boosted"), "forest")
+    scores = {
+        "logistic": logistic.probability(),
+        "random_forest": F.col("forest"),
+        "boosted_trees": F.col("boosted"),
+        "always_dropout": F.lit(0.0),
+    }
     best_first = Window.orderBy(F.desc("roc_auc"), "name")
-    return _measure(predictions, data.label).select(
+    return _measure(test, data.label, scores).select(
         F.col("name").alias("model_name"),
-        F.lit(data.train_counts.total).cast("bigint").alias("n_train"),
+        _train_size(data),
         "n_test",
         *HEADLINE_METRICS,
         "recall_completed",
@@ -40,53 +55,46 @@ def compare_families(data: TrainingSet) -> DataFrame:
 
 
 def compare_balancing(data: TrainingSet, key: str) -> DataFrame:
-    """Class weights against no balancing and both kinds of resampling. Test rows are untouched."""
-    data.require_both_classes()
-    spark, label, counts = data.rows.sparkSession, data.label, data.train_counts
-
-    def unweighted(train: DataFrame) -> TrainingSet:
-        rows = train.withColumn("class_weight", F.lit(1.0))
-        return replace(data, rows=rows, train_counts=ClassCounts.of(train, label))
+    """Class weights against no balancing and both kinds of resampling. Test rows are untouched.
 
-    strategies = {
-        "class_weights": lambda: data,
-        "none": lambda: unweighted(data.train),
-        "downsample": lambda: unweighted(downsample(data.train, label, key, counts)),
-        "oversample": lambda: unweighted(oversample(data.train, label, counts)),
+    A resampled table is fitted as the number of copies of each row, so it is never built.
+    """
+    data.require_both_classes()
+    label, counts = data.label, data.train_counts
+    copies = {
+        "class_weights": F.lit(1),
+        "none": F.lit(1),
+        "downsample": F.col("drawn").cast("int"),
+        "oversample": counts.copies(label),
     }
-
-    def attempt(name: str) -> tuple[tuple, DataFrame]:
-        balanced = strategies[name]()
-        size = (name, balanced.train_counts.total, balanced.train_counts.completed)
-        return size, fit_logistic(balanced).predict(data.test)
-
-    sizes, predictions = zip(*in_parallel(spark, attempt, strategies))
-    return (
-        small_frame(spark, sizes, "name string, n_train long, n_train_completed long")
-        .join(_measure(dict(zip(strategies, predictions)), label), "name")
-        .withColumnRenamed("name", "strategy")
+    train = mark_downsample(data.train, label, key, counts).withColumns(copies)
+    variants = {name: Variant(weight=name) for name in copies} | {"class_weights": Variant()}
+    sizes = (
+        train.unpivot(label, list(copies), "name", "copies")
+        .groupBy("name")
+        .agg(
+            F.sum("copies").alias("n_train"),
+            F.sum(F.col("copies") * F.col(label)).alias("n_train_completed"),
+        )
     )
+    metrics = _try_variants(replace(data, rows=train), variants, data.test)
+    return evaluate_now(sizes).join(metrics, "name").withColumnRenamed("name", "strategy")
 
 
-def ablate(data: TrainingSet, suspects: Sequence[str]) -> DataFrame:
+def add_each(data: TrainingSet, suspects: Sequence[str]) -> DataFrame:
     """Test metrics without the ``suspects`` among the features, with each one, and with all."""
-    honest = [name for name in data.features if name not in suspects]
-    additions = {"none": [], **{name: [name] for name in suspects}, "all": list(suspects)}
+    additions = {"none": (), **{name: (name,) for name in suspects}, "all": suspects}
+    variants = {
+        name: Variant(without=tuple(other for other in suspects if other not in added))
+        for name, added in additions.items()
+    }
+    return _gains_over_none(data, variants).withColumnRenamed("name", "added")
 
-    def predict(added: list[str]) -> DataFrame:
-        scaling = {name: data.scaling[name] for name in honest + added}
-        return fit_logistic(replace(data, scaling=scaling)).predict(data.test)
 
-    predictions = in_parallel(data.rows.sparkSession, predict, additions.values())
-    metrics = _measure(dict(zip(additions, predictions)), data.label)
-    baseline = metrics.where(F.col("name") == "none").select("roc_auc").scalar()
-    return metrics.select(
-        F.col("name").alias("added"),
-        F.lit(data.train_counts.total).cast("bigint").alias("n_train"),
-        "n_test",
-        *HEADLINE_METRICS,
-        (F.col("roc_auc") - baseline).alias("auc_gain"),
-    )
+def remove_each(data: TrainingSet) -> DataFrame:
+    """Test metrics with all features, and refitted without each one in turn."""
+    variants = {"none": Variant(), **{name: Variant(without=(name,)) for name in data.features}}
+    return _gains_over_none(data, variants).withColumnRenamed("name", "removed")
 
 
 def tune_penalty(
@@ -98,59 +106,70 @@ def tune_penalty(
     which MLlib's ``CrossValidator`` cannot do. Ties go to the stronger, then the smoother penalty.
     """
     data.require_both_classes()
-    spark = data.rows.sparkSession
-    trials = list(product(grid, _rotations(data, folds)))
-
-    def validate(trial: tuple[Penalty, TrainingSet]) -> DataFrame:
-        penalty, rotation = trial
-        return fit_logistic(rotation, penalty).predict(rotation.test)
-
-    areas = {penalty: [] for penalty in grid}
-    if trials:
-        predictions = in_parallel(spark, validate, trials)
-        numbered = {str(number): scored for number, scored in enumerate(predictions)}
-        for measured in _measure(numbered, data.label).collect():
-            penalty, _ = trials[int(measured["name"])]
-            areas[penalty].append(measured["roc_auc"])
-    mean_area = {penalty: fmean(found) if found else None for penalty, found in areas.items()}
-
-    best = max(grid, key=lambda p: (mean_area[p] or 0.0, p.strength, -p.l1_share))
-    test_area = _measure({"best": validate((best, data))}, data.label).first()["roc_auc"]
-    return small_frame(
-        spark,
-        [
-            (*p, data.train_counts.total, mean_area[p], p == best, test_area if p == best else None)
-            for p in grid
-        ],
-        "strength double, l1_share double, n_train long, mean_auc double, is_best boolean, "
-        "test_auc double",
+    fold = F.col("fold")
+    train = data.train.withColumn("fold", F.coalesce(F.col("bucket") % folds, F.lit(0)))
+    rotations = {number: f"without_fold_{number}" for number in _usable_folds(train, data)}
+    weights = {
+        name: F.when(fold == number, 0.0).otherwise(F.col("class_weight"))
+        for number, name in rotations.items()
+    }
+    variants = [Variant(name, penalty) for name, penalty in product(weights, grid)]
+    models = fit_variants(replace(data, rows=train.withColumns(weights)), variants)
+
+    def out_of_fold(penalty: Penalty) -> Column:
+        return F.coalesce(
+            *(
+                F.when(fold == number, models[Variant(name, penalty)].probability())
+                for number, name in rotations.items()
+            )
+        )
+
+    mean_area = dict.fromkeys(grid)
+    if rotations:
+        scores = F.posexplode(F.array(*map(out_of_fold, grid))).alias("setting", "score")
+        scored = train.where(fold.isin(*rotations)).select("fold", data.label, scores)
+        areas = classification_metrics(scored, data.label, by=["setting", "fold"])
+        for setting, area in areas.groupBy("setting").avg("roc_auc").collect():
+            mean_area[grid[setting]] = area
+
+    # Rounding keeps the order in which equal areas were added up from deciding a tie.
+    best = max(grid, key=lambda p: (round(mean_area[p] or 0.0, 12), p.strength, -p.l1_share))
+    nearby = next((models[variant] for variant in variants if variant.penalty == best), None)
+    winner = refit(data, nearby, best) if nearby else fit_logistic(data, best)
+    test_area = {best: held_out_metrics(data, winner).first()["roc_auc"]}
+    rows = [(*p, winner.n_train, mean_area[p], p == best, test_area.get(p)) for p in grid]
+    return small_frame(train.sparkSession, rows, _TUNING)
+
+
+def _usable_folds(train: DataFrame, data: TrainingSet) -> list[int]:
+    """The folds that hold some, but not all, rows of each class."""
+    folds = train.groupBy("fold").agg(*class_counts(data.label)).collect()
+    counts = data.train_counts
+    return sorted(
+        fold
+        for fold, dropout, completed in folds
+        if 0 < dropout < counts.dropout and 0 < completed < counts.completed
     )
 
 
-def _rotations(data: TrainingSet, folds: int) -> list[TrainingSet]:
-    """The train rows split again, once per fold that leaves both classes on both sides."""
-    fold = F.coalesce(F.col("bucket") % folds, F.lit(0))
-    per_fold = data.train.groupBy(fold).agg(*class_counts(data.label)).collect()
-    rotations = []
-    for number, dropout, completed in sorted(per_fold):
-        held = ClassCounts(dropout, completed)
-        rest = ClassCounts(data.train_counts.dropout - dropout, data.train_counts.completed - completed)
-        if held.has_both and rest.has_both:
-            rows = data.train.withColumn("side", F.when(fold == number, TEST).otherwise(TRAIN))
-            rotations.append(replace(data, rows=rows, train_counts=rest, test_counts=held))
-    return rotations
-
-
-def _measure(predictions: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """One evaluated row per ``name``, with null metrics if it has no rows."""
-    scored = reduce(
-        DataFrame.union,
-        (
-            rows.select(F.lit(name).alias("name"), label, F.col("probability").alias("score"))
-            for name, rows in predictions.items()
-        ),
-    )
-    names = small_frame(scored.sparkSession, zip(predictions), "name string")
+def _gains_over_none(data: TrainingSet, variants: Mapping[str, Variant]) -> DataFrame:
+    metrics = _try_variants(data, variants, data.test)
+    baseline = metrics.where(F.col("name") == "none").select("roc_auc").scalar()
+    gain = (F.col("roc_auc") - baseline).alias("auc_gain")
+    return metrics.select("name", _train_size(data), "n_test", *HEADLINE_METRICS, gain)
+
+
+def _try_variants(data: TrainingSet, variants: Mapping[str, Variant], test: DataFrame) -> DataFrame:
+    models = fit_variants(data, variants.values())
+    scores = {name: models[variant].probability() for name, variant in variants.items()}
+    return _measure(test, data.label, scores)
+
+
+def _measure(test: DataFrame, label: str, scores: Mapping[str, Column]) -> DataFrame:
+    """One evaluated row per ``name`` in ``scores``, with null metrics if there are no rows."""
+    wide = test.select(label, *(score.alias(name) for name, score in scores.items()))
+    scored = wide.unpivot(label, list(scores), "name", "score")
+    names = small_frame(test.sparkSession, zip(scores), "name string")
     metrics = names.join(classification_metrics(scored, label, by=["name"]), "name", "left")
     return evaluate_now(
         metrics.select(
@@ -160,3 +179,7 @@ def _measure(predictions: Mapping[str, DataFrame], label: str) -> DataFrame:
             F.try_divide("tp", F.col("tp") + F.col("fn")).alias("recall_completed"),
         )
     )
+
+
+def _train_size(data: TrainingSet) -> Column:
+    return F.lit(data.train_counts.total).cast("bigint").alias("n_train")

@@ -1,16 +1,16 @@
 """Class-weighted logistic regression: fitted by MLlib, stored as a table, scored in SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.errors import MissingModelError
 from finishline.functions.scores import decide, linear_margin, sigmoid
-from finishline.models.training_set import Scale, TrainingSet, as_vector
+from finishline.models.training_set import Scale, TrainingSet
 from finishline.runtime import small_frame
 from finishline.sources.tables import is_written, read_table, write_table
 
@@ -42,6 +42,17 @@ class LogisticModel:
     intercept: float
     n_train: int
 
+    @classmethod
+    def at(cls, point: Sequence[float], data: TrainingSet) -> "LogisticModel":
+        """The model of ``data`` with this intercept and these coefficients."""
+        intercept, *coefficients = point
+        by_name = dict(zip(data.features, coefficients, strict=True))
+        return cls(data.scaling, by_name, intercept, data.train_counts.total)
+
+    def point(self, features: Sequence[str]) -> list[float]:
+        """The intercept, followed by the coefficients of ``features``."""
+        return [self.intercept, *(self.coefficients[name] for name in features)]
+
     def unscaled(self) -> tuple[float, dict[str, float]]:
         """The same model as an intercept and slopes on the features as they are."""
         slopes = {
@@ -52,8 +63,21 @@ class LogisticModel:
         return self.intercept - shift, slopes
 
     def probability(self) -> Column:
+        """The chance of completion, as an expression over the feature columns."""
         return sigmoid(linear_margin(*self.unscaled()))
 
+    def contributions(self) -> Column:
+        """An array of what each ``feature`` adds to the ``log_odds`` of an average train row."""
+        return F.array(
+            *(
+                F.struct(
+                    (scale.standardise(name) * self.coefficients[name]).alias("log_odds"),
+                    F.lit(name).alias("feature"),
+                )
+                for name, scale in self.scaling.items()
+            )
+        )
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to a batch or a stream of feature rows."""
         scored = rows.withColumn("probability", self.probability())
@@ -92,11 +116,12 @@ class LogisticModel:
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
         if not cls.is_saved(spark, folder):
             raise MissingModelError(f"no completion model has been saved in {folder}")
-        return cls.from_terms(read_table(spark, folder, MODEL_TABLE))
+        return cls.from_terms(read_table(spark, folder, MODEL_TABLE).collect())
 
     @classmethod
-    def from_terms(cls, terms: DataFrame) -> "LogisticModel":
-        *features, intercept = sorted(terms.collect(), key=lambda term: term.position)
+    def from_terms(cls, terms: Sequence[Row]) -> "LogisticModel":
+        """The inverse of :meth:`terms`."""
+        *features, intercept = sorted(terms, key=lambda term: term.position)
         return cls(
             scaling={row.term: Scale(row.feature_mean, row.feature_std) for row in features},
             coefficients={row.term: row.coefficient for row in features},
@@ -111,23 +136,20 @@ def fit_logistic(data: TrainingSet, penalty: Penalty = Penalty()) -> LogisticMod
     MLlib centres and scales its input itself. It is given the features as they are, and its
     answer is restated for the training set's scaling.
     """
-    data.require_both_classes()
-    varying = [F.col(name) if scale.std else F.lit(0.0) for name, scale in data.scaling.items()]
-    examples = data.train.select(data.label, "class_weight", as_vector(varying).alias("features"))
-    n_train = data.train_counts.total
-    fitted = LogisticRegression(
-        labelCol=data.label,
+    varying = [name if scale.std else F.lit(0.0) for name, scale in data.scaling.items()]
+    tasks = 1 + data.train_counts.total // _MIN_ROWS_PER_TASK
+    fitted = mllib_estimator(penalty).fit(data.mllib_examples(varying).coalesce(tasks))
+
+    slopes = list(zip(fitted.coefficients.toArray().tolist(), data.scaling.values()))
+    intercept = fitted.intercept + sum(slope * scale.mean for slope, scale in slopes)
+    return LogisticModel.at([intercept, *(slope * scale.std for slope, scale in slopes)], data)
+
+
+def mllib_estimator(penalty: Penalty = Penalty()) -> LogisticRegression:
+    """MLlib's logistic regression with the settings of the completion model."""
+    return LogisticRegression(
         weightCol="class_weight",
         regParam=penalty.strength,
         elasticNetParam=penalty.l1_share,
         maxIter=MAX_ITERATIONS,
-    ).fit(examples.coalesce(1 + n_train // _MIN_ROWS_PER_TASK))
-
-    slopes = dict(zip(data.features, fitted.coefficients.toArray().tolist()))
-    shift = sum(slopes[name] * scale.mean for name, scale in data.scaling.items())
-    return LogisticModel(
-        scaling=data.scaling,
-        coefficients={name: slopes[name] * scale.std for name, scale in data.scaling.items()},
-        intercept=fitted.intercept + shift,
-        n_train=n_train,
     )

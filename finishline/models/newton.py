@@ -1,15 +1,17 @@
-"""The in-task arithmetic of per-group logistic regression: Newton steps from additive sums.
+"""The in-task arithmetic of fitting many logistic regressions at once.
 
-Frames of examples have the columns ``group``, ``shard``, ``label``, ``weight`` and then the
-features. A point is an intercept followed by one slope per feature.
+A Newton step needs only sums over rows, so tasks report those and Spark adds them up. A point
+is an intercept followed by one coefficient per feature. A design matrix has a row of ones and
+then a row per feature.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Executors receive this module with the task, so the package need not be installed on them.
@@ -20,6 +22,7 @@ MAX_STEPS = 100
 # A step that promises less than this is the last: Newton's method then squares the error.
 _SMALL_GAIN = 1e-6
 _ROUNDING = 1e-12
+_MAX_SWEEPS = 1000
 
 
 class Search(NamedTuple):
@@ -27,24 +30,43 @@ class Search(NamedTuple):
 
     point: np.ndarray
     best: np.ndarray
-    objective: float
-    done: bool
+    objective: float = np.inf
+    done: bool = False
 
 
-def fit_whole_group(examples: pd.DataFrame, start: list[float], strength: float) -> pd.DataFrame:
+def variant_sums(
+    batches: Iterator[pa.RecordBatch],
+    features: Sequence[str],
+    trials: Sequence[tuple[str, np.ndarray]],
+) -> Iterator[pa.RecordBatch]:
+    """A partition's sums for every trial (a weight column and a point), numbered by ``slot``."""
+    total = None
+    for batch in batches:
+        design, label = _design(batch, features), np.asarray(batch["label"], float)
+        parts = [_sums(point, design, label, np.asarray(batch[name])) for name, point in trials]
+        total = np.concatenate(parts) + (0.0 if total is None else total)
+    if total is not None:
+        yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
+
+
+def fit_whole_group(
+    examples: pd.DataFrame, features: Sequence[str], start: Sequence[float], strength: float
+) -> pd.DataFrame:
     """Run the search to its end on a group that fits in one task."""
-    arrays = _arrays(examples)
-    search = Search(np.array(start), np.array(start), np.inf, False)
+    arrays = _arrays(examples, features)
+    search = Search(np.array(start), np.array(start))
     for _ in range(MAX_STEPS):
-        search = _advance(search, _sums(search.point, *arrays), strength)
+        search = advance(search, _sums(search.point, *arrays), strength)
         if search.done:
             break
     return pd.DataFrame({"group": [examples["group"].iloc[0]], "point": [search.point]})
 
 
-def shard_sums(examples: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFrame:
+def shard_sums(
+    examples: pd.DataFrame, searches: pd.DataFrame, features: Sequence[str]
+) -> pd.DataFrame:
     """One shard's sums at its group's current point. No row if that search has ended."""
-    sums = [_sums(point, *_arrays(examples)) for point in searches["point"]]
+    sums = [_sums(point, *_arrays(examples, features)) for point in searches["point"]]
     return pd.DataFrame({"group": searches["group"], "sums": pd.Series(sums, dtype=object)})
 
 
@@ -52,50 +74,88 @@ def advance_searches(batches: Iterator[pd.DataFrame], strength: float) -> Iterat
     """Take one step for each row, which holds a :class:`Search` and its group's ``sums``."""
     for batch in batches:
         steps = [
-            _advance(Search(row.point, row.best, row.objective, row.done), row.sums, strength)
+            advance(Search(row.point, row.best, row.objective), row.sums, strength)
             for row in batch.itertuples()
         ]
         yield batch.drop(columns="sums").assign(**pd.DataFrame(steps, index=batch.index))
 
 
-def _arrays(examples: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    features = examples.drop(columns=["group", "shard", "label", "weight"]).to_numpy(float)
-    design = np.column_stack([np.ones(len(examples)), features])
-    return design, examples["label"].to_numpy(float), examples["weight"].to_numpy(float)
+def advance(
+    search: Search,
+    sums: np.ndarray,
+    strength: float,
+    l1_share: float = 0.0,
+    allowed: Sequence[bool] | bool = True,
+) -> Search:
+    """A Newton step from ``search.point``, or half-way back if that point made things worse.
+
+    As in MLlib, the penalty applies to coefficients times their feature's weighted spread.
+    A feature that is constant, or not ``allowed``, gets the coefficient 0.
+    """
+    point, means = search.point, sums / sums[1]
+    mean, mean_square, gradient, *hessian = means[1:].reshape(-1, len(point))
+    hessian, variance = np.array(hessian), (mean_square - mean**2)[1:]
+    free = 1 + np.flatnonzero((variance > _ROUNDING * mean_square[1:]) & allowed)
+    spread = np.sqrt(variance[free - 1])
+
+    lasso, ridge = strength * l1_share, strength * (1 - l1_share)
+    scaled = point[free] * spread
+    objective = means[0] + lasso * np.abs(scaled).sum() + ridge * (scaled @ scaled) / 2
+    if not objective <= search.objective + _ROUNDING:
+        return search._replace(point=(search.best + point) / 2)
 
+    # The intercept is not penalised, so it is eliminated first and recovered afterwards.
+    pull, pivot, coupling = hessian @ point - gradient, hessian[0, 0] + _ROUNDING, hessian[0, free]
+    curvature = hessian[np.ix_(free, free)] - np.outer(coupling, coupling) / pivot
+    curvature = curvature / np.outer(spread, spread) + (ridge + _ROUNDING) * np.eye(len(free))
+    solved = _minimise(curvature, (pull[free] - coupling * pull[0] / pivot) / spread, lasso, scaled)
+
+    target = np.zeros_like(point)
+    target[free] = solved / spread
+    target[0] = (pull[0] - coupling @ target[free]) / pivot
+    gain = (target - point) @ hessian @ (target - point) + ridge * np.square(solved - scaled).sum()
+    return Search(target, point, objective, bool(gain < _SMALL_GAIN))
+
+
+def _minimise(matrix: np.ndarray, pull: np.ndarray, lasso: float, start: np.ndarray) -> np.ndarray:
+    """Minimise ``x @ matrix @ x / 2 - pull @ x + lasso * sum(abs(x))``.
+
+    The lasso term calls for coordinate descent (Friedman, Hastie and Tibshirani, 2010).
+    """
+    if not lasso:
+        return np.linalg.solve(matrix, pull)
+    x = start.copy()
+    for _ in range(_MAX_SWEEPS):
+        before = x.copy()
+        for place, row in enumerate(matrix):
+            force = pull[place] - row @ x + row[place] * x[place]
+            x[place] = (force - min(max(force, -lasso), lasso)) / row[place]
+        if np.square(x - before).sum() < _ROUNDING:
+            break
+    return x
 
-def _sums(point: np.ndarray, design: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weighted sums of the loss, the features, their squares, the gradient and the Hessian."""
-    margin = design @ point
-    chance = (1 + np.tanh(margin / 2)) / 2
-    return np.concatenate(
-        [
-            [weight @ (np.logaddexp(0, margin) - label * margin)],
-            weight @ design,
-            weight @ design**2,
-            (weight * (chance - label)) @ design,
-            ((design.T * (weight * chance * (1 - chance))) @ design).ravel(),
-        ]
-    )
 
+def _design(examples: pd.DataFrame | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    return np.array([np.ones(len(examples)), *(np.asarray(examples[name]) for name in features)])
 
-def _advance(search: Search, sums: np.ndarray, strength: float) -> Search:
-    """A Newton step from ``search.point``, or half-way back if that point made things worse."""
-    point, total_weight = search.point, sums[1]
-    mean, mean_square, gradient, *hessian = (sums[1:] / total_weight).reshape(-1, len(point))
 
-    # A slope is penalised by its feature's variance. A constant feature only duplicates the
-    # intercept, and any positive penalty pins its slope to 0.
-    variance = mean_square - mean**2
-    ridge = strength * np.where(variance > _ROUNDING * mean_square, variance, 1 + mean_square)
-    ridge[0] = 0.0
+def _arrays(examples: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, ...]:
+    return _design(examples, features), *(examples[c].to_numpy(float) for c in ("label", "weight"))
 
-    objective = sums[0] / total_weight + ridge @ point**2 / 2
-    if not objective <= search.objective + _ROUNDING:
-        return search._replace(point=(search.best + point) / 2)
 
-    gradient, hessian = gradient + ridge * point, np.array(hessian) + np.diag(ridge)
-    hessian[0, 0] += _ROUNDING
-    unit = np.sqrt(hessian.diagonal())
-    step = np.linalg.solve(hessian / np.outer(unit, unit), gradient / unit) / unit
-    return Search(point - step, point, objective, bool(gradient @ step < _SMALL_GAIN))
+def _sums(
+    point: np.ndarray, design: np.ndarray, label: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """Weighted sums of the loss, the design, its squares, the gradient and the Hessian."""
+    margin = point @ design
+    decay = np.exp(-np.abs(margin))
+    chance = np.where(margin > 0, 1.0, decay) / (1 + decay)
+    return np.concatenate(
+        [
+            [weight @ (np.maximum(margin, 0) - label * margin + np.log1p(decay))],
+            design @ weight,
+            np.square(design) @ weight,
+            design @ (weight * (chance - label)),
+            ((design * (weight * decay / np.square(1 + decay))) @ design.T).ravel(),
+        ]
+    )

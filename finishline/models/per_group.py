@@ -7,14 +7,12 @@ report additive sums, Spark adds them up per group, and the coefficients stay in
 Both ways use every row and reach the same optimum.
 """
 
-import math
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finishline.functions.scores import decide, linear_margin, sigmoid
+from finishline.functions.scores import decide, sigmoid
 from finishline.models import newton
 from finishline.models.logistic import LogisticModel, Penalty
 from finishline.models.training_set import TrainingSet
@@ -35,8 +33,8 @@ def fit_per_group(
 ) -> DataFrame:
     """A row per non-null ``group`` with enough train rows of each class.
 
-    Its ``coefficients`` are an intercept and the slopes on the unscaled features. The search
-    starts from the ``overall`` model, and the row key ``key`` deals rows out to shards.
+    Its ``coefficients`` start with the intercept and assume the scaling of the ``overall``
+    model, from which every search starts. The row key ``key`` deals rows out to shards.
     """
     train = data.train.where(F.col(group).isNotNull())
     eligible = Lookup.of(
@@ -51,17 +49,16 @@ def fit_per_group(
         F.pmod(F.xxhash64(key), F.col("shards")).alias("shard"),
         F.col(data.label).alias("label"),
         F.col("class_weight").alias("weight"),
-        *data.features,
+        *data.standardised(),
     ]
-    intercept, slopes = overall.unscaled()
-    start = [intercept, *(slopes[name] for name in data.features)]
+    problem = data.features, overall.point(data.features), strength
 
     is_large = F.col("shards") > 1
-    fitted = _fit_in_tasks(sized.where(~is_large).select(*example), start, strength)
+    fitted = _fit_in_tasks(sized.where(~is_large).select(*example), *problem)
     large = eligible.table.where(is_large).withColumnRenamed(group, "group")
     if not large.isEmpty():
         examples = sized.where(is_large).select(*example)
-        fitted = fitted.unionByName(_fit_across_shards(examples, large, start, strength))
+        fitted = fitted.unionByName(_fit_across_shards(examples, large, *problem))
     return fitted.toDF(group, "coefficients")
 
 
@@ -70,8 +67,11 @@ def predict_per_group(
 ) -> DataFrame:
     """Score with the group's model where ``has_own_model``, and with ``overall`` elsewhere."""
     own = F.col("coefficients")
-    slopes = {name: own[place] for place, name in enumerate(overall.scaling, start=1)}
-    probability = F.coalesce(sigmoid(linear_margin(own[0], slopes)), overall.probability())
+    terms = (
+        own[place] * scale.standardise(name)
+        for place, (name, scale) in enumerate(overall.scaling.items(), start=1)
+    )
+    probability = F.coalesce(sigmoid(sum(terms, own[0])), overall.probability())
     return (
         Lookup.of(models)
         .join_to(rows, [group], spread_by=key, how="left")
@@ -81,18 +81,21 @@ def predict_per_group(
     )
 
 
-def _fit_in_tasks(examples: DataFrame, start: list[float], strength: float) -> DataFrame:
+def _fit_in_tasks(
+    examples: DataFrame, features: list[str], start: list[float], strength: float
+) -> DataFrame:
     return examples.groupBy("group").applyInPandas(
-        lambda rows: newton.fit_whole_group(rows, start, strength),
+        lambda rows: newton.fit_whole_group(rows, features, start, strength),
         f"{_group_field(examples)}, point array<double>",
     )
 
 
 def _fit_across_shards(
-    examples: DataFrame, groups: DataFrame, start: list[float], strength: float
+    examples: DataFrame, groups: DataFrame, features: list[str], start: list[float], strength: float
 ) -> DataFrame:
+    """Each step's searches are written to the shared folder, which keeps the lineage short."""
     shard = ["group", "shard"]
-    first = newton.Search(point=start, best=start, objective=math.inf, done=False)
+    first = newton.Search(point=start, best=start)
     searches = groups.withColumns({name: F.lit(value) for name, value in first._asdict().items()})
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
@@ -105,7 +108,10 @@ def _fit_across_shards(
             sums = (
                 shards.groupBy(*shard)
                 .cogroup(running.select("group", every_shard, "point").groupBy(*shard))
-                .applyInPandas(newton.shard_sums, f"{_group_field(examples)}, sums array<double>")
+                .applyInPandas(
+                    lambda rows, search: newton.shard_sums(rows, search, features),
+                    f"{_group_field(examples)}, sums array<double>",
+                )
                 .groupBy("group")
                 .agg(total)
             )

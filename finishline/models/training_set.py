@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from finishline.errors import LeakageError, MissingClassError
 from finishline.functions.scores import is_binary
+from finishline.functions.sql_text import double_literal, quoted
 from finishline.operators.balancing import ClassCounts
 from finishline.operators.features import all_finite
 from finishline.operators.outcomes import class_counts
 from finishline.operators.splitting import TEST, TRAIN
 from finishline.runtime import cached, require_columns
 
+# Declaring the two classes spares MLlib a pass over the rows to find them.
+_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 class Scale(NamedTuple):
     """A feature's mean and sample standard deviation. Either is None if too few rows exist."""
@@ -24,9 +28,12 @@ class Scale(NamedTuple):
     mean: float | None
     std: float | None
 
-    def standardise(self, value: Column) -> Column:
-        """The z-score, or 0 for a feature that does not vary."""
-        return (value - self.mean) / self.std if self.std else F.lit(0.0)
+    def standardise(self, name: str) -> Column:
+        """The z-score of the named column, or 0 for a feature that does not vary."""
+        if not self.std:
+            return F.lit(0.0)
+        mean, std = map(double_literal, self)
+        return F.expr(f"({quoted(name)} - {mean}) / {std}")
 
 
 @dataclass(frozen=True)
@@ -58,20 +65,29 @@ class TrainingSet:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("side") == TEST)
 
-    def standardised(self) -> dict[str, Column]:
-        """Every feature's z-score, under the feature's name with ``z_`` before it."""
-        return {f"z_{name}": scale.standardise(F.col(name)) for name, scale in self.scaling.items()}
+    def standardised(self) -> list[Column]:
+        """Every feature's z-score, under the feature's name."""
+        return [scale.standardise(name).alias(name) for name, scale in self.scaling.items()]
+
+    def mllib_examples(self, values: Sequence[Column | str]) -> DataFrame:
+        """The train rows as ``label``, ``class_weight`` and a ``features`` vector of ``values``."""
+        self.require_both_classes()
+        label = F.col(self.label).cast("double").alias("label", metadata=_BINARY_LABEL)
+        return self.train.select(label, "class_weight", as_vector(values))
 
     def require_both_classes(self) -> None:
-        if not self.train_counts.has_both:
+        counts = self.train_counts
+        if not counts.has_both:
             raise MissingClassError(
                 f"training needs both classes of {self.label}, but the usable train rows hold "
-                f"{self.train_counts.dropout} labelled 0 and {self.train_counts.completed} labelled 1"
+                f"{counts.dropout} labelled 0 and {counts.completed} labelled 1"
             )
 
 
 def as_vector(values: Sequence[Column | str]) -> Column:
-    return array_to_vector(F.array(*values).cast("array<double>"))
+    """An MLlib vector named ``features``, with its length declared."""
+    vector = array_to_vector(F.array(*values).cast("array<double>"))
+    return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(values)}})
 
 
 def prepare(
@@ -92,15 +108,12 @@ def prepare(
     require_columns(rows, ["side", label, *features], "training")
 
     usable = is_binary(label) & all_finite(features)
-    scales = [
-        F.struct(
-            F.avg(name),
-            F.when(F.min(name) < F.max(name), F.stddev_samp(name)).when(F.count("*") > 1, 0.0),
-        )
-        for name in features
-    ]
+    scales = ", ".join(
+        f"struct(avg({x}), if(min({x}) < max({x}), stddev_samp({x}), if(count(*) > 1, 0D, NULL)))"
+        for x in map(quoted, features)
+    )
     summary = rows.groupBy(F.when(usable, F.col("side")).alias("side")).agg(
-        F.count("*").alias("n_rows"), *class_counts(label), F.array(*scales).alias("scales")
+        F.count("*").alias("n_rows"), *class_counts(label), F.expr(f"array({scales}) AS scales")
     )
     # At most three rows: train, test and unusable.
     sides = {side["side"]: side for side in summary.collect()}
@@ -126,7 +139,11 @@ def prepare(
 
 @contextmanager
 def prepared(
-    rows: DataFrame, label: str, features: Sequence[str], barred: Sequence[str], keep: Sequence[str] = ()
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    barred: Sequence[str],
+    keep: Sequence[str] = (),
 ) -> Iterator[TrainingSet]:
     """:func:`prepare` for the many passes of a fit: caches the model's columns and ``keep``."""
     require_columns(rows, ["side", label, *features, *keep], "training")

@@ -1,4 +1,7 @@
-"""Class-weighted tree ensembles from MLlib, with the same ``predict`` as the logistic model."""
+"""Class-weighted tree ensembles from MLlib, with the same ``predict`` as the logistic model.
+
+MLlib draws its samples per partition, so a seed repeats a model on the same file layout.
+"""
 
 from dataclasses import dataclass
 
@@ -20,15 +23,19 @@ BOOSTING_SETTINGS = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "minInstance
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A fitted ensemble and the order of its features."""
+
     features: list[str]
     ensemble: Model
 
+    def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the chance of completion to feature rows."""
+        scored = self.ensemble.transform(rows.select("*", as_vector(self.features)))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to feature rows."""
-        scored = self.ensemble.transform(rows.withColumn("features", as_vector(self.features)))
-        chance = vector_to_array(F.col("probability"))[1]
-        scored = scored.select(*rows.columns, chance.alias("probability"))
-        return scored.withColumn("prediction", decide(F.col("probability")))
+        return self.with_probability(rows).withColumn("prediction", decide(F.col("probability")))
 
 
 def fit_forest(data: TrainingSet, seed: int = DEFAULT_SEED, **settings) -> TreeModel:
@@ -42,10 +49,5 @@ def fit_boosted_trees(data: TrainingSet, seed: int = DEFAULT_SEED, **settings) -
 
 
 def _fit(learner: Estimator, data: TrainingSet) -> TreeModel:
-    data.require_both_classes()
-    # MLlib draws its samples by row position. Sorting gives a recomputed partition the same draws.
-    examples = data.train.sortWithinPartitions(
-        F.xxhash64(data.label, *data.features)
-    ).select(data.label, "class_weight", as_vector(data.features).alias("features"))
-    learner.setLabelCol(data.label).setWeightCol("class_weight")
-    return TreeModel(data.features, learner.fit(examples))
+    examples = data.mllib_examples(data.features)
+    return TreeModel(data.features, learner.setWeightCol("class_weight").fit(examples))

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations. They neither read nor write tables."""
+"""DataFrame-to-DataFrame transformations. They know nothing of where tables are kept."""

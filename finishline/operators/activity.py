@@ -4,12 +4,10 @@ Events are reduced before they meet any learner record, so neither a very busy a
 much-repeated enrolment can multiply rows in a join.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.operators.joins import salt
+from finishline.operators.joins import with_group_values
 from finishline.operators.keyed import with_values_in
 from finishline.operators.outcomes import outcome_name
 from finishline.operators.profiling import SKETCH_PRECISION
@@ -19,40 +17,41 @@ COUNTERS = ("nevents", "ndays_act", "nplay_video", "nforum_posts", "nchapters")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Each attributable event once, cut down to what the counters need.
+    """Each attributable event once. Its deliveries are equal, so a plain ``distinct`` will do."""
+    return _attributable(events).distinct()
+
 
-    Deliveries of one ``event_id`` are equal in every column, so a plain ``distinct`` will do.
+def enrolment_facts(events: DataFrame) -> DataFrame:
+    """What each delivery tells of its enrolment: an event, an active day and maybe a chapter.
+
+    A fact is a ``kind`` and a ``value``. Dropping repeated facts removes redeliveries and makes
+    days and chapters distinct in one shuffle, in which even the busiest enrolment is spread out.
     """
-    known = with_values_in(events, [*ENROLMENT, "event_time"])
-    return known.select(
-        "event_id",
-        *ENROLMENT,
-        F.col("event_time").cast("date").alias("activity_date"),
-        "chapter_no",
-        F.col("event_type").eqNullSafe("video_play").alias("is_play"),
-        F.col("event_type").eqNullSafe("forum_post").alias("is_post"),
-    ).distinct()
+    facts = F.expr(
+        """stack(3,
+            CASE WHEN is_play THEN 'play' WHEN is_post THEN 'post' ELSE 'other' END, event_id,
+            'day', bigint(unix_date(activity_date)),
+            'chapter', bigint(chapter_no)
+        ) AS (kind, value)"""
+    )
+    return _attributable(events).select(*ENROLMENT, facts).where(F.col("value").isNotNull())
 
 
-def enrolment_counters(
-    events: DataFrame, count_distinct: Callable[[str], Column] = F.count_distinct
-) -> DataFrame:
-    """The ``COUNTERS`` and the first and last active day of every enrolment.
+def enrolment_counters(facts: DataFrame) -> DataFrame:
+    """The ``COUNTERS`` and the first and last active day, from distinct :func:`enrolment_facts`.
 
-    Streams do not support ``count_distinct`` and pass their own aggregate in its place.
+    These are plain counts and extremes, so a stream's state per enrolment has a fixed size.
     """
-    return (
-        distinct_events(events)
-        .groupBy(*ENROLMENT)
-        .agg(
-            F.count("*").alias("nevents"),
-            count_distinct("activity_date").alias("ndays_act"),
-            F.count_if("is_play").alias("nplay_video"),
-            F.count_if("is_post").alias("nforum_posts"),
-            count_distinct("chapter_no").alias("nchapters"),
-            F.min("activity_date").alias("start_dt"),
-            F.max("activity_date").alias("last_dt"),
-        )
+    kind = F.col("kind")
+    day = F.when(kind == "day", F.date_from_unix_date("value"))
+    return facts.groupBy(*ENROLMENT).agg(
+        F.count_if(kind.isin("play", "post", "other")).alias("nevents"),
+        F.count(day).alias("ndays_act"),
+        F.count_if(kind == "play").alias("nplay_video"),
+        F.count_if(kind == "post").alias("nforum_posts"),
+        F.count_if(kind == "chapter").alias("nchapters"),
+        F.min(day).alias("start_dt"),
+        F.max(day).alias("last_dt"),
     )
 
 
@@ -131,24 +130,34 @@ def with_early_activity(records: DataFrame, events: DataFrame, days: int = 7) ->
         )
         .withColumn("period", period(day))
     )
-    start = [*ENROLMENT, "start_dt"]
-    salted = with_values_in(records, start).withColumn("salt", salt(records.sparkSession, "row_id"))
     first_period = period(F.col("start_dt"))
-    starts = (
-        salted.select(*start, "salt")
-        .distinct()
-        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    )
-    counters = (
-        starts.join(activity, [*ENROLMENT, "period"])
-        .where(F.datediff(day, "start_dt").between(0, days - 1))
-        .groupBy(*start, "salt")
-        .agg(
-            F.sum("events").alias("nevents"),
-            F.count_distinct(day).alias("ndays_act"),
-            F.sum("plays").alias("nplay_video"),
-            F.sum("posts").alias("nforum_posts"),
-            F.count_distinct("chapter_no").alias("nchapters"),
+
+    def add_counters(starts: DataFrame) -> DataFrame:
+        return (
+            starts.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+            .join(activity, [*ENROLMENT, "period"])
+            .where(F.datediff(day, "start_dt").between(0, days - 1))
+            .groupBy(*starts.columns)
+            .agg(
+                F.sum("events").alias("nevents"),
+                F.count_distinct(day).alias("ndays_act"),
+                F.sum("plays").alias("nplay_video"),
+                F.sum("posts").alias("nforum_posts"),
+                F.count_distinct("chapter_no").alias("nchapters"),
+            )
         )
+
+    start = [*ENROLMENT, "start_dt"]
+    return with_group_values(with_values_in(records, start), start, "row_id", refine=add_counters)
+
+
+def _attributable(events: DataFrame) -> DataFrame:
+    """The deliveries that name an enrolment and a time, cut down to what the counters need."""
+    return with_values_in(events, [*ENROLMENT, "event_time"]).select(
+        "event_id",
+        *ENROLMENT,
+        F.col("event_time").cast("date").alias("activity_date"),
+        "chapter_no",
+        F.col("event_type").eqNullSafe("video_play").alias("is_play"),
+        F.col("event_type").eqNullSafe("forum_post").alias("is_post"),
     )
-    return salted.join(counters, [*start, "salt"]).select(*records.columns, *COUNTERS)

@@ -9,6 +9,8 @@ from finishline.functions.draws import DEFAULT_SEED, lottery_number
 from finishline.operators.outcomes import class_counts
 from finishline.operators.splitting import draw_exactly
 
+_COPIES_PER_BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class ClassCounts:
@@ -42,6 +44,11 @@ class ClassCounts:
         dropout, completed = self.weights
         return F.when(F.col(label) == 1, completed).otherwise(dropout)
 
+    def copies(self, label: str) -> Column:
+        """How often over-sampling repeats a row: a completion as often as fits the dropouts."""
+        fitting = max(1, self.dropout // max(1, self.completed))
+        return F.when(F.col(label) == 1, fitting).otherwise(1)
+
 
 def class_weight_table(rows: DataFrame, label: str) -> DataFrame:
     """One row for each of the labels 0 and 1, with its count and weight (null if absent)."""
@@ -57,24 +64,45 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
     return rows.withColumn("class_weight", ClassCounts.of(rows, label).weight(label))
 
 
-def downsample(
+def mark_downsample(
     rows: DataFrame, label: str, key: str, counts: ClassCounts, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Every completion and exactly as many dropouts, drawn evenly. ``key`` must be unique."""
-    drawn = draw_exactly(
+    """Mark as ``drawn`` every completion and exactly as many dropouts. ``key`` must be unique."""
+    return draw_exactly(
         rows,
         [label],
         lottery_number(F.col(key), "downsample", seed),
         quota=lambda size: F.least(size, F.lit(counts.completed)),
     )
-    return drawn.where("drawn").drop("drawn")
 
 
-def oversample(rows: DataFrame, label: str, counts: ClassCounts) -> DataFrame:
-    """Repeat each completion as often as fits into the dropouts, numbered by ``copy_no``."""
-    copies = max(1, counts.dropout // max(1, counts.completed))
-    last_copy = F.when(F.col(label) == 1, copies).otherwise(1)
-    return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), last_copy)))
+def downsample(rows: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every completion and an equally large, even draw of the dropouts."""
+    marked = mark_downsample(rows, label, key, ClassCounts.of(rows, label), seed)
+    return marked.where("drawn").drop("drawn")
+
+
+def oversample(rows: DataFrame, label: str) -> DataFrame:
+    """Repeat each completion until the classes nearly match, numbered by ``copy_no``.
+
+    A handful of completions can have billions of copies each. Their copies are then dealt out
+    in blocks, so that no one task has to produce them all.
+    """
+    counts = ClassCounts.of(rows, label)
+    one, last = F.lit(1), counts.copies(label)
+    if counts.dropout <= _COPIES_PER_BLOCK * counts.completed:
+        return rows.withColumn("copy_no", F.explode(F.sequence(one, last)))
+
+    is_rare, first = F.col(label).eqNullSafe(1), F.col("copy_no")
+    repeated = (
+        rows.where(is_rare)
+        .withColumn("copy_no", F.explode(F.sequence(one, last, F.lit(_COPIES_PER_BLOCK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn(
+            "copy_no", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_BLOCK - 1), last)))
+        )
+    )
+    return repeated.unionByName(rows.where(~is_rare).withColumn("copy_no", one))
 
 
 def _count_classes(rows: DataFrame, label: str) -> DataFrame:

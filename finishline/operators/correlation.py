@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from finishline.functions.scores import is_binary
 from finishline.operators import comoments
-from finishline.operators.distributions import long_values
+from finishline.operators.distributions import long_values, name_at_place
 from finishline.operators.evaluation import area_under_roc
 from finishline.operators.joins import join_null_safe
 from finishline.operators.ordering import double_levels
@@ -68,11 +68,16 @@ def label_correlations(
     dropout, completed = (F.when(F.col(label) == outcome, value) for outcome in (0, 1))
     share = F.try_divide(F.count(completed), F.count(value))
     correlation = _pearson(F.covar_pop(value, label), F.var_pop(value), share * (1 - share))
-    return values.groupBy(*by, F.col("name").alias("feature")).agg(
-        F.count(value).alias("n_rows"),
-        F.avg(dropout).alias("mean_dropout"),
-        F.avg(completed).alias("mean_completed"),
-        F.when(F.min(value) < F.max(value), correlation).alias("correlation"),
+    return (
+        values.groupBy(*by, "place")
+        .agg(
+            name_at_place(columns).alias("feature"),
+            F.count(value).alias("n_rows"),
+            F.avg(dropout).alias("mean_dropout"),
+            F.avg(completed).alias("mean_completed"),
+            F.when(F.min(value) < F.max(value), correlation).alias("correlation"),
+        )
+        .drop("place")
     )
 
 
@@ -85,9 +90,9 @@ def single_column_power(rows: DataFrame, label: str, columns: Sequence[str]) ->
     count = completed + F.col("dropout")
     values = long_values(rows.where(is_binary(label)), [label], columns)
     # A missing value is tallied as an unlabelled 0: in no count, yet its column is reported.
-    values = values.withColumn(label, F.when(value.isNotNull(), F.col(label))).fillna({"value": 0.0})
-    tallies = values.groupBy("name", "value").agg(*class_counts(label))
-    one_row_per_column = tallies.groupBy("name").agg(
+    values = values.withColumn(label, F.when(value.isNotNull(), F.col(label))).fillna(0.0, "value")
+    tallies = values.groupBy("place", "value").agg(*class_counts(label))
+    one_row_per_column = tallies.groupBy("place").agg(
         F.try_divide(F.sum(value * count), F.sum(count)).alias("mean"),
         F.try_divide(F.sum(completed), F.sum(count)).alias("share"),
     )
@@ -97,12 +102,14 @@ def single_column_power(rows: DataFrame, label: str, columns: Sequence[str]) ->
         "squares": centred * centred * count,
         "distinct_values": (count > 0).cast("int"),
     }
-    tallies = join_null_safe(tallies, F.broadcast(one_row_per_column), ["name"]).withColumns(moments)
-    totals = area_under_roc(tallies, ["name"], double_levels("value"), also_sum=list(moments))
+    tallies = join_null_safe(tallies, F.broadcast(one_row_per_column), ["place"])
+    totals = area_under_roc(
+        tallies.withColumns(moments), ["place"], double_levels("value"), also_sum=list(moments)
+    )
     label_squares = F.try_divide(completed, count) * F.col("dropout")
     correlation = _pearson(F.col("products"), F.col("squares"), label_squares)
     return totals.select(
-        F.col("name").alias("column_name"),
+        name_at_place(columns).alias("column_name"),
         count.alias("n_rows"),
         F.when(F.col("distinct_values") > 1, correlation).alias("correlation"),
         "roc_auc",

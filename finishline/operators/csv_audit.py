@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from finishline.functions.numbers import parse_integer, spells_decimal, spells_nan
 from finishline.runtime import small_frame
-from finishline.sources.csv_export import is_blank, is_header, split_fields, text_records
+from finishline.sources.csv_export import is_blank, is_header, is_malformed, text_records
 
 _LINE_KINDS = ("blank", "header", "malformed", "wellformed")
 
@@ -87,6 +87,6 @@ def _line_kind(schema: StructType) -> Column:
     return (
         F.when(is_blank(line), "blank")
         .when(is_header(line, schema), "header")
-        .when(split_fields(line, schema)["_corrupt"].isNotNull(), "malformed")
+        .when(is_malformed(line, schema), "malformed")
         .otherwise("wellformed")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from finishline.functions.scores import CELLS, class_metrics, nine_decimals
 from finishline.operators.ordering import (
     integer_levels,
-    running_totals,
     so_far,
+    totals_from_top,
     unit_levels,
     values_at_ranks,
     whole,
@@ -22,7 +22,7 @@ from finishline.operators.ordering import (
 from finishline.operators.outcomes import class_counts
 from finishline.runtime import small_frame
 
-_BINNED_ROC = "point_no int, threshold double, fpr double, tpr double, roc_auc double, n_scored long"
+_BINNED = "point_no int, threshold double, fpr double, tpr double, roc_auc double, n_scored long"
 
 
 def roc_points(scored: DataFrame, label: str, drop_intermediate: bool = True) -> DataFrame:
@@ -87,7 +87,7 @@ def binned_roc_points(scored: DataFrame, label: str, points: int = 1000) -> Data
     sketched = scored.groupBy(label).agg(F.percentile_approx("score", shares, 10 * points))
     quantiles = [row[1] for row in sketched.collect()]
     if len(quantiles) < 2:
-        return small_frame(scored.sparkSession, [], _BINNED_ROC)
+        return small_frame(scored.sparkSession, [], _BINNED)
 
     edges = [-math.inf, *sorted({*quantiles[0], *quantiles[1]}), math.inf]
     bins = (
@@ -206,7 +206,5 @@ def _tally_scores(scored: DataFrame, label: str) -> DataFrame:
 
 def _accumulate_from_top(tallies: DataFrame) -> DataFrame:
     """Add ``tp`` and ``fp``: the rows of each class that score at least the threshold."""
-    steps = running_totals(
-        tallies, [], unit_levels("threshold"), ["completed", "dropout"], descending=True
-    )
+    steps = totals_from_top(tallies, "threshold", ["completed", "dropout"])
     return steps.withColumnsRenamed({"through_completed": "tp", "through_dropout": "fp"})

@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from finishline.functions.numbers import finite_or_null
 from finishline.functions.scores import is_binary
 from finishline.operators.joins import join_null_safe
-from finishline.operators.ordering import double_levels, running_totals
+from finishline.operators.ordering import double_levels, values_at_ranks
+from finishline.runtime import cached, evaluate_now
 
 # Lifts a value that rounding left just under an inner bin edge into the upper bin.
 _EDGE_TOLERANCE = 1e-9
 
 
 def long_values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column: its ``name``, and its ``value`` if that is finite."""
-    doubles = rows.select(*keep, *(F.col(name).cast("double") for name in columns))
-    long = doubles.unpivot(list(keep), list(columns), "name", "value")
+    """One row per input row and column: its ``place`` in ``columns`` and its ``value`` if finite.
+
+    With ``unpivot`` in its plan, a result that is used twice would also be computed twice.
+    """
+    values = F.array(*columns).cast("array<double>")
+    long = rows.select(*keep, F.posexplode(values).alias("place", "value"))
     return long.withColumn("value", finite_or_null(F.col("value")))
 
 
+def name_at_place(columns: Sequence[str]) -> Column:
+    """The name of the column that a row of :func:`long_values` came from."""
+    return F.lit(list(columns))[F.col("place")]
+
+
 def class_histograms(
     rows: DataFrame, label: str, columns: Sequence[str], bins: int = 40
 ) -> DataFrame:
@@ -32,19 +41,18 @@ def class_histograms(
 
     A range of a single value is widened by 0.5 on both sides.
     """
-    group = ["name", label]
     counts = _class_value_counts(rows, label, columns).where(F.col("value").isNotNull())
     lowest, highest = F.min("value"), F.max("value")
     margin = F.when(lowest == highest, 0.5).otherwise(0.0)
-    ranges = counts.groupBy(*group).agg(
+    ranges = counts.groupBy("place", label).agg(
         (lowest - margin).alias("start"),
         (((highest + margin) - (lowest - margin)) / bins).alias("width"),
         F.sum("count").alias("total"),
     )
     start, width = F.col("start"), F.col("width")
-    place = F.floor(F.try_divide(F.col("value") - start, width) + _EDGE_TOLERANCE)
+    steps = F.floor(F.try_divide(F.col("value") - start, width) + _EDGE_TOLERANCE)
     filled = _join_per_class(counts, ranges, label).withColumn(
-        "bin_no", F.least(place, F.lit(bins - 1)).cast("int")
+        "bin_no", F.least(steps, F.lit(bins - 1)).cast("int")
     )
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     histogram = (
@@ -54,7 +62,7 @@ def class_histograms(
     )
     low = start + F.col("bin_no") * width
     return histogram.select(
-        F.col("name").alias("metric"),
+        name_at_place(columns).alias("metric"),
         label,
         "bin_no",
         F.round(low, 9).alias("bin_low"),
@@ -67,42 +75,26 @@ def class_histograms(
 def class_summaries(
     rows: DataFrame, label: str, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:
-    """Count, mean, spread, extremes and exact percentiles of finite values, for labels 0 and 1.
-
-    A percentile is the first value by which that share of the rows is reached. Spark's own
-    exact percentile would hold all values of a class in one task's memory.
-    """
-    group = ["name", label]
-    value, count = F.col("value"), F.col("count")
-    counts = _class_value_counts(rows, label, columns).withColumn(
-        "count", F.when(value.isNotNull(), count).otherwise(0)
-    )
+    """Count, mean, spread, extremes and exact percentiles of finite values, for labels 0 and 1."""
+    group, value = ["place", label], F.col("value")
+    count = F.when(value.isNotNull(), F.col("count")).otherwise(0)
     lowest, highest = F.min(value), F.max(value)
     mean = F.try_divide(F.sum(value * count), F.sum(count))
-    centres = counts.groupBy(*group).agg(
-        F.sum(count).alias("n_rows"),
-        F.when(lowest == highest, lowest).otherwise(mean).alias("mean_value"),
-        lowest.alias("min_value"),
-        highest.alias("max_value"),
-    )
-
-    def percentile(percent: int) -> Column:
-        reached = 100 * F.col("through_count") >= percent * F.col("n_rows")
-        return F.min(F.when(reached & (count > 0), value)).alias(f"p{percent}")
-
-    # The row for missing values stays, with a count of 0, so that its group is reported.
-    ordered = running_totals(counts.fillna({"value": 0.0}), group, double_levels("value"), ["count"])
     squares = F.sum(count * F.pow(value - F.col("mean_value"), 2))
-    summary = (
-        _join_per_class(ordered, centres, label)
-        .groupBy(*centres.columns)
-        .agg(
-            F.when(F.sum(count) > 1, F.sqrt(squares / (F.sum(count) - 1))).alias("std_value"),
-            *map(percentile, percents),
+    std = F.when(F.sum(count) > 1, F.sqrt(squares / (F.sum(count) - 1)))
+
+    with cached(_class_value_counts(rows, label, columns)) as counts:
+        percentiles = exact_percentiles(counts, group, percents)
+        centres = counts.groupBy(*group).agg(
+            F.sum(count).alias("n_rows"),
+            F.when(lowest == highest, lowest).otherwise(mean).alias("mean_value"),
+            lowest.alias("min_value"),
+            highest.alias("max_value"),
         )
-    )
-    return summary.select(
-        F.col("name").alias("feature"),
+        centred = _join_per_class(counts, centres, label)
+        moments = evaluate_now(centred.groupBy(*centres.columns).agg(std.alias("std_value")))
+    return moments.join(percentiles, group, "left").select(
+        name_at_place(columns).alias("feature"),
         label,
         "n_rows",
         "mean_value",
@@ -113,6 +105,28 @@ def class_summaries(
     )
 
 
+def exact_percentiles(counts: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group, the first ``value`` by which each percentage of ``count`` is reached, as ``pN``.
+
+    Spark's own exact percentile would hold all values of a group in one task's memory.
+    """
+
+    def rank(size: Column, percent: int) -> Column:
+        return F.ceil(size * percent / 100)
+
+    found = values_at_ranks(
+        counts.where(F.col("value").isNotNull()),
+        by,
+        double_levels("value"),
+        lambda size: F.array(*(rank(size, percent) for percent in percents)),
+        copies=F.col("count"),
+    )
+    wanted = {f"p{p}": F.col("rank") == rank(F.col("group_rows"), p) for p in percents}
+    return found.table.groupBy(*by).agg(
+        *(F.max(F.when(is_it, F.col("value"))).alias(name) for name, is_it in wanted.items())
+    )
+
+
 def sketched_quantiles(
     rows: DataFrame,
     by: Sequence[str],
@@ -141,9 +155,9 @@ def sketched_quantiles(
 
 def _class_value_counts(rows: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     values = long_values(rows.where(is_binary(label)), [label], columns)
-    return values.groupBy("name", label, "value").count()
+    return values.groupBy("place", label, "value").count()
 
 
 def _join_per_class(counts: DataFrame, per_class: DataFrame, label: str) -> DataFrame:
     """``per_class`` has at most two rows per column, so it is always safe to broadcast."""
-    return join_null_safe(counts, F.broadcast(per_class), ["name", label])
+    return join_null_safe(counts, F.broadcast(per_class), ["place", label])

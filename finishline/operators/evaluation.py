@@ -64,7 +64,8 @@ def classification_metrics(
 def metric_list(metrics: DataFrame) -> DataFrame:
     """One row of :func:`classification_metrics` as name-value rows, all null without input."""
     names = [*cell_metrics(), "roc_auc"]
-    defined = metrics.withColumns({name: F.when(F.col("n_rows") > 0, F.col(name)) for name in names})
+    has_rows = F.col("n_rows") > 0
+    defined = metrics.withColumns({name: F.when(has_rows, F.col(name)) for name in names})
     return defined.unpivot([], names, "metric", "metric_value")
 
 

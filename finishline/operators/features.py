@@ -1,15 +1,14 @@
 """Row-by-row feature derivation. Nothing here shuffles, so it runs unchanged on streams."""
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finishline.functions.dates import DateFormat, span_days
-from finishline.functions.numbers import indicator, is_finite, ratio_or_zero
+from finishline.functions.dates import span_days
+from finishline.functions.numbers import indicator, ratio_or_zero
+from finishline.functions.sql_text import quoted
 from finishline.runtime import require_columns
 
 
@@ -18,7 +17,7 @@ class FeatureRules:
     """The columns to derive. Every mapping is keyed by the name of the new column.
 
     Attributes:
-        dates: the column to read as a date; text is parsed with ``date_format``.
+        dates: the column to read as a date; text goes through ``parse_date``.
         spans: a first and a last date, which may come from ``dates``.
         rates: a numerator and a denominator; the rate is 0 unless the latter is positive.
         logs: a count, which becomes ``ln(1 + count)``.
@@ -27,7 +26,7 @@ class FeatureRules:
     """
 
     dates: Mapping[str, str] = field(default_factory=dict)
-    date_format: DateFormat = DateFormat("yyyy-MM-dd")
+    parse_date: Callable[[Column], Column] = F.try_to_date
     spans: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     rates: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     logs: Mapping[str, str] = field(default_factory=dict)
@@ -51,9 +50,7 @@ def add_features(rows: DataFrame, rules: FeatureRules) -> DataFrame:
     require_columns(rows, rules.inputs, "feature derivation")
     text_columns = {name.lower() for name, kind in rows.dtypes if kind == "string"}
     dates = {
-        name: rules.date_format.parse(F.col(source))
-        if source.lower() in text_columns
-        else F.to_date(source)
+        name: (rules.parse_date if source.lower() in text_columns else F.to_date)(F.col(source))
         for name, source in rules.dates.items()
     }
     derived = {
@@ -71,5 +68,5 @@ def add_features(rows: DataFrame, rules: FeatureRules) -> DataFrame:
 
 def all_finite(features: Sequence[str]) -> Column:
     """True for a row that a model can use: no feature is null, NaN or infinite. Never null."""
-    checks = (is_finite(F.col(name)) for name in features)
-    return F.coalesce(reduce(operator.and_, checks), F.lit(False))
+    checks = (f"abs(double({quoted(name)})) < double('inf')" for name in features)
+    return F.expr(f"coalesce({' AND '.join(checks)}, false)")

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finishline.sources.tables import write_table
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -58,10 +60,13 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Evaluate ``table`` up to the broadcast limits. If it fits, it is not evaluated again."""
+        """Evaluate ``table`` up to the broadcast limits. If it fits, it is not evaluated again.
+
+        A larger table is stored in the shared folder instead, to the same end.
+        """
         head = table.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-            return cls(table, is_small=False)
+            return cls(write_table(table, None, "lookup"), is_small=False)
         return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
 
     def join_to(

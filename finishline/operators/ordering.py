@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from finishline.operators.joins import Lookup
+from finishline.operators.joins import Lookup, join_null_safe
 
 Levels = Mapping[str, Column]
 
@@ -49,91 +49,71 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def running_totals(
-    tallies: DataFrame,
-    by: Sequence[str],
-    levels: Levels,
-    counts: Sequence[str],
-    descending: bool = False,
-) -> DataFrame:
-    """Accumulate ``counts`` in order, over a table with one row per group and value.
+def totals_from_top(tallies: DataFrame, value: str, counts: Sequence[str]) -> DataFrame:
+    """Accumulate ``counts`` downwards, over a table with one row per ``value`` from 0 to 1.
 
-    Each count ``c`` gains three columns: ``through_c`` sums it up to and including the row,
-    ``total_c`` sums it over the group, and ``next_c`` is its value in the following row.
+    Each count ``c`` gains three columns: ``through_c`` sums it down to and including the row,
+    ``total_c`` sums it over the table, and ``next_c`` is its value in the next lower row.
+    What a band needs to know about the others is broadcast, in at most 4,097 rows.
     """
-    rows = tallies.withColumns({**levels, **{f"_first_{name}": F.col(name) for name in counts}})
-    added = [f"{kind}_{name}" for kind in ("through", "total", "next") for name in counts]
-    return _accumulate(rows, by, list(levels), counts, descending).select(*tallies.columns, *added)
-
-
-def _accumulate(
-    rows: DataFrame, by: Sequence[str], levels: list[str], counts: Sequence[str], descending: bool
-) -> DataFrame:
-    """Accumulate the band sums first, then open each band with a row that carries them in.
+    levels = unit_levels(value)
+    band, _ = levels
+    rows = tallies.withColumns(levels)
+    across, within = Window.orderBy(F.desc(band)), Window.partitionBy(band).orderBy(F.desc(value))
 
-    The opening row has a null position, which sorts first. It takes the place of a join.
-    """
-    *bands, position = levels
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    band = Window.partitionBy(*by, *bands).orderBy(direction(position))
-    added = {f"through_{name}": F.sum(name).over(so_far(band)) for name in counts}
-    if not bands:
-        for name in counts:
-            added[f"total_{name}"] = F.sum(name).over(whole(band))
-            added[f"next_{name}"] = F.lead(f"_first_{name}").over(band)
-        return rows.withColumns(added)
-
-    first_by = F.max_by if descending else F.min_by
-    band_sums = rows.groupBy(*by, *bands).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        *(first_by(f"_first_{name}", position).alias(f"_first_{name}") for name in counts),
-    )
-    openings = _accumulate(band_sums, by, bands, counts, descending).withColumns(
-        {name: F.col(f"through_{name}") - F.col(name) for name in counts}
-    )
+    sums, carried, added = [], [], []
     for name in counts:
-        added[f"total_{name}"] = F.first(f"total_{name}").over(so_far(band))
-        added[f"next_{name}"] = F.coalesce(
-            F.lead(f"_first_{name}").over(band), F.first(f"next_{name}").over(so_far(band))
-        )
-    opened = rows.unionByName(openings, allowMissingColumns=True)
-    return opened.withColumns(added).where(F.col(position).isNotNull())
+        sums += [F.sum(name).alias(name), F.max_by(name, value).alias(f"_top_{name}")]
+        carried += [
+            (F.sum(name).over(so_far(across)) - F.col(name)).alias(f"_above_{name}"),
+            F.lead(f"_top_{name}").over(across).alias(f"_below_{name}"),
+            F.sum(name).over(whole(across)).alias(f"total_{name}"),
+        ]
+        added += [
+            (F.col(f"_above_{name}") + F.sum(name).over(so_far(within))).alias(f"through_{name}"),
+            F.coalesce(F.lead(name).over(within), f"_below_{name}").alias(f"next_{name}"),
+            f"total_{name}",
+        ]
+    bands = rows.groupBy(band).agg(*sums).select(band, *carried)
+    return join_null_safe(rows, F.broadcast(bands), [band]).select(*tallies.columns, *added)
 
 
 def values_at_ranks(
-    rows: DataFrame, by: Sequence[str], levels: Levels, ranks: Callable[[Column], Column]
+    rows: DataFrame,
+    by: Sequence[str],
+    levels: Levels,
+    ranks: Callable[[Column], Column],
+    copies: Column | int = 1,
 ) -> Lookup:
     """Find the values that stand at given ranks of each group, without shuffling the rows.
 
     ``ranks`` maps a group's row count to an array of ranks, counted from 1; those outside the
-    group are left out. The result has the ``by`` columns, ``rank``, ``group_rows`` and the levels.
+    group are left out. Each row counts ``copies`` times. The result has the ``by`` columns,
+    ``rank``, ``group_rows`` and the levels.
 
     Each pass counts rows per band and keeps only the band that holds the rank. Once no such
     band has more than ``SORTABLE_ROWS`` rows, one last pass settles all remaining levels.
     """
     names = list(levels)
-    rows = rows.withColumns(dict(levels)).select(*by, *names)
-    in_band = F.col("rank").between(F.col("_through") - F.col("count") + 1, F.col("_through"))
+    rows = rows.withColumns(dict(levels)).select(*by, *names, F.lit(copies).alias("_copies"))
+    count, size, through = F.sum("_copies").alias("_size"), F.col("_size"), F.col("_through")
+    in_band = F.col("rank").between(through - size + 1, through)
 
     group = Window.partitionBy(*by).orderBy(names[0])
-    bands = rows.groupBy(*by, names[0]).count()
-    bands = bands.withColumns(
-        {
-            "_through": F.sum("count").over(so_far(group)),
-            "group_rows": F.sum("count").over(whole(group)),
-        }
-    )
+    totals = {"_through": so_far(group), "group_rows": whole(group)}
+    bands = rows.groupBy(*by, names[0]).agg(count)
+    bands = bands.withColumns({name: F.sum(size).over(frame) for name, frame in totals.items()})
     wanted = F.explode(F.array_distinct(ranks(F.col("group_rows"))))
     found = Lookup.of(bands.withColumn("rank", wanted).where(in_band))
 
     known = 1
     while known < len(names):
-        crowded = not found.table.where(F.col("count") > SORTABLE_ROWS).isEmpty()
+        crowded = not found.table.where(size > SORTABLE_ROWS).isEmpty()
         candidates = found.join_to(rows, [*by, *names[:known]], spread_by=names[-1])
         known = known + 1 if crowded else len(names)
-        before = (F.col("_through") - F.col("count")).alias("_through")
-        bands = candidates.groupBy(*by, "rank", "group_rows", before, *names[:known]).count()
+        before = (through - size).alias("_through")
+        bands = candidates.groupBy(*by, "rank", "group_rows", before, *names[:known]).agg(count)
         search = Window.partitionBy(*by, "rank").orderBy(*names[:known])
-        through = F.col("_through") + F.sum("count").over(so_far(search))
-        found = Lookup.of(bands.withColumn("_through", through).where(in_band))
+        bands = bands.withColumn("_through", through + F.sum(size).over(so_far(search)))
+        found = Lookup.of(bands.where(in_band))
     return Lookup(found.table.select(*by, "rank", "group_rows", *names), found.is_small)

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.operators.joins import with_group_values
-from finishline.operators.ordering import running_totals, unit_levels
+from finishline.operators.ordering import so_far, totals_from_top, whole
 
 
 def outcome_name(label: Column, otherwise: str) -> Column:
@@ -58,7 +58,7 @@ def rank_by_rate(pivot: DataFrame, key: str) -> DataFrame:
 
     def rank(rates: DataFrame) -> DataFrame:
         known = rates.where(F.col("completion_rate").isNotNull())
-        ordered = running_totals(known, [], unit_levels("completion_rate"), ["tied"], True)
+        ordered = totals_from_top(known, "completion_rate", ["tied"])
         higher = F.col("through_tied") - F.col("tied")
         return ordered.select(*rates.columns, (higher + 1).cast("int").alias("rate_rank"))
 
@@ -66,6 +66,25 @@ def rank_by_rate(pivot: DataFrame, key: str) -> DataFrame:
     return with_group_values(pivot, ["completion_rate"], key, [tied], rank, "left").drop("tied")
 
 
+def funnel(rows: DataFrame, label: str, by: Sequence[str], step: str) -> DataFrame:
+    """Per group and last ``step``: the rows that stop there, and all that get at least as far.
+
+    ``completion_rate`` is that of the latter. A group's window has a row per distinct step.
+    """
+    stops = rows.groupBy(*by, step).agg(F.count("*").alias("n_stopped"), *class_counts(label))
+    backwards = Window.partitionBy(*by).orderBy(F.desc(step))
+    sources = {"n_reached": "n_stopped", "dropout": "dropout", "completed": "completed"}
+    reached = {name: F.sum(source).over(so_far(backwards)) for name, source in sources.items()}
+    return stops.withColumns(reached).select(
+        *by,
+        step,
+        "n_stopped",
+        "n_reached",
+        (F.col("n_reached") / F.sum("n_stopped").over(whole(backwards))).alias("reached_share"),
+        completion_rate().alias("completion_rate"),
+    )
+
+
 def outcome_cube(
     rows: DataFrame, label: str, dimensions: Mapping[str, str], learner: str
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """Checks of raw data: what columns hold, and what will be lost or distorted on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from finishline.functions.dates import DateFormat
-from finishline.functions.numbers import finite_or_null
+from finishline.functions.sql_text import quoted
 from finishline.operators.features import all_finite
 
 # 2**14 buckets give a distinct-count sketch a standard error of about 0.8%.
@@ -16,34 +15,37 @@ SKETCH_PRECISION = 14
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, from one pass: type, missing values, finite range and sketched cardinality."""
-    profiles = [_profile(number, field) for number, field in enumerate(rows.schema, start=1)]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def _profile(number: int, field: StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType
-    never = F.lit(0).cast("bigint")
-    n_nan = F.count_if(F.isnan(value)) if isinstance(kind, (DoubleType, FloatType)) else never
-    n_blank = F.count_if(F.trim(value) == "") if isinstance(kind, StringType) else never
-    lowest = highest = F.lit(None).cast("double")
-    if isinstance(kind, NumericType):
-        lowest, highest = F.min(finite_or_null(value)), F.max(finite_or_null(value))
-    # The sketch takes no doubles and skips empty strings, so it is fed with hashes.
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
-    return F.struct(
-        F.lit(number).alias("column_no"),
-        F.lit(field.name).alias("column_name"),
-        F.lit(kind.simpleString()).alias("data_type"),
-        F.count("*").alias("n_rows"),
-        F.count_if(value.isNull()).alias("n_null"),
-        n_nan.alias("n_nan"),
-        n_blank.alias("n_blank"),
-        lowest.alias("min_value"),
-        highest.alias("max_value"),
-        F.hll_sketch_estimate(sketch).alias("n_distinct"),
+    profiles = ", ".join(map(_profile, rows.schema))
+    names, types = (F.lit(list(values))[F.col("place")] for values in zip(*rows.dtypes))
+    return (
+        rows.selectExpr(f"array({profiles}) AS profiles")
+        .select(F.posexplode("profiles").alias("place", "profile"))
+        .select(
+            (F.col("place") + 1).alias("column_no"),
+            names.alias("column_name"),
+            types.alias("data_type"),
+            "profile.*",
+        )
     )
 
 
+def _profile(field: StructField) -> str:
+    value, kind = quoted(field.name), field.dataType
+    is_float = isinstance(kind, (DoubleType, FloatType))
+    finite = f"if(abs({value}) < double('inf'), {value}, NULL)" if is_float else value
+    is_number, is_text = isinstance(kind, NumericType), isinstance(kind, StringType)
+    # The sketch takes no doubles and skips empty strings, so it is fed with hashes.
+    sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
+    return f"""struct(
+        count(*) AS n_rows,
+        count(*) - count({value}) AS n_null,
+        {f"count_if(isnan({value}))" if is_float else "0L"} AS n_nan,
+        {f"count_if(trim({value}) = '')" if is_text else "0L"} AS n_blank,
+        double({f"min({finite})" if is_number else "NULL"}) AS min_value,
+        double({f"max({finite})" if is_number else "NULL"}) AS max_value,
+        hll_sketch_estimate({sketch}) AS n_distinct)"""
+
+
 def largest_values(rows: DataFrame, columns: Sequence[str], group: str, top: int = 10) -> DataFrame:
     """Each column's ``top`` largest values: how often and in how many groups they occur.
 
@@ -102,11 +104,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_key: str, label: str
 
 
 def date_problems(
-    rows: DataFrame, by: Sequence[str], start: str, last: str, date_format: DateFormat
+    rows: DataFrame, by: Sequence[str], start: str, last: str, parse: Callable[[Column], Column]
 ) -> DataFrame:
     """Per group, how often missing, unreadable or reversed dates distort a span."""
     texts = {"start": F.col(start), "last": F.col(last)}
-    parsed = rows.withColumns({f"_{end}": date_format.parse(text) for end, text in texts.items()})
+    parsed = rows.withColumns({f"_{end}": parse(text) for end, text in texts.items()})
     counted = {}
     for end, text in texts.items():
         counted[f"{end}_missing"] = text.isNull() | (text == "")

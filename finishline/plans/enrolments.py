@@ -27,7 +27,8 @@ def merge_record_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the change feed into the stored enrolments, keeping one current row for each."""
-    table = open_enrolments(learners.read_records(spark, data_dir), output_folder(spark, output_dir))
+    records = learners.read_records(spark, data_dir)
+    table = open_enrolments(records, output_folder(spark, output_dir))
     updates = read_table(spark, data_dir, "learner_updates")
     merge_updates(table, updates, version=table.latest_version() + 1)
     return table.read()

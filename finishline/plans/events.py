@@ -25,7 +25,8 @@ def ingestion_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per enrolment, with the activity counts and rates that the model uses."""
-    return add_features(activity.enrolment_counters(_events(spark, data_dir)), _FROM_COUNTERS)
+    facts = activity.enrolment_facts(_events(spark, data_dir)).distinct()
+    return add_features(activity.enrolment_counters(facts), _FROM_COUNTERS)
 
 
 def daily_activity_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

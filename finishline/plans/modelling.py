@@ -1,25 +1,24 @@
 """Jobs that train, apply, evaluate and compare completion models."""
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
 from finishline.functions.scores import HEADLINE_METRICS, decide, is_binary
-from finishline.learners import BARRED, FEATURES, LABEL, SPLIT
+from finishline.learners import BARRED, FEATURES, LABEL, SPLIT, training_set
 from finishline.models import experiments
 from finishline.models.descent import descent_trace
 from finishline.models.logistic import LogisticModel, fit_logistic
 from finishline.models.per_group import fit_per_group, predict_per_group
+from finishline.models.portable import fit_portable, predict_portable
 from finishline.models.training_set import TrainingSet, prepare, prepared
 from finishline.models.trees import TreeModel, fit_boosted_trees, fit_forest
 from finishline.operators.activity import COUNTERS, with_early_activity
-from finishline.operators.evaluation import classification_metrics
 from finishline.operators.features import FeatureRules, add_features
-from finishline.runtime import evaluate_now, spread
-from finishline.sources.folders import output_folder
+from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import read_table, write_table
 
@@ -27,11 +26,22 @@ from finishline.sources.tables import read_table, write_table
 def train_completion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the class-weighted logistic regression, and save it with its feature order and scaling."""
-    with _training_set(spark, data_dir) as data:
+    """Fit the class-weighted logistic regression; save it with its feature order and scaling."""
+    with training_set(spark, data_dir) as data:
         return fit_logistic(data).save(spark, output_dir).drop("position")
 
 
+def mllib_model_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the model in MLlib's own format, and score the test rows with the saved copy."""
+    path = child(output_folder(spark, output_dir), "mllib_model")
+    with training_set(spark, data_dir, "row_id") as data:
+        fit_portable(data).write().overwrite().save(path)
+    scored = predict_portable(PipelineModel.load(path), data.test)
+    return scored.select("row_id", LABEL, "probability", "prediction")
+
+
 def saved_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str
 ) -> LogisticModel:
@@ -47,34 +57,32 @@ def batch_scoring(
     """Store the saved model's chance of completion for every valid record, labelled or not."""
     folder = output_folder(spark, output_dir)
     model = saved_model(spark, data_dir, model_dir, folder)
-    rows = SPLIT(learners.scorable(spread(learners.read_records(spark, data_dir))))
+    rows = SPLIT(learners.read_scorable(spark, data_dir))
     side = F.when(is_binary(LABEL), F.col("side")).otherwise("unlabelled").alias("side")
-    scored = model.predict(rows).select("row_id", *ENROLMENT, LABEL, side, "probability", "prediction")
+    scored = model.predict(rows).select(
+        "row_id", *ENROLMENT, LABEL, side, "probability", "prediction"
+    )
     return write_table(scored, folder, "predictions")
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's confusion cells, accuracy, weighted F1 and ROC area on the test rows."""
-    with _training_set(spark, data_dir) as data:
-        scored = data.test.withColumn("score", fit_logistic(data).probability())
-        metrics = classification_metrics(scored, LABEL).select(
-            F.col("n_rows").alias("n_test"),
-            (F.col("tp") + F.col("fn")).alias("n_completed"),
-            *("tn", "fp", "fn", "tp"),
-            *HEADLINE_METRICS,
-        )
-        return evaluate_now(metrics)
+    with training_set(spark, data_dir) as data:
+        metrics = experiments.held_out_metrics(data, fit_logistic(data))
+    return metrics.selectExpr(
+        "n_rows AS n_test", "tp + fn AS n_completed", "tn", "fp", "fn", "tp", *HEADLINE_METRICS
+    )
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by the absolute size of their standardised coefficients."""
-    with _training_set(spark, data_dir) as data:
+    with training_set(spark, data_dir) as data:
         return fit_logistic(data).importances(spark)
 
 
 def logistic_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and coefficients over ten full passes of gradient descent."""
-    with _training_set(spark, data_dir) as data:
+    with training_set(spark, data_dir) as data:
         return descent_trace(data)
 
 
@@ -90,19 +98,19 @@ def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression, random forest and boosted trees against always predicting dropout."""
-    with _training_set(spark, data_dir, "row_id") as data:
+    with training_set(spark, data_dir) as data:
         return experiments.compare_families(data)
 
 
 def tune_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the penalty by three-fold cross-validation, then refit and test the winner."""
-    with _training_set(spark, data_dir, "bucket") as data:
+    with training_set(spark, data_dir, "bucket") as data:
         return experiments.tune_penalty(data)
 
 
 def weighting_vs_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights against down-sampling, over-sampling and no balancing at all."""
-    with _training_set(spark, data_dir, "row_id") as data:
+    with training_set(spark, data_dir, "row_id") as data:
         return experiments.compare_balancing(data, key="row_id")
 
 
@@ -110,15 +118,25 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each barred column would inflate the test metrics. These models are never saved."""
     rows = SPLIT(learners.read_features(spark, data_dir))
     with prepared(rows, LABEL, FEATURES + BARRED, barred=()) as data:
-        return experiments.ablate(data, suspects=BARRED)
+        return experiments.add_each(data, suspects=BARRED)
+
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the test metrics lose without each feature, which overlap makes coefficients hide."""
+    with training_set(spark, data_dir) as data:
+        return experiments.remove_each(data)
 
-def per_course_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def per_course_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test predictions from each course's own model, or the overall one where data is short."""
-    with _training_set(spark, data_dir, "row_id", "course_id") as data:
+    folder = output_folder(spark, output_dir)
+    with training_set(spark, data_dir, "row_id", "course_id") as data:
         overall = fit_logistic(data)
         fitted = fit_per_group(data, "course_id", "row_id", overall)
-        models = write_table(fitted, output_dir, "course_models")
+        models = write_table(fitted, folder, "course_models")
+    overall.save(spark, folder)
     used = F.when(F.col("has_own_model"), "course").otherwise("overall").alias("model_used")
     scored = predict_per_group(data.test, models, "course_id", "row_id", overall)
     return scored.select("row_id", "course_id", LABEL, used, "probability", "prediction")
@@ -149,14 +167,8 @@ def early_completion_model(
     ).withColumn("prediction", decide(F.col("probability")))
 
 
-def _training_set(
-    spark: SparkSession, data_dir: str, *keep: str
-) -> AbstractContextManager[TrainingSet]:
-    return prepared(SPLIT(learners.read_features(spark, data_dir)), LABEL, FEATURES, BARRED, keep)
-
-
 def _test_predictions(
     spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], TreeModel]
 ) -> DataFrame:
-    with _training_set(spark, data_dir, "row_id") as data:
+    with training_set(spark, data_dir, "row_id") as data:
         return fit(data).predict(data.test).select("row_id", LABEL, "probability", "prediction")

@@ -5,18 +5,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
-from finishline.learners import BARRED, FEATURES, LABEL, SPLIT
-from finishline.models.training_set import as_vector, prepare
+from finishline.learners import FEATURES, LABEL
+from finishline.models.training_set import as_vector
 from finishline.runtime import spread
 from finishline.sources.csv_export import read_lines, typed_records
 from finishline.sources.tables import write_table
 
 
-def ingest_csv(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, file_name: Column | None = None
+def csv_ingest(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    file_name: Column | None = None,
 ) -> DataFrame:
     """Load the CSV export under ``csv_path`` into the typed table ``ingested_records``."""
-    lines = spread(read_lines(spark.read, csv_path, file_name))
+    lines = spread(read_lines(spark.read, csv_path, file_name), by="line_text")
     return write_table(typed_records(lines), output_dir, "ingested_records")
 
 
@@ -39,11 +42,11 @@ def training_set_export(
     The sides are written apart, as ``side=train`` and ``side=test``, with each row's features
     as one MLlib vector. The result shows the stored vectors as ``z_`` columns.
     """
-    data = prepare(SPLIT(learners.read_features(spark, data_dir)), LABEL, FEATURES, BARRED)
-    described, standardised = ["row_id", "side", LABEL, "class_weight"], data.standardised()
-    vectors = data.rows.select(*described, as_vector(standardised.values()).alias("features"))
-    stored = write_table(vectors, output_dir, "training_set", partition_by=["side"])
+    described = ["row_id", "side", LABEL, "class_weight"]
+    with learners.training_set(spark, data_dir, "row_id") as data:
+        vectors = data.rows.select(*described, as_vector(data.standardised()))
+        stored = write_table(vectors, output_dir, "training_set", partition_by=["side"])
     values = stored.select(*described, vector_to_array(F.col("features")).alias("z"))
-    return values.select(
-        *described, *(F.col("z")[place].alias(name) for place, name in enumerate(standardised))
+    return values.selectExpr(
+        *described, *(f"z[{place}] AS z_{name}" for place, name in enumerate(FEATURES))
     )

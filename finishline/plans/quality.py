@@ -25,7 +25,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_counts(learners.read_records(spark, data_dir), CLEANING)
 
 
-def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the records that cleaning drops, whole and with their reasons."""
     rejected = cleaning.rejects(learners.read_records(spark, data_dir), CLEANING)
     stored = write_table(rejected, output_dir, "rejected_records")
@@ -45,7 +47,7 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         by=["course_id"],
         start="start_time_di",
         last="last_event_di",
-        date_format=learners.EXPORT_DATES,
+        parse=learners.ENGAGEMENT.parse_date,
     )
 
 
@@ -71,7 +73,7 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's inferred type, and how many values force a number column to be text."""
-    lines = spread(read_table(spark, data_dir, "export_lines"))
+    lines = spread(read_table(spark, data_dir, "export_lines"), by="line_no")
     return csv_audit.infer_types(lines, LEARNER_RECORDS)
 
 

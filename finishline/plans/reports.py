@@ -62,6 +62,17 @@ def course_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return REPORT_TABLES["course_pivot"].build(learners.read_cleaned(spark, data_dir))
 
 
+def motivation_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records per motivation and label, in long form and with odd labels shown."""
+    cleaned = learners.read_cleaned(spark, data_dir)
+    return outcomes.label_counts(cleaned, LABEL, by=["motivation_label"])
+
+
+def course_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records per course and label, in long form and with odd labels shown."""
+    return outcomes.label_counts(learners.read_cleaned(spark, data_dir), LABEL, by=["course_id"])
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the features and the label, over all cleaned records."""
     return REPORT_TABLES["correlation_matrix"].build(learners.read_features(spark, data_dir))
@@ -116,4 +127,5 @@ def activity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents of each language."""
-    return count_words(spread(read_table(spark, data_dir, "documents")), "text", by=["lang"])
+    documents = spread(read_table(spark, data_dir, "documents"), by="doc_id")
+    return count_words(documents, "text", by=["lang"])

@@ -27,6 +27,12 @@ SELECT *,
         AS rate_rank
 FROM (SELECT course_id, {OUTCOME_COUNTS}, {COMPLETION_RATE} FROM {CLEANED} GROUP BY course_id)"""
 
+MOTIVATION_BY_LABEL = f"""
+SELECT motivation_label, completed_or_not, count(*) AS n_rows FROM {CLEANED} GROUP BY ALL"""
+
+COURSE_BY_LABEL = f"""
+SELECT course_id, completed_or_not, count(*) AS n_rows FROM {CLEANED} GROUP BY ALL"""
+
 COURSE_MOTIVATION_TOTALS = f"""
 SELECT ['course_motivation', 'course', 'motivation', 'all'][
         1 + grouping(course_id, motivation_label)] AS grouped_by,

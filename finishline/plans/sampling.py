@@ -9,6 +9,7 @@ from finishline.learners import FEATURES, LABEL, SPLIT
 from finishline.operators import balancing
 from finishline.operators.features import all_finite
 from finishline.operators.splitting import TRAIN, StratifiedSplit, hash_sample
+from finishline.runtime import cached
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,13 @@ def record_sample(spark: SparkSession, data_dir: str, share: float = 0.3) -> Dat
 
 def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced train rows: every completion and an equally large draw of dropouts."""
-    train = _usable_train_rows(spark, data_dir)
-    return balancing.downsample(train, LABEL, "row_id", balancing.ClassCounts.of(train, LABEL))
+    with cached(_usable_train_rows(spark, data_dir)) as train:
+        return balancing.downsample(train, LABEL, "row_id")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced train rows: every dropout, and each completion repeated until they nearly match."""
-    train = _usable_train_rows(spark, data_dir)
-    copies = balancing.oversample(train, LABEL, balancing.ClassCounts.of(train, LABEL))
+    copies = balancing.oversample(_usable_train_rows(spark, data_dir), LABEL)
     return copies.select("row_id", "copy_no", "course_id", LABEL)
 
 

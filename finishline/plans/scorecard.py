@@ -79,4 +79,4 @@ def at_risk_learners(spark: SparkSession, data_dir: str, per_course: int = 20) -
         .where(F.col("score").isNotNull())
     )
     lowest = first_per_key(candidates, ["course_id"], ["score", "row_id"], per_course)
-    return lowest.select("course_id", F.col("rank").alias("risk_rank"), "learner_id", "row_id", "score")
+    return lowest.selectExpr("course_id", "rank AS risk_rank", "learner_id", "row_id", "score")

@@ -23,7 +23,8 @@ CONFUSION_CELLS = """count(*) FILTER (completed_or_not = 1 AND score > 0.5) AS t
 
 def decimal_in(text: str) -> str:
     number = f"try_cast({text} AS DOUBLE)"
-    return f"if(regexp_full_match({text}, {DECIMAL_PATTERN}) AND isfinite({number}), {number}, NULL)"
+    is_decimal = f"regexp_full_match({text}, {DECIMAL_PATTERN})"
+    return f"if({is_decimal} AND isfinite({number}), {number}, NULL)"
 
 
 def date_in(text: str) -> str:

@@ -1,20 +1,25 @@
 """The whole completion study: from CSV files to a model, its test metrics and report tables."""
 
 import logging
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finishline.errors import FinishlineError
 from finishline.functions.scores import HEADLINE_METRICS
 from finishline.learners import BARRED, CLEANING, FEATURES, LABEL, SPLIT, engagement_features
-from finishline.models.logistic import fit_logistic
-from finishline.models.training_set import prepare
+from finishline.models.experiments import held_out_metrics
+from finishline.models.logistic import MODEL_TABLE, fit_logistic
+from finishline.models.training_set import TrainingSet, prepare
 from finishline.operators import evaluation
 from finishline.operators.balancing import class_weight_table
 from finishline.operators.cleaning import cleaning_counts
 from finishline.operators.curves import roc_points
 from finishline.operators.profiling import profile_columns
+from finishline.operators.splitting import RandomSplit, StratifiedSplit
 from finishline.plans.reports import REPORT_COLUMNS, REPORT_TABLES
 from finishline.runtime import cached, evaluate_now, in_parallel, spread
 from finishline.sources.csv_export import read_by_header, read_lines, typed_records
@@ -23,61 +28,90 @@ from finishline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+SPLITS = {"hash": SPLIT, "stratified": StratifiedSplit("row_id", [LABEL]), "random": RandomSplit()}
 
-def run_study(
+
+def completion_study(
     spark: SparkSession,
     csv_path: str,
     output_dir: str | None = None,
     by_header: bool = False,
-    split: Callable[[DataFrame], DataFrame] = SPLIT,
+    split: str = "hash",
 ) -> DataFrame:
     """Run the study on the CSV files under ``csv_path`` and return its one-row summary.
 
-    The files are parsed once. Nothing is written until the model has been fitted, so a run
-    that cannot train leaves the tables of an earlier one in place; any other replaces them.
+    The files are parsed once. A run that has nothing to train on stops before it writes, and
+    so leaves the tables of an earlier one in place; any other run replaces them.
     ``by_header`` finds columns by name, for files that are not in the export's own layout.
+    ``split`` is one of ``hash``, ``stratified`` and ``random``.
     """
+    if split not in SPLITS:
+        raise FinishlineError(f"unknown split {split!r}; choose from {', '.join(SPLITS)}")
     folder = output_folder(spark, output_dir)
-    if by_header:
-        loaded = read_by_header(spark, csv_path)
-    else:
-        loaded = typed_records(spread(read_lines(spark.read, csv_path))).drop("file_name", "malformed")
+    loaded = read_by_header(spark, csv_path) if by_header else _read_export(spark, csv_path)
     log.info("schema of the loaded records:\n%s", loaded.schema.treeString())
 
     with (
         cached(loaded) as records,
-        cached(split(engagement_features(records)).select("side", *REPORT_COLUMNS)) as features,
+        cached(_split_features(records, split)) as features,
     ):
         cleaning = evaluate_now(cleaning_counts(records, CLEANING))
         n_loaded, n_clean = cleaning.select("n_raw", "n_kept").first()
         log.info("loaded %d records, of which cleaning kept %d", n_loaded, n_clean)
 
         data = prepare(features, LABEL, FEATURES, BARRED)
-        model = fit_logistic(data)
-        scored = data.test.withColumn("score", model.probability())
-        metrics = evaluate_now(evaluation.classification_metrics(scored, LABEL))
-        tables = {
-            "column_profile": profile_columns(records),
-            "cleaning_report": cleaning,
-            "class_weights": class_weight_table(features, LABEL),
-            **{name: table.build(features) for name, table in REPORT_TABLES.items()},
-            "confusion_matrix": evaluation.confusion_table(metrics),
-            "roc_curve": roc_points(scored, LABEL),
-            "feature_importance": model.importances(spark).coalesce(1),
-            "metrics_summary": evaluation.metric_list(metrics),
+        data.require_both_classes()
+        descriptions = {
+            **{name: partial(table.build, features) for name, table in REPORT_TABLES.items()},
+            "column_profile": partial(profile_columns, records),
+            "class_weights": partial(class_weight_table, features, LABEL),
+            "cleaning_report": lambda: cleaning,
         }
-        in_parallel(spark, lambda name: write_table(tables[name], folder, name), tables)
-    model.save(spark, folder)
+        findings, _ = in_parallel(
+            spark,
+            operator.call,
+            [partial(_model_outcome, data, folder), partial(_store, spark, descriptions, folder)],
+        )
 
     weight_dropout, weight_completed = data.weighed_counts.weights
-    summary = metrics.select(
+    summary = findings.select(
         F.lit(n_loaded).cast("bigint").alias("n_loaded"),
         F.lit(n_clean).cast("bigint").alias("n_clean"),
         weight_dropout.alias("weight_dropout"),
         weight_completed.alias("weight_completed"),
+        "*",
+    )
+    return write_table(summary, folder, "study_summary")
+
+
+def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
+    lines = spread(read_lines(spark.read, csv_path), by="line_text")
+    return typed_records(lines).drop("file_name", "malformed")
+
+
+def _split_features(records: DataFrame, split: str) -> DataFrame:
+    return SPLITS[split](engagement_features(records)).select("side", *REPORT_COLUMNS)
+
+
+def _model_outcome(data: TrainingSet, folder: str) -> DataFrame:
+    """Fit and test the model, store it with its tables, and return its part of the summary."""
+    spark, model = data.rows.sparkSession, fit_logistic(data)
+    metrics = held_out_metrics(data, model)
+    tables = {
+        "roc_curve": lambda: roc_points(data.test.withColumn("score", model.probability()), LABEL),
+        "confusion_matrix": partial(evaluation.confusion_table, metrics),
+        "metrics_summary": partial(evaluation.metric_list, metrics),
+        "feature_importance": lambda: model.importances(spark).coalesce(1),
+        MODEL_TABLE: lambda: model.terms(spark).coalesce(1),
+    }
+    _store(spark, tables, folder)
+    return metrics.select(
         F.lit(model.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),
         *HEADLINE_METRICS,
         F.lit(model.ranked_features()[0]).alias("top_feature"),
     )
-    return write_table(summary, folder, "study_summary")
+
+
+def _store(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str) -> None:
+    in_parallel(spark, lambda name: write_table(tables[name](), folder, name), tables)

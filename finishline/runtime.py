@@ -22,7 +22,6 @@ def session_builder(name: str = "finishline") -> SparkSession.Builder:
     """A session builder with settings that suit these jobs. No result depends on them."""
     return (
         SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Recording a Python call site costs about a millisecond per column operation.
@@ -55,10 +54,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan whose few splits would leave most cores idle. Large scans are untouched."""
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal out a scan whose few splits would leave most cores idle. Large scans are untouched.
+
+    Hashing the column ``by`` avoids the sort that Spark puts before dealing rows out in turn.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def in_parallel(

@@ -11,12 +11,16 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from finishline.functions.numbers import parse_double, parse_integer
+from finishline.functions.sql_text import quoted
 from finishline.sources.schemas import LEARNER_RECORDS
 
 _QUOTING = {"quote": '"', "escape": '"'}
 
-# A line that is cut right after an opening quote. The group holds the fields before it.
-_CUT_AFTER_QUOTE = r'^((?:(?:(?:"[^"]*+")++(?!")|(?!"))[^,]*+,)*+)"\z'
+# A whole field and the comma after it.
+_FIELD = r'(?:(?:(?:"[^"]*+")++(?!")|(?!"))[^,]*+,)'
+
+# Spark's CSV parser fails on a line with more fields than this, in every mode.
+_MAX_FIELDS = 20_480
 
 
 def read_lines(
@@ -27,9 +31,11 @@ def read_lines(
     Where one export arrives as a folder of parts, ``file_name`` can name it by a partition
     column instead of by the part.
     """
+    if file_name is None:
+        # Spark escapes the name as in a URI, where a plus sign stands for itself.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return reader.text(path, lineSep="\n").select(
-        (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
+        file_name.alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line_text")
     )
 
 
@@ -43,11 +49,23 @@ def is_header(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
 
 def split_fields(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
     """A struct of the line's fields as text. ``_corrupt`` is set if their number is wrong."""
+    one_extra_field = F.regexp_replace(line, rf"(?s)^({_FIELD}{{{len(schema)}}}).*", "$1")
     # The parser would read a last field that is only an opening quote as text; it is empty.
-    may_be_cut = line.endswith(',"') | (line == '"')
-    closed = F.when(may_be_cut, F.regexp_replace(line, _CUT_AFTER_QUOTE, '$1""')).otherwise(line)
-    as_text = ", ".join(f"`{name}` string" for name in (*schema.names, "_corrupt"))
-    return F.from_csv(closed, as_text, {**_QUOTING, "columnNameOfCorruptRecord": "_corrupt"})
+    quote_closed = F.regexp_replace(line, rf'^({_FIELD}*+)"\z', '$1""')
+    parsable = (
+        F.when(F.octet_length(line) >= _MAX_FIELDS, one_extra_field)
+        .when(line.endswith(',"') | (line == '"'), quote_closed)
+        .otherwise(line)
+    )
+    as_text = ", ".join(f"{quoted(name)} string" for name in (*schema.names, "_corrupt"))
+    return F.from_csv(parsable, as_text, {**_QUOTING, "columnNameOfCorruptRecord": "_corrupt"})
+
+
+def is_malformed(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
+    """Whether the line has a wrong number of fields. Only a line with quotes needs parsing."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_corrupt = split_fields(line, schema)["_corrupt"].isNotNull()
+    return F.when(line.contains('"'), is_corrupt).otherwise(commas != len(schema) - 1)
 
 
 def text_records(lines: DataFrame, schema: StructType = LEARNER_RECORDS) -> DataFrame:
@@ -67,7 +85,9 @@ def typed_records(lines: DataFrame, schema: StructType = LEARNER_RECORDS) -> Dat
     return text_records(lines, schema).withColumns({field.name: _typed(field) for field in schema})
 
 
-def read_by_header(spark: SparkSession, path: str, schema: StructType = LEARNER_RECORDS) -> DataFrame:
+def read_by_header(
+    spark: SparkSession, path: str, schema: StructType = LEARNER_RECORDS
+) -> DataFrame:
     """Read CSV files with another column layout, matching the header's names in any case.
 
     Columns outside the schema are left out. A file without ``row_id`` gets a hash of each

@@ -42,10 +42,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders whose write ran to its end."""
-    file_system, markers = _locate(spark, child(folder, f"*/{FINISHED_MARKER}"))
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+def finished_children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the subfolders that match a glob pattern and whose write ran to its end."""
+    file_system, markers = _locate(spark, child(folder, f"{pattern}/{FINISHED_MARKER}"))
+    found = file_system.globStatus(markers) or []
+    return [marker.getPath().getParent().getName() for marker in found]
 
 
 def _locate(spark: SparkSession, path: str):

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from finishline.sources.folders import FINISHED_MARKER, MARK_FINISHED, child, is_file, output_folder
 from finishline.sources.schemas import STREAMED_TABLES
 
+# A stream works off a backlog in batches of this size, so that a failure costs little progress.
+BATCH_BYTES = 256 * 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
@@ -21,16 +25,21 @@ def is_written(spark: SparkSession, folder: str, name: str) -> bool:
     return is_file(spark, child(table_path(folder, name), FINISHED_MARKER))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """Follow a table as files are added to it, with its declared schema.
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes up about ``batch_bytes`` of new files per batch, or all without one."""
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger="50g"``.
-    """
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Follow a table as files are added to it, with its declared schema."""
     path = table_path(folder, name)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = child(folder, f"{name}.{{parquet}}")
-    return spark.readStream.schema(STREAMED_TABLES[name]).options(**options).parquet(path)
+    return file_stream(spark, batch_bytes).schema(STREAMED_TABLES[name]).parquet(path)
 
 
 def write_table(

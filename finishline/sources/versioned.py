@@ -8,7 +8,6 @@ A table has one writer at a time.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from finishline.operators.keyed import latest_per_key
@@ -23,14 +22,16 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def versions(self) -> list[int]:
+    def versions(self, among: Sequence[int] | None = None) -> list[int]:
         """The finished writes, oldest first."""
-        names = finished_children(self.spark, self.path)
+        numbers = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
+        names = finished_children(self.spark, self.path, f"{_VERSION}={numbers}")
         return sorted(int(name.removeprefix(f"{_VERSION}=")) for name in names)
 
     def append(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as this version, unless it has been stored already."""
         writer = rows.select(*self.schema.names).write.mode("overwrite")
-        if version in self.versions():
+        if self.versions(among=[version]):
             # A replayed batch must still be computed, because that commits the stream's state.
             writer.format("noop").save()
         else:
@@ -106,8 +107,8 @@ class UpsertTable:
 
     def _live(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot up to ``as_of``, if there is one, and the changes after it."""
-        snapshots, changes = (
-            [version for version in part.versions() if as_of is None or version <= as_of]
-            for part in (self.snapshots, self.changes)
-        )
-        return snapshots[-1:], [v for v in changes if not snapshots or v > snapshots[-1]]
+        snapshot = [v for v in self.snapshots.versions() if as_of is None or v <= as_of][-1:]
+        first = snapshot[0] + 1 if snapshot else 0
+        if as_of is None:
+            return snapshot, [version for version in self.changes.versions() if version >= first]
+        return snapshot, self.changes.versions(among=range(first, as_of + 1))

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.functions.dates import utc_instant, utc_wall_clock
-from finishline.operators.activity import enrolment_counters
+from finishline.operators.activity import enrolment_counters, enrolment_facts
 from finishline.operators.traffic import rate_per_minute
 from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import stream_table
 from finishline.streaming.job import StreamJob, append_to, upsert_into
+from finishline.streaming.redelivery import once_each, thin_copies
 
 
 def ingestion_rate_job(events: DataFrame, output_dir: str) -> StreamJob:
     """Keep a row per topic and minute. State grows with the clock, not with the traffic."""
-    return upsert_into(rate_per_minute(events), ["topic", "window_start"], output_dir, "minute_rates")
+    rates = rate_per_minute(events)
+    return upsert_into(rates, ["topic", "window_start"], output_dir, "minute_rates")
 
 
 def event_windows_job(
@@ -25,9 +27,11 @@ def event_windows_job(
     A device clock that runs ahead of the collector's would close all windows at once, so such
     events are ignored. The watermark bounds the state of both the counts and the ids seen.
     """
-    plausible = events.where(F.col("event_time") <= F.col("received_at"))
+    plausible = events.where(F.col("event_time") <= F.col("received_at")).select(
+        "event_id", "topic", utc_instant(F.col("event_time")).alias("instant")
+    )
     windows = (
-        plausible.select("event_id", "topic", utc_instant(F.col("event_time")).alias("instant"))
+        thin_copies(plausible, ["event_id"])
         .withWatermark("instant", wait)
         .dropDuplicates(["event_id", "instant"])
         .groupBy("topic", F.window("instant", length))
@@ -38,12 +42,9 @@ def event_windows_job(
 
 
 def activity_counters_job(events: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each enrolment's counters, counting an event once however late it comes again.
-
-    An enrolment's state is its counts and the sets of days and chapters seen. The calendar and
-    the course bound those sets; the number of events does not enter.
-    """
-    counters = enrolment_counters(events, count_distinct=lambda name: F.size(F.collect_set(name)).cast("bigint"))
+    """Keep each enrolment's counters, counting an event once however late it comes again."""
+    facts = enrolment_facts(events)
+    counters = enrolment_counters(once_each(facts, facts.columns))
     return upsert_into(counters, ENROLMENT, output_dir, "activity_counters")
 
 
@@ -58,8 +59,11 @@ def stream_ingestion_rate(
 def stream_event_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Emit hourly event counts by device time, waiting an hour for late events."""
-    events = stream_table(spark, data_dir, "activity_events")
+    """Emit hourly event counts by device time, waiting an hour for late events.
+
+    All waiting files form one batch, so the order in which they are listed makes no event late.
+    """
+    events = stream_table(spark, data_dir, "activity_events", batch_bytes=None)
     return event_windows_job(events, output_folder(spark, output_dir)).catch_up()
 
 

@@ -9,21 +9,19 @@ from finishline.sources.csv_export import read_lines, typed_records
 from finishline.sources.folders import child, output_folder
 from finishline.sources.messages import parse_payloads
 from finishline.sources.schemas import ENROLMENT, LEARNER_RECORDS, TOPIC_MESSAGES
-from finishline.sources.tables import stream_table
+from finishline.sources.tables import BATCH_BYTES, file_stream, stream_table
 from finishline.sources.versioned import AppendTable
 from finishline.streaming.job import StreamJob, append_to, checkpointed
+from finishline.streaming.redelivery import once_each
 
 MESSAGE_KEY = ("topic", "partition_no", "offset_no")
 
 
 def csv_features_job(
-    spark: SparkSession, csv_path: str, output_dir: str, **options: str | int
+    spark: SparkSession, csv_path: str, output_dir: str, batch_bytes: int | None = BATCH_BYTES
 ) -> StreamJob:
-    """Watch a folder for CSV exports, and append each record's features to a table.
-
-    Every file is taken up once. ``options`` go to Spark's file source.
-    """
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    """Watch a folder for CSV exports, take each up once, and append its features to a table."""
+    reader = file_stream(spark, batch_bytes).option("recursiveFileLookup", True)
     features = engagement_features(typed_records(read_lines(reader, csv_path)))
     return append_to(features.select(*FEATURE_TABLE_COLUMNS), output_dir, "streamed_features")
 
@@ -35,7 +33,7 @@ def message_ingest_job(messages: DataFrame, output_dir: str) -> StreamJob:
     """
     spark = messages.sparkSession
     validity = F.when(CLEANING.accepts(), "ok").otherwise("invalid")
-    parsed = parse_payloads(messages.dropDuplicates(list(MESSAGE_KEY)), LEARNER_RECORDS)
+    parsed = parse_payloads(once_each(messages, MESSAGE_KEY), LEARNER_RECORDS)
     judged = parsed.withColumn("status", F.coalesce("defect", validity))
 
     def table(name: str, *columns: str) -> AppendTable:
@@ -56,7 +54,15 @@ def message_ingest_job(messages: DataFrame, output_dir: str) -> StreamJob:
             *MESSAGE_KEY, "status", "row_id", *ENROLMENT, LABEL, *CLEANING.non_negative
         )
 
-    return StreamJob(spark, checkpointed(judged, output_dir, "messages").foreachBatch(store), statuses)
+    writer = checkpointed(judged, output_dir, "messages").foreachBatch(store)
+    return StreamJob(spark, writer, statuses)
+
+
+def stream_csv_features(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append the features of the CSV exports that have arrived since the last run."""
+    return csv_features_job(spark, csv_path, output_folder(spark, output_dir)).catch_up()
 
 
 def stream_message_ingest(

@@ -7,6 +7,7 @@ The scorer looks for a new version at every batch, so it neither restarts nor wa
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,18 @@ from finishline import learners
 from finishline.errors import MissingClassError, MissingModelError
 from finishline.functions.scores import is_binary
 from finishline.learners import BARRED, FEATURES, LABEL
+from finishline.models.experiments import held_out_metrics
 from finishline.models.logistic import TERMS_SCHEMA, LogisticModel, fit_logistic
 from finishline.models.training_set import prepared
-from finishline.operators.evaluation import classification_metrics
+from finishline.models.variants import refit
 from finishline.operators.splitting import HashSplit
 from finishline.plans.enrolments import merge_updates, open_enrolments
 from finishline.runtime import cached
-from finishline.sources.folders import child
+from finishline.sources.folders import child, output_folder
+from finishline.sources.tables import stream_table
 from finishline.sources.versioned import AppendTable
 from finishline.streaming.job import StreamJob, checkpointed
+from finishline.streaming.redelivery import once_each
 from finishline.streaming.scoring import UPDATE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -32,26 +36,37 @@ log = logging.getLogger(__name__)
 # Updates have no row_id. Holding out whole learners keeps one test set across all versions.
 _SPLIT = HashSplit("learner_id")
 
+_VERSIONS = f"model_version long, trained_through timestamp_ntz, test_auc double, {TERMS_SCHEMA}"
 _PREDICTIONS = (
     f"update_id long, learner_id long, course_id string, changed_at timestamp_ntz, {LABEL} int, "
     "model_version long, probability double, prediction int"
 )
 
 
+class Published(NamedTuple):
+    version: int
+    model: LogisticModel
+
+
 class ModelVersions:
     """Every published model: its terms, its test ROC area, and the last arrival it has seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"model_version long, trained_through timestamp_ntz, test_auc double, {TERMS_SCHEMA}"
-        self.table = AppendTable(spark, child(folder, "model_versions"), StructType.fromDDL(schema))
-
-    def train(self, enrolments: DataFrame, version: int, trained_through: datetime | None) -> None:
+        schema = StructType.fromDDL(_VERSIONS)
+        self.table = AppendTable(spark, child(folder, "model_versions"), schema)
+
+    def train(
+        self,
+        enrolments: DataFrame,
+        version: int,
+        trained_through: datetime | None = None,
+        start: LogisticModel | None = None,
+    ) -> None:
         """Fit on the enrolments as they stand, measure the model and publish it."""
         rows = _SPLIT(learners.engagement_features(enrolments))
         with prepared(rows, LABEL, FEATURES, BARRED) as data:
-            model = fit_logistic(data)
-            scored = data.test.withColumn("score", model.probability())
-            test_auc = classification_metrics(scored, LABEL).select("roc_auc").first()[0]
+            model = refit(data, start) if start else fit_logistic(data)
+            test_auc = held_out_metrics(data, model).first()["roc_auc"]
         facts = {
             "model_version": F.lit(version).cast("bigint"),
             "trained_through": _wall_clock(trained_through),
@@ -60,14 +75,15 @@ class ModelVersions:
         self.table.append(model.terms(self.table.spark).withColumns(facts).coalesce(1), version)
         log.info("published model %d: %d train rows, test AUC %s", version, model.n_train, test_auc)
 
-    def newest_before(self, arrival: datetime | None) -> tuple[int, LogisticModel]:
-        """The newest version that has seen nothing which arrived at ``arrival`` or later."""
-        through = F.col("trained_through")
-        unspoilt = self.table.read().where(through.isNull() | (through < _wall_clock(arrival)))
-        version = unspoilt.agg(F.max("model_version")).first()[0]
-        if version is None:
+    def newest(self, before: datetime | None = None) -> Published:
+        """The newest version, or the newest that has only seen arrivals ``before`` a time."""
+        terms, through = self.table.read(), F.col("trained_through")
+        if before:
+            terms = terms.where(through.isNull() | (through < _wall_clock(before)))
+        newest = terms.orderBy(F.desc("model_version")).head(len(FEATURES) + 1)
+        if not newest:
             raise MissingModelError(f"no model has been published in {self.table.path}")
-        return version, LogisticModel.from_terms(self.table.read([version]))
+        return Published(newest[0]["model_version"], LogisticModel.from_terms(newest))
 
 
 def retraining_job(
@@ -81,20 +97,20 @@ def retraining_job(
     spark = updates.sparkSession
     enrolments, models = open_enrolments(records, output_dir), ModelVersions(spark, output_dir)
     if not models.table.versions():
-        models.train(enrolments.read(as_of=0), version=0, trained_through=None)
+        models.train(enrolments.read(as_of=0), version=0)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         merge_updates(enrolments, batch, version)
-        last = models.table.versions()[-1]
-        changed = enrolments.changes.read(range(last + 1, version + 1))
-        n_train = models.table.read([last]).first()["n_train"]
-        if changed.where(is_binary(LABEL)).count() < max(1, min_new_share * n_train):
+        last = models.newest()
+        changed = enrolments.changes.read(range(last.version + 1, version + 1))
+        if changed.where(is_binary(LABEL)).count() < max(1, min_new_share * last.model.n_train):
             return
+        last_arrival = batch.agg(F.max("received_at")).first()[0]
         try:
-            models.train(enrolments.read(version), version, batch.agg(F.max("received_at")).first()[0])
+            models.train(enrolments.read(version), version, last_arrival, start=last.model)
         except MissingClassError as error:
-            log.warning("model %d stays in use: %s", last, error)
+            log.warning("model %d stays in use: %s", last.version, error)
 
     writer = checkpointed(updates, output_dir, "model_versions").foreachBatch(absorb)
     return StreamJob(spark, writer, models.table.read)
@@ -115,14 +131,24 @@ def live_scoring_job(updates: DataFrame, output_dir: str) -> StreamJob:
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            version, model = models.newest_before(rows.agg(F.min("received_at")).first()[0])
+            version, model = models.newest(before=rows.agg(F.min("received_at")).first()[0])
             scored = model.predict(rows).withColumn("model_version", F.lit(version).cast("bigint"))
             predictions.append(scored, batch_id)
 
-    writer = checkpointed(scorable.dropDuplicates(["update_id"]), output_dir, "live_predictions")
+    writer = checkpointed(once_each(scorable, ["update_id"]), output_dir, "live_predictions")
     return StreamJob(spark, writer.foreachBatch(score), predictions.read)
 
 
+def stream_model_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn from the updates that have arrived, and score them with the model from before them."""
+    folder = output_folder(spark, output_dir)
+    updates = stream_table(spark, data_dir, "learner_updates")
+    retraining_job(learners.read_records(spark, data_dir), updates, folder).catch_up()
+    return live_scoring_job(updates, folder).catch_up()
+
+
 def _wall_clock(time: datetime | None) -> Column:
     """A zoneless literal. ``lit`` would read the value in the machine's time zone."""
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")

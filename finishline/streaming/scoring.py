@@ -11,6 +11,7 @@ from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import stream_table
 from finishline.streaming.job import StreamJob, append_to, upsert_into
+from finishline.streaming.redelivery import once_each
 
 UPDATE_COLUMNS = ("update_id", *ENROLMENT, "changed_at")
 
@@ -19,7 +20,7 @@ def scoring_job(updates: DataFrame, model: LogisticModel, output_dir: str) -> St
     """Append one prediction per scorable update, labelled or not."""
     scored = model.predict(learners.scorable(updates))
     predictions = scored.select(*UPDATE_COLUMNS, "probability", "prediction")
-    return append_to(predictions.dropDuplicates(["update_id"]), output_dir, "update_predictions")
+    return append_to(once_each(predictions, ["update_id"]), output_dir, "update_predictions")
 
 
 def score_monitor_job(updates: DataFrame, output_dir: str) -> StreamJob:
@@ -28,10 +29,11 @@ def score_monitor_job(updates: DataFrame, output_dir: str) -> StreamJob:
     usable = updates.where(F.col("changed_at").isNotNull() & learners.fits_scorecard())
     # Adding the scores as decimals keeps even the last bit independent of batch boundaries.
     total = F.sum(score.cast("decimal(10,9)")).cast("double")
+    scored = learners.with_scorecard(usable).select(
+        "update_id", F.col("changed_at").cast("date").alias("change_date"), label, score
+    )
     days = (
-        learners.with_scorecard(usable)
-        .select("update_id", F.col("changed_at").cast("date").alias("change_date"), label, score)
-        .dropDuplicates(["update_id"])
+        once_each(scored, ["update_id"])
         .groupBy("change_date")
         .agg(
             F.count("*").alias("n_scored"),

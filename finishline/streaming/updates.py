@@ -38,10 +38,11 @@ def course_outcomes_job(updates: DataFrame, output_dir: str) -> StreamJob:
     current = current_updates(updates.select(*ENROLMENT, *UPDATE_ORDER, counted_as))
     current = current.select(*ENROLMENT, "outcome")
 
-    outcomes = UpsertTable(spark, child(output_dir, "enrolment_outcomes"), current.schema, ENROLMENT)
-    courses = UpsertTable(
-        spark, child(output_dir, "course_outcomes"), StructType.fromDDL(_COURSE_COUNTS), ["course_id"]
-    )
+    def table(name: str, schema: StructType, *keys: str) -> UpsertTable:
+        return UpsertTable(spark, child(output_dir, name), schema, keys)
+
+    outcomes = table("enrolment_outcomes", current.schema, *ENROLMENT)
+    courses = table("course_outcomes", StructType.fromDDL(_COURSE_COUNTS), "course_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         outcomes.upsert(batch, batch_id)
