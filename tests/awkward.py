@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from finishline.sources import schemas
@@ -24,9 +25,15 @@ SCHEMAS = {
 COLUMNS = schemas.LEARNER_RECORDS.names
 HEADER = ",".join(COLUMNS)
 
-COURSES = ["hot", "hot", "hot", "hot", "Hot", " hot", "", None, 'clay, "kilns"', "café", "café"]
-ODD_DATES = [None, "", "2024-03-04", "4/3/2024", " 4/3/24", "4/3/24 ", "31/2/24", "29/2/23", "29/2/24",
-             "004/3/24", "0/3/24", "4/13/24", "1/1/99", "4/3/24 10:15", "04/03/24"]
+COURSES = ["hot"] * 4 + ["Hot", " hot", "", None, 'clay, "kilns"', "caf\u00e9", "cafe\u0301"]
+ODD_DATES = [
+    *(None, "", "2024-03-04", "4/3/2024", " 4/3/24", "4/3/24 ", "4/3/24 10:15", "004/3/24"),
+    *("31/2/24", "29/2/23", "29/2/24", "0/3/24", "4/13/24", "1/1/99", "04/03/24"),
+]
+ODD_GRADES = [
+    *(None, "", " ", "n/a", "0,75", "85%", "NaN", "1d", "1e999", "Infinity", "\t1", "0x1p1"),
+    *(" 0.2 ", "1e-2", ".5", "5.", "+1"),
+]
 ODD_VALUES = {
     "learner_id": [None],
     "completed_or_not": [None, 2, -1],
@@ -40,8 +47,7 @@ ODD_VALUES = {
     "e_value": [None, math.nan, math.inf, -math.inf, -0.0, 0.5, 0.5],
     "v_value": [None, math.nan, 1e-300, -3.5],
     "normalized_pa": [None, math.nan],
-    "grade": [None, "", " ", " 0.2 ", "n/a", "0,75", "85%", "NaN", "1e-2", ".5", "5.", "+1", "1d",
-              "1e999", "Infinity", "\t1", "0x1p1"],
+    "grade": ODD_GRADES,
     "start_time_di": ODD_DATES,
     "last_event_di": ODD_DATES,
     "motivation_label": [None, "", "Career", "career ", "long " * 80],
@@ -54,8 +60,8 @@ FIRST_ARRIVAL = datetime(2024, 3, 10, 1, 30)
 
 def record(row_id: int | None = 1, **values) -> dict:
     """A flawless record, apart from the given values."""
-    flawless = (row_id, 7, "course", 0, 1, 0, 4, 10, 2, 3, 0, 0.5, 0.25, 0.1, "0.3", "1/3/24",
-                "11/3/24", "career", "m")
+    numbers = (0, 1, 0, 4, 10, 2, 3, 0, 0.5, 0.25, 0.1)
+    flawless = (row_id, 7, "course", *numbers, "0.3", "1/3/24", "11/3/24", "career", "m")
     return dict(zip(COLUMNS, flawless)) | values
 
 
@@ -76,6 +82,16 @@ def csv_line(row: dict, quoting: int = csv.QUOTE_MINIMAL) -> str:
     return text.getvalue()
 
 
+def frame(spark: SparkSession, rows: list[dict], name: str = "learner_records") -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[name]))
+
+
+def write_csv(path: Path, rows: list[dict]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([HEADER, *map(csv_line, rows), ""]), encoding="utf-8")
+    return str(path)
+
+
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
@@ -84,11 +100,12 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder. A running stream never sees half of it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    part = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), part)
+    unfinished = table / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), unfinished)
+    unfinished.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def tables(seed: int = 5) -> dict[str, list[dict]]:
@@ -142,7 +159,8 @@ def _record(draw: random.Random, row_id: int) -> dict:
         last_event_di=f"{draw.randint(8, 28)}/3/24",
         gender=draw.choice("mf"),
     )
-    return row | {name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < 0.12}
+    flaws = {name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < 0.12}
+    return row | flaws
 
 
 def _export_lines(draw: random.Random) -> list[dict]:
@@ -153,9 +171,11 @@ def _export_lines(draw: random.Random) -> list[dict]:
             wrong = [" 3", "+3 ", "2.5", "many", " ", "3000000000", "9" * 20, "1e999", "\t3", None]
             row[draw.choice(["row_id", "viewed", "nchapters", "v_value"])] = draw.choice(wrong)
         line = csv_line(row, draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        damaged = [line[: draw.randrange(len(line))], f"{line},,extra", "", "  ", HEADER, "row_id", '"',
-                   'a note, with "quotes"', csv_line(dict(zip(COLUMNS, COLUMNS)), csv.QUOTE_ALL),
-                   draw.choice(lines or [line])]
+        damaged = [
+            *(line[: draw.randrange(len(line))], f"{line},,extra", draw.choice(lines or [line])),
+            *("", "  ", HEADER, "row_id", '"', 'a note, with "quotes"'),
+            csv_line(dict(zip(COLUMNS, COLUMNS)), csv.QUOTE_ALL),
+        ]
         lines.append(draw.choice(damaged[:1] + damaged) if draw.random() < 0.35 else line)
     files = ["b.csv", "B.csv", "a 100%.csv", "007"]
     return [
@@ -185,14 +205,19 @@ def _event(draw: random.Random, number: int) -> dict:
 
 
 def _message(draw: random.Random, number: int) -> dict:
-    row = {name: value for name, value in _record(draw, number).items()
-           if not isinstance(value, float) or math.isfinite(value)}
+    row = {
+        name: value
+        for name, value in _record(draw, number).items()
+        if not isinstance(value, float) or math.isfinite(value)
+    }
     if draw.random() < 0.3:
         wrong = [2.5, 2.0, "7", True, [1], {"a": 1}, 2**31, 2**63, 7, None]
         row[draw.choice(["viewed", "nevents", "e_value", "grade", "NEVENTS"])] = draw.choice(wrong)
     text = json.dumps(row, ensure_ascii=draw.random() < 0.5)
-    damaged = [None, "", "  ", "\t", "{}", "[1,2]", "null", "7", text[:-1], f"{text} x", text + text,
-               f"[{text}]", f" {text}\n", f"{text},1]"]
+    damaged = [
+        *(None, "", "  ", "\t", "{}", "[1,2]", "null", "7"),
+        *(text[:-1], f"{text} x", text + text, f"[{text}]", f" {text}\n", f"{text},1]"),
+    ]
     return {
         "offset_no": number // 4,
         "partition_no": number % 2,

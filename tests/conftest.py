@@ -6,6 +6,9 @@ import pytest
 from finishline.runtime import session_builder
 from tests import awkward
 
+# Tests run many plans on few rows, which never repays the JVM's optimising compiler.
+_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILATION)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,7 +41,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward.SCHEMAS, []))
+    no_rows = dict.fromkeys(awkward.SCHEMAS, [])
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -48,3 +53,18 @@ def any_dir(request) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def filled_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

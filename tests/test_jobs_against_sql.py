@@ -7,6 +7,8 @@ from finishline.plans import (
     enrolments_sql,
     events,
     events_sql,
+    outlook,
+    outlook_sql,
     preparation,
     preparation_sql,
     quality,
@@ -43,6 +45,8 @@ SQL_OF_JOB = {
     reports.label_distribution: reports_sql.LABEL_DISTRIBUTION,
     reports.motivation_pivot: reports_sql.MOTIVATION_PIVOT,
     reports.course_pivot: reports_sql.COURSE_PIVOT,
+    reports.motivation_by_label: reports_sql.MOTIVATION_BY_LABEL,
+    reports.course_by_label: reports_sql.COURSE_BY_LABEL,
     reports.course_motivation_totals: reports_sql.COURSE_MOTIVATION_TOTALS,
     reports.correlation_matrix: reports_sql.CORRELATION_MATRIX,
     reports.course_feature_correlations: reports_sql.COURSE_FEATURE_CORRELATIONS,
@@ -59,6 +63,8 @@ SQL_OF_JOB = {
     scorecard.threshold_sweep: scorecard_sql.THRESHOLD_SWEEP,
     scorecard.score_deciles: scorecard_sql.SCORE_DECILES,
     scorecard.at_risk_learners: scorecard_sql.AT_RISK_LEARNERS,
+    outlook.weekly_retention: outlook_sql.WEEKLY_RETENTION,
+    outlook.feature_drift: outlook_sql.FEATURE_DRIFT,
     events.ingestion_rate: events_sql.INGESTION_RATE,
     events.ingestion_peak: events_sql.INGESTION_PEAK,
     events.activity_counters: events_sql.ENROLMENT_COUNTERS_AND_RATES,
