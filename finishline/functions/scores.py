@@ -14,6 +14,7 @@ HEADLINE_METRICS = ("accuracy", "weighted_f1", "roc_auc")
 
 
 def is_binary(label: str) -> Column:
+    """True for the labels 0 and 1; the export holds a few others."""
     return F.col(label).isin(0, 1)
 
 

@@ -95,6 +95,7 @@ def scorable(records: DataFrame) -> DataFrame:
 
 
 def fits_scorecard() -> Column:
+    """True for the raw records that have all the scorecard's inputs."""
     return CLEANING.accepts(need_label=False) & is_finite(F.col("e_value"))
 
 
@@ -106,18 +107,22 @@ def with_scorecard(records: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learner export as it is, typed but not cleaned."""
     return read_table(spark, data_dir, "learner_records")
 
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled, valid records with their gaps filled."""
     return clean(read_records(spark, data_dir), CLEANING)
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records with all features, including those with a feature missing."""
     return engagement_features(spread(read_records(spark, data_dir), by="row_id"))
 
 
 def read_scorable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a trained model can score; see :func:`scorable`."""
     return scorable(spread(read_records(spark, data_dir), by="row_id"))
 
 

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.functions.scores import HEADLINE_METRICS
+from finishline.functions.scores import HEADLINE_METRICS, sigmoid
 from finishline.models.logistic import LogisticModel, Penalty, fit_logistic
 from finishline.models.training_set import TrainingSet
 from finishline.models.trees import fit_boosted_trees, fit_forest
@@ -19,6 +19,10 @@ from finishline.runtime import evaluate_now, in_parallel, small_frame
 
 PENALTY_GRID = tuple(Penalty(*pair) for pair in product((0.001, 0.01, 0.1), (0.0, 0.5)))
 
+# Cross-validation ranks every train row once per penalty. On a grid of log odds this fine, tasks
+# tally those rows instead of shuffling them, and an area moves in about its sixth decimal.
+_VALIDATION_STEP = 2**-8
+
 _TUNING = (
     "strength double, l1_share double, n_train long, mean_auc double, is_best boolean, "
     "test_auc double"
@@ -106,41 +110,45 @@ def tune_penalty(
     which MLlib's ``CrossValidator`` cannot do. Ties go to the stronger, then the smoother penalty.
     """
     data.require_both_classes()
-    fold = F.col("fold")
     train = data.train.withColumn("fold", F.coalesce(F.col("bucket") % folds, F.lit(0)))
-    rotations = {number: f"without_fold_{number}" for number in _usable_folds(train, data)}
+    rotations = {fold: f"without_fold_{fold}" for fold in _usable_folds(train, data)}
     weights = {
-        name: F.when(fold == number, 0.0).otherwise(F.col("class_weight"))
-        for number, name in rotations.items()
+        name: F.when(F.col("fold") == fold, 0.0).otherwise(F.col("class_weight"))
+        for fold, name in rotations.items()
     }
     variants = [Variant(name, penalty) for name, penalty in product(weights, grid)]
-    models = fit_variants(replace(data, rows=train.withColumns(weights)), variants)
-
-    def out_of_fold(penalty: Penalty) -> Column:
-        return F.coalesce(
-            *(
-                F.when(fold == number, models[Variant(name, penalty)].probability())
-                for number, name in rotations.items()
-            )
-        )
-
-    mean_area = dict.fromkeys(grid)
-    if rotations:
-        scores = F.posexplode(F.array(*map(out_of_fold, grid))).alias("setting", "score")
-        scored = train.where(fold.isin(*rotations)).select("fold", data.label, scores)
-        areas = classification_metrics(scored, data.label, by=["setting", "fold"])
-        for setting, area in areas.groupBy("setting").avg("roc_auc").collect():
-            mean_area[grid[setting]] = area
+    fitted = fit_variants(replace(data, rows=train.withColumns(weights)), variants)
+    models = {
+        penalty: {fold: fitted[Variant(name, penalty)] for fold, name in rotations.items()}
+        for penalty in grid
+    }
+    validation = train.where(F.col("fold").isin(*rotations))
+    mean_area = _mean_areas(validation, data.label, models) if rotations else dict.fromkeys(grid)
 
-    # Rounding keeps the order in which equal areas were added up from deciding a tie.
-    best = max(grid, key=lambda p: (round(mean_area[p] or 0.0, 12), p.strength, -p.l1_share))
-    nearby = next((models[variant] for variant in variants if variant.penalty == best), None)
+    best = max(grid, key=lambda p: (mean_area[p] or 0.0, p.strength, -p.l1_share))
+    nearby = next(iter(models[best].values()), None)
     winner = refit(data, nearby, best) if nearby else fit_logistic(data, best)
     test_area = {best: held_out_metrics(data, winner).first()["roc_auc"]}
     rows = [(*p, winner.n_train, mean_area[p], p == best, test_area.get(p)) for p in grid]
     return small_frame(train.sparkSession, rows, _TUNING)
 
 
+def _mean_areas(
+    rows: DataFrame, label: str, models: Mapping[Penalty, Mapping[int, LogisticModel]]
+) -> dict[Penalty, float]:
+    """Each penalty's mean ROC area, with every row scored by the model that left its fold out."""
+
+    def out_of_fold(by_fold: Mapping[int, LogisticModel]) -> Column:
+        own = (F.when(F.col("fold") == fold, model.log_odds()) for fold, model in by_fold.items())
+        return sigmoid(F.rint(F.coalesce(*own) / _VALIDATION_STEP) * _VALIDATION_STEP)
+
+    scores = F.posexplode(F.array(*map(out_of_fold, models.values()))).alias("setting", "score")
+    areas = classification_metrics(rows.select("fold", label, scores), label, ["setting", "fold"])
+    means = dict(areas.groupBy("setting").avg("roc_auc").collect())
+    # Rounding keeps the order in which equal areas were added up from deciding a tie.
+    return {penalty: round(means[setting], 12) for setting, penalty in enumerate(models)}
+
+
 def _usable_folds(train: DataFrame, data: TrainingSet) -> list[int]:
     """The folds that hold some, but not all, rows of each class."""
     folds = train.groupBy("fold").agg(*class_counts(data.label)).collect()

@@ -62,9 +62,12 @@ class LogisticModel:
         shift = sum(slopes[name] * scale.mean for name, scale in self.scaling.items())
         return self.intercept - shift, slopes
 
+    def log_odds(self) -> Column:
+        return linear_margin(*self.unscaled())
+
     def probability(self) -> Column:
         """The chance of completion, as an expression over the feature columns."""
-        return sigmoid(linear_margin(*self.unscaled()))
+        return sigmoid(self.log_odds())
 
     def contributions(self) -> Column:
         """An array of what each ``feature`` adds to the ``log_odds`` of an average train row."""
@@ -106,6 +109,7 @@ class LogisticModel:
         )
 
     def save(self, spark: SparkSession, folder: str | None) -> DataFrame:
+        """Store :meth:`terms` in place of the folder's earlier model, and return that table."""
         return write_table(self.terms(spark).coalesce(1), folder, MODEL_TABLE)
 
     @staticmethod
@@ -114,6 +118,7 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+        """The model that :meth:`save` left in ``folder``, exact to the last bit."""
         if not cls.is_saved(spark, folder):
             raise MissingModelError(f"no completion model has been saved in {folder}")
         return cls.from_terms(read_table(spark, folder, MODEL_TABLE).collect())

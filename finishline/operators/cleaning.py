@@ -72,6 +72,7 @@ def clean(rows: DataFrame, rules: CleaningRules, need_label: bool = True) -> Dat
 
 
 def null_placeholders(rows: DataFrame, placeholders: Mapping[str, Sequence]) -> DataFrame:
+    """Replace each column's placeholder values by null."""
     return rows.withColumns(
         {
             name: F.when(~F.col(name).isin(*values), F.col(name))
@@ -81,10 +82,12 @@ def null_placeholders(rows: DataFrame, placeholders: Mapping[str, Sequence]) ->
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, int | float | str]) -> DataFrame:
+    """Replace null, and NaN in a floating-point column, by each column's default."""
     return rows.fillna(dict(defaults)) if defaults else rows
 
 
 def text_to_numbers(rows: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+    """Read each column as a finite double, with its default for anything else."""
     return rows.withColumns(
         {name: F.coalesce(_as_number(name), F.lit(value)) for name, value in defaults.items()}
     )

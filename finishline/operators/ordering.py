@@ -42,10 +42,12 @@ def double_levels(name: str) -> Levels:
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows. It shares its sort with other frames of the same window."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 

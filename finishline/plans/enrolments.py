@@ -26,7 +26,11 @@ _STORED = StructType(
 def merge_record_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the change feed into the stored enrolments, keeping one current row for each."""
+    """Merge the change feed into the stored enrolments, keeping one current row for each.
+
+    The first run fills the table from the records. The latest change of an enrolment replaces its
+    whole row, whenever it arrives, so the job is safe to repeat.
+    """
     records = learners.read_records(spark, data_dir)
     table = open_enrolments(records, output_folder(spark, output_dir))
     updates = read_table(spark, data_dir, "learner_updates")

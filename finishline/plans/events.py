@@ -14,29 +14,44 @@ _FROM_COUNTERS = replace(learners.ENGAGEMENT, dates={}, positive_flags={}, categ
 
 
 def ingestion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events taken in per topic and second, against the topic's average throughput."""
+    """Events taken in per topic and second, against the topic's average throughput.
+
+    Silent seconds have no row but lower the average. A redelivery is traffic and counts again.
+    """
     return traffic.rate_per_second(_events(spark, data_dir))
 
 
 def ingestion_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's busiest second, minute and hour, and how far they exceed the average."""
+    """Each topic's busiest second, minute and hour, and how far they exceed the average.
+
+    ``peak_ratio`` is the headroom that a consumer of the topic needs.
+    """
     return traffic.peak_windows(_events(spark, data_dir))
 
 
 def activity_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per enrolment, with the activity counts and rates that the model uses."""
+    """One row per enrolment, with the activity counts and rates that the model uses.
+
+    Turns the raw log into the measures of the export. A redelivered event counts once.
+    """
     facts = activity.enrolment_facts(_events(spark, data_dir)).distinct()
     return add_features(activity.enrolment_counters(facts), _FROM_COUNTERS)
 
 
 def daily_activity_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each course's daily activity, apart for learners who completed and who dropped out."""
+    """Each course's daily activity, apart for learners who completed and who dropped out.
+
+    Events whose enrolment has no record or no clear label are shown as ``Unknown``.
+    """
     records = learners.read_records(spark, data_dir)
     return activity.daily_by_outcome(_events(spark, data_dir), records, learners.LABEL)
 
 
 def active_learners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct active learners per course and day, and over the trailing week."""
+    """Estimated distinct active learners per course and day, and over the trailing week.
+
+    Days are those of arrival. The estimates have a standard error of about 1%.
+    """
     return activity.active_learners(_events(spark, data_dir))
 
 

@@ -26,7 +26,11 @@ from finishline.sources.tables import read_table, write_table
 def train_completion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the class-weighted logistic regression; save it with its feature order and scaling."""
+    """Fit the class-weighted logistic regression; save it with its feature order and scaling.
+
+    The result is the stored model: a row per feature and one for the intercept. Coefficients apply
+    to standardised features. Stops if the train rows lack an outcome.
+    """
     with training_set(spark, data_dir) as data:
         return fit_logistic(data).save(spark, output_dir).drop("position")
 
@@ -54,7 +58,11 @@ def saved_model(
 def batch_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Store the saved model's chance of completion for every valid record, labelled or not."""
+    """Store the saved model's chance of completion for every valid record, labelled or not.
+
+    ``side`` tells which records the model has seen. Without ``model_dir`` the model is looked for
+    in the output folder, and trained into it first if it is not there.
+    """
     folder = output_folder(spark, output_dir)
     model = saved_model(spark, data_dir, model_dir, folder)
     rows = SPLIT(learners.read_scorable(spark, data_dir))
@@ -66,7 +74,10 @@ def batch_scoring(
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trained model's confusion cells, accuracy, weighted F1 and ROC area on the test rows."""
+    """The trained model's confusion cells, accuracy, weighted F1 and ROC area on the test rows.
+
+    Every test row counts once; the class weights serve only for fitting.
+    """
     with training_set(spark, data_dir) as data:
         metrics = experiments.held_out_metrics(data, fit_logistic(data))
     return metrics.selectExpr(
@@ -81,13 +92,19 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and coefficients over ten full passes of gradient descent."""
+    """Loss and coefficients over ten full passes of gradient descent.
+
+    The steps are fixed, so the trace is the same on any cluster and serves to check a new one.
+    """
     with training_set(spark, data_dir) as data:
         return descent_trace(data)
 
 
 def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A class-weighted random forest's predictions for the test rows."""
+    """A class-weighted random forest's predictions for the test rows.
+
+    Trees can use thresholds and interactions that the logistic model cannot express.
+    """
     return _test_predictions(spark, data_dir, fit_forest)
 
 
@@ -97,19 +114,28 @@ def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression, random forest and boosted trees against always predicting dropout."""
+    """Logistic regression, random forest and boosted trees against always predicting dropout.
+
+    All share one split. ``is_best`` marks the greatest ROC area on the test rows.
+    """
     with training_set(spark, data_dir) as data:
         return experiments.compare_families(data)
 
 
 def tune_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the penalty by three-fold cross-validation, then refit and test the winner."""
+    """Choose the penalty by three-fold cross-validation, then refit and test the winner.
+
+    One row per setting. The test rows play no part in the choice, and only the winner sees them.
+    """
     with training_set(spark, data_dir, "bucket") as data:
         return experiments.tune_penalty(data)
 
 
 def weighting_vs_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class weights against down-sampling, over-sampling and no balancing at all."""
+    """Class weights against down-sampling, over-sampling and no balancing at all.
+
+    Balancing mostly moves the decision threshold, so compare ``recall_completed`` as well.
+    """
     with training_set(spark, data_dir, "row_id") as data:
         return experiments.compare_balancing(data, key="row_id")
 
@@ -130,7 +156,10 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_course_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Test predictions from each course's own model, or the overall one where data is short."""
+    """Test predictions from each course's own model, or the overall one where data is short.
+
+    A course needs ten train rows of each outcome. All models are stored in the output folder.
+    """
     folder = output_folder(spark, output_dir)
     with training_set(spark, data_dir, "row_id", "course_id") as data:
         overall = fit_logistic(data)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from finishline import learners
 from finishline.learners import FEATURES, LABEL
 from finishline.models.training_set import as_vector
-from finishline.runtime import spread
+from finishline.runtime import even_out
 from finishline.sources.csv_export import read_lines, typed_records
 from finishline.sources.tables import write_table
 
@@ -18,18 +18,30 @@ def csv_ingest(
     output_dir: str | None = None,
     file_name: Column | None = None,
 ) -> DataFrame:
-    """Load the CSV export under ``csv_path`` into the typed table ``ingested_records``."""
-    lines = spread(read_lines(spark.read, csv_path, file_name), by="line_text")
+    """Load the CSV export under ``csv_path`` into the typed table ``ingested_records``.
+
+    Every line but blanks and headers becomes a row. A wrong number of fields sets ``malformed`` and
+    an unreadable value becomes null, so that one bad line never costs a delivery.
+    """
+    lines = even_out(read_lines(spark.read, csv_path, file_name))
     return write_table(typed_records(lines), output_dir, "ingested_records")
 
 
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the records without unlabelled or impossible rows, and with their gaps filled."""
+    """Store the records without unlabelled or impossible rows, and with their gaps filled.
+
+    A record needs a label and non-negative counts of days and events. Missing counts and the video
+    placeholder become 0, as does a grade that is no number. Nothing else changes.
+    """
     return write_table(learners.read_cleaned(spark, data_dir), output_dir, "clean_records")
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the twelve engagement features of every cleaned record."""
+    """Store the twelve engagement features of every cleaned record.
+
+    Six are raw measures. The others are the days from first to last activity, videos and events per
+    active day, the logarithm of the events, and flags for forum use and gender.
+    """
     features = learners.read_features(spark, data_dir).select(*learners.FEATURE_TABLE_COLUMNS)
     return write_table(features, output_dir, "features")
 

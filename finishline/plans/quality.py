@@ -8,7 +8,7 @@ from finishline.learners import BARRED, CLEANING, FEATURES, LABEL, SPLIT
 from finishline.operators import cleaning, csv_audit, profiling
 from finishline.operators.correlation import single_column_power
 from finishline.operators.keyed import with_values_in
-from finishline.runtime import spread
+from finishline.runtime import even_out
 from finishline.sources.schemas import ENROLMENT, LEARNER_RECORDS
 from finishline.sources.tables import read_table, write_table
 
@@ -16,32 +16,49 @@ COUNT_COLUMNS = ("ndays_act", "nevents", "nplay_video", "nchapters", "nforum_pos
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw column's type, missing values, range and approximate number of distinct values."""
+    """Each raw column's type, missing values, range and approximate number of distinct values.
+
+    Run it on a new export first: it shows a changed type or a suddenly empty column.
+    """
     return profiling.profile_columns(learners.read_records(spark, data_dir))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after cleaning, and how many each rule drops or repairs."""
+    """Rows before and after cleaning, and how many each rule drops or repairs.
+
+    A dropped row may break several rules, so only ``n_dropped`` and ``n_kept`` add up.
+    """
     return cleaning.cleaning_counts(learners.read_records(spark, data_dir), CLEANING)
 
 
 def rejected_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the records that cleaning drops, whole and with their reasons."""
+    """Quarantine the records that cleaning drops, whole and with their reasons.
+
+    The stored table is what the source needs to repair them. The result shows the columns that the
+    rules look at.
+    """
     rejected = cleaning.rejects(learners.read_records(spark, data_dir), CLEANING)
     stored = write_table(rejected, output_dir, "rejected_records")
     return stored.select("row_id", *ENROLMENT, LABEL, *CLEANING.non_negative, "reasons")
 
 
 def repeated_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrolments that have more than one record, and whether those records disagree."""
+    """The enrolments that have more than one record, and whether those records disagree.
+
+    The export should hold each learner once per course. Cleaning keeps repeats, so they weigh twice
+    in training and can land on both sides of the split.
+    """
     records = with_values_in(learners.read_records(spark, data_dir), ENROLMENT)
     return profiling.repeated_keys(records, ENROLMENT, "row_id", LABEL)
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per course, how often missing, unreadable or reversed dates distort the activity span."""
+    """Per course, how often missing, unreadable or reversed dates distort the activity span.
+
+    Such dates raise no error. They silently turn the span into 0 or a negative number.
+    """
     return profiling.date_problems(
         learners.read_cleaned(spark, data_dir),
         by=["course_id"],
@@ -52,7 +69,10 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skipped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per side and label, the cleaned rows that a missing feature keeps from the model."""
+    """Per side and label, the cleaned rows that a missing feature keeps from the model.
+
+    These rows still count towards the class weights, so uneven losses tilt the balance.
+    """
     rows = SPLIT(learners.read_cleaned(spark, data_dir))
     return profiling.incomplete_rows(rows, ["side", LABEL], learners.UNFILLED_FEATURES)
 
@@ -65,20 +85,31 @@ def placeholder_value_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature and each barred column gives away the label on its own."""
+    """How well each feature and each barred column gives away the label on its own.
+
+    A ROC area near 0 or 1 suggests that the column is filled in after the outcome is known.
+    """
     power = single_column_power(learners.read_features(spark, data_dir), LABEL, FEATURES + BARRED)
     denied = F.col("column_name").isin(*BARRED).alias("denied")
     return power.select("column_name", denied, "n_rows", "correlation", "roc_auc")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV column's inferred type, and how many values force a number column to be text."""
-    lines = spread(read_table(spark, data_dir, "export_lines"), by="line_no")
+    """Each CSV column's inferred type, and how many values force a number column to be text.
+
+    Reads the table ``export_lines``. One stray word is enough for ``inferSchema`` to give up on a
+    column, which is why the other jobs declare their schema.
+    """
+    lines = even_out(read_table(spark, data_dir, "export_lines"))
     return csv_audit.infer_types(lines, LEARNER_RECORDS)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each file's blank, header, malformed and repeated lines; quarantine the malformed."""
+    """Count each file's blank, header, malformed and repeated lines; quarantine the malformed.
+
+    Reads the table ``export_lines``. A line is repeated if its text stands earlier in the same file
+    or in a file whose name sorts first, which exposes files that were delivered twice.
+    """
     lines = read_table(spark, data_dir, "export_lines")
     write_table(csv_audit.malformed_lines(lines, LEARNER_RECORDS), output_dir, "malformed_lines")
     return csv_audit.audit_files(lines, LEARNER_RECORDS)

@@ -12,7 +12,7 @@ from finishline.functions.scores import is_binary
 from finishline.learners import ACTIVITY_MEASURES, FEATURES, LABEL
 from finishline.operators import correlation, distributions, outcomes
 from finishline.operators.words import count_words
-from finishline.runtime import cached, in_parallel, spread
+from finishline.runtime import cached, even_out, in_parallel
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import read_table, write_table
 
@@ -48,17 +48,27 @@ REPORT_TABLES = {
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completions and dropouts, each with its share of the cleaned records."""
+    """Completions and dropouts, each with its share of the cleaned records.
+
+    The dropouts' share is the accuracy of always predicting dropout, which any model's accuracy has
+    to be read against. Every other label gets a row of its own.
+    """
     return REPORT_TABLES["label_distribution"].build(learners.read_cleaned(spark, data_dir))
 
 
 def motivation_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropouts, completions and the completion rate for each stated motivation."""
+    """Dropouts, completions and the completion rate for each stated motivation.
+
+    Labels are compared exactly, so spelling variants and missing answers stay visible.
+    """
     return REPORT_TABLES["motivation_pivot"].build(learners.read_cleaned(spark, data_dir))
 
 
 def course_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropouts and completions per course, with the courses ranked by completion rate."""
+    """Dropouts and completions per course, with the courses ranked by completion rate.
+
+    Equal rates share a rank. A course with neither outcome has no rate and no rank.
+    """
     return REPORT_TABLES["course_pivot"].build(learners.read_cleaned(spark, data_dir))
 
 
@@ -74,19 +84,30 @@ def course_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations among the features and the label, over all cleaned records."""
+    """Pearson correlations among the features and the label, over all cleaned records.
+
+    One row per ordered pair. Strongly correlated features share their effect, so read this next to
+    the model's coefficients.
+    """
     return REPORT_TABLES["correlation_matrix"].build(learners.read_features(spark, data_dir))
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forty-bin density histograms of four activity measures, for completers and dropouts."""
+    """Forty-bin density histograms of four activity measures, for completers and dropouts.
+
+    Densities make the small class comparable with the large one. Each has its own range.
+    """
     return REPORT_TABLES["activity_histogram"].build(learners.read_features(spark, data_dir))
 
 
 def report_tables_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the five descriptive tables, and list them with their sizes and control totals."""
+    """Store the five descriptive tables, and list them with their sizes and control totals.
+
+    A dashboard can draw its charts from these tables without touching the records. A second run
+    into the same folder replaces them.
+    """
     folder = output_folder(spark, output_dir)
 
     def export(name: str) -> DataFrame:
@@ -102,14 +123,20 @@ def report_tables_export(
 
 
 def course_motivation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes and distinct learners by course and motivation, by each alone, and overall."""
+    """Outcomes and distinct learners by course and motivation, by each alone, and overall.
+
+    Learners take several courses, so their subtotals cannot be added up from the finer rows.
+    """
     dimensions = {"course_id": "course", "motivation_label": "motivation"}
     cleaned = learners.read_cleaned(spark, data_dir)
     return outcomes.outcome_cube(cleaned, LABEL, dimensions, learner="learner_id")
 
 
 def course_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per course, how each feature goes with completion, and its mean in both classes."""
+    """Per course, how each feature goes with completion, and its mean in both classes.
+
+    Shows where the overall pattern does not hold, such as in a course without videos.
+    """
     features = learners.read_features(spark, data_dir)
     return correlation.label_correlations(features, LABEL, FEATURES, by=["course_id"])
 
@@ -120,12 +147,18 @@ def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of four activity measures, per course and outcome."""
+    """Estimated median and upper quantiles of four activity measures, per course and outcome.
+
+    Every estimate is a value of its group, and is off by well under 1% in rank.
+    """
     features = learners.read_features(spark, data_dir).where(is_binary(LABEL))
     return distributions.sketched_quantiles(features, ["course_id", LABEL], ACTIVITY_MEASURES)
 
 
 def keyed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs in the documents of each language."""
-    documents = spread(read_table(spark, data_dir, "documents"), by="doc_id")
+    """How often each word occurs in the documents of each language.
+
+    Reads the table ``documents``. Words are separated by spaces, tabs and line ends only.
+    """
+    documents = even_out(read_table(spark, data_dir, "documents"))
     return count_words(documents, "text", by=["lang"])

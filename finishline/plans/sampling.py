@@ -13,23 +13,35 @@ from finishline.runtime import cached
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of both outcome classes, and the inverse-frequency weights that balance them."""
+    """The size of both outcome classes, and the inverse-frequency weights that balance them.
+
+    With so few completions, an unweighted model does best by predicting almost none.
+    """
     return balancing.class_weight_table(learners.read_cleaned(spark, data_dir), LABEL)
 
 
 def weighted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned record with its balancing class weight."""
+    """Every cleaned record with its balancing class weight.
+
+    Each class then carries half of the total weight. Odd labels weigh as dropouts.
+    """
     rows = learners.read_cleaned(spark, data_dir).select("row_id", LABEL)
     return balancing.with_class_weights(rows, LABEL)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An 80/20 split in which a record's side depends on its ``row_id`` alone."""
+    """An 80/20 split in which a record's side depends on its ``row_id`` alone.
+
+    No test row turns into a train row when the table grows or its files are rewritten.
+    """
     return SPLIT(learners.read_cleaned(spark, data_dir).select("row_id", LABEL))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An 80/20 split with exact shares per label, so that rare completions reach both sides."""
+    """An 80/20 split with exact shares per label, so that rare completions reach both sides.
+
+    The draw repeats on the same rows, but new rows can move a few old ones to the other side.
+    """
     rows = learners.read_cleaned(spark, data_dir).select("row_id", "course_id", LABEL)
     return rows.transform(StratifiedSplit("row_id", strata=[LABEL]))
 
@@ -41,13 +53,19 @@ def record_sample(spark: SparkSession, data_dir: str, share: float = 0.3) -> Dat
 
 
 def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced train rows: every completion and an equally large draw of dropouts."""
+    """Balanced train rows: every completion and an equally large draw of dropouts.
+
+    The cheapest way to balance, at the price of most dropouts. Test rows never appear.
+    """
     with cached(_usable_train_rows(spark, data_dir)) as train:
         return balancing.downsample(train, LABEL, "row_id")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balanced train rows: every dropout, and each completion repeated until they nearly match."""
+    """Balanced train rows: every dropout, and each completion repeated until they nearly match.
+
+    For algorithms that take no weights. Copies are made after the split, so none is tested on.
+    """
     copies = balancing.oversample(_usable_train_rows(spark, data_dir), LABEL)
     return copies.select("row_id", "copy_no", "course_id", LABEL)
 

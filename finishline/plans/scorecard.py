@@ -12,7 +12,11 @@ from finishline.sources.schemas import ENROLMENT
 
 
 def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard's chance of completion and its prediction, for every valid record."""
+    """The scorecard's chance of completion and its prediction, for every valid record.
+
+    Valid means labelled 0 or 1, with non-negative counts and a finite ``e_value``. The other jobs
+    that assess the scorecard use the same rows.
+    """
     prediction = decide(F.col("score")).alias("prediction")
     return read_scored(spark, data_dir).select("row_id", *ENROLMENT, LABEL, "score", prediction)
 
@@ -23,7 +27,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, weighted F1, the exact ROC area, and precision, recall and F1 of both classes."""
+    """Accuracy, weighted F1, the exact ROC area, and precision, recall and F1 of both classes.
+
+    Accuracy alone flatters a model when nearly everybody drops out.
+    """
     metrics = evaluation.classification_metrics(read_scored(spark, data_dir), LABEL)
     return evaluation.metric_list(metrics)
 
@@ -36,7 +43,10 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC curve over all records, with the line of a random classifier."""
+    """The exact ROC curve over all records, with the line of a random classifier.
+
+    It has up to a point per distinct score. For a chart, ``roc_curve_binned`` is enough.
+    """
     return curves.roc_points(read_scored(spark, data_dir), LABEL)
 
 
@@ -46,17 +56,27 @@ def roc_curve_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact precision-recall curve and the average precision for completions."""
+    """The exact precision-recall curve and the average precision for completions.
+
+    Unlike the ROC curve, it shows how many predicted completions are false alarms.
+    """
     return curves.precision_recall_points(read_scored(spark, data_dir), LABEL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision thresholds from 0 to 100%, marking the one with the best F1 for completions."""
+    """Decision thresholds from 0 to 100%, marking the one with the best F1 for completions.
+
+    The default of one half is seldom the best cut for a rare outcome.
+    """
     return curves.sweep_thresholds(read_scored(spark, data_dir), LABEL)
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against observed completion in ten equal score bands, with gain and lift."""
+    """Predicted against observed completion in ten equal score bands, with gain and lift.
+
+    Decile 1 has the highest scores. A gap between ``mean_score`` and ``completion_rate`` means that
+    the scores cannot be taken as probabilities there.
+    """
     bands = curves.score_bands(read_scored(spark, data_dir), LABEL, key="row_id", bands=10)
     return bands.withColumnRenamed("band", "decile")
 

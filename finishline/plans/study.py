@@ -21,7 +21,7 @@ from finishline.operators.curves import roc_points
 from finishline.operators.profiling import profile_columns
 from finishline.operators.splitting import RandomSplit, StratifiedSplit
 from finishline.plans.reports import REPORT_COLUMNS, REPORT_TABLES
-from finishline.runtime import cached, evaluate_now, in_parallel, spread
+from finishline.runtime import cached, evaluate_now, even_out, in_parallel
 from finishline.sources.csv_export import read_by_header, read_lines, typed_records
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import write_table
@@ -85,7 +85,7 @@ def completion_study(
 
 
 def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    lines = spread(read_lines(spark.read, csv_path), by="line_text")
+    lines = even_out(read_lines(spark.read, csv_path))
     return typed_records(lines).drop("file_name", "malformed")
 
 

@@ -63,6 +63,15 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def even_out(scan: DataFrame) -> DataFrame:
+    """Like :func:`spread`, before work that costs far more than a shuffle, such as parsing.
+
+    With under two splits per core, one large file or row group would hold up the whole stage.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

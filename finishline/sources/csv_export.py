@@ -34,9 +34,11 @@ def read_lines(
     if file_name is None:
         # Spark escapes the name as in a URI, where a plus sign stands for itself.
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.text(path, lineSep="\n").select(
-        file_name.alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line_text")
-    )
+    line, carriage_return = F.col("value"), F.lit("\r")
+    # Trimming a given character is slow, so only the lines that end in it are trimmed.
+    trimmed = F.when(line.endswith(carriage_return), F.rtrim(line, carriage_return)).otherwise(line)
+    lines = reader.text(path, lineSep="\n")
+    return lines.select(file_name.alias("file_name"), trimmed.alias("line_text"))
 
 
 def is_blank(line: Column) -> Column:

@@ -1,17 +1,21 @@
 """Broker messages with JSON payloads, checked strictly against a declared schema.
 
-``from_json`` would read a number into a string column and ignore text after the object.
-Parsing to a variant keeps each value's JSON type, so both can be refused.
+``from_json`` refuses values that do not fit a number column. But it reads any value into a text
+column and ignores whatever follows the object, so a second, lighter parse checks those two.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from finishline.functions.dates import utc_wall_clock
+from finishline.functions.sql_text import quoted
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -31,48 +35,47 @@ def parse_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Field names match exactly. Unknown fields are ignored and absent ones are null.
     """
-    payload = F.col("payload")
-    # Each generator keeps the optimiser from repeating the step before it in every use.
-    parsed = messages.withColumn("_json", F.explode(F.array(_whole_object(payload))))
-    members = [
-        F.try_variant_get("_json", f"$.{name}", "variant").alias(name) for name in schema.names
-    ]
-    fields = parsed.select("*", F.inline(F.array(F.struct(*members))))
+    payload, outline = F.col("payload"), F.col("_outline")
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    declared = StructType([*schema, StructField("_corrupt", StringType())])
+    parses = F.struct(
+        F.from_json(payload, declared, _STRICT).alias("_fields"),
+        _outline(payload, texts).alias("_outline"),
+    )
+    # Unpacking through a generator keeps the optimiser from parsing again for every use.
+    parsed = messages.select("*", F.inline(F.array(parses)))
+
+    body, after = (F.get(outline["values"], place) for place in (0, 1))
+    is_one_object = (
+        payload.rlike(r"^\s*\{")
+        & outline["_corrupt"].isNull()
+        & after["_seal"].eqNullSafe(_seal(payload))
+    )
+    is_mistyped = F.col("_fields._corrupt").isNotNull()
+    for name in texts:
+        is_mistyped |= ~F.schema_of_variant(body[name]).isin("STRING", "VOID")
     defect = (
         F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
-        .when(F.col("_json").isNull(), "malformed")
-        .when(reduce(operator.or_, map(_is_mistyped, schema)), "mistyped")
+        .when(~is_one_object, "malformed")
+        .when(is_mistyped, "mistyped")
     )
-    typed = {field.name: _value(field) for field in schema}
-    return fields.withColumns({"defect": defect, **typed}).drop("_json")
+    fields = (F.col("_fields")[name].alias(name) for name in schema.names)
+    return parsed.select(*messages.columns, *fields, defect.alias("defect"))
 
 
-def _whole_object(payload: Column) -> Column:
-    """The payload as a variant if it is one JSON object and nothing else, or else null.
+def _outline(payload: Column, texts: list[str]) -> Column:
+    """Parse the payload, followed by a seal, as the array ``values``.
 
-    The parser stops at the end of the first value. So the payload is put into an array, followed
-    by its own hash: only if that comes out as the second element was nothing in between.
+    The seal comes out second only if the payload is exactly one value. The ``texts`` are read
+    as variants, which keep their JSON type.
     """
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal, F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.when(payload.rlike(r"^[ \t\r\n]*\{"), F.transform(F.array(sealed), unseal)[0])
-
-
-def _value(field: StructField) -> Column:
-    return F.try_variant_get(field.name, "$", field.dataType.simpleString())
+    sealed = F.concat(
+        F.lit('{"values":['), payload, F.lit(',{"_seal":"'), _seal(payload), F.lit('"}]}')
+    )
+    members = ", ".join(["_seal string", *(f"{quoted(name)} variant" for name in texts)])
+    return F.from_json(sealed, f"values array<struct<{members}>>, _corrupt string", _STRICT)
 
 
-def _is_mistyped(field: StructField) -> Column:
-    json_type = F.schema_of_variant(field.name)
-    if isinstance(field.dataType, IntegralType):
-        fits = (json_type == "BIGINT") & _value(field).isNotNull()
-    elif isinstance(field.dataType, DoubleType):
-        fits = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        fits = json_type == "STRING"
-    return F.col(field.name).isNotNull() & ~F.is_variant_null(field.name) & ~fits
+def _seal(payload: Column) -> Column:
+    """The payload's own hash, which it cannot plausibly contain."""
+    return F.xxhash64(payload).cast("string")

@@ -68,6 +68,10 @@ def stream_csv_features(
 def stream_message_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse and validate broker messages, drop redeliveries and quarantine the bad ones."""
+    """Parse and validate broker messages, drop redeliveries and quarantine the bad ones.
+
+    The result gives every message's ``status``: ok, empty, malformed (not one JSON object),
+    mistyped (a field of the wrong type) or invalid (a record that cleaning would drop).
+    """
     messages = stream_table(spark, data_dir, "topic_messages")
     return message_ingest_job(messages, output_folder(spark, output_dir)).catch_up()

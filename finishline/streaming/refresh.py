@@ -44,6 +44,8 @@ _PREDICTIONS = (
 
 
 class Published(NamedTuple):
+    """A model and the number under which it is stored."""
+
     version: int
     model: LogisticModel
 

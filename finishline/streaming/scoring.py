@@ -48,7 +48,11 @@ def score_monitor_job(updates: DataFrame, output_dir: str) -> StreamJob:
 def stream_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Score arriving updates with the saved completion model."""
+    """Score arriving updates with the saved completion model.
+
+    Without ``model_dir`` the model is looked for in the output folder, and trained into it first if
+    it is not there. The stream never changes it.
+    """
     folder = output_folder(spark, output_dir)
     model = saved_model(spark, data_dir, model_dir, folder)
     return scoring_job(stream_table(spark, data_dir, "learner_updates"), model, folder).catch_up()
@@ -57,6 +61,9 @@ def stream_scoring(
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track the scorecard's mean score and accuracy per day as updates stream in."""
+    """Track the scorecard's mean score and accuracy per day as updates stream in.
+
+    The mean score needs no labels, so it moves before the accuracy can show a problem.
+    """
     updates = stream_table(spark, data_dir, "learner_updates")
     return score_monitor_job(updates, output_folder(spark, output_dir)).catch_up()

@@ -75,7 +75,10 @@ def stream_record_upsert(
 def stream_course_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep live dropout and completion counts per course while outcomes change."""
+    """Keep live dropout and completion counts per course while outcomes change.
+
+    An enrolment counts once, by its latest change, and as ``undecided`` until it has a label.
+    """
     updates = stream_table(spark, data_dir, "learner_updates")
     return course_outcomes_job(updates, output_folder(spark, output_dir)).catch_up()
 
