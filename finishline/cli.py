@@ -21,7 +21,7 @@ from finishline.plans import (
     scorecard,
     study,
 )
-from finishline.runtime import session_builder
+from finishline.runtime import default_settings, machine_settings, session_builder
 from finishline.sources.tables import write_table
 from finishline.streaming import events as live_events
 from finishline.streaming import ingest, refresh, scoring, updates
@@ -35,6 +35,7 @@ _HELP = {
     "csv_path": "CSV file, folder or pattern",
     "output_dir": "folder for what the job stores (default: a new one in spark.checkpoint.dir)",
     "model_dir": "folder with a saved model (default: train one into the output folder)",
+    "table": "name of the stored table; the other jobs read learner_records (default: %(default)s)",
     "by_header": "find the columns by the header's names instead of by position",
 }
 
@@ -59,13 +60,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = session_builder(f"finishline {name}").getOrCreate()
     try:
-        result = jobs()[name](spark, **options)
+        with default_settings(spark, machine_settings(spark)):
+            result = jobs()[name](spark, **options)
+            if save_to:
+                result = write_table(result, save_to, name)
+            result.show(rows, truncate=40)
     except FinishlineError as error:
         print(f"finishline {name}: {error}", file=sys.stderr)
         return 1
-    if save_to:
-        result = write_table(result, save_to, name)
-    result.show(rows, truncate=40)
     return 0
 
 

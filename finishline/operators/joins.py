@@ -46,7 +46,9 @@ def with_group_values(
     ``spread_by`` names a column whose values vary within a group.
     """
     salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    # Sorted, the salts come out the same from a retried task, so ``refine`` may group by them.
+    salts = F.sort_array(F.collect_set("_salt")).alias("_salt")
+    groups = salted.groupBy(*keys).agg(salts, *aggregates)
     copies = refine(groups).withColumn("_salt", F.explode("_salt"))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -23,6 +23,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
 ) -> DataFrame:
-    """Each key's first ``limit`` rows in ascending ``order``, numbered from 1 by ``rank``."""
+    """Each key's first ``limit`` rows in ascending ``order``, numbered from 1 by ``rank``.
+
+    Spark cuts keys down in each task for limits up to its ``windowGroupLimitThreshold`` (1,000).
+    """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

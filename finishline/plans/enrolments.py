@@ -60,7 +60,8 @@ def merge_updates(table: UpsertTable, updates: DataFrame, version: int) -> None:
     Only changed rows are written, and of the stored ones only keys and versions are read.
     Neither repeating a merge nor cutting the feed into other batches changes the outcome.
     """
-    stored = table.read(as_of=version - 1).select(
+    winners = current_updates(updates)
+    stored = table.read(as_of=version - 1, matching=winners).select(
         *ENROLMENT,
         F.struct(*UPDATE_ORDER).alias("stored_order"),
         (F.col("merge_result") != "inserted").alias("has_record"),
@@ -68,5 +69,5 @@ def merge_updates(table: UpsertTable, updates: DataFrame, version: int) -> None:
     # Null fields sort first, so any update beats a row that was never updated.
     is_newer = F.col("stored_order").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored_order"))
     result = F.when(F.col("has_record"), "updated").otherwise("inserted")
-    changes = current_updates(updates).join(stored, list(ENROLMENT), "left").where(is_newer)
+    changes = winners.join(stored, list(ENROLMENT), "left").where(is_newer)
     table.upsert(changes.withColumn("merge_result", result), version)

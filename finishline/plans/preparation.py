@@ -5,10 +5,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
-from finishline.learners import FEATURES, LABEL
-from finishline.models.training_set import as_vector
+from finishline.learners import BARRED, FEATURES, LABEL, SPLIT
+from finishline.models.training_set import as_vector, prepare
 from finishline.runtime import even_out
-from finishline.sources.csv_export import read_lines, typed_records
+from finishline.sources.csv_export import read_by_header, read_lines, typed_records
 from finishline.sources.tables import write_table
 
 
@@ -16,15 +16,21 @@ def csv_ingest(
     spark: SparkSession,
     csv_path: str,
     output_dir: str | None = None,
+    by_header: bool = False,
+    table: str = "ingested_records",
     file_name: Column | None = None,
 ) -> DataFrame:
-    """Load the CSV export under ``csv_path`` into the typed table ``ingested_records``.
+    """Load the CSV files under ``csv_path`` into a typed table, in place of an earlier one.
 
     Every line but blanks and headers becomes a row. A wrong number of fields sets ``malformed`` and
-    an unreadable value becomes null, so that one bad line never costs a delivery.
+    an unreadable value becomes null, so that one bad line never costs a delivery. ``by_header``
+    finds columns by name instead, for files that are not in the export's own layout.
     """
-    lines = even_out(read_lines(spark.read, csv_path, file_name))
-    return write_table(typed_records(lines), output_dir, "ingested_records")
+    if by_header:
+        records = read_by_header(spark, csv_path)
+    else:
+        records = typed_records(even_out(read_lines(spark.read, csv_path, file_name)))
+    return write_table(records, output_dir, table)
 
 
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,9 +61,9 @@ def training_set_export(
     as one MLlib vector. The result shows the stored vectors as ``z_`` columns.
     """
     described = ["row_id", "side", LABEL, "class_weight"]
-    with learners.training_set(spark, data_dir, "row_id") as data:
-        vectors = data.rows.select(*described, as_vector(data.standardised()))
-        stored = write_table(vectors, output_dir, "training_set", partition_by=["side"])
+    data = prepare(SPLIT(learners.read_features(spark, data_dir)), LABEL, FEATURES, BARRED)
+    vectors = data.rows.select(*described, as_vector(data.standardised()))
+    stored = write_table(vectors, output_dir, "training_set", partition_by=["side"])
     values = stored.select(*described, vector_to_array(F.col("features")).alias("z"))
     return values.selectExpr(
         *described, *(f"z[{place}] AS z_{name}" for place, name in enumerate(FEATURES))

@@ -12,7 +12,7 @@ from finishline.functions.scores import is_binary
 from finishline.learners import ACTIVITY_MEASURES, FEATURES, LABEL
 from finishline.operators import correlation, distributions, outcomes
 from finishline.operators.words import count_words
-from finishline.runtime import cached, even_out, in_parallel
+from finishline.runtime import even_out, in_parallel
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import read_table, write_table
 
@@ -108,7 +108,7 @@ def report_tables_export(
     A dashboard can draw its charts from these tables without touching the records. A second run
     into the same folder replaces them.
     """
-    folder = output_folder(spark, output_dir)
+    folder, features = output_folder(spark, output_dir), learners.read_features(spark, data_dir)
 
     def export(name: str) -> DataFrame:
         table = REPORT_TABLES[name]
@@ -118,8 +118,7 @@ def report_tables_export(
             F.coalesce(F.sum(F.expr(table.counted)), F.lit(0)).alias("n_counted"),
         )
 
-    with cached(learners.read_features(spark, data_dir).select(*REPORT_COLUMNS)) as features:
-        return reduce(DataFrame.union, in_parallel(spark, export, REPORT_TABLES))
+    return reduce(DataFrame.union, in_parallel(spark, export, REPORT_TABLES))
 
 
 def course_motivation_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from finishline.operators.cleaning import cleaning_counts
 from finishline.operators.curves import roc_points
 from finishline.operators.profiling import profile_columns
 from finishline.operators.splitting import RandomSplit, StratifiedSplit
+from finishline.plans.preparation import csv_ingest
 from finishline.plans.reports import REPORT_COLUMNS, REPORT_TABLES
-from finishline.runtime import cached, evaluate_now, even_out, in_parallel
-from finishline.sources.csv_export import read_by_header, read_lines, typed_records
+from finishline.runtime import cached, evaluate_now, in_parallel
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import write_table
 
@@ -40,25 +40,23 @@ def completion_study(
 ) -> DataFrame:
     """Run the study on the CSV files under ``csv_path`` and return its one-row summary.
 
-    The files are parsed once. A run that has nothing to train on stops before it writes, and
-    so leaves the tables of an earlier one in place; any other run replaces them.
-    ``by_header`` finds columns by name, for files that are not in the export's own layout.
-    ``split`` is one of ``hash``, ``stratified`` and ``random``.
+    The files are parsed once, by ``csv_ingest``, and all later steps read the stored table.
+    The model and the report tables replace those of an earlier run, unless there is nothing to
+    train on. ``split`` is one of ``hash``, ``stratified`` and ``random``.
     """
     if split not in SPLITS:
         raise FinishlineError(f"unknown split {split!r}; choose from {', '.join(SPLITS)}")
     folder = output_folder(spark, output_dir)
-    loaded = read_by_header(spark, csv_path) if by_header else _read_export(spark, csv_path)
-    log.info("schema of the loaded records:\n%s", loaded.schema.treeString())
+    stored = csv_ingest(spark, csv_path, folder, by_header)
+    records = stored.drop("file_name", "malformed")
+    log.info("schema of the loaded records:\n%s", records.schema.treeString())
 
-    with (
-        cached(loaded) as records,
-        cached(_split_features(records, split)) as features,
-    ):
-        cleaning = evaluate_now(cleaning_counts(records, CLEANING))
-        n_loaded, n_clean = cleaning.select("n_raw", "n_kept").first()
-        log.info("loaded %d records, of which cleaning kept %d", n_loaded, n_clean)
+    cleaning = evaluate_now(cleaning_counts(records, CLEANING))
+    n_loaded, n_clean = cleaning.select("n_raw", "n_kept").first()
+    log.info("loaded %d records, of which cleaning kept %d", n_loaded, n_clean)
 
+    with_sides = SPLITS[split](engagement_features(records))
+    with cached(with_sides.select("side", *REPORT_COLUMNS)) as features:
         data = prepare(features, LABEL, FEATURES, BARRED)
         data.require_both_classes()
         descriptions = {
@@ -84,15 +82,6 @@ def completion_study(
     return write_table(summary, folder, "study_summary")
 
 
-def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    lines = even_out(read_lines(spark.read, csv_path))
-    return typed_records(lines).drop("file_name", "malformed")
-
-
-def _split_features(records: DataFrame, split: str) -> DataFrame:
-    return SPLITS[split](engagement_features(records)).select("side", *REPORT_COLUMNS)
-
-
 def _model_outcome(data: TrainingSet, folder: str) -> DataFrame:
     """Fit and test the model, store it with its tables, and return its part of the summary."""
     spark, model = data.rows.sparkSession, fit_logistic(data)

@@ -1,6 +1,7 @@
 """Small helpers for running Spark work: sessions, caching, concurrency and tiny tables."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -29,6 +30,29 @@ def session_builder(name: str = "finishline") -> SparkSession.Builder:
     )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def machine_settings(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core on a single machine, where Spark's 200 are mostly overhead."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the user left open, while the block runs."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
     """Stop with the full list of missing columns. Like Spark, this ignores their case."""
     present = {name.lower() for name in rows.columns}

@@ -1,12 +1,12 @@
 """Folders on whatever file system the cluster shares: local disk, HDFS or an object store."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 from finishline.errors import NoSharedFolderError
+from finishline.runtime import is_single_machine
 
 # The file that Spark adds to a folder when a write has finished, and the option that asks for it.
 FINISHED_MARKER = "_SUCCESS"
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise NoSharedFolderError("set spark.checkpoint.dir to a folder that all executors reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="finishline-"))
     return context.getCheckpointDir()

@@ -1,12 +1,12 @@
 """What all streaming jobs share: sinks that survive a restart, and ways to run them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from finishline.runtime import default_settings, machine_settings
 from finishline.sources.folders import child
 from finishline.sources.tables import table_path
 from finishline.sources.versioned import UpsertTable
@@ -31,7 +31,8 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
-        with _default_settings(self.spark, _STATE_ON_DISK):
+        # A stream copies the session's settings when it starts.
+        with default_settings(self.spark, _STATE_ON_DISK | machine_settings(self.spark)):
             return self.writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
     def catch_up(self) -> DataFrame:
@@ -62,16 +63,3 @@ def upsert_into(aggregated: DataFrame, keys: Sequence[str], folder: str, name: s
     table = UpsertTable(spark, child(folder, name), aggregated.schema, keys)
     writer = checkpointed(aggregated, folder, name).outputMode("update").foreachBatch(table.upsert)
     return StreamJob(spark, writer, table.read)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the user left open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

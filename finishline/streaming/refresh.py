@@ -121,8 +121,8 @@ def retraining_job(
 def live_scoring_job(updates: DataFrame, output_dir: str) -> StreamJob:
     """Score each update once, and record which ``model_version`` did it.
 
-    Even if the trainer is ahead, a batch gets a model trained before the batch arrived. The
-    stored predictions and labels are therefore fit for judging each version.
+    As long as the feed is read in order of arrival, a batch gets a model that has not seen it,
+    even if the trainer is ahead. The stored predictions and labels are thus a fair test of it.
     """
     spark = updates.sparkSession
     models = ModelVersions(spark, output_dir)

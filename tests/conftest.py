@@ -6,8 +6,16 @@ import pytest
 from finishline.runtime import session_builder
 from tests import awkward
 
-# Tests run many plans on few rows, which never repays the JVM's optimising compiler.
-_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run many plans on few rows, which repays neither large memory pages nor the JVM's
+# optimising compiler.
+_FOR_TINY_TASKS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +27,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILATION)
+        .config(map=_FOR_TINY_TASKS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
