@@ -15,7 +15,7 @@ from finishline.operators.joins import Lookup, join_null_safe
 
 Levels = Mapping[str, Column]
 
-SORTABLE_ROWS = 2_000_000
+SORTABLE_ROWS = 50_000
 
 
 def unit_levels(name: str) -> Levels:
@@ -94,28 +94,37 @@ def values_at_ranks(
     ``rank``, ``group_rows`` and the levels.
 
     Each pass counts rows per band and keeps only the band that holds the rank. Once no such
-    band has more than ``SORTABLE_ROWS`` rows, one last pass settles all remaining levels.
+    band has more than ``SORTABLE_ROWS`` rows to sort, one last pass settles all remaining levels.
     """
     names = list(levels)
     rows = rows.withColumns(dict(levels)).select(*by, *names, F.lit(copies).alias("_copies"))
-    count, size, through = F.sum("_copies").alias("_size"), F.col("_size"), F.col("_through")
+    counts = [F.sum("_copies").alias("_size"), F.count("*").alias("_rows")]
+    size, through = F.col("_size"), F.col("_through")
     in_band = F.col("rank").between(through - size + 1, through)
 
     group = Window.partitionBy(*by).orderBy(names[0])
     totals = {"_through": so_far(group), "group_rows": whole(group)}
-    bands = rows.groupBy(*by, names[0]).agg(count)
+    bands = rows.groupBy(*by, names[0]).agg(*counts, F.lit(2).alias("_splits_at"))
     bands = bands.withColumns({name: F.sum(size).over(frame) for name, frame in totals.items()})
     wanted = F.explode(F.array_distinct(ranks(F.col("group_rows"))))
     found = Lookup.of(bands.withColumn("rank", wanted).where(in_band))
 
+    # The number of the first level on which a band's rows differ, or 0 if they are all equal.
+    varies = F.array(*(F.min(name) < F.max(name) for name in names))
+    measures = [*counts, F.array_position(varies, True).alias("_splits_at")]
     known = 1
     while known < len(names):
-        crowded = not found.table.where(size > SORTABLE_ROWS).isEmpty()
         candidates = found.join_to(rows, [*by, *names[:known]], spread_by=names[-1])
-        known = known + 1 if crowded else len(names)
+        known = _next_depth(found.table) or len(names)
         before = (through - size).alias("_through")
-        bands = candidates.groupBy(*by, "rank", "group_rows", before, *names[:known]).agg(count)
+        bands = candidates.groupBy(*by, "rank", "group_rows", before, *names[:known]).agg(*measures)
         search = Window.partitionBy(*by, "rank").orderBy(*names[:known])
         bands = bands.withColumn("_through", through + F.sum(size).over(so_far(search)))
         found = Lookup.of(bands.where(in_band))
     return Lookup(found.table.select(*by, "rank", "group_rows", *names), found.is_small)
+
+
+def _next_depth(bands: DataFrame) -> int | None:
+    """The fewest levels that split a band which is too large to sort, if there is such a band."""
+    crowded = bands.where((F.col("_rows") > SORTABLE_ROWS) & (F.col("_splits_at") > 0))
+    return None if crowded.isEmpty() else crowded.agg(F.min("_splits_at")).first()[0]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from finishline.operators import joins, ordering
 from finishline.operators.correlation import pairwise_correlations, single_column_power
+from finishline.plans import scorecard, scorecard_sql
 from finishline.runtime import small_frame
 from tests.brute_force import area_from_pairs
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 draw = random.Random(3)
 
@@ -51,6 +52,12 @@ def test_ranks_are_exact_in_crowded_bands(spark, monkeypatch, values, kind, leve
     assert_same_rows(found.table.select("name", "rank", "value").collect(), expected)
 
 
+def test_score_bands_cut_through_a_tie_too_large_to_sort(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ordering, "SORTABLE_ROWS", 10)
+    deciles = scorecard.score_deciles(spark, awkward_dir)
+    assert_matches_sql(deciles, awkward_dir, scorecard_sql.SCORE_DECILES)
+
+
 def test_totals_carry_across_bands(spark):
     values = sorted({0.0, 1.0, *(round(draw.random() ** 6, 9) for _ in range(300))}, reverse=True)
     counts = [draw.randrange(4) for _ in values]
