@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from finishline.errors import FinishlineError
@@ -35,7 +36,6 @@ _HELP = {
     "csv_path": "CSV file, folder or pattern",
     "output_dir": "folder for what the job stores (default: a new one in spark.checkpoint.dir)",
     "model_dir": "folder with a saved model (default: train one into the output folder)",
-    "table": "name of the stored table; the other jobs read learner_records (default: %(default)s)",
     "by_header": "find the columns by the header's names instead of by position",
 }
 
@@ -65,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if save_to:
                 result = write_table(result, save_to, name)
             result.show(rows, truncate=40)
-    except FinishlineError as error:
+    except (FinishlineError, AnalysisException) as error:
         print(f"finishline {name}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -34,25 +34,16 @@ class Search(NamedTuple):
     done: bool = False
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch into one ``block``: the bytes of a matrix with a row per column."""
-    for batch in batches:
-        matrix = np.array([column.to_numpy() for column in batch.columns], float)
-        yield pa.record_batch({"block": [matrix.tobytes()]})
-
-
-def block_sums(
-    batches: Iterator[pa.RecordBatch], n_weights: int, trials: Sequence[tuple[int, np.ndarray]]
+def variant_sums(
+    batches: Iterator[pa.RecordBatch],
+    features: Sequence[str],
+    trials: Sequence[tuple[str, np.ndarray]],
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's sums for every trial (which weight, and a point), numbered by ``slot``.
-
-    A block holds the weights, then the label, then the design matrix.
-    """
-    total, height = None, n_weights + 1 + len(trials[0][1])
-    for block in (block for batch in batches for block in batch["block"]):
-        matrix = np.frombuffer(block.as_buffer()).reshape(height, -1)
-        label, design = matrix[n_weights], matrix[n_weights + 1 :]
-        parts = [_sums(point, design, label, matrix[weight]) for weight, point in trials]
+    """A partition's sums for every trial (a weight column and a point), numbered by ``slot``."""
+    total = None
+    for batch in batches:
+        design, label = _design(batch, features), np.asarray(batch["label"], float)
+        parts = [_sums(point, design, label, np.asarray(batch[name])) for name, point in trials]
         total = np.concatenate(parts) + (0.0 if total is None else total)
     if total is not None:
         yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
@@ -144,9 +135,13 @@ def _minimise(matrix: np.ndarray, pull: np.ndarray, lasso: float, start: np.ndar
     return x
 
 
+def _design(examples: pd.DataFrame | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    return np.array([np.ones(len(examples)), *(np.asarray(examples[name]) for name in features)])
+
+
 def _arrays(examples: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray, ...]:
-    design = np.array([np.ones(len(examples)), *(examples[name] for name in features)])
-    return design, examples["label"].to_numpy(float), examples["weight"].to_numpy(float)
+    label, weight = (examples[name].to_numpy(float) for name in ("label", "weight"))
+    return _design(examples, features), label, weight
 
 
 def _sums(

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finishline.models import newton
-from finishline.models.logistic import INTERCEPT, LogisticModel, Penalty
+from finishline.models.logistic import LogisticModel, Penalty
 from finishline.models.training_set import TrainingSet
-from finishline.runtime import cached
 
 
 class Variant(NamedTuple):
@@ -41,19 +40,19 @@ def fit_variants(
     origin = np.array(start.point(data.features)) if start else np.zeros(1 + len(data.features))
     searches = dict.fromkeys(variants, newton.Search(origin, origin))
     weights = sorted({variant.weight for variant in searches})
-    design = [F.lit(1.0).alias(INTERCEPT), *data.standardised()]
-    examples = data.train.select(*weights, data.label, *design)
-
-    # Cached as matrices, the rows need no conversion on their way to each pass.
-    with cached(examples.mapInArrow(newton.pack, "block binary")) as blocks:
-        for _ in range(newton.MAX_STEPS):
-            running = {variant: search for variant, search in searches.items() if not search.done}
-            if not running:
-                break
-            all_sums = _add_up(blocks, weights, running)
-            for (variant, search), sums in zip(running.items(), all_sums):
-                allowed = [name not in variant.without for name in data.features]
-                searches[variant] = newton.advance(search, sums, *variant.penalty, allowed)
+    examples = data.train.select(
+        F.col(data.label).alias("label"),
+        *(F.col(name).cast("double") for name in weights),
+        *data.standardised(),
+    )
+
+    for _ in range(newton.MAX_STEPS):
+        running = {variant: search for variant, search in searches.items() if not search.done}
+        if not running:
+            break
+        for variant, sums in zip(running, _add_up(examples, data.features, running)):
+            allowed = [name not in variant.without for name in data.features]
+            searches[variant] = newton.advance(running[variant], sums, *variant.penalty, allowed)
 
     return {
         variant: LogisticModel.at(search.point.tolist(), data)
@@ -68,11 +67,11 @@ def refit(data: TrainingSet, start: LogisticModel, penalty: Penalty = Penalty())
 
 
 def _add_up(
-    blocks: DataFrame, weights: list[str], searches: Mapping[Variant, newton.Search]
+    examples: DataFrame, features: list[str], searches: Mapping[Variant, newton.Search]
 ) -> np.ndarray:
-    """One pass over the blocks, giving a row of sums per search."""
-    trials = [(weights.index(variant.weight), search.point) for variant, search in searches.items()]
-    task = partial(newton.block_sums, n_weights=len(weights), trials=trials)
-    partials = blocks.mapInArrow(task, "slot long, value double")
+    """One pass over the examples, giving a row of sums per search."""
+    trials = [(variant.weight, search.point) for variant, search in searches.items()]
+    task = partial(newton.variant_sums, features=features, trials=trials)
+    partials = examples.mapInArrow(task, "slot long, value double")
     totals = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     return totals.sort_by("slot")["value"].to_numpy().reshape(len(trials), -1)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finishline.errors import FinishlineError
 from finishline.functions.draws import DEFAULT_SEED, lottery_number
 from finishline.operators.outcomes import class_counts
 from finishline.operators.splitting import draw_exactly
@@ -59,9 +60,15 @@ def class_weight_table(rows: DataFrame, label: str) -> DataFrame:
     )
 
 
-def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``class_weight``. The two weights enter the plan as constants, so nothing is joined."""
-    return rows.withColumn("class_weight", ClassCounts.of(rows, label).weight(label))
+def with_class_weights(rows: DataFrame, label: str, strict: bool = False) -> DataFrame:
+    """Add ``class_weight``. The two weights enter the plan as constants, so nothing is joined.
+
+    ``strict`` refuses labels other than 0 and 1, which otherwise weigh as dropouts.
+    """
+    counts = ClassCounts.of(rows, label)
+    if strict and counts.other:
+        raise FinishlineError(f"{counts.other} row(s) have a {label} other than 0 and 1")
+    return rows.withColumn("class_weight", counts.weight(label))
 
 
 def mark_downsample(

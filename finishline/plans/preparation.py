@@ -17,10 +17,9 @@ def csv_ingest(
     csv_path: str,
     output_dir: str | None = None,
     by_header: bool = False,
-    table: str = "ingested_records",
     file_name: Column | None = None,
 ) -> DataFrame:
-    """Load the CSV files under ``csv_path`` into a typed table, in place of an earlier one.
+    """Load the CSV files under ``csv_path`` into the typed table ``ingested_records``.
 
     Every line but blanks and headers becomes a row. A wrong number of fields sets ``malformed`` and
     an unreadable value becomes null, so that one bad line never costs a delivery. ``by_header``
@@ -30,7 +29,7 @@ def csv_ingest(
         records = read_by_header(spark, csv_path)
     else:
         records = typed_records(even_out(read_lines(spark.read, csv_path, file_name)))
-    return write_table(records, output_dir, table)
+    return write_table(records, output_dir, "ingested_records")
 
 
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

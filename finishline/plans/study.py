@@ -22,7 +22,7 @@ from finishline.operators.profiling import profile_columns
 from finishline.operators.splitting import RandomSplit, StratifiedSplit
 from finishline.plans.preparation import csv_ingest
 from finishline.plans.reports import REPORT_COLUMNS, REPORT_TABLES
-from finishline.runtime import cached, evaluate_now, in_parallel
+from finishline.runtime import cached, evaluate_now, in_parallel, require_columns
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import write_table
 
@@ -56,6 +56,7 @@ def completion_study(
     log.info("loaded %d records, of which cleaning kept %d", n_loaded, n_clean)
 
     with_sides = SPLITS[split](engagement_features(records))
+    require_columns(with_sides, REPORT_COLUMNS, "the study")
     with cached(with_sides.select("side", *REPORT_COLUMNS)) as features:
         data = prepare(features, LABEL, FEATURES, BARRED)
         data.require_both_classes()

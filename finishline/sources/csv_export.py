@@ -92,11 +92,13 @@ def read_by_header(
 ) -> DataFrame:
     """Read CSV files with another column layout, matching the header's names in any case.
 
-    Columns outside the schema are left out. A file without ``row_id`` gets a hash of each
-    row's fields in its place, so that splits and samples stay repeatable.
+    All files must have the same header. Columns outside the schema are left out. Files without
+    ``row_id`` get a hash of each row's named fields, so that splits and samples stay repeatable.
     """
     raw = spark.read.csv(path, header=True, enforceSchema=False, **_QUOTING)
-    rows = raw.toDF(*(name.strip().lower() for name in raw.columns))
+    # Spark invents names for unnamed columns, and would then miss them in the header.
+    named = raw.drop(*(name for place, name in enumerate(raw.columns) if name == f"_c{place}"))
+    rows = named.toDF(*(name.strip().lower() for name in named.columns))
     if "row_id" not in rows.columns:
         rows = rows.withColumn("row_id", F.xxhash64(F.to_csv(F.struct("*"))).cast("string"))
     present = [field for field in schema if field.name in rows.columns]

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from finishline.errors import FinishlineError
 from finishline.learners import LABEL
-from finishline.operators.balancing import downsample, oversample
+from finishline.operators.balancing import downsample, oversample, with_class_weights
 from finishline.operators.splitting import RandomSplit
 from finishline.plans import preparation_sql, sampling
 from finishline.sources.tables import read_table, write_table
@@ -21,6 +22,13 @@ def slices(rows: pd.DataFrame) -> list[pd.DataFrame]:
     return [part for key in keys for _, part in rows.groupby(key, dropna=False)]
 
 
+def test_odd_labels_weigh_as_dropouts_unless_refused(spark):
+    rows = spark.range(4).selectExpr("id % 3 AS label")
+    assert dict(with_class_weights(rows, "label").collect()) == {0: 1, 1: 2, 2: 1}
+    with pytest.raises(FinishlineError, match="1 row"):
+        with_class_weights(rows, "label", strict=True)
+
+
 def test_stratified_shares_are_exact(spark, any_dir):
     split = sampling.stratified_split(spark, any_dir).toPandas()
     kept = run_sql(any_dir, preparation_sql.CLEAN_TABLE).df()

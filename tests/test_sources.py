@@ -91,6 +91,19 @@ def test_columns_can_be_found_by_their_header(spark, tmp_path):
     assert len({row.row_id for row in rows.collect()} - {None}) == 2
 
 
+def test_unnamed_and_oddly_named_columns_are_passed_over(spark, tmp_path):
+    (tmp_path / "indexed.csv").write_text(",user.id, Viewed \n0,a,1\n1,b,1\n")
+    rows = read_by_header(spark, str(tmp_path)).collect()
+    assert [row.viewed for row in rows] == [1, 1] and rows[0].row_id != rows[1].row_id
+
+
+def test_files_whose_headers_disagree_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("viewed,nevents\n1,50\n")
+    (tmp_path / "b.csv").write_text("nevents,viewed\n50,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_by_header(spark, str(tmp_path)).collect()
+
+
 def test_the_audit_quarantines_the_lines_it_counts(spark, awkward_dir, tmp_path):
     audit = quality.csv_file_audit(spark, awkward_dir, str(tmp_path))
     stored = read_table(spark, str(tmp_path), "malformed_lines").toPandas()

@@ -82,6 +82,8 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, sample_dir,
 def test_the_command_line_reports_a_bad_input_without_a_traceback(spark, empty_dir, capsys):
     assert cli.main(["train_completion_model", empty_dir]) == 1
     assert "training needs both classes" in capsys.readouterr().err
+    assert cli.main(["course_pivot", f"{empty_dir}/nowhere"]) == 1
+    assert "nowhere/learner_records.parquet" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job(capsys):
