@@ -1,9 +1,9 @@
 """Toxicity scores on text whose disguises have been undone.
 
-:mod:`finishline.llm.deobfuscation` restores each text under a character model of the corpus. The
-restored text is scored by a noisy-OR over character n-grams: every learned *cue* makes a text
-toxic with a chance of its own. One insult thus marks a text however long it is, and the stems of
-rare words are learned from few labels.
+:mod:`finishline.llm.deobfuscation` restores each text under a character model of the corpus. A
+sparse logistic regression then scores the restored text by its *cues*, which are whole words and
+word stems. Cues can only raise a score, so padding an insult with harmless words does not cancel
+it, and stems let a few labels cover the rare forms of a word.
 """
 
 from collections.abc import Iterator
@@ -11,44 +11,122 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finishline.llm.batches import find_sorted, run_starts, sliced, text_slices
-from finishline.llm.char_model import Alphabet, CharModel, train_char_models
+from finishline.llm.ascent import maximise
+from finishline.llm.batches import (
+    binary_runs,
+    find_sorted,
+    mix64,
+    offsets_of,
+    ranges,
+    sliced,
+    text_slices,
+)
+from finishline.llm.char_model import SPACE, Alphabet, CharModel, code_points, train_char_models
 from finishline.llm.deobfuscation import Restorer
 from finishline.llm.frames import id_of, stored, text_of
 from finishline.runtime import require_columns
 
-# Every cue counts as seen in this many more clean texts, which is an L1 penalty on its weight.
-_CLEAN_PRIOR = 1.0
-_FITTING_STEPS = 400
-_FILTER_BITS = 20
+STEM_LENGTHS = range(3, 9)
+# Longer texts meet cues by chance, so the model may ask for more evidence above this many words.
+LONG_TEXT_WORDS = 200
+
+_L1_PENALTY, _L2_PENALTY = 0.3, 0.03
+
+
+@dataclass(frozen=True)
+class CueCounts:
+    """Text ``texts[i]`` holds cue ``cues[i]`` ``counts[i]`` times. Each text has ``n_words``."""
+
+    texts: np.ndarray
+    cues: np.ndarray
+    counts: np.ndarray
+    n_words: np.ndarray
+
+    def design(self, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, columns and values of the features: the cues, the excess length and a constant."""
+        every = np.arange(len(self.n_words))
+        excess = np.log(np.maximum(self.n_words / LONG_TEXT_WORDS, 1))
+        return (
+            np.concatenate([self.texts, every, every]),
+            np.concatenate([self.cues, np.repeat([n_cues, n_cues + 1], len(every))]),
+            np.concatenate([np.log2(1 + self.counts), -excess, -np.ones(len(every))]),
+        )
+
+
+class Words:
+    """The words of some lower-case texts, and the hashes of each distinct word and its stems."""
+
+    def __init__(self, texts: pa.Array, alphabet: Alphabet):
+        listed = texts.to_pylist()
+        symbols = alphabet.symbols[code_points(" ".join(listed) + " ")]
+        is_letter = symbols != SPACE
+        starts, stops = np.flatnonzero(is_letter != np.roll(is_letter, 1)).reshape(-1, 2).T
+        self.n_words = np.diff(np.searchsorted(starts, offsets_of([len(t) + 1 for t in listed])))
+        coded = binary_runs(symbols[is_letter], offsets_of(stops - starts)).dictionary_encode()
+        self._codes, self._n_distinct = coded.indices.to_numpy(), len(coded.dictionary)
+
+        spelled = coded.dictionary.to_numpy(zero_copy_only=False)
+        words = np.arange(self._n_distinct)
+        found = [(words, np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64))]
+        places, stems = np.empty(len(words), np.int64), np.zeros(len(words), np.uint64)
+        places[self._codes] = starts
+        for length in range(1, STEM_LENGTHS.stop):
+            goes_on = is_letter[places]
+            words, places, stems = words[goes_on], places[goes_on], stems[goes_on]
+            stems, places = mix64(stems + symbols[places]), places + 1
+            if length in STEM_LENGTHS:
+                found.append((words, stems))
+        self._owners, self.features = map(np.concatenate, zip(*found))
+
+    def count(self, cues: np.ndarray) -> CueCounts:
+        """How often each text holds each of the sorted ``cues``."""
+        is_cue, numbers = find_sorted(cues, self.features)
+        owners = self._owners[is_cue]
+        numbers = numbers[np.argsort(owners, kind="stable")]
+        per_word = np.bincount(owners, minlength=self._n_distinct)
+
+        telling = np.flatnonzero(per_word[self._codes])
+        codes = self._codes[telling]
+        texts = np.repeat(np.arange(len(self.n_words)), self.n_words)[telling]
+        held = numbers[ranges(offsets_of(per_word)[codes], per_word[codes])]
+        pairs = np.repeat(texts, per_word[codes]) * (len(cues) + 1) + held
+        pairs, counts = np.unique(pairs, return_counts=True)
+        return CueCounts(*np.divmod(pairs, len(cues) + 1), counts, self.n_words)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's score is ``1 - exp(-(base_weight + the weights of the cues that it holds))``."""
+    """The sorted hashes of the cues, and a weight for each feature of :meth:`CueCounts.design`."""
 
     language_model: CharModel
     cues: np.ndarray
     weights: np.ndarray
-    base_weight: float
 
     def scores(self, texts: pa.Array, restorer: Restorer) -> np.ndarray:
-        owners, cues = _cues_present(restorer.restore(texts), self.cues, restorer.alphabet)
-        return -np.expm1(-self.base_weight - np.bincount(owners, self.weights[cues], len(texts)))
+        counts = Words(restorer.restore(texts), restorer.alphabet).count(self.cues)
+        return _chances(counts.design(len(self.cues)), self.weights)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000, max_cues: int = 4096
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 50_000,
+    max_cues: int = 4096,
+    max_entries: int = 2_000_000,
 ) -> ToxicityModel:
-    """Learn the character model from all ``docs``, and the cues from those with ``labels``.
+    """Learn the character model from all ``docs``, and the classifier from those with ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic``. The cues are fitted on at most ``max_labelled``
-    documents, chosen by a hash of their ids, among the ``max_cues`` most telling n-grams. Labels
-    that are not 0 or 1, or have a null id, are ignored, and of a document's labels 1 prevails.
-    Without toxic examples every score is 0.
+    ``labels`` has ``doc_id`` and ``toxic``. The classifier is fitted on at most ``max_labelled``
+    documents, chosen by a hash of their ids. Its candidates are the most telling ``max_cues``
+    words and stems, as far as they occur in ``max_entries`` pairs of a document and a cue.
+
+    Labels that are not 0 or 1, or have a null id, are ignored. Copies of a text count once, and
+    where labels disagree 1 prevails. Without toxic examples no text reaches a score of 0.5.
     """
     require_columns(docs, ["doc_id", "text"], "Learning toxicity")
     require_columns(labels, ["doc_id", "toxic"], "Learning toxicity")
@@ -56,19 +134,21 @@ def train_toxicity_model(
     language_model = models.get("corpus") or CharModel.estimate(np.empty(0, np.uint64), np.empty(0))
 
     usable = labels.select(id_of(), F.col("toxic").try_cast("int")).dropna()
-    usable = usable.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    sample = usable.agg((F.max("toxic") == 1).alias("toxic"))
+    usable = usable.where(F.col("toxic").isin(0, 1))
+    sample = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-    examples = docs.select(id_of(), "text").join(F.broadcast(sample), "doc_id")
-    restored = restored_text(language_model).alias("text")
-    examples = stored(examples.select("doc_id", "toxic", restored), "examples")
+    examples = (
+        docs.select(id_of(), "text")
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("text", restored_text(language_model))
+        .groupBy("text")
+        .agg(F.max("toxic").alias("toxic"))
+    )
+    examples = stored(examples, "examples")
 
-    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    cues, clean_counts = _telling_ngrams(examples, n_toxic, n_clean, max_cues)
-    present = _cue_sets(examples.where("toxic"), cues, max_labelled)
-    weights, base_weight = fit_noisy_or(present, clean_counts, n_clean)
-    useful = weights > 1e-3
-    return ToxicityModel(language_model, cues[useful], weights[useful], base_weight)
+    cues = _telling_features(examples, max_cues, max_entries)
+    counts, toxic = _cue_counts(examples, cues, max_labelled)
+    return ToxicityModel(language_model, cues, _fit(counts, toxic, len(cues)))
 
 
 def restored_text(language_model: CharModel, column: str = "text") -> Column:
@@ -101,89 +181,80 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns, repeated ones included."""
+    """The rows that score below ``threshold``, with all their columns.
+
+    Each row is judged on its own, whether its id is null or repeats. An empty table stays empty.
+    """
     require_columns(docs, ["text"], "Filtering toxicity")
     return docs.where(toxicity_score(model) < threshold)
 
 
-def fit_noisy_or(
-    present: list[np.ndarray], clean_counts: np.ndarray, n_clean: int
-) -> tuple[np.ndarray, float]:
-    """The most likely weights of the cues and the base weight, by expectation maximisation.
-
-    ``present`` lists the cues of each toxic text. Clean texts matter only by how many of them
-    hold each cue. Each step shares the blame for a toxic text among its cues by their weights,
-    so a cue that merely occurs beside better ones fades away.
-    """
-    base = len(clean_counts)
-    cues = np.concatenate([np.full(len(present), base), *present])
-    texts = np.arange(len(present))
-    owners = np.concatenate([texts, np.repeat(texts, [len(held) for held in present])])
-    exposure = np.bincount(cues, minlength=base + 1) + np.append(clean_counts, n_clean) + _CLEAN_PRIOR
-    chances = np.full(base + 1, 0.05)
-    for _ in range(_FITTING_STEPS):
-        toxic = -np.expm1(np.bincount(owners, np.log1p(-chances)[cues], len(present)))
-        chances *= np.bincount(cues, (1 / toxic)[owners], base + 1) / exposure
-    weights = -np.log1p(-chances)
-    return weights[:base], float(weights[base])
-
-
-def _cues_present(
-    texts: pa.Array, cues: np.ndarray, alphabet: Alphabet
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's and a cue's number. A small hash table sifts out most n-grams."""
-
-    def slots(grams: np.ndarray) -> np.ndarray:
-        return (grams * np.uint64(0x9E3779B97F4A7C15) >> (64 - _FILTER_BITS)).view(np.int64)
-
-    grams, offsets = alphabet.ngrams(texts)
-    is_taken = np.zeros(2**_FILTER_BITS, bool)
-    is_taken[slots(cues)] = True
-    places = np.flatnonzero(is_taken[slots(grams)])
-    found, numbers = find_sorted(cues, grams[places])
-    owners = np.searchsorted(offsets, places[found], side="right") - 1
-    return np.divmod(np.unique(owners * (len(cues) + 1) + numbers), len(cues) + 1)
-
-
-def _telling_ngrams(
-    examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted n-grams whose texts are most surely toxic too often, and their clean texts."""
-    counts = examples.select("toxic", "text").mapInArrow(_count_texts, "gram long, toxic long, n long")
-    counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    toxic, n, rate = F.col("toxic"), F.col("n"), (n_toxic + 1) / (n_toxic + n_clean + 2)
-    precision = toxic / (n + 4)
-    best = counts.where((toxic > 1) & (toxic > n * rate)).orderBy(precision.desc(), "gram")
-    table = best.limit(max_cues).select("gram", (n - toxic).alias("clean")).toArrow().sort_by("gram")
-    return table["gram"].to_numpy().view(np.uint64), table["clean"].to_numpy()
+def _telling_features(examples: DataFrame, max_cues: int, max_entries: int) -> np.ndarray:
+    """The sorted words and stems whose texts are most surely toxic more often than others."""
+    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    toxic, n = F.col("toxic"), F.col("n")
+    best = (
+        examples.mapInArrow(_count_texts, "feature long, toxic long, n long")
+        .groupBy("feature")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(n).alias("n"))
+        .where((toxic > 1) & (toxic * n_examples > n * n_toxic))
+        .orderBy(F.desc(toxic / (n + 4)), "feature")
+        .limit(max_cues)
+        .toArrow()
+    )
+    fitting = np.cumsum(best["n"].to_numpy()) <= max_entries
+    return np.sort(best["feature"].to_numpy().view(np.uint64)[fitting])
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each n-gram of a slice, how many of its texts hold it, and how many toxic ones."""
+    """For each word and stem of a slice, how many toxic texts hold it, and how many in all."""
     alphabet = Alphabet()
     for rows in sliced(batches):
-        grams, offsets = alphabet.ngrams(rows["text"])
-        coded = pa.array(grams).dictionary_encode()
-        distinct = coded.dictionary.to_numpy().view(np.int64)
-        owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
-        pairs = np.sort(owners * (len(distinct) + 1) + coded.indices.to_numpy())
-        owners, codes = np.divmod(pairs[run_starts(pairs)], len(distinct) + 1)
-        is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-        counts = (np.bincount(some, minlength=len(distinct)) for some in (codes[is_toxic], codes))
-        yield pa.record_batch([distinct, *counts], ["gram", "toxic", "n"])
+        words = Words(rows["text"], alphabet)
+        features = np.sort(pa.array(words.features).unique())
+        held = words.count(features)
+        in_toxic = held.cues[rows["toxic"].to_numpy()[held.texts] == 1]
+        counts = (np.bincount(some, minlength=len(features)) for some in (in_toxic, held.cues))
+        yield pa.record_batch([features.view(np.int64), *counts], ["feature", "toxic", "n"])
 
 
-def _cue_sets(examples: DataFrame, cues: np.ndarray, max_rows: int) -> list[np.ndarray]:
-    """The cues of each example. They are collected as one bit per example and cue."""
+def _cue_counts(
+    examples: DataFrame, cues: np.ndarray, max_rows: int
+) -> tuple[CueCounts, np.ndarray]:
+    """The examples' cues and labels. No text leaves the cluster."""
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
         for rows in sliced(batches):
-            bits = np.zeros((len(rows), len(cues)), bool)
-            bits[_cues_present(rows["text"], cues, alphabet)] = True
-            packed = pa.array(map(bytes, np.packbits(bits, axis=1)), pa.binary())
-            yield pa.record_batch([rows["doc_id"], packed], ["doc_id", "bits"])
-
-    marked = examples.select("doc_id", "text").mapInArrow(mark, "doc_id long, bits binary")
-    rows = marked.orderBy("doc_id", "bits").take(max_rows)
-    return [np.flatnonzero(np.unpackbits(np.frombuffer(row.bits, np.uint8))) for row in rows]
+            held = Words(rows["text"], alphabet).count(cues)
+            offsets = offsets_of(np.bincount(held.texts, minlength=len(rows)))
+            lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (held.cues, held.counts)]
+            columns = [rows["draw"], rows["toxic"], held.n_words, *lists]
+            yield pa.record_batch(columns, ["draw", "toxic", "n_words", "cues", "counts"])
+
+    schema = "draw long, toxic int, n_words long, cues array<long>, counts array<long>"
+    described = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(describe, schema)
+    table = described.orderBy("draw").limit(max_rows).toArrow()
+    texts = np.repeat(np.arange(len(table)), pc.list_value_length(table["cues"]).to_numpy())
+    flat = (pc.list_flatten(table[name]).to_numpy() for name in ("cues", "counts"))
+    return CueCounts(texts, *flat, table["n_words"].to_numpy()), table["toxic"].to_numpy()
+
+
+def _fit(counts: CueCounts, toxic: np.ndarray, n_cues: int) -> np.ndarray:
+    """Fit with an elastic-net penalty. Only the constant's weight is free and may be negative."""
+    design = rows, columns, values = counts.design(n_cues)
+    is_bound = np.arange(n_cues + 2) <= n_cues
+
+    def gradient_at(weights: np.ndarray) -> np.ndarray:
+        errors = toxic - _chances(design, weights)
+        penalty = is_bound * (_L1_PENALTY + _L2_PENALTY * weights)
+        return np.bincount(columns, errors[rows] * values, len(weights)) - penalty
+
+    odds_against = (len(toxic) - toxic.sum() + 10) / (toxic.sum() + 1)
+    start, lowest = np.where(is_bound, 0, np.log(odds_against)), np.where(is_bound, 0, -np.inf)
+    return maximise(gradient_at, start, steps=300, first_rate=0.15, lowest=lowest)
+
+
+def _chances(design: tuple[np.ndarray, ...], weights: np.ndarray) -> np.ndarray:
+    rows, columns, values = design
+    return np.exp(-np.logaddexp(0, -np.bincount(rows, weights[columns] * values)))
