@@ -23,6 +23,10 @@ from finishline.runtime import require_columns
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
 
+# By the parent's and the child's state. Content holds no frame, and boilerplate nothing else.
+_FIXED_POTENTIALS = -100.0 * np.array([[0, 0, 0], [1, 0, 0], [1, 1, 0]])
+_IS_LEARNED = np.array([[1, 1, 0], [0, 1, 1], [0, 0, 0]], bool)
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -44,7 +48,7 @@ class ContentModel:
 
 
 def fit_content_model(
-    examples: Iterable[tuple[str, str]], steps: int = 80, penalty: float = 0.3
+    examples: Iterable[tuple[str, str]], steps: int = 80, penalty: float = 0.03
 ) -> ContentModel:
     """Learn from pairs of a page's HTML and its main text, which has one block to a line."""
     pages, labels = [], []
@@ -56,9 +60,11 @@ def fit_content_model(
     features = [own for nodes in pages for own in node_features(nodes)]
     names = sorted({name for own in features for name in own})
     vocabulary = {name: number for number, name in enumerate(names)}
-    shape = (len(vocabulary), len(STATES), len(STATES))
+    start = np.zeros((len(vocabulary), len(STATES), len(STATES)))
+    start[vocabulary["node"]] = _FIXED_POTENTIALS
     forest = _forest(pages, features, vocabulary)
-    return ContentModel(vocabulary, fit_weights(forest, np.array(labels), shape, steps, penalty))
+    weights = fit_weights(forest, np.array(labels), start, _IS_LEARNED, steps, penalty)
+    return ContentModel(vocabulary, weights)
 
 
 def train_content_model(labelled: DataFrame, max_pages: int = 1000) -> ContentModel:

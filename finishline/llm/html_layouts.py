@@ -30,11 +30,11 @@ SIDEBARS = (
 ).split()
 NOTICES = (
     "dialog div.alert div.consent div.cookie div.cookie-banner div.cookies div.dialog "
-    "div.disclaimer div.gdpr div.modal div.notice div.overlay div.paywall div.popup p.notice"
+    "div.disclaimer div.gdpr div.modal div.notice div.overlay div.paywall div.popup"
 ).split()
 ADVERTS = (
     "aside.ad div.ad div.ad div.ad-slot div.ads div.advert div.advertisement div.promo div.sponsor "
-    "div.sponsored p.ad"
+    "div.sponsored"
 ).split()
 FORMS = "form form form.search div.login div.newsletter div.signup div.subscribe".split()
 THREADS = (
@@ -44,7 +44,7 @@ THREADS = (
 COMMENTS = "article.comment div.comment div.comment-body div.reply li.comment div".split()
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pairs of a page's HTML and its main text. A seed always gives the same pages."""
     draw = random.Random(seed)
     return [_PageWriter(draw).page() for _ in range(count)]
@@ -56,6 +56,15 @@ class _PageWriter:
         self._main_blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        body = self._full_body() if self._draw.random() < 0.9 else self._bare_body()
+        shell = self._draw.choice(["<html><body>{}</body></html>"] * 2 + ["{}"])
+        return shell.format(body), "\n".join(self._main_blocks)
+
+    def _bare_body(self) -> str:
+        shell = self._draw.choice(["{}", "<p>{}</p>", "<article><p>{}</p></article>"])
+        return shell.format(self._content(self._draw.choice([2, 30])))
+
+    def _full_body(self) -> str:
         before = self._some(0.45, self._notice, self._header, self._menu, self._advert)
         after = self._some(0.3, self._thread, self._sidebar, self._form, self._advert)
         body = self._article()
@@ -63,18 +72,17 @@ class _PageWriter:
             beside = self._some(0.2, self._thread, self._sidebar, self._menu)
             body = self._element(WRAPPERS, self._some(0.15, self._sidebar) + body + beside)
         body = before + body + after + self._some(0.8, self._footer)
-        if self._draw.random() < 0.25:
-            body = self._element(WRAPPERS, body)
-        return f"<html><body>{body}</body></html>", "\n".join(self._main_blocks)
+        return self._element(WRAPPERS, body) if self._draw.random() < 0.25 else body
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._content(12)}</h1>"] if self._draw.random() < 0.85 else []
-        longest = self._draw.choice([6, 30, 120])
+        parts = [f"<h1>{self._content(12)}</h1>"] if self._draw.random() < 0.75 else []
+        longest = self._draw.choice([2, 10, 40, 120])
         for _ in range(self._draw.choice([1, 1, 2, 3, 5, 9]) + (not parts)):
             parts.append(self._passage(longest))
-            parts.append(self._some(0.03, self._advert, self._sidebar, self._form, self._notice))
+            parts.append(self._some(0.05, self._advert, self._sidebar, self._form, self._notice))
         parts.append(self._some(0.1, self._menu, self._footer, self._thread))
-        return self._element(ARTICLES, "".join(parts))
+        has_container = len(self._main_blocks) < 4 or self._draw.random() < 0.9
+        return self._element(ARTICLES, "".join(parts)) if has_container else "".join(parts)
 
     def _passage(self, longest: int) -> str:
         def each(tag: str, words: int) -> str:

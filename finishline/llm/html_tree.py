@@ -33,6 +33,7 @@ ENDED_BY = {
 LANDMARK_TAGS = frozenset({"article", "main", "h1"})
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -83,7 +84,7 @@ def node_features(nodes: list[Node]) -> list[list[str]]:
     described = []
     for place, (node, plain_size) in enumerate(zip(nodes, plain_sizes)):
         parent = nodes[max(node.parent, 0)]
-        features = [f"tag={node.tag}", f"links={4 * node.linked_size // max(node.size, 1)}"]
+        features = ["node", f"tag={node.tag}", f"links={4 * node.linked_size // max(node.size, 1)}"]
         features += [f"name={name}" for name in node.names]
         features += [f"beside={tag}" for tag in parent.holds - node.holds - {node.tag, "control"}]
         if node.text:
@@ -161,6 +162,8 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        if _CUT_OFF_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
 

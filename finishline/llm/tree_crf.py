@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from finishline.llm.ascent import maximise
 from finishline.llm.batches import offsets_of
 
-_FIRST_RATE = 0.3
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -55,19 +54,26 @@ def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    forest: Forest, labels: np.ndarray, shape: tuple[int, int, int], steps: int, penalty: float
+    forest: Forest,
+    labels: np.ndarray,
+    start: np.ndarray,
+    is_learned: np.ndarray,
+    steps: int,
+    penalty: float,
 ) -> np.ndarray:
-    """Maximise the likelihood of the labelled states less an L2 ``penalty``, by Adam's steps."""
-    observed = np.zeros((len(labels), *shape[1:]))
+    """Maximise the likelihood of the labelled states less an L2 ``penalty``.
+
+    Pairs of states that ``is_learned`` does not mark keep the weights of ``start``.
+    """
+    observed = np.zeros((len(labels), *is_learned.shape))
     observed[np.arange(len(labels)), np.append(labels, 0)[forest.parents], labels] = 1
-    weights, momentum, squares = np.zeros((3, *shape))
-    for step in range(steps):
+
+    def gradient_at(weights: np.ndarray) -> np.ndarray:
         errors = observed - edge_marginals(forest, weights)
-        gradient = _sum_tables(errors, forest.owners, forest.features, shape[0]) - penalty * weights
-        momentum = 0.8 * momentum + 0.2 * gradient
-        squares = 0.9 * squares + 0.1 * gradient**2
-        weights += _FIRST_RATE * (1 - step / steps) * momentum / (np.sqrt(squares) + 1e-8)
-    return weights
+        gradient = _sum_tables(errors, forest.owners, forest.features, len(weights))
+        return is_learned * (gradient - penalty * weights)
+
+    return maximise(gradient_at, start, steps, first_rate=0.3)
 
 
 def _sum_tables(tables: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int):
