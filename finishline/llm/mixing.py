@@ -152,7 +152,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame, bucket_bits: int) -> DataF
         epoch_size.alias("size"),
         F.lit(0).alias("low"),
         F.lit(2**DRAW_BITS - 1).alias("high"),
-    )
+    ).where(rest > 0)
     shift = DRAW_BITS
     while not boundaries.where(F.col("low") < F.col("high")).isEmpty():
         shift = max(shift - bucket_bits, 0)
