@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# Sums of squares are safe below ``HUGE``. Times ``SHRINK``, any larger finite value is safe too.
+HUGE, SHRINK = 2.0**400, 2.0**-624
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
@@ -20,6 +23,20 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value.cast("double"))
 
 
+def unit_for(lowest: Column, highest: Column) -> Column:
+    """A power of two near the largest magnitude. Values divided by it are safe to square."""
+    exponent = F.floor(F.log2(F.greatest(F.abs(lowest), F.abs(highest))))
+    return F.pow(F.lit(2.0), F.least(F.coalesce(exponent, F.lit(0)), F.lit(1023)))
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """An aggregate that stays finite for finite values, and is null without any weight."""
+    plain, shrunk = (
+        F.try_divide(F.sum(scaled * weight), F.sum(weight)) for scaled in (value, value * SHRINK)
+    )
+    return F.when(F.max(F.abs(value)) < HUGE, plain).otherwise(shrunk / SHRINK)
+
+
 def spells_nan(text: Column) -> Column:
     return F.trim(text) == "NaN"
 

@@ -14,12 +14,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = (
     "a int, b int, n long, mean_a double, mean_b double, squares_a double, squares_b double, "
-    "products double, min_a double, max_a double, min_b double, max_b double"
+    "products double, min_a double, max_a double, min_b double, max_b double, unit_a double, "
+    "unit_b double"
 )
 
+_SMALLEST = sys.float_info.min
+
 
 class _Moments(NamedTuple):
-    """Square matrices. Entry ``[a, b]`` describes column a on the rows where a and b are finite."""
+    """Square matrices. Entry ``[a, b]`` describes column a on the rows where a and b are finite.
+
+    Means, squares and products are those of the values divided by ``unit``, a power of two near
+    their largest magnitude, so that no finite value overflows.
+    """
 
     n: np.ndarray
     mean: np.ndarray
@@ -27,6 +34,16 @@ class _Moments(NamedTuple):
     products: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
+    unit: np.ndarray
+
+    def in_unit(self, unit: np.ndarray) -> "_Moments":
+        factor = self.unit / unit
+        return self._replace(
+            mean=self.mean * factor,
+            squares=self.squares * factor**2,
+            products=self.products * factor * factor.T,
+            unit=unit,
+        )
 
 
 def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +68,8 @@ def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             "max_a": total.highest[a, b],
             "min_b": total.lowest[b, a],
             "max_b": total.highest[b, a],
+            "unit_a": total.unit[a, b],
+            "unit_b": total.unit[b, a],
         }
     )
 
@@ -64,21 +83,27 @@ def _moments_by_pattern(batch: pa.RecordBatch) -> Iterator[_Moments]:
     starts = np.flatnonzero(np.diff(finite, axis=1, prepend=~finite[:, :1]).any(axis=0))
     for start, block in zip(starts, np.split(values, starts[1:], axis=1)):
         paired = np.outer(finite[:, start], finite[:, start])
-        mean = block.mean(axis=1, keepdims=True)
-        centred = block - mean
+        lowest, highest = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
+        unit = np.ldexp(0.5, np.frexp(np.maximum(np.maximum(-lowest, highest), _SMALLEST))[1])
+        scaled = block / unit
+        mean = scaled.mean(axis=1, keepdims=True)
+        centred = scaled - mean
         products = centred @ centred.T
         yield _Moments(
             n=paired * block.shape[1],
             mean=np.where(paired, mean, 0.0),
             squares=np.where(paired, products.diagonal()[:, None], 0.0),
             products=np.where(paired, products, 0.0),
-            lowest=np.where(paired, block.min(axis=1, keepdims=True), np.inf),
-            highest=np.where(paired, block.max(axis=1, keepdims=True), -np.inf),
+            lowest=np.where(paired, lowest, np.inf),
+            highest=np.where(paired, highest, -np.inf),
+            unit=np.where(paired, unit, _SMALLEST),
         )
 
 
 def _combine(left: _Moments, right: _Moments) -> _Moments:
     """Merge centred moments (Chan, Golub and LeVeque, 1979); raw sums would lose precision."""
+    unit = np.maximum(left.unit, right.unit)
+    left, right = left.in_unit(unit), right.in_unit(unit)
     n = left.n + right.n
     right_share = right.n / np.maximum(n, 1)
     shift = right.mean - left.mean
@@ -90,4 +115,5 @@ def _combine(left: _Moments, right: _Moments) -> _Moments:
         products=left.products + right.products + weighted_shift * shift.T,
         lowest=np.minimum(left.lowest, right.lowest),
         highest=np.maximum(left.highest, right.highest),
+        unit=unit,
     )

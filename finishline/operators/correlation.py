@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finishline.functions.numbers import HUGE, SHRINK, unit_for, weighted_mean
 from finishline.functions.scores import is_binary
 from finishline.operators import comoments
 from finishline.operators.distributions import long_values, name_at_place
@@ -32,6 +33,15 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = doubles.mapInArrow(comoments.partition_moments, comoments.SCHEMA).where("n > 0")
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")
+    factor_a, factor_b = (F.col(unit) / F.max(unit).over(pair) for unit in ("unit_a", "unit_b"))
+    factors = {
+        "mean_a": factor_a,
+        "mean_b": factor_b,
+        "squares_a": factor_a * factor_a,
+        "squares_b": factor_b * factor_b,
+        "products": factor_a * factor_b,
+    }
+    parts = parts.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
     shifts = {
         f"shift_{side}": mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
         for side, mean in (("a", F.col("mean_a")), ("b", F.col("mean_b")))
@@ -67,7 +77,11 @@ def label_correlations(
     value = F.col("value")
     dropout, completed = (F.when(F.col(label) == outcome, value) for outcome in (0, 1))
     share = F.try_divide(F.count(completed), F.count(value))
-    correlation = _pearson(F.covar_pop(value, label), F.var_pop(value), share * (1 - share))
+    plain, shrunk = (
+        _pearson(F.covar_pop(scaled, label), F.var_pop(scaled), share * (1 - share))
+        for scaled in (value, value * SHRINK)
+    )
+    correlation = F.when(F.max(F.abs(value)) < HUGE, plain).otherwise(shrunk)
     return (
         values.groupBy(*by, "place")
         .agg(
@@ -93,10 +107,11 @@ def single_column_power(rows: DataFrame, label: str, columns: Sequence[str]) ->
     values = values.withColumn(label, F.when(value.isNotNull(), F.col(label))).fillna(0.0, "value")
     tallies = values.groupBy("place", "value").agg(*class_counts(label))
     one_row_per_column = tallies.groupBy("place").agg(
-        F.try_divide(F.sum(value * count), F.sum(count)).alias("mean"),
+        weighted_mean(value, count).alias("mean"),
+        unit_for(F.min(value), F.max(value)).alias("unit"),
         F.try_divide(F.sum(completed), F.sum(count)).alias("share"),
     )
-    centred = value - F.col("mean")
+    centred = value / F.col("unit") - F.col("mean") / F.col("unit")
     moments = {
         "products": centred * (completed - count * F.col("share")),
         "squares": centred * centred * count,

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finishline.functions.numbers import finite_or_null
+from finishline.functions.numbers import finite_or_null, unit_for, weighted_mean
 from finishline.functions.scores import is_binary
 from finishline.operators.joins import join_null_safe
 from finishline.operators.ordering import double_levels, values_at_ranks
@@ -79,9 +79,9 @@ def class_summaries(
     group, value = ["place", label], F.col("value")
     count = F.when(value.isNotNull(), F.col("count")).otherwise(0)
     lowest, highest = F.min(value), F.max(value)
-    mean = F.try_divide(F.sum(value * count), F.sum(count))
-    squares = F.sum(count * F.pow(value - F.col("mean_value"), 2))
-    std = F.when(F.sum(count) > 1, F.sqrt(squares / (F.sum(count) - 1)))
+    mean, unit = weighted_mean(value, count), F.col("unit")
+    squares = F.sum(count * F.pow(value / unit - F.col("mean_value") / unit, 2))
+    std = F.when(F.sum(count) > 1, unit * F.sqrt(squares / (F.sum(count) - 1)))
 
     with cached(_class_value_counts(rows, label, columns)) as counts:
         percentiles = exact_percentiles(counts, group, percents)
@@ -90,6 +90,7 @@ def class_summaries(
             F.when(lowest == highest, lowest).otherwise(mean).alias("mean_value"),
             lowest.alias("min_value"),
             highest.alias("max_value"),
+            unit_for(lowest, highest).alias("unit"),
         )
         centred = _join_per_class(counts, centres, label)
         moments = evaluate_now(centred.groupBy(*centres.columns).agg(std.alias("std_value")))
