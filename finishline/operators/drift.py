@@ -1,6 +1,7 @@
 """How far the columns of new rows have moved from those of the rows a model was trained on."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ def stability_index(
 ) -> DataFrame:
     """The population stability index ``psi`` of every column, for each group of ``current``.
 
-    Finite values are binned at the baseline's exact deciles. Above about 0.25, a column is
-    commonly taken to have shifted. Both broadcast tables have one row per column.
+    Finite values are binned at the baseline's exact deciles. A value that is several deciles at
+    once has a bin to itself, so a move away from it shows in either direction. Above about 0.25,
+    a column is commonly taken to have shifted. Both broadcast tables have one row per column.
     """
     with cached(long_values(baseline, [], columns).groupBy("place", "value").count()) as counts:
         edges = evaluate_now(exact_percentiles(counts, ["place"], _DECILES))
@@ -37,7 +39,9 @@ def stability_index(
 
 
 def _bin_shares(counts: DataFrame, by: Sequence[str], edges: DataFrame) -> DataFrame:
-    bin_no = " + ".join(f"int(value > p{percent})" for percent in _DECILES)
+    names = [f"p{percent}" for percent in _DECILES]
+    passed = [f"int(value > {edge} OR value >= {above})" for edge, above in pairwise(names)]
+    bin_no = " + ".join([*passed, f"int(value > {names[-1]})"])
     shares = ", ".join(
         f"greatest(sum(if(bin_no = {number}, count, 0)) / sum(count), {_SMALLEST_SHARE}D)"
         for number in range(len(_DECILES) + 1)

@@ -67,20 +67,27 @@ def rank_by_rate(pivot: DataFrame, key: str) -> DataFrame:
 
 
 def funnel(rows: DataFrame, label: str, by: Sequence[str], step: str) -> DataFrame:
-    """Per group and last ``step``: the rows that stop there, and all that get at least as far.
+    """Per group and ``step``: the rows that stop there, and all that get at least as far.
 
-    ``completion_rate`` is that of the latter. A group's window has a row per distinct step.
+    A group has every step from 0 to its last, also those at which no row stops.
+    ``completion_rate`` is that of the rows that get so far. A group's window has a row per
+    distinct step.
     """
     stops = rows.groupBy(*by, step).agg(F.count("*").alias("n_stopped"), *class_counts(label))
     backwards = Window.partitionBy(*by).orderBy(F.desc(step))
     sources = {"n_reached": "n_stopped", "dropout": "dropout", "completed": "completed"}
-    reached = {name: F.sum(source).over(so_far(backwards)) for name, source in sources.items()}
-    return stops.withColumns(reached).select(
+    totals = {
+        **{name: F.sum(source).over(so_far(backwards)) for name, source in sources.items()},
+        "n_started": F.sum("n_stopped").over(whole(backwards)),
+        "steps": F.sequence(F.lead(step, default=-1).over(backwards) + 1, step),
+    }
+    filled = stops.withColumns(totals).withColumn("reached", F.explode("steps"))
+    return filled.select(
         *by,
-        step,
-        "n_stopped",
+        F.col("reached").alias(step),
+        F.when(F.col("reached") == F.col(step), F.col("n_stopped")).otherwise(0).alias("n_stopped"),
         "n_reached",
-        (F.col("n_reached") / F.sum("n_stopped").over(whole(backwards))).alias("reached_share"),
+        (F.col("n_reached") / F.col("n_started")).alias("reached_share"),
         completion_rate().alias("completion_rate"),
     )
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
+from finishline.errors import FinishlineError
 from finishline.functions.scores import is_binary
 from finishline.learners import FEATURES, LABEL, SPLIT, training_set
-from finishline.models.logistic import Penalty, fit_logistic
+from finishline.models.logistic import LogisticModel, Penalty, fit_logistic
 from finishline.operators.drift import stability_index
 from finishline.operators.outcomes import funnel
 from finishline.operators.splitting import TEST
@@ -24,13 +25,22 @@ FORECAST_PENALTY = Penalty(strength=0.0001)
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course and week since starting: who was last seen then, and how the stayers fare.
 
-    Week 0 is a learner's first seven days. Cleaned records with missing, unreadable or reversed
-    dates have no week and are left out; ``date_parse_audit`` counts them.
+    Week 0 is a learner's first seven days, and a course has every week up to its last. An enrolment
+    counts once, by its newest cleaned record; a record without a learner stands for itself. If that
+    record's dates are missing, unreadable or reversed, it has no week and is left out.
     """
     span = F.datediff("last_dt", "start_dt")
-    dated = learners.read_features(spark, data_dir).where(span >= 0)
-    weeks = dated.withColumn("week_no", F.floor(span / 7).cast("int"))
-    return funnel(weeks, LABEL, ["course_id"], step="week_no")
+    records = learners.read_features(spark, data_dir).select(
+        "row_id",
+        *ENROLMENT,
+        F.when(F.isnull("learner_id"), F.col("row_id")).alias("anonymous"),
+        F.floor(span / 7).cast("int").alias("week_no"),
+        LABEL,
+    )
+    newest = records.groupBy(*ENROLMENT, "anonymous").agg(
+        *(F.max_by(name, "row_id").alias(name) for name in ("week_no", LABEL))
+    )
+    return funnel(newest.where(F.col("week_no") >= 0), LABEL, ["course_id"], step="week_no")
 
 
 def risk_reasons(
@@ -42,6 +52,8 @@ def risk_reasons(
     are null for a record that no feature holds back.
     """
     model = saved_model(spark, data_dir, model_dir, output_folder(spark, output_dir))
+    if not isinstance(model, LogisticModel):
+        raise FinishlineError(f"reasons need a logistic model, but {model_dir} holds trees")
     undecided = learners.scorable(learners.read_records(spark, data_dir).where(F.isnull(LABEL)))
     weakest = F.col("weakest")
     return (

@@ -3,15 +3,18 @@
 from finishline.plans.shared_sql import FEATURE_NAMES, FEATURED, long_form
 
 WEEKLY_RETENTION = f"""
-WITH weeks AS (
-    SELECT course_id, completed_or_not, (active_span_days // 7)::INT AS week_no
-    FROM {FEATURED} WHERE last_dt >= start_dt)
-SELECT DISTINCT course_id, week_no,
-    count(*) OVER (PARTITION BY course_id, week_no) AS n_stopped,
-    count(*) OVER stayers AS n_reached,
-    n_reached / count(*) OVER (PARTITION BY course_id) AS reached_share,
-    avg(completed_or_not) FILTER (completed_or_not IN (0, 1)) OVER stayers AS completion_rate
-FROM weeks WINDOW stayers AS (PARTITION BY course_id ORDER BY week_no DESC)"""
+WITH newest AS (
+    FROM {FEATURED}
+    QUALIFY learner_id IS NULL OR row_id = max(row_id) OVER (PARTITION BY learner_id, course_id)),
+weeks AS (
+    SELECT course_id, completed_or_not, active_span_days // 7 AS last_week,
+        unnest(range(active_span_days // 7 + 1))::INT AS week_no
+    FROM newest WHERE last_dt >= start_dt)
+SELECT course_id, week_no, count(*) FILTER (week_no = last_week) AS n_stopped,
+    count(*) AS n_reached,
+    count(*) / max(count(*)) OVER (PARTITION BY course_id) AS reached_share,
+    avg(completed_or_not) FILTER (completed_or_not IN (0, 1)) AS completion_rate
+FROM weeks GROUP BY 1, 2"""
 
 # Cleaning drops unlabelled rows, so both sides are given a label first.
 FEATURE_DRIFT = f"""
@@ -29,7 +32,9 @@ edges AS (
     FROM (SELECT name, list(x ORDER BY x) AS sorted FROM long WHERE week_start IS NULL GROUP BY 1)),
 binned AS (
     SELECT week_start, name, count(*) AS n_rows,
-        histogram(len([cut FOR cut IN cuts IF x > cut])) AS bins
+        histogram(greatest(
+            len([cut FOR cut IN cuts IF x > cut]),
+            len([cut FOR cut IN cuts IF x >= cut]) - 1)) AS bins
     FROM long JOIN edges USING (name) GROUP BY 1, 2),
 shares AS (
     SELECT *, greatest(coalesce(bins[bin_no], 0) / n_rows, 1e-4) AS share

@@ -38,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Typical tables, large enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
