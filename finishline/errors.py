@@ -23,3 +23,11 @@ class MissingModelError(FinishlineError):
 
 class NoSharedFolderError(FinishlineError):
     """The cluster names no folder that all executors can reach."""
+
+
+class UnexpectedHeaderError(FinishlineError):
+    """A CSV file's header names other columns, or another order, than the declared ones."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of steps, and gives the best point that it reached."""

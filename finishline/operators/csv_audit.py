@@ -1,66 +1,91 @@
-"""Checks of delivered CSV files, given as rows of ``file_name``, ``line_no`` and ``line_text``."""
+"""Checks of delivered CSV files, given as rows of ``file_name``, ``line_text`` and ``place``."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finishline.functions.numbers import parse_integer, spells_decimal, spells_nan
 from finishline.runtime import small_frame
-from finishline.sources.csv_export import is_blank, is_header, is_malformed, text_records
+from finishline.sources.csv_export import (
+    is_blank,
+    is_header,
+    is_malformed,
+    is_unexpected_header,
+    with_line_numbers,
+)
 
 _LINE_KINDS = ("blank", "header", "malformed", "wellformed")
 
 
-def malformed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The record lines that have another number of fields than the schema."""
-    return lines.where(_line_kind(schema) == "malformed")
+def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each line's ``kind``, and the little that the other checks need of its text.
+
+    That is a SHA-256 ``digest`` of a well-formed line, and the whole of a line that is malformed
+    or an ``unexpected_header``.
+    """
+    line, kind = F.col("line_text"), F.col("kind")
+    verdicts = {
+        "kind": F.when(is_blank(line), "blank")
+        .when(is_header(line, schema), "header")
+        .when(is_malformed(line, schema), "malformed")
+        .otherwise("wellformed"),
+        "unexpected_header": is_unexpected_header(line, schema),
+    }
+    remains = {
+        "digest": F.when(kind == "wellformed", F.unhex(F.sha2(line, 256))),
+        "line_text": F.when((kind == "malformed") | F.col("unexpected_header"), line),
+    }
+    return lines.withColumns(verdicts).withColumns(remains)
+
+
+def suspect_lines(classified: DataFrame) -> DataFrame:
+    """The malformed lines and unexpected headers, with their ``line_no``."""
+    return with_line_numbers(classified.where(F.col("line_text").isNotNull()), classified)
 
 
-def audit_files(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file: its lines by kind, the repeats among them and the first malformed line.
+def audit_files(classified: DataFrame, malformed: DataFrame) -> DataFrame:
+    """Per file: its lines by kind, the repeats among them and the first ``malformed`` line.
 
     A well-formed line is a repeat unless it is the first of its text, taking files in name
     order. Every text has exactly one such first line, so repeats follow by subtraction and the
     copies of a line never have to be ranked or joined.
     """
-    kind = F.col("kind")
-    classified = lines.withColumn("kind", _line_kind(schema))
     counts = classified.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(kind == name).alias(f"n_{name}") for name in _LINE_KINDS),
-        F.min(F.when(kind == "malformed", F.col("line_no"))).alias("first_malformed_line"),
+        *(F.count_if(F.col("kind") == name).alias(f"n_{name}") for name in _LINE_KINDS),
     )
     firsts = (
-        classified.where(kind == "wellformed")
-        .groupBy("line_text")
+        classified.where(F.col("digest").isNotNull())
+        .groupBy("digest")
         .agg(F.min("file_name").alias("file_name"))
         .groupBy("file_name")
         .agg(F.count("*").alias("n_first"))
     )
-    return counts.join(firsts, "file_name", "left").select(
-        "file_name",
-        "n_lines",
-        *(f"n_{name}" for name in _LINE_KINDS),
-        (F.col("n_wellformed") - F.coalesce("n_first", F.lit(0))).alias("n_repeated"),
-        "first_malformed_line",
+    earliest = malformed.groupBy("file_name").agg(F.min("line_no").alias("first_malformed_line"))
+    repeated = F.col("n_wellformed") - F.coalesce("n_first", F.lit(0))
+    return (
+        counts.join(firsts, "file_name", "left")
+        .join(earliest, "file_name", "left")
+        .select(*counts.columns, repeated.alias("n_repeated"), "first_malformed_line")
     )
 
 
-def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The narrowest type that holds all of each column's fields, and the counts behind it."""
+def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The narrowest type that holds each column of the ``fields``, and the counts behind it."""
     text, integer = F.col("text"), F.col("integer")
-    fields = text_records(lines, schema).select(
-        F.posexplode(F.array(*schema.names)).alias("place", "text")
-    )
+    padded = F.concat("fields", F.array_repeat(F.lit(""), len(names) - F.size("fields")))
+    fields = records.select(F.posexplode(F.slice(padded, 1, len(names))).alias("place", "text"))
     is_decimal = integer.isNull() & (spells_decimal(text) | spells_nan(text))
     counts = (
         fields.withColumn("integer", parse_integer(text))
         .groupBy((F.col("place") + 1).alias("column_no"))
         .agg(
-            F.count_if(text.isNull()).alias("n_empty"),
+            F.count_if(text == "").alias("n_empty"),
             F.count(integer).alias("n_integer"),
             F.count_if(is_decimal).alias("n_decimal"),
-            (F.count(text) - F.count(integer) - F.count_if(is_decimal)).alias("n_text"),
+            (F.count_if(text != "") - F.count(integer) - F.count_if(is_decimal)).alias("n_text"),
             F.count_if(~integer.between(-(2**31), 2**31 - 1)).alias("n_wide"),
         )
     )
@@ -72,7 +97,7 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise("int")
     )
     columns = small_frame(
-        lines.sparkSession, enumerate(schema.names, start=1), "column_no int, column_name string"
+        records.sparkSession, enumerate(names, start=1), "column_no int, column_name string"
     )
     return (
         columns.join(counts, "column_no", "left")
@@ -80,13 +105,3 @@ def infer_types(lines: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("inferred_type", inferred)
         .select(*columns.columns, "inferred_type", "n_empty", "n_integer", "n_decimal", "n_text")
     )
-
-
-def _line_kind(schema: StructType) -> Column:
-    line = F.col("line_text")
-    return (
-        F.when(is_blank(line), "blank")
-        .when(is_header(line, schema), "header")
-        .when(is_malformed(line, schema), "malformed")
-        .otherwise("wellformed")
-    )

@@ -1,22 +1,35 @@
 """Jobs that turn the raw export into stored tables for analysis and training."""
 
+import logging
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
+from finishline.errors import UnexpectedHeaderError
 from finishline.learners import BARRED, FEATURES, LABEL, SPLIT
 from finishline.models.training_set import as_vector, prepare
+from finishline.operators.csv_union import Headers
 from finishline.runtime import even_out
-from finishline.sources.csv_export import read_by_header, read_lines, typed_records
+from finishline.sources.csv_export import (
+    delivered_lines,
+    is_unexpected_header,
+    read_by_header,
+    read_lines,
+    typed_records,
+)
 from finishline.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def csv_ingest(
     spark: SparkSession,
     csv_path: str,
     output_dir: str | None = None,
     by_header: bool = False,
+    strict_header: bool = False,
     file_name: Column | None = None,
 ) -> DataFrame:
     """Load the CSV files under ``csv_path`` into the typed table ``ingested_records``.
@@ -24,14 +37,32 @@ def csv_ingest(
     Every line but blanks and headers becomes a row. A wrong number of fields sets ``malformed`` and
     an unreadable value becomes null, so that one bad line never costs a delivery. ``by_header``
     finds columns by name instead, for files that are not in the export's own layout.
+    ``strict_header`` first looks for such files, and stops instead of mixing up their columns.
     """
     if by_header:
         records = read_by_header(spark, csv_path)
     else:
-        records = typed_records(even_out(read_lines(spark.read, csv_path, file_name)))
+        lines = read_lines(spark.read, csv_path, file_name)
+        if strict_header and (odd := lines.where(is_unexpected_header(F.col("line_text"))).first()):
+            raise UnexpectedHeaderError(f"{odd.file_name} has the header {odd.line_text}")
+        records = typed_records(even_out(lines))
     return write_table(records, output_dir, "ingested_records")
 
 
+def csv_header_load(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load any CSV files by their headers into the table ``loaded_records``, and describe it.
+
+    Reads CSV files, or a folder's table ``export_lines``. Columns are matched by exact name in any
+    order, are null where a file lacks them, and get the narrowest type that fits all files. The
+    result has counts and extremes of the stored values, per file and column.
+    """
+    lines = delivered_lines(spark, csv_path)
+    headers = Headers.of(lines)
+    stored = write_table(headers.typed_records(even_out(lines)), output_dir, "loaded_records")
+    log.info("loaded %d records with the schema\n%s", stored.count(), stored.schema.treeString())
+    return headers.describe(stored)
+
+
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records without unlabelled or impossible rows, and with their gaps filled.
 

@@ -1,6 +1,8 @@
 """Jobs that show what is wrong with the data before any conclusion is drawn from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
@@ -9,8 +11,12 @@ from finishline.operators import cleaning, csv_audit, profiling
 from finishline.operators.correlation import single_column_power
 from finishline.operators.keyed import with_values_in
 from finishline.runtime import even_out
+from finishline.sources.csv_export import delivered_lines, record_fields
+from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT, LEARNER_RECORDS
-from finishline.sources.tables import read_table, write_table
+from finishline.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 COUNT_COLUMNS = ("ndays_act", "nevents", "nplay_video", "nchapters", "nforum_posts")
 
@@ -94,22 +100,33 @@ def leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.select("column_name", denied, "n_rows", "correlation", "roc_auc")
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, csv_path: str) -> DataFrame:
     """Each CSV column's inferred type, and how many values force a number column to be text.
 
-    Reads the table ``export_lines``. One stray word is enough for ``inferSchema`` to give up on a
-    column, which is why the other jobs declare their schema.
+    Reads CSV files, or a folder's table ``export_lines``. One stray word is enough for
+    ``inferSchema`` to give up on a column, which is why the other jobs declare their schema.
     """
-    lines = even_out(read_table(spark, data_dir, "export_lines"))
-    return csv_audit.infer_types(lines, LEARNER_RECORDS)
+    records = record_fields(even_out(delivered_lines(spark, csv_path).select("line_text")))
+    return csv_audit.infer_types(records, LEARNER_RECORDS.names)
 
 
-def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_file_audit(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
     """Count each file's blank, header, malformed and repeated lines; quarantine the malformed.
 
-    Reads the table ``export_lines``. A line is repeated if its text stands earlier in the same file
-    or in a file whose name sorts first, which exposes files that were delivered twice.
+    Reads CSV files, or a folder's table ``export_lines``, once. A line is repeated if its text
+    stands earlier in the same file or in a file whose name sorts first, which exposes files that
+    were delivered twice. Headers with other columns or another order go to ``unexpected_headers``.
     """
-    lines = read_table(spark, data_dir, "export_lines")
-    write_table(csv_audit.malformed_lines(lines, LEARNER_RECORDS), output_dir, "malformed_lines")
-    return csv_audit.audit_files(lines, LEARNER_RECORDS)
+    folder = output_folder(spark, output_dir)
+    classified = csv_audit.classify_lines(delivered_lines(spark, csv_path), LEARNER_RECORDS)
+    classified = write_table(classified, None, "classified_lines")
+    suspects = csv_audit.suspect_lines(classified)
+
+    def quarantine(condition: Column, name: str) -> DataFrame:
+        lines = suspects.where(condition).select("file_name", "line_no", "line_text")
+        return write_table(lines, folder, name)
+
+    if header := quarantine(F.col("unexpected_header"), "unexpected_headers").first():
+        log.warning("%s has an unexpected header in line %d: %s", *header)
+    malformed = quarantine(F.col("kind") == "malformed", "malformed_lines")
+    return csv_audit.audit_files(classified, malformed)

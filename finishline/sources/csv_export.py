@@ -1,26 +1,26 @@
 """The learner export as CSV files. No bad line or value ever stops a read.
 
 Exports are concatenated at the source, so headers and blank lines turn up in mid-file. Files
-are therefore read as lines, which keeps them splittable and the raw text at hand, and only
-the record lines go through Spark's CSV parser with the declared schema.
+are therefore read as lines, which keeps them splittable and the raw text at hand. Lines are
+split by built-in string functions, because ``from_csv`` takes U+FFFF for the end of a line.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from finishline.functions.numbers import parse_double, parse_integer
-from finishline.functions.sql_text import quoted
+from finishline.operators.joins import Lookup
+from finishline.operators.ordering import so_far
+from finishline.sources.folders import exists
 from finishline.sources.schemas import LEARNER_RECORDS
+from finishline.sources.tables import read_table, table_path
 
-_QUOTING = {"quote": '"', "escape": '"'}
-
-# A whole field and the comma after it.
-_FIELD = r'(?:(?:(?:"[^"]*+")++(?!")|(?!"))[^,]*+,)'
-
-# Spark's CSV parser fails on a line with more fields than this, in every mode.
-_MAX_FIELDS = 20_480
+# A comma and the field after it. Commas inside quotes are text, and a quote may stay unclosed.
+_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
+# A field that is enclosed in quotes, or cut off inside them, and what they enclose.
+_ENCLOSED = r'^"((?:[^"]*+"")*+[^"]*+)"?\z'
 
 
 def read_lines(
@@ -31,14 +31,36 @@ def read_lines(
     Where one export arrives as a folder of parts, ``file_name`` can name it by a partition
     column instead of by the part.
     """
-    if file_name is None:
-        # Spark escapes the name as in a URI, where a plus sign stands for itself.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    line, carriage_return = F.col("value"), F.lit("\r")
-    # Trimming a given character is slow, so only the lines that end in it are trimmed.
-    trimmed = F.when(line.endswith(carriage_return), F.rtrim(line, carriage_return)).otherwise(line)
-    lines = reader.text(path, lineSep="\n")
-    return lines.select(file_name.alias("file_name"), trimmed.alias("line_text"))
+    return reader.text(path, lineSep="\n").select(*_line_columns(file_name))
+
+
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files under ``path``, or of the table ``export_lines`` if it holds one.
+
+    A line's ``place`` sorts it within its file, and :func:`with_line_numbers` makes that a number.
+    """
+    if exists(spark, table_path(path, "export_lines")):
+        lines = read_table(spark, path, "export_lines")
+        return lines.select("file_name", "line_text", F.col("line_no").alias("place"))
+    place = F.struct(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("ordinal"),
+    )
+    return spark.read.text(path, lineSep="\n").select(*_line_columns(), place.alias("place"))
+
+
+def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to ``some`` of the stored ``lines``, from the line counts of their splits."""
+    if not isinstance(lines.schema["place"].dataType, StructType):
+        return some.withColumn("line_no", F.col("place"))
+    split = ["file_path", "file_block_start"]
+    sizes = F.count("*").alias("n_lines"), F.max("ordinal").alias("last")
+    splits = lines.select("place.*").groupBy(*split).agg(*sizes)
+    through = F.sum("n_lines").over(so_far(Window.partitionBy(split[0]).orderBy(split[1])))
+    shifts = Lookup.of(splits.select(*split, (through - F.col("last")).alias("shift")))
+    shifted = shifts.join_to(some.select("*", "place.*"), split, spread_by="ordinal")
+    return shifted.select(*some.columns, (F.col("ordinal") + F.col("shift")).alias("line_no"))
 
 
 def is_blank(line: Column) -> Column:
@@ -49,42 +71,57 @@ def is_header(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
     return line.startswith(f"{schema.names[0]},")
 
 
-def split_fields(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
-    """A struct of the line's fields as text. ``_corrupt`` is set if their number is wrong."""
-    one_extra_field = F.regexp_replace(line, rf"(?s)^({_FIELD}{{{len(schema)}}}).*", "$1")
-    # The parser would read a last field that is only an opening quote as text; it is empty.
-    quote_closed = F.regexp_replace(line, rf'^({_FIELD}*+)"\z', '$1""')
-    parsable = (
-        F.when(F.octet_length(line) >= _MAX_FIELDS, one_extra_field)
-        .when(line.endswith(',"') | (line == '"'), quote_closed)
-        .otherwise(line)
-    )
-    as_text = ", ".join(f"{quoted(name)} string" for name in (*schema.names, "_corrupt"))
-    return F.from_csv(parsable, as_text, {**_QUOTING, "columnNameOfCorruptRecord": "_corrupt"})
+def is_unexpected_header(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
+    """Whether the line names two or more declared columns, but not all of them in their order."""
+    names = F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
+    declared = F.lit(schema.names)
+    is_other = (F.size(F.array_intersect(names, declared)) > 1) & (names != declared)
+    # Nearly all lines start with a digit, and need no splitting.
+    return F.when(F.ascii(line).between(ord("0"), ord("9")), False).otherwise(is_other)
+
+
+def split_fields(line: Column) -> Column:
+    """An array of the line's fields without their enclosing quotes. Other quotes are text."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(_ENCLOSED), inner).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
 
 
 def is_malformed(line: Column, schema: StructType = LEARNER_RECORDS) -> Column:
-    """Whether the line has a wrong number of fields. Only a line with quotes needs parsing."""
+    """Whether the line has a wrong number of fields. Only a line with quotes needs splitting."""
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    is_corrupt = split_fields(line, schema)["_corrupt"].isNotNull()
-    return F.when(line.contains('"'), is_corrupt).otherwise(commas != len(schema) - 1)
+    fields = F.regexp_count(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), fields).otherwise(commas + 1) != len(schema)
 
 
-def text_records(lines: DataFrame, schema: StructType = LEARNER_RECORDS) -> DataFrame:
-    """One row per record line: ``file_name``, the fields as text, and ``malformed``.
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by its ``fields``."""
+    # Passing through a generator keeps later filters from splitting the line once more each.
+    fields = F.explode(F.array(split_fields(F.col("line_text"))))
+    return lines.withColumn("fields", fields).drop("line_text")
 
-    Empty and missing fields are null, and extra fields are ignored.
-    """
+
+def record_fields(lines: DataFrame, schema: StructType = LEARNER_RECORDS) -> DataFrame:
+    """:func:`with_fields` for the lines that are neither blank nor a header."""
     line = F.col("line_text")
-    records = lines.where(~is_blank(line) & ~is_header(line, schema))
-    # Unpacking through a generator keeps later filters from parsing the line once more each.
-    fields = records.select("file_name", F.inline(F.array(split_fields(line, schema))))
-    return fields.withColumn("malformed", F.col("_corrupt").isNotNull()).drop("_corrupt")
+    return with_fields(lines.where(~is_blank(line) & ~is_header(line, schema)))
 
 
 def typed_records(lines: DataFrame, schema: StructType = LEARNER_RECORDS) -> DataFrame:
-    """:func:`text_records` with the schema's types. A value that does not fit becomes null."""
-    return text_records(lines, schema).withColumns({field.name: _typed(field) for field in schema})
+    """One row per record line: ``file_name``, the schema's columns, and ``malformed``.
+
+    Empty and missing fields are null, as are values that do not fit. Extra fields are ignored.
+    """
+    columns = (
+        typed(F.get("fields", place), field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    )
+    malformed = (F.size("fields") != len(schema)).alias("malformed")
+    return record_fields(lines, schema).select("file_name", *columns, malformed)
 
 
 def read_by_header(
@@ -95,18 +132,29 @@ def read_by_header(
     All files must have the same header. Columns outside the schema are left out. Files without
     ``row_id`` get a hash of each row's named fields, so that splits and samples stay repeatable.
     """
-    raw = spark.read.csv(path, header=True, enforceSchema=False, **_QUOTING)
+    raw = spark.read.csv(path, header=True, enforceSchema=False, quote='"', escape='"')
     # Spark invents names for unnamed columns, and would then miss them in the header.
     named = raw.drop(*(name for place, name in enumerate(raw.columns) if name == f"_c{place}"))
     rows = named.toDF(*(name.strip().lower() for name in named.columns))
     if "row_id" not in rows.columns:
         rows = rows.withColumn("row_id", F.xxhash64(F.to_csv(F.struct("*"))).cast("string"))
     present = [field for field in schema if field.name in rows.columns]
-    return rows.select(*(_typed(field).alias(field.name) for field in present))
+    columns = (typed(F.col(field.name), field.dataType).alias(field.name) for field in present)
+    return rows.select(*columns)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, IntegralType):
-        return parse_integer(text, field.dataType.simpleString())
-    return parse_double(text) if isinstance(field.dataType, DoubleType) else text
+def typed(text: Column, kind: DataType) -> Column:
+    """A field as an integer, a double or text. Null if it is empty or does not fit."""
+    if isinstance(kind, IntegralType):
+        return parse_integer(text, kind.simpleString())
+    return parse_double(text) if isinstance(kind, DoubleType) else F.when(text != "", text)
+
+
+def _line_columns(file_name: Column | None = None) -> list[Column]:
+    if file_name is None:
+        # Spark escapes the name as in a URI, where a plus sign stands for itself.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    line, carriage_return = F.col("value"), F.lit("\r")
+    # Trimming a given character is slow, so only the lines that end in it are trimmed.
+    trimmed = F.when(line.endswith(carriage_return), F.rtrim(line, carriage_return)).otherwise(line)
+    return [file_name.alias("file_name"), trimmed.alias("line_text")]

@@ -37,6 +37,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or child(shared_folder(spark), f"finishline-{uuid.uuid4().hex}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)

@@ -4,12 +4,17 @@
 column and ignores whatever follows the object, so a second, lighter parse checks those two.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from finishline.functions.dates import utc_wall_clock
 from finishline.functions.sql_text import quoted
+from finishline.sources.json_text import flattened
+
+# A shorter payload cannot reach the JSON parser's limits on the length of numbers and on nesting.
+_PARSER_LIMIT = 900
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -35,15 +40,16 @@ def parse_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Field names match exactly. Unknown fields are ignored and absent ones are null.
     """
-    payload, outline = F.col("payload"), F.col("_outline")
+    payload, outline = F.col("_payload"), F.col("_outline")
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     declared = StructType([*schema, StructField("_corrupt", StringType())])
     parses = F.struct(
         F.from_json(payload, declared, _STRICT).alias("_fields"),
         _outline(payload, texts).alias("_outline"),
     )
+    parsable = messages.withColumn("_payload", _within_parser_limits(F.col("payload"), schema))
     # Unpacking through a generator keeps the optimiser from parsing again for every use.
-    parsed = messages.select("*", F.inline(F.array(parses)))
+    parsed = parsable.select("*", F.inline(F.array(parses)))
 
     body, after = (F.get(outline["values"], place) for place in (0, 1))
     is_one_object = (
@@ -55,7 +61,7 @@ def parse_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     for name in texts:
         is_mistyped |= ~F.schema_of_variant(body[name]).isin("STRING", "VOID")
     defect = (
-        F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
+        F.when(F.isnull("payload") | (F.trim("payload") == ""), "empty")
         .when(~is_one_object, "malformed")
         .when(is_mistyped, "mistyped")
     )
@@ -63,6 +69,20 @@ def parse_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*messages.columns, *fields, defect.alias("defect"))
 
 
+def _within_parser_limits(payload: Column, schema: StructType) -> Column:
+    """Flatten the few payloads that are long or nested; no other goes to Python."""
+    names = frozenset(schema.names)
+
+    @F.arrow_udf("string")
+    def flatten(texts: pa.Array) -> pa.Array:
+        return pa.array(
+            (text and flattened(text, names) for text in texts.to_pylist()), pa.string()
+        )
+
+    is_unusual = (F.octet_length(payload) > _PARSER_LIMIT) | (F.locate("{", payload, 2) > 0)
+    return F.coalesce(flatten(F.when(is_unusual, F.make_valid_utf8(payload))), payload)
+
+
 def _outline(payload: Column, texts: list[str]) -> Column:
     """Parse the payload, followed by a seal, as the array ``values``.
 

@@ -3,12 +3,17 @@
 import gzip
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from finishline.errors import UnexpectedHeaderError
 from finishline.plans import preparation, quality
-from finishline.sources.csv_export import read_by_header
+from finishline.runtime import small_frame
+from finishline.sources.csv_export import is_malformed, read_by_header, split_fields
+from finishline.sources.json_text import flattened
 from finishline.sources.messages import from_kafka, parse_payloads
 from finishline.sources.schemas import LEARNER_RECORDS, TOPIC_MESSAGES
 from finishline.sources.tables import read_table
@@ -51,9 +56,33 @@ PAYLOAD_DEFECTS = {
     '{"e_value": true}': "mistyped",
     '{"e_value": 1, "viewed": null, "VIEWED": "x", "other": {"grade": 1}}': None,
     " {}\n": None,
+    '{"viewed": 1, "other": ' + "9" * 1200 + "}": None,
+    '{"viewed": 1, "other": ' + "[" * 50_000 + "]" * 50_000 + "}": None,
+    '{"viewed": 1, "other": ' + "[" * 1100 + "]" * 1099 + "}": "malformed",
+    '{"e_value": 0.' + "3" * 1200 + "}": None,
+    '{"row_id": ' + "9" * 1200 + "}": "mistyped",
+    '{"grade": {"a": 1, "a": 2}}': "mistyped",
 }
 
 
+def fields_by_hand(line: str) -> list[str]:
+    """Walk the line a character at a time. A field with text after its quotes stays as written."""
+    fields, written, inner, state = [], "", "", "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields.append(written if state == "text" else inner)
+            written, inner, state = "", "", "start"
+            continue
+        written += character
+        if state == "quoted":
+            inner, state = (inner, "closed") if character == '"' else (inner + character, state)
+        elif character == '"' and state != "text":
+            inner, state = inner + '"' * (state == "closed"), "quoted"
+        else:
+            state = "text"
+    return [*fields, written if state == "text" else inner]
+
+
 def test_records_survive_a_round_trip_through_csv(spark, tmp_path):
     records = [
         {name: None if value in ("", math.inf, -math.inf) else value for name, value in row.items()}
@@ -71,6 +100,88 @@ def test_no_bad_line_stops_a_read(spark, tmp_path):
         assert {name: row[name] for name in expected} == pytest.approx(expected, nan_ok=True), line
 
 
+def test_random_lines_split_as_by_hand(spark):
+    draw = random.Random(1)
+    characters = [*',,,,,,,,"" ab\\#\x00\r', chr(0xFFFF), chr(0xFEFF)]
+    lines = ["".join(draw.choices(characters, k=draw.randrange(60))) for _ in range(5000)]
+    line = F.col("line")
+    found = small_frame(spark, zip(lines), "line string").select(
+        split_fields(line), is_malformed(line)
+    )
+    assert found.collect() == [(fields, len(fields) != 19) for fields in map(fields_by_hand, lines)]
+
+
+def test_a_noncharacter_changes_neither_its_own_row_nor_another(spark, tmp_path):
+    records = [record(number) for number in range(60)]
+    records[3]["course_id"], records[9]["course_id"] = f"a{chr(0xFFFF)}b", f"a,{chr(0xFFFF)}"
+    path = write_csv(tmp_path / "export.csv", records)
+    expected = [("export.csv", *row.values(), False) for row in records]
+    assert_same_rows(preparation.csv_ingest(spark, path).collect(), expected)
+    assert quality.csv_file_audit(spark, path).first().n_wellformed == 60
+
+
+def test_audit_and_inference_read_files_that_are_cut_into_splits(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
+    lines = [csv_line(record(number, nevents=2**40)) for number in range(200)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("\n".join([HEADER, *lines[:150], "", "1,2", *lines[150:]]))
+    (tmp_path / "in/b.csv").write_text("\n".join([HEADER, *lines[:7], "note"]))
+    audit = quality.csv_file_audit(spark, str(tmp_path / "in"), str(tmp_path))
+    expected = [("a.csv", 203, 1, 1, 1, 200, 0, 153), ("b.csv", 9, 0, 1, 1, 7, 7, 9)]
+    assert_same_rows(audit.collect(), expected)
+    quarantined = read_table(spark, str(tmp_path), "malformed_lines").collect()
+    assert_same_rows(quarantined, [("a.csv", 153, "1,2"), ("b.csv", 9, "note")])
+
+    inferred = quality.csv_schema_inference(spark, str(tmp_path / "in"))
+    types = dict(inferred.select("column_name", "inferred_type").collect())
+    columns = ["row_id", "viewed", "nevents", "grade"]
+    assert [types[name] for name in columns] == ["string", "int", "bigint", "double"]
+
+
+def test_a_header_in_another_order_is_reported(spark, tmp_path):
+    swapped = HEADER.replace("ndays_act,nevents", "nevents,ndays_act")
+    right = write_csv(tmp_path / "in/right.csv", [record()])
+    (tmp_path / "in/swapped.csv").write_text(f"{swapped}\n{csv_line(record())}\n")
+    quality.csv_file_audit(spark, str(tmp_path / "in"), str(tmp_path))
+    reported = read_table(spark, str(tmp_path), "unexpected_headers")
+    assert reported.collect() == [("swapped.csv", 1, swapped)]
+    with pytest.raises(UnexpectedHeaderError, match="swapped.csv"):
+        preparation.csv_ingest(spark, str(tmp_path / "in"), strict_header=True)
+    assert preparation.csv_ingest(spark, right, strict_header=True).count() == 1
+
+
+def test_any_files_load_by_their_headers(spark, tmp_path):
+    files = {
+        "a.csv": 'id,x.y,,id,file_name\n1,0.5,é,3000000000,f\n \nid,x.y,,id,file_name\n 2 ,NaN\n',
+        "b.csv": 'x.y,ID,id\n-7,"a,b",,extra\n-7,"a,b",,extra\n',
+        "c.csv": "id\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    for _ in range(2):
+        described = preparation.csv_header_load(spark, str(tmp_path / "in"), str(tmp_path))
+    expected = [
+        ("a.csv", "id", 1, "int", 2, 2, 1.0, 2.0, 0),
+        ("a.csv", "x.y", 2, "double", 2, 2, 0.5, 0.5, 0),
+        ("a.csv", "_c2", 3, "string", 2, 1, None, None, 1),
+        ("a.csv", "_c3", 4, "bigint", 2, 1, 3e9, 3e9, 0),
+        ("a.csv", "file_name", 5, "string", 2, 1, None, None, 1),
+        ("b.csv", "x.y", 1, "double", 2, 2, -7.0, -7.0, 0),
+        ("b.csv", "ID", 2, "string", 2, 2, None, None, 6),
+        ("b.csv", "id", 3, "int", 2, 0, None, None, 0),
+        ("c.csv", "id", 1, "int", 0, 0, None, None, 0),
+    ]
+    assert_same_rows(described.collect(), expected)
+    stored = read_table(spark, str(tmp_path), "loaded_records")
+    assert stored.columns == ["file_name_", "id", "x.y", "ID_", "_c2", "_c3", "file_name"]
+    assert stored.count() == 4
+
+
+def test_no_files_describe_nothing(spark, empty_dir):
+    assert preparation.csv_header_load(spark, empty_dir).isEmpty()
+
+
 def test_files_keep_their_names_and_a_second_ingest_replaces_the_first(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -119,6 +230,25 @@ def test_payloads_are_checked_strictly(spark):
     assert dict(parsed.select("payload", "defect").collect()) == PAYLOAD_DEFECTS
 
 
+def test_flattening_accepts_exactly_the_json_objects():
+    draw = random.Random(2)
+    tokens = '{ "a" : [ 1 , { "b" : null } , [ ] ] , "b" : -0.5e1 , "c" : { } }'.split()
+    for _ in range(5000):
+        changed = list(tokens)
+        for _ in range(draw.randrange(3)):
+            changed[draw.randrange(len(tokens))] = draw.choice([*tokens, "", "", "01", '"\\x"'])
+        text = " ".join(changed)
+        try:
+            whole = json.loads(text)
+        except ValueError:
+            assert flattened(text, "ab") is None, text
+        else:
+            flat = {
+                k: [] if isinstance(v, list | dict) else v for k, v in whole.items() if k in "ab"
+            }
+            assert json.loads(flattened(text, "ab")) == flat
+
+
 def test_a_record_survives_a_round_trip_through_a_kafka_row(spark):
     sent, stored = record(course_id='café "1"\n'), datetime(2024, 3, 10, 2, 30, 0, 1, UTC)
     rows = spark.createDataFrame(
