@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from finishline.errors import FinishlineError
+from finishline.models.settings import TrainingSettings
 from finishline.plans import (
     enrolments,
     events,
@@ -35,8 +38,11 @@ _HELP = {
     "data_dir": "folder with the input tables, each as NAME.parquet",
     "csv_path": "CSV file, folder or pattern",
     "output_dir": "folder for what the job stores (default: a new one in spark.checkpoint.dir)",
-    "model_dir": "folder with a saved model (default: train one into the output folder)",
+    "model_dir": "folder with a saved model",
     "by_header": "find the columns by the header's names instead of by position",
+    "strict_header": "stop if a header differs from the export's columns",
+    "buckets": "key buckets of the stored table, fixed by the first run (default: %(default)s)",
+    "runs": 'JSON such as {"plain": {}, "sparse": {"strength": 0.1, "l1_share": 0.5}}',
 }
 
 
@@ -61,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder(f"finishline {name}").getOrCreate()
     try:
         with default_settings(spark, machine_settings(spark)):
-            result = jobs()[name](spark, **options)
+            result = jobs()[name](spark, **_gather_settings(options))
             if save_to:
                 result = write_table(result, save_to, name)
             result.show(rows, truncate=40)
@@ -98,5 +104,23 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, action="store_true", help=text)
     elif isinstance(default, (int, float, str)):
         command.add_argument(flag, type=type(default), default=default, help=text)
+    elif isinstance(default, TrainingSettings):
+        for setting in asdict(default).items():
+            _add_option(command, *setting)
+    elif name == "runs":
+        command.add_argument(flag, type=_runs, default=default, help=text)
     elif name in _HELP:
         command.add_argument(flag, help=text)
+
+
+def _gather_settings(options: dict) -> dict:
+    """Put the options that make up a job's ``settings`` together again."""
+    names = asdict(TrainingSettings()).keys()
+    if not names <= options.keys():
+        return options
+    others = {name: value for name, value in options.items() if name not in names}
+    return others | {"settings": TrainingSettings(**{name: options[name] for name in names})}
+
+
+def _runs(text: str) -> dict[str, TrainingSettings]:
+    return {name: TrainingSettings(**chosen) for name, chosen in dict(json.loads(text)).items()}

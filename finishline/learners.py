@@ -1,17 +1,20 @@
 """The rules of the learner export, and the views of it that most jobs start from."""
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.functions.dates import day_month_year
 from finishline.functions.numbers import is_finite
 from finishline.functions.scores import is_binary, linear_margin, nine_decimals, sigmoid
+from finishline.models.saved import CompletionModel, load_model
+from finishline.models.settings import TrainingSettings
 from finishline.models.training_set import TrainingSet, prepared
 from finishline.operators.cleaning import CleaningRules, clean
 from finishline.operators.features import FeatureRules, add_features, all_finite
-from finishline.operators.splitting import HashSplit
+from finishline.operators.splitting import TEST, HashSplit
 from finishline.runtime import spread
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import read_table
@@ -94,15 +97,21 @@ def scorable(records: DataFrame) -> DataFrame:
     return engagement_features(records, need_label=False).where(all_finite(UNFILLED_FEATURES))
 
 
-def fits_scorecard() -> Column:
-    """True for the raw records that have all the scorecard's inputs."""
-    return CLEANING.accepts(need_label=False) & is_finite(F.col("e_value"))
+def split_of(settings: TrainingSettings) -> HashSplit:
+    return replace(SPLIT, train_percent=settings.train_percent, seed=settings.seed)
 
 
-def with_scorecard(records: DataFrame) -> DataFrame:
-    """Add the scorecard's chance of completion as ``score``; see :func:`fits_scorecard`."""
+def scored(records: DataFrame, model: CompletionModel | None = None) -> DataFrame:
+    """The raw records that have all of a model's inputs, with its chance as ``score``.
+
+    Without a trained model, the scorecard's chance. Works on batches and on streams.
+    """
+    if model:
+        predicted = model.predict(scorable(records))
+        return predicted.withColumn("score", nine_decimals(F.col("probability")))
+    usable = records.where(CLEANING.accepts(need_label=False) & is_finite(F.col("e_value")))
     margin = linear_margin(SCORECARD_INTERCEPT, SCORECARD_SLOPES)
-    logged = add_features(records, FeatureRules(logs=ENGAGEMENT.logs))
+    logged = add_features(usable, FeatureRules(logs=ENGAGEMENT.logs))
     return logged.withColumn("score", nine_decimals(sigmoid(margin)))
 
 
@@ -126,9 +135,17 @@ def read_scorable(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorable(spread(read_records(spark, data_dir), by="row_id"))
 
 
-def read_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records labelled 0 or 1 that the scorecard can score, with their ``score``."""
-    return with_scorecard(read_records(spark, data_dir).where(is_binary(LABEL) & fits_scorecard()))
+def read_scored(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The records labelled 0 or 1, :func:`scored` by the scorecard.
+
+    With ``model_dir`` they are scored by the model saved there instead, and are only the test
+    rows of its split, since a model flatters itself on the rows that it has seen.
+    """
+    labelled = read_records(spark, data_dir).where(is_binary(LABEL))
+    if model_dir is None:
+        return scored(labelled)
+    split = split_of(TrainingSettings.load(spark, model_dir))
+    return scored(split(labelled).where(F.col("side") == TEST), load_model(spark, model_dir))
 
 
 def training_set(

@@ -2,27 +2,25 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.functions.scores import HEADLINE_METRICS, sigmoid
+from finishline.functions.scores import HEADLINE_METRICS
 from finishline.models.logistic import LogisticModel, Penalty, fit_logistic
 from finishline.models.training_set import TrainingSet
 from finishline.models.trees import fit_boosted_trees, fit_forest
 from finishline.models.variants import Variant, fit_variants, refit
 from finishline.operators.balancing import mark_downsample
-from finishline.operators.evaluation import classification_metrics
+from finishline.operators.evaluation import area_under_roc, classification_metrics
+from finishline.operators.ordering import double_levels
 from finishline.operators.outcomes import class_counts
 from finishline.runtime import evaluate_now, in_parallel, small_frame
 
 PENALTY_GRID = tuple(Penalty(*pair) for pair in product((0.001, 0.01, 0.1), (0.0, 0.5)))
 
-# Cross-validation ranks every train row once per penalty. On a grid of log odds this fine, tasks
-# tally those rows instead of shuffling them, and an area moves in about its sixth decimal.
-_VALIDATION_STEP = 2**-8
-
 _TUNING = (
     "strength double, l1_share double, n_train long, mean_auc double, is_best boolean, "
     "test_auc double"
@@ -35,11 +33,10 @@ def held_out_metrics(data: TrainingSet, model: LogisticModel) -> DataFrame:
     return evaluate_now(classification_metrics(scored, data.label))
 
 
-def compare_families(data: TrainingSet) -> DataFrame:
+def compare_families(data: TrainingSet, key: str) -> DataFrame:
     """The three model families and always predicting dropout, on the same test rows."""
-    logistic, forest, boosted = in_parallel(
-        data.rows.sparkSession, lambda fit: fit(data), [fit_logistic, fit_forest, fit_boosted_trees]
-    )
+    fits = [fit_logistic, partial(fit_forest, key=key), partial(fit_boosted_trees, key=key)]
+    logistic, forest, boosted = in_parallel(data.rows.sparkSession, lambda fit: fit(data), fits)
     test = forest.with_probability(boosted.with_probability(data.test, "boosted"), "forest")
     scores = {
         "logistic": logistic.probability(),
@@ -136,14 +133,19 @@ def tune_penalty(
 def _mean_areas(
     rows: DataFrame, label: str, models: Mapping[Penalty, Mapping[int, LogisticModel]]
 ) -> dict[Penalty, float]:
-    """Each penalty's mean ROC area, with every row scored by the model that left its fold out."""
+    """Each penalty's mean ROC area, with every row scored by the model that left its fold out.
+
+    The log odds are ranked as they are. Beside an outlier, ordinary rows differ very little.
+    """
 
     def out_of_fold(by_fold: Mapping[int, LogisticModel]) -> Column:
         own = (F.when(F.col("fold") == fold, model.log_odds()) for fold, model in by_fold.items())
-        return sigmoid(F.rint(F.coalesce(*own) / _VALIDATION_STEP) * _VALIDATION_STEP)
+        return F.coalesce(*own)
 
-    scores = F.posexplode(F.array(*map(out_of_fold, models.values()))).alias("setting", "score")
-    areas = classification_metrics(rows.select("fold", label, scores), label, ["setting", "fold"])
+    odds = F.posexplode(F.array(*map(out_of_fold, models.values()))).alias("setting", "log_odds")
+    by = ["setting", "fold"]
+    tallies = rows.select("fold", label, odds).groupBy(*by, "log_odds").agg(*class_counts(label))
+    areas = area_under_roc(tallies, by, double_levels("log_odds"))
     means = dict(areas.groupBy("setting").avg("roc_auc").collect())
     # Rounding keeps the order in which equal areas were added up from deciding a tie.
     return {penalty: round(means[setting], 12) for setting, penalty in enumerate(models)}

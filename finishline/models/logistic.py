@@ -1,5 +1,6 @@
 """Class-weighted logistic regression: fitted by MLlib, stored as a table, scored in SQL."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from finishline.errors import MissingModelError
+from finishline.errors import ConvergenceWarning, MissingModelError
 from finishline.functions.scores import decide, linear_margin, sigmoid
 from finishline.models.training_set import Scale, TrainingSet
 from finishline.runtime import small_frame
@@ -135,7 +136,9 @@ class LogisticModel:
         )
 
 
-def fit_logistic(data: TrainingSet, penalty: Penalty = Penalty()) -> LogisticModel:
+def fit_logistic(
+    data: TrainingSet, penalty: Penalty = Penalty(), max_iterations: int = MAX_ITERATIONS
+) -> LogisticModel:
     """Minimise the weighted mean log loss of the train rows plus the penalty.
 
     MLlib centres and scales its input itself. It is given the features as they are, and its
@@ -143,7 +146,11 @@ def fit_logistic(data: TrainingSet, penalty: Penalty = Penalty()) -> LogisticMod
     """
     varying = [name if scale.std else F.lit(0.0) for name, scale in data.scaling.items()]
     tasks = 1 + data.train_counts.total // _MIN_ROWS_PER_TASK
-    fitted = mllib_estimator(penalty).fit(data.mllib_examples(varying).coalesce(tasks))
+    examples = data.mllib_examples(varying).coalesce(tasks)
+    fitted = mllib_estimator(penalty).setMaxIter(max_iterations).fit(examples)
+    if fitted.summary.totalIterations >= max_iterations:
+        message = f"the fit did not converge in {max_iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
 
     slopes = list(zip(fitted.coefficients.toArray().tolist(), data.scaling.values()))
     intercept = fitted.intercept + sum(slope * scale.mean for slope, scale in slopes)

@@ -33,6 +33,10 @@ class Search(NamedTuple):
     objective: float = np.inf
     done: bool = False
 
+    def outcome(self) -> np.ndarray:
+        """The optimum, or the best point that was tried if the steps ran out before it."""
+        return self.point if self.done else self.best
+
 
 def variant_sums(
     batches: Iterator[pa.RecordBatch],
@@ -59,13 +63,14 @@ def fit_whole_group(
         search = advance(search, _sums(search.point, *arrays), strength)
         if search.done:
             break
-    return pd.DataFrame({"group": [examples["group"].iloc[0]], "point": [search.point]})
+    group = examples["group"].iloc[0]
+    return pd.DataFrame({"group": [group], "point": [search.outcome()], "done": [search.done]})
 
 
 def shard_sums(
     examples: pd.DataFrame, searches: pd.DataFrame, features: Sequence[str]
 ) -> pd.DataFrame:
-    """One shard's sums at its group's current point. No row if that search has ended."""
+    """One shard's sums at its group's current point."""
     sums = [_sums(point, *_arrays(examples, features)) for point in searches["point"]]
     return pd.DataFrame({"group": searches["group"], "sums": pd.Series(sums, dtype=object)})
 

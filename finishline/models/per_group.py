@@ -34,7 +34,8 @@ def fit_per_group(
     """A row per non-null ``group`` with enough train rows of each class.
 
     Its ``coefficients`` start with the intercept and assume the scaling of the ``overall``
-    model, from which every search starts. The row key ``key`` deals rows out to shards.
+    model, from which every search starts. Unless ``converged``, they are the best that the search
+    reached. The row key ``key`` deals rows out to shards.
     """
     train = data.train.where(F.col(group).isNotNull())
     eligible = Lookup.of(
@@ -59,7 +60,7 @@ def fit_per_group(
     if not large.isEmpty():
         examples = sized.where(is_large).select(*example)
         fitted = fitted.unionByName(_fit_across_shards(examples, large, *problem))
-    return fitted.toDF(group, "coefficients")
+    return fitted.toDF(group, "coefficients", "converged")
 
 
 def predict_per_group(
@@ -73,7 +74,7 @@ def predict_per_group(
     )
     probability = F.coalesce(sigmoid(sum(terms, own[0])), overall.probability())
     return (
-        Lookup.of(models)
+        Lookup.of(models.select(group, "coefficients"))
         .join_to(rows, [group], spread_by=key, how="left")
         .withColumns({"has_own_model": own.isNotNull(), "probability": probability})
         .withColumn("prediction", decide(F.col("probability")))
@@ -86,7 +87,7 @@ def _fit_in_tasks(
 ) -> DataFrame:
     return examples.groupBy("group").applyInPandas(
         lambda rows: newton.fit_whole_group(rows, features, start, strength),
-        f"{_group_field(examples)}, point array<double>",
+        f"{_group_field(examples)}, point array<double>, done boolean",
     )
 
 
@@ -105,9 +106,11 @@ def _fit_across_shards(
             running = searches.where(~F.col("done"))
             if running.isEmpty():
                 break
+            points = running.select("group", every_shard, "point")
             sums = (
-                shards.groupBy(*shard)
-                .cogroup(running.select("group", every_shard, "point").groupBy(*shard))
+                shards.join(points.select(*shard), shard, "left_semi")
+                .groupBy(*shard)
+                .cogroup(points.groupBy(*shard))
                 .applyInPandas(
                     lambda rows, search: newton.shard_sums(rows, search, features),
                     f"{_group_field(examples)}, sums array<double>",
@@ -119,7 +122,8 @@ def _fit_across_shards(
                 lambda batches: newton.advance_searches(batches, strength), searches.schema
             )
             searches = write_table(advanced.unionByName(searches.where("done")), None, "searches")
-    return searches.select("group", "point")
+    outcome = F.when(F.col("done"), F.col("point")).otherwise(F.col("best"))
+    return searches.select("group", outcome.alias("point"), "done")
 
 
 def _group_field(examples: DataFrame) -> str:

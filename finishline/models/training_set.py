@@ -69,11 +69,11 @@ class TrainingSet:
         """Every feature's z-score, under the feature's name."""
         return [scale.standardise(name).alias(name) for name, scale in self.scaling.items()]
 
-    def mllib_examples(self, values: Sequence[Column | str]) -> DataFrame:
+    def mllib_examples(self, values: Sequence[Column | str], keep: Sequence[str] = ()) -> DataFrame:
         """The train rows as ``label``, ``class_weight`` and a ``features`` vector of ``values``."""
         self.require_both_classes()
         label = F.col(self.label).cast("double").alias("label", metadata=_BINARY_LABEL)
-        return self.train.select(label, "class_weight", as_vector(values))
+        return self.train.select(*keep, label, "class_weight", as_vector(values))
 
     def require_both_classes(self) -> None:
         counts = self.train_counts

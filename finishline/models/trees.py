@@ -1,29 +1,40 @@
 """Class-weighted tree ensembles from MLlib, with the same ``predict`` as the logistic model.
 
-MLlib draws its samples per partition, so a seed repeats a model on the same file layout.
+MLlib draws its samples per partition. The train rows are therefore dealt out and ordered by their
+key first, so that the same rows and seed give the same trees on any cluster and file layout.
 """
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finishline.errors import MissingModelError
 from finishline.functions.draws import DEFAULT_SEED
 from finishline.functions.scores import decide
 from finishline.models.training_set import TrainingSet, as_vector
+from finishline.runtime import cached, small_frame
+from finishline.sources.folders import child
+from finishline.sources.tables import is_written, read_table, write_table
 
 # Shallow trees with sizeable leaves: a completion weighs as much as about thirty dropouts, and
 # deep trees would learn the completions by heart.
 FOREST_SETTINGS = {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 20}
 BOOSTING_SETTINGS = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
 
+_ROWS_PER_PARTITION = 500_000
+_FEWEST_PARTITIONS = 4
+_FEATURE_TABLE = "tree_features"
+
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble and the order of its features."""
+    """A fitted ensemble and the order of its features, which it takes unscaled."""
 
     features: list[str]
     ensemble: Model
@@ -37,17 +48,56 @@ class TreeModel:
         """Add ``probability`` and ``prediction`` to feature rows."""
         return self.with_probability(rows).withColumn("prediction", decide(F.col("probability")))
 
-
-def fit_forest(data: TrainingSet, seed: int = DEFAULT_SEED, **settings) -> TreeModel:
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each feature's splits and its share of their impurity decrease; ties rank by name."""
+        places = re.findall(r"If \(feature (\d+) ", self.ensemble.toDebugString)
+        splits = Counter(self.features[int(place)] for place in places)
+        shares = dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
+        ranked = sorted(shares, key=lambda name: (-shares[name], name))
+        return small_frame(
+            spark,
+            [(name, splits[name], shares[name], rank) for rank, name in enumerate(ranked, start=1)],
+            "feature string, n_splits long, importance double, importance_rank int",
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in place of the folder's earlier trees. The features are written last."""
+        PipelineModel([self.ensemble]).write().overwrite().save(child(folder, "ensemble"))
+        order = small_frame(spark, enumerate(self.features), "position int, feature string")
+        write_table(order.coalesce(1), folder, _FEATURE_TABLE)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return is_written(spark, folder, _FEATURE_TABLE)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
+        if not cls.is_saved(spark, folder):
+            raise MissingModelError(f"no tree model has been saved in {folder}")
+        order = sorted(read_table(spark, folder, _FEATURE_TABLE).collect())
+        (ensemble,) = PipelineModel.load(child(folder, "ensemble")).stages
+        return cls([row.feature for row in order], ensemble)
+
+
+def fit_forest(data: TrainingSet, key: str, seed: int = DEFAULT_SEED, **settings) -> TreeModel:
     """A random forest. ``settings`` are MLlib's and override ``FOREST_SETTINGS``."""
-    return _fit(RandomForestClassifier(seed=seed, **(FOREST_SETTINGS | settings)), data)
+    return _fit(RandomForestClassifier(seed=seed, **(FOREST_SETTINGS | settings)), data, key)
 
 
-def fit_boosted_trees(data: TrainingSet, seed: int = DEFAULT_SEED, **settings) -> TreeModel:
+def fit_boosted_trees(
+    data: TrainingSet, key: str, seed: int = DEFAULT_SEED, **settings
+) -> TreeModel:
     """Gradient-boosted trees. ``settings`` are MLlib's and override ``BOOSTING_SETTINGS``."""
-    return _fit(GBTClassifier(seed=seed, **(BOOSTING_SETTINGS | settings)), data)
+    return _fit(GBTClassifier(seed=seed, **(BOOSTING_SETTINGS | settings)), data, key)
+
+
+FIT_BY_NAME = {"random_forest": fit_forest, "boosted_trees": fit_boosted_trees}
 
 
-def _fit(learner: Estimator, data: TrainingSet) -> TreeModel:
-    examples = data.mllib_examples(data.features)
-    return TreeModel(data.features, learner.setWeightCol("class_weight").fit(examples))
+def _fit(learner: Estimator, data: TrainingSet, key: str) -> TreeModel:
+    """``key`` must be unique among the train rows."""
+    partitions = _FEWEST_PARTITIONS + data.train_counts.total // _ROWS_PER_PARTITION
+    examples = data.mllib_examples(data.features, keep=[key])
+    dealt = examples.repartition(partitions, key).sortWithinPartitions(key)
+    with cached(dealt) as rows:
+        return TreeModel(data.features, learner.setWeightCol("class_weight").fit(rows))

@@ -5,6 +5,7 @@ one. Here each pass serves all variants at once, and Newton's method needs about
 in all. What leaves the executors per pass is a few hundred sums per variant.
 """
 
+import warnings
 from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -13,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finishline.errors import ConvergenceWarning
 from finishline.models import newton
 from finishline.models.logistic import LogisticModel, Penalty
 from finishline.models.training_set import TrainingSet
@@ -54,8 +56,11 @@ def fit_variants(
             allowed = [name not in variant.without for name in data.features]
             searches[variant] = newton.advance(running[variant], sums, *variant.penalty, allowed)
 
+    if unfinished := [variant for variant, search in searches.items() if not search.done]:
+        message = f"{unfinished} did not converge in {newton.MAX_STEPS} steps"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     return {
-        variant: LogisticModel.at(search.point.tolist(), data)
+        variant: LogisticModel.at(search.outcome().tolist(), data)
         for variant, search in searches.items()
     }
 

@@ -10,7 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.functions.scores import CELLS, class_metrics, nine_decimals
+from finishline.functions.scores import CELLS, class_metrics, decide, nine_decimals
+from finishline.operators.joins import with_group_values
 from finishline.operators.ordering import (
     integer_levels,
     so_far,
@@ -163,23 +164,7 @@ def score_bands(scored: DataFrame, label: str, key: str, bands: int = 10) -> Dat
     The unique ``bigint`` column ``key`` breaks ties. Only the first row of each band is
     searched for; every other row finds its band by comparison, so nothing is sorted.
     """
-
-    def first_ranks(size: Column) -> Column:
-        return F.array(*(F.ceil(size * band / bands) + 1 for band in range(1, bands)))
-
-    rows = scored.withColumn("_falling", -nine_decimals(F.col("score")))
-    levels = {**unit_levels("_falling"), **integer_levels(key)}
-    openers = values_at_ranks(rows, [], levels, first_ranks).table.collect()
-
-    band, falling = F.lit(1), F.col("_falling")
-    for opener in sorted(openers, key=lambda row: row["rank"]):
-        reached = (falling > opener["_falling"]) | (
-            (falling == opener["_falling"]) & (F.col(key) >= opener[key])
-        )
-        number = 1 + bands * (opener["rank"] - 1) // opener["group_rows"]
-        band = F.when(reached, number).otherwise(band)
-
-    summary = rows.groupBy(band.alias("band")).agg(
+    summary = scored.groupBy(_band(scored, key, bands)).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col(label) == 1).alias("n_completed"),
         F.min("score").alias("min_score"),
@@ -199,6 +184,46 @@ def score_bands(scored: DataFrame, label: str, key: str, bands: int = 10) -> Dat
     )
 
 
+def place_rows(scored: DataFrame, label: str, key: str, bands: int = 10) -> DataFrame:
+    """Add each row's confusion ``cell``, its ROC point's ``tpr`` and ``fpr``, and its ``band``.
+
+    The rates come back to the rows through a salted join, since very many can share one score.
+    """
+
+    def rates(tallies: DataFrame) -> DataFrame:
+        return _accumulate_from_top(tallies).select(
+            *tallies.columns,
+            F.try_divide("tp", "total_completed").alias("tpr"),
+            F.try_divide("fp", "total_dropout").alias("fpr"),
+        )
+
+    prediction = decide(F.col("score"))
+    truth = F.when(F.col(label) == prediction, "t").otherwise("f")
+    cell = F.concat(truth, F.when(prediction == 1, "p").otherwise("n")).alias("cell")
+    rows = scored.withColumn("threshold", nine_decimals(F.col("score")))
+    placed = with_group_values(rows, ["threshold"], key, class_counts(label), rates)
+    return placed.select(*scored.columns, cell, "tpr", "fpr", _band(scored, key, bands))
+
+
+def _band(scored: DataFrame, key: str, bands: int) -> Column:
+    def first_ranks(size: Column) -> Column:
+        return F.array(*(F.ceil(size * band / bands) + 1 for band in range(1, bands)))
+
+    falling = -nine_decimals(F.col("score"))
+    rows = scored.withColumn("_falling", falling)
+    levels = {**unit_levels("_falling"), **integer_levels(key)}
+    openers = values_at_ranks(rows, [], levels, first_ranks).table.collect()
+
+    band = F.lit(1)
+    for opener in sorted(openers, key=lambda row: row["rank"]):
+        reached = (falling > opener["_falling"]) | (
+            (falling == opener["_falling"]) & (F.col(key) >= opener[key])
+        )
+        number = 1 + bands * (opener["rank"] - 1) // opener["group_rows"]
+        band = F.when(reached, number).otherwise(band)
+    return band.alias("band")
+
+
 def _tally_scores(scored: DataFrame, label: str) -> DataFrame:
     threshold = nine_decimals(F.col("score")).alias("threshold")
     return scored.groupBy(threshold).agg(*class_counts(label))

@@ -1,38 +1,102 @@
 """Jobs that train, apply, evaluate and compare completion models."""
 
-from collections.abc import Callable
+import re
+import warnings
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from finishline import learners
+from finishline.errors import ConvergenceWarning, FinishlineError
 from finishline.functions.scores import HEADLINE_METRICS, decide, is_binary
 from finishline.learners import BARRED, FEATURES, LABEL, SPLIT, training_set
 from finishline.models import experiments
+from finishline.models.backtest import quarterly_backtest
 from finishline.models.descent import descent_trace
 from finishline.models.logistic import LogisticModel, fit_logistic
 from finishline.models.per_group import fit_per_group, predict_per_group
 from finishline.models.portable import fit_portable, predict_portable
+from finishline.models.saved import CompletionModel, load_model
+from finishline.models.settings import TrainingSettings
 from finishline.models.training_set import TrainingSet, prepare, prepared
-from finishline.models.trees import TreeModel, fit_boosted_trees, fit_forest
+from finishline.models.trees import FIT_BY_NAME, TreeModel, fit_boosted_trees, fit_forest
 from finishline.operators.activity import COUNTERS, with_early_activity
 from finishline.operators.features import FeatureRules, add_features
+from finishline.operators.splitting import TRAIN
+from finishline.runtime import cached, in_parallel
 from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import read_table, write_table
 
+EXAMPLE_RUNS = {
+    "default": TrainingSettings(),
+    "resplit": TrainingSettings(seed=7, train_percent=70),
+    "sparse": TrainingSettings(strength=0.1, l1_share=0.5, max_iterations=200),
+}
+
+_SCORED = ("row_id", *ENROLMENT, LABEL, "side")
+
 
 def train_completion_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Fit the class-weighted logistic regression; save it with its feature order and scaling.
+    """Fit the class-weighted logistic regression; save it with its scaling and its settings.
 
     The result is the stored model: a row per feature and one for the intercept. Coefficients apply
     to standardised features. Stops if the train rows lack an outcome.
     """
-    with training_set(spark, data_dir) as data:
-        return fit_logistic(data).save(spark, output_dir).drop("position")
+    rows = learners.split_of(settings)(learners.read_features(spark, data_dir))
+    with prepared(rows, LABEL, FEATURES, BARRED) as data:
+        model = settings.fit(data)
+    folder = output_folder(spark, output_dir)
+    settings.save(spark, folder)
+    return model.save(spark, folder).drop("position")
+
+
+def training_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    runs: Mapping[str, TrainingSettings] = EXAMPLE_RUNS,
+) -> DataFrame:
+    """Train with each of several settings, save every model, and log the runs side by side.
+
+    One row per run and term, with the run's test metrics. Each model goes to ``runs/NAME`` with
+    its settings, and ``experiment_log`` has a row per run. The features are derived only once, and
+    nothing is stored if any run's train rows lack an outcome.
+    """
+    if not runs or not all(re.fullmatch(r"[^\W_][\w.-]*", name) for name in runs):
+        raise FinishlineError("experiments need runs whose names can be those of folders")
+    folder = output_folder(spark, output_dir)
+
+    def train(settings: TrainingSettings) -> tuple[LogisticModel, Row]:
+        data = prepare(learners.split_of(settings)(rows), LABEL, FEATURES, BARRED)
+        model = settings.fit(data)
+        metrics = experiments.held_out_metrics(data, model)
+        return model, metrics.select("n_rows", *HEADLINE_METRICS).first()
+
+    with cached(learners.read_features(spark, data_dir).select("row_id", LABEL, *FEATURES)) as rows:
+        trained = in_parallel(spark, train, runs.values())
+
+    terms, log = [], []
+    for (name, settings), (model, (n_test, *metrics)) in zip(runs.items(), trained):
+        facts = {
+            "n_train": F.lit(model.n_train).cast("bigint"),
+            "n_test": F.lit(n_test).cast("bigint"),
+            **{key: F.lit(value).cast("double") for key, value in zip(HEADLINE_METRICS, metrics)},
+        }
+        run_name, run_dir = F.lit(name).alias("run_name"), child(folder, f"runs/{name}")
+        chosen, saved = settings.save(spark, run_dir), model.save(spark, run_dir)
+        log.append(chosen.select(run_name, "*").withColumns(facts))
+        terms.append(saved.select(run_name, "term", "coefficient").withColumns(facts))
+    write_table(reduce(DataFrame.union, log).coalesce(1), folder, "experiment_log")
+    return reduce(DataFrame.union, terms)
 
 
 def mllib_model_export(
@@ -48,11 +112,11 @@ def mllib_model_export(
 
 def saved_model(
     spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str
-) -> LogisticModel:
+) -> CompletionModel:
     """The model saved in ``model_dir``, or else in ``output_dir``, where a first run trains it."""
     if model_dir is None and not LogisticModel.is_saved(spark, output_dir):
         train_completion_model(spark, data_dir, output_dir)
-    return LogisticModel.load(spark, model_dir or output_dir)
+    return load_model(spark, model_dir or output_dir)
 
 
 def batch_scoring(
@@ -65,12 +129,8 @@ def batch_scoring(
     """
     folder = output_folder(spark, output_dir)
     model = saved_model(spark, data_dir, model_dir, folder)
-    rows = SPLIT(learners.read_scorable(spark, data_dir))
-    side = F.when(is_binary(LABEL), F.col("side")).otherwise("unlabelled").alias("side")
-    scored = model.predict(rows).select(
-        "row_id", *ENROLMENT, LABEL, side, "probability", "prediction"
-    )
-    return write_table(scored, folder, "predictions")
+    scored = model.predict(_records_to_score(spark, data_dir))
+    return write_table(scored.select(*_SCORED, "probability", "prediction"), folder, "predictions")
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,13 +173,76 @@ def boosted_trees_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(spark, data_dir, fit_boosted_trees)
 
 
+def saved_trees(
+    spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str
+) -> dict[str, TreeModel]:
+    """Both tree models, from their subfolders of ``model_dir``, or else of ``output_dir``.
+
+    A first run without ``model_dir`` trains them.
+    """
+    folders = {name: child(model_dir or output_dir, name) for name in FIT_BY_NAME}
+    missing = [name for name in folders if not TreeModel.is_saved(spark, folders[name])]
+    if missing and model_dir is None:
+        with training_set(spark, data_dir, "row_id") as data:
+            fitted = in_parallel(spark, lambda name: FIT_BY_NAME[name](data, "row_id"), missing)
+        for name, model in zip(missing, fitted):
+            model.save(spark, folders[name])
+    return {name: TreeModel.load(spark, folder) for name, folder in folders.items()}
+
+
+def tree_model_deployment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Store both saved tree models' chances of completion for every valid record.
+
+    The models lie in the subfolders ``random_forest`` and ``boosted_trees``, and each of those can
+    be the ``model_dir`` of any job that scores or assesses. Without ``model_dir`` they are looked
+    for in the output folder, and trained into it first if they are not there.
+    """
+    folder, rows = output_folder(spark, output_dir), _records_to_score(spark, data_dir)
+    for name, model in saved_trees(spark, data_dir, model_dir, folder).items():
+        rows = model.with_probability(rows, name)
+    scored = rows.unpivot(list(_SCORED), list(FIT_BY_NAME), "model_name", "probability").select(
+        "model_name", *_SCORED, "probability", decide(F.col("probability")).alias("prediction")
+    )
+    return write_table(scored, folder, "tree_predictions")
+
+
+def tree_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The features of both saved tree models, ranked by how much their splits gain.
+
+    The models are found, or else trained, as in ``tree_model_deployment``.
+    """
+    models = saved_trees(spark, data_dir, model_dir, output_folder(spark, output_dir))
+    tables = (
+        model.importances(spark).select(F.lit(name).alias("model_name"), "*")
+        for name, model in models.items()
+    )
+    return reduce(DataFrame.union, tables)
+
+
+def cohort_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how well a model of the records that had ended predicts the new enrolments.
+
+    A random split lets the model learn from the future, so this is the fairer test of using it
+    live. Records without a start date are left out. With fewer than ten earlier records of either
+    outcome, a quarter's metrics are null.
+    """
+    dated = learners.read_features(spark, data_dir).where(F.col("start_dt").isNotNull())
+    rows, columns = dated.withColumn("side", F.lit(TRAIN)), ("row_id", "start_dt", "last_dt")
+    with prepared(rows, LABEL, FEATURES, BARRED, keep=columns) as data:
+        return quarterly_backtest(data, *columns)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression, random forest and boosted trees against always predicting dropout.
 
     All share one split. ``is_best`` marks the greatest ROC area on the test rows.
     """
-    with training_set(spark, data_dir) as data:
-        return experiments.compare_families(data)
+    with training_set(spark, data_dir, "row_id") as data:
+        return experiments.compare_families(data, key="row_id")
 
 
 def tune_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +289,9 @@ def per_course_models(
         fitted = fit_per_group(data, "course_id", "row_id", overall)
         models = write_table(fitted, folder, "course_models")
     overall.save(spark, folder)
+    if unfinished := models.where(~F.col("converged")).count():
+        message = f"{unfinished} course model(s) did not converge; see the table course_models"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     used = F.when(F.col("has_own_model"), "course").otherwise("overall").alias("model_used")
     scored = predict_per_group(data.test, models, "course_id", "row_id", overall)
     return scored.select("row_id", "course_id", LABEL, used, "probability", "prediction")
@@ -197,7 +323,13 @@ def early_completion_model(
 
 
 def _test_predictions(
-    spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], TreeModel]
+    spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet, str], TreeModel]
 ) -> DataFrame:
     with training_set(spark, data_dir, "row_id") as data:
-        return fit(data).predict(data.test).select("row_id", LABEL, "probability", "prediction")
+        scored = fit(data, "row_id").predict(data.test)
+    return scored.select("row_id", LABEL, "probability", "prediction")
+
+
+def _records_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    side = F.when(is_binary(LABEL), F.col("side")).otherwise("unlabelled")
+    return SPLIT(learners.read_scorable(spark, data_dir)).withColumn("side", side)

@@ -1,4 +1,8 @@
-"""Jobs that apply and assess the scorecard, the logistic model with given coefficients."""
+"""Jobs that apply and assess a model without fitting it.
+
+By default that is the scorecard, the logistic model with given coefficients, on all labelled
+records. With ``model_dir`` it is the logistic or tree model saved there, on its test rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,97 +10,164 @@ from pyspark.sql import functions as F
 from finishline import learners
 from finishline.functions.scores import CELLS, HEADLINE_METRICS, decide
 from finishline.learners import LABEL, read_scored
+from finishline.models.saved import load_model
 from finishline.operators import curves, evaluation
 from finishline.operators.keyed import first_per_key, with_values_in
+from finishline.plans.modelling import saved_model
+from finishline.runtime import in_parallel
+from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT
+from finishline.sources.tables import write_table
+
+SEGMENTS = ("course_id", "motivation_label", "gender")
+
+
+def _confusion_matrix(scored: DataFrame, label: str) -> DataFrame:
+    return evaluation.confusion_table(evaluation.count_cells(scored, label))
+
+
+def _metrics_summary(scored: DataFrame, label: str) -> DataFrame:
+    return evaluation.metric_list(evaluation.classification_metrics(scored, label))
+
+
+def _segment_metrics(scored: DataFrame, label: str) -> DataFrame:
+    metrics = evaluation.metrics_by_segment(scored, label, SEGMENTS)
+    return metrics.select("dimension", "segment", "n_rows", *CELLS, *HEADLINE_METRICS)
+
 
+def _score_deciles(scored: DataFrame, label: str) -> DataFrame:
+    return curves.score_bands(scored, label, key="row_id").withColumnRenamed("band", "decile")
 
-def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard's chance of completion and its prediction, for every valid record.
 
-    Valid means labelled 0 or 1, with non-negative counts and a finite ``e_value``. The other jobs
-    that assess the scorecard use the same rows.
+ASSESSMENTS = {
+    "confusion_matrix": _confusion_matrix,
+    "metrics_summary": _metrics_summary,
+    "segment_metrics": _segment_metrics,
+    "roc_curve": curves.roc_points,
+    "roc_curve_binned": curves.binned_roc_points,
+    "precision_recall_curve": curves.precision_recall_points,
+    "threshold_sweep": curves.sweep_thresholds,
+    "score_deciles": _score_deciles,
+}
+
+
+def linear_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The model's chance of completion and its prediction, for every valid record.
+
+    Valid means labelled 0 or 1, with non-negative counts and finite inputs of the model. The other
+    jobs that assess a model use the same rows.
     """
     prediction = decide(F.col("score")).alias("prediction")
-    return read_scored(spark, data_dir).select("row_id", *ENROLMENT, LABEL, "score", prediction)
+    scored = read_scored(spark, data_dir, model_dir)
+    return scored.select("row_id", *ENROLMENT, LABEL, "score", prediction)
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Actual against predicted outcomes, as a full two-by-two table."""
-    return evaluation.confusion_table(evaluation.count_cells(read_scored(spark, data_dir), LABEL))
+    return ASSESSMENTS["confusion_matrix"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_summary(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Accuracy, weighted F1, the exact ROC area, and precision, recall and F1 of both classes.
 
     Accuracy alone flatters a model when nearly everybody drops out.
     """
-    metrics = evaluation.classification_metrics(read_scored(spark, data_dir), LABEL)
-    return evaluation.metric_list(metrics)
+    return ASSESSMENTS["metrics_summary"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics for every course, motivation and gender, to find where the scorecard fails."""
-    dimensions = ("course_id", "motivation_label", "gender")
-    metrics = evaluation.metrics_by_segment(read_scored(spark, data_dir), LABEL, dimensions)
-    return metrics.select("dimension", "segment", "n_rows", *CELLS, *HEADLINE_METRICS)
+def segment_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The metrics for every course, motivation and gender, to find where the model fails."""
+    return ASSESSMENTS["segment_metrics"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The exact ROC curve over all records, with the line of a random classifier.
 
     It has up to a point per distinct score. For a chart, ``roc_curve_binned`` is enough.
     """
-    return curves.roc_points(read_scored(spark, data_dir), LABEL)
+    return ASSESSMENTS["roc_curve"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def roc_curve_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_binned(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """A ROC curve of about a thousand points and its area, however many records there are."""
-    return curves.binned_roc_points(read_scored(spark, data_dir), LABEL)
+    return ASSESSMENTS["roc_curve_binned"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """The exact precision-recall curve and the average precision for completions.
 
     Unlike the ROC curve, it shows how many predicted completions are false alarms.
     """
-    return curves.precision_recall_points(read_scored(spark, data_dir), LABEL)
+    return ASSESSMENTS["precision_recall_curve"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Decision thresholds from 0 to 100%, marking the one with the best F1 for completions.
 
     The default of one half is seldom the best cut for a rare outcome.
     """
-    return curves.sweep_thresholds(read_scored(spark, data_dir), LABEL)
+    return ASSESSMENTS["threshold_sweep"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deciles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted against observed completion in ten equal score bands, with gain and lift.
 
     Decile 1 has the highest scores. A gap between ``mean_score`` and ``completion_rate`` means that
     the scores cannot be taken as probabilities there.
     """
-    bands = curves.score_bands(read_scored(spark, data_dir), LABEL, key="row_id", bands=10)
-    return bands.withColumnRenamed("band", "decile")
+    return ASSESSMENTS["score_deciles"](read_scored(spark, data_dir, model_dir), LABEL)
 
 
-def at_risk_learners(spark: SparkSession, data_dir: str, per_course: int = 20) -> DataFrame:
+def at_risk_learners(
+    spark: SparkSession, data_dir: str, per_course: int = 20, model_dir: str | None = None
+) -> DataFrame:
     """Each course's started, unfinished enrolments that are least likely to complete.
 
-    An enrolment is judged by its newest record alone.
+    An enrolment is judged by its newest record alone, whichever side of a split that is on.
     """
     records = with_values_in(learners.read_records(spark, data_dir), ENROLMENT)
-    unfinished = F.col(LABEL).isNull() | (F.col(LABEL) == 0)
-    is_candidate = (F.col("viewed") == 1) & unfinished & learners.fits_scorecard()
+    unfinished = records.where((F.col("viewed") == 1) & (F.isnull(LABEL) | (F.col(LABEL) == 0)))
+    scored = learners.scored(unfinished, load_model(spark, model_dir) if model_dir else None)
     candidates = (
-        learners.with_scorecard(records)
+        scored.select(*ENROLMENT, F.col("row_id").alias("scored_id"), "score")
+        .unionByName(records.select(*ENROLMENT, "row_id"), allowMissingColumns=True)
         .groupBy(*ENROLMENT)
         .agg(
             F.max("row_id").alias("row_id"),
-            F.max_by(F.when(is_candidate, F.col("score")), "row_id").alias("score"),
+            F.max("scored_id").alias("scored_id"),
+            F.max_by("score", "scored_id").alias("score"),
         )
-        .where(F.col("score").isNotNull())
+        .where(F.col("scored_id") == F.col("row_id"))
     )
     lowest = first_per_key(candidates, ["course_id"], ["score", "row_id"], per_course)
     return lowest.selectExpr("course_id", "rank AS risk_rank", "learner_id", "row_id", "score")
+
+
+def saved_model_assessment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Store every assessment of a saved model, and place each of its test rows in them.
+
+    The test rows are scored once. Each gets its confusion ``cell``, its point on the ROC curve and
+    its decile, which leads from any figure back to the learners behind it. Without ``model_dir``
+    the model is looked for in the output folder, and trained into it first if it is not there.
+    """
+    folder = output_folder(spark, output_dir)
+    saved_model(spark, data_dir, model_dir, folder)
+    model_dir = model_dir or folder
+    scored = read_scored(spark, data_dir, model_dir).select("row_id", LABEL, "score", *SEGMENTS)
+    scored = write_table(scored, folder, "test_scores")
+    write_table(at_risk_learners(spark, data_dir, model_dir=model_dir), folder, "at_risk_learners")
+
+    def assess(name: str) -> DataFrame:
+        return write_table(ASSESSMENTS[name](scored, LABEL), folder, name)
+
+    tables = dict(zip(ASSESSMENTS, in_parallel(spark, assess, ASSESSMENTS)))
+    area = tables["metrics_summary"].where(F.col("metric") == "roc_auc").select("metric_value")
+    precision = tables["precision_recall_curve"].agg(F.max("average_precision"))
+    placed = curves.place_rows(scored.drop(*SEGMENTS), LABEL, key="row_id")
+    return placed.withColumnRenamed("band", "decile").withColumns(
+        {"roc_auc": area.scalar(), "average_precision": precision.scalar()}
+    )

@@ -3,6 +3,7 @@
 import logging
 import operator
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from finishline.errors import FinishlineError
 from finishline.functions.scores import HEADLINE_METRICS
 from finishline.learners import BARRED, CLEANING, FEATURES, LABEL, SPLIT, engagement_features
 from finishline.models.experiments import held_out_metrics
-from finishline.models.logistic import MODEL_TABLE, fit_logistic
+from finishline.models.logistic import MODEL_TABLE
+from finishline.models.settings import TrainingSettings
 from finishline.models.training_set import TrainingSet, prepare
 from finishline.operators import evaluation
 from finishline.operators.balancing import class_weight_table
 from finishline.operators.cleaning import cleaning_counts
-from finishline.operators.curves import roc_points
+from finishline.operators.curves import binned_roc_points, roc_points
 from finishline.operators.profiling import profile_columns
 from finishline.operators.splitting import RandomSplit, StratifiedSplit
 from finishline.plans.preparation import csv_ingest
@@ -37,6 +39,8 @@ def completion_study(
     output_dir: str | None = None,
     by_header: bool = False,
     split: str = "hash",
+    strict_header: bool = False,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Run the study on the CSV files under ``csv_path`` and return its one-row summary.
 
@@ -47,7 +51,7 @@ def completion_study(
     if split not in SPLITS:
         raise FinishlineError(f"unknown split {split!r}; choose from {', '.join(SPLITS)}")
     folder = output_folder(spark, output_dir)
-    stored = csv_ingest(spark, csv_path, folder, by_header)
+    stored = csv_ingest(spark, csv_path, folder, by_header, strict_header)
     records = stored.drop("file_name", "malformed")
     log.info("schema of the loaded records:\n%s", records.schema.treeString())
 
@@ -55,7 +59,8 @@ def completion_study(
     n_loaded, n_clean = cleaning.select("n_raw", "n_kept").first()
     log.info("loaded %d records, of which cleaning kept %d", n_loaded, n_clean)
 
-    with_sides = SPLITS[split](engagement_features(records))
+    chosen = replace(SPLITS[split], train_percent=settings.train_percent, seed=settings.seed)
+    with_sides = chosen(engagement_features(records))
     require_columns(with_sides, REPORT_COLUMNS, "the study")
     with cached(with_sides.select("side", *REPORT_COLUMNS)) as features:
         data = prepare(features, LABEL, FEATURES, BARRED)
@@ -66,11 +71,9 @@ def completion_study(
             "class_weights": partial(class_weight_table, features, LABEL),
             "cleaning_report": lambda: cleaning,
         }
-        findings, _ = in_parallel(
-            spark,
-            operator.call,
-            [partial(_model_outcome, data, folder), partial(_store, spark, descriptions, folder)],
-        )
+        modelling = partial(_model_outcome, data, settings, folder)
+        describing = partial(_store, spark, descriptions, folder)
+        findings, _ = in_parallel(spark, operator.call, [modelling, describing])
 
     weight_dropout, weight_completed = data.weighed_counts.weights
     summary = findings.select(
@@ -83,18 +86,21 @@ def completion_study(
     return write_table(summary, folder, "study_summary")
 
 
-def _model_outcome(data: TrainingSet, folder: str) -> DataFrame:
+def _model_outcome(data: TrainingSet, settings: TrainingSettings, folder: str) -> DataFrame:
     """Fit and test the model, store it with its tables, and return its part of the summary."""
-    spark, model = data.rows.sparkSession, fit_logistic(data)
+    spark, model = data.rows.sparkSession, settings.fit(data)
     metrics = held_out_metrics(data, model)
+    scored = data.test.withColumn("score", model.probability())
     tables = {
-        "roc_curve": lambda: roc_points(data.test.withColumn("score", model.probability()), LABEL),
+        "roc_curve": partial(roc_points, scored, LABEL),
+        "roc_curve_binned": partial(binned_roc_points, scored, LABEL),
         "confusion_matrix": partial(evaluation.confusion_table, metrics),
         "metrics_summary": partial(evaluation.metric_list, metrics),
         "feature_importance": lambda: model.importances(spark).coalesce(1),
         MODEL_TABLE: lambda: model.terms(spark).coalesce(1),
     }
     _store(spark, tables, folder)
+    settings.save(spark, folder)
     return metrics.select(
         F.lit(model.n_train).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from finishline import learners
 from finishline.functions.scores import accuracy, confusion_cells, decide
-from finishline.models.logistic import LogisticModel
+from finishline.models.saved import CompletionModel, load_model
 from finishline.plans.modelling import saved_model
 from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT
@@ -16,20 +16,22 @@ from finishline.streaming.redelivery import once_each
 UPDATE_COLUMNS = ("update_id", *ENROLMENT, "changed_at")
 
 
-def scoring_job(updates: DataFrame, model: LogisticModel, output_dir: str) -> StreamJob:
+def scoring_job(updates: DataFrame, model: CompletionModel, output_dir: str) -> StreamJob:
     """Append one prediction per scorable update, labelled or not."""
     scored = model.predict(learners.scorable(updates))
     predictions = scored.select(*UPDATE_COLUMNS, "probability", "prediction")
     return append_to(once_each(predictions, ["update_id"]), output_dir, "update_predictions")
 
 
-def score_monitor_job(updates: DataFrame, output_dir: str) -> StreamJob:
-    """Keep the scorecard's mean score, confusion cells and accuracy per day of change."""
+def score_monitor_job(
+    updates: DataFrame, output_dir: str, model: CompletionModel | None = None
+) -> StreamJob:
+    """Keep a model's mean score, confusion cells and accuracy per day of change."""
     score, label = F.col("score"), F.col(learners.LABEL)
-    usable = updates.where(F.col("changed_at").isNotNull() & learners.fits_scorecard())
+    usable = updates.where(F.col("changed_at").isNotNull())
     # Adding the scores as decimals keeps even the last bit independent of batch boundaries.
     total = F.sum(score.cast("decimal(10,9)")).cast("double")
-    scored = learners.with_scorecard(usable).select(
+    scored = learners.scored(usable, model).select(
         "update_id", F.col("changed_at").cast("date").alias("change_date"), label, score
     )
     days = (
@@ -59,11 +61,13 @@ def stream_scoring(
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Track the scorecard's mean score and accuracy per day as updates stream in.
+    """Track a model's mean score and accuracy per day as updates stream in.
 
-    The mean score needs no labels, so it moves before the accuracy can show a problem.
+    The model is the one in ``model_dir``, or else the scorecard. The mean score needs no labels,
+    so it moves before the accuracy can show a problem.
     """
     updates = stream_table(spark, data_dir, "learner_updates")
-    return score_monitor_job(updates, output_folder(spark, output_dir)).catch_up()
+    model = load_model(spark, model_dir) if model_dir else None
+    return score_monitor_job(updates, output_folder(spark, output_dir), model).catch_up()

@@ -1,5 +1,6 @@
 """Single-machine answers to compare the models with. They share no code with the library's."""
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -22,6 +23,12 @@ def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     return rows[rows.side == "train"], rows[rows.side == "test"]
 
 
+def resplit(rows: pd.DataFrame, seed: int, train_percent: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    digests = (hashlib.md5(f"{seed}:{row_id}".encode()).hexdigest() for row_id in rows.index)
+    trains = np.array([int(digest[:8], 16) % 100 < train_percent for digest in digests])
+    return rows[trains], rows[~trains]
+
+
 class Optimum:
     """The penalised logistic optimum, by accelerated proximal gradient descent."""
 

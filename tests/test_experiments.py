@@ -1,12 +1,15 @@
 """Models fitted in shared passes equal brute-force optima that are fitted one by one."""
 
+import random
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from finishline import learners
+from finishline.errors import ConvergenceWarning
 from finishline.learners import BARRED, FEATURES, LABEL
+from finishline.models import newton
 from finishline.models.logistic import LogisticModel, Penalty, fit_logistic
 from finishline.models.variants import Variant, fit_variants, refit
 from finishline.plans import modelling, sampling
@@ -53,6 +56,34 @@ def test_tuning_cross_validates_on_the_train_rows(spark, filled_dir):
     assert best.test_auc == pytest.approx(area_from_pairs(test[LABEL], winner(test)), abs=0.001)
 
 
+def test_tuning_ranks_rows_whose_odds_an_outlier_squeezes_together(spark, tmp_path):
+    draw = random.Random(3)
+    labels = [int(draw.random() < 0.2) for _ in range(1500)]
+    records = [
+        record(n, completed_or_not=label, nchapters=draw.randrange(8) + 6 * label)
+        for n, label in enumerate(labels)
+    ]
+    for row in [row for row in records if row[LABEL]][:14]:
+        row["nchapters"] = 197757
+    data_dir = write_tables(tmp_path, {"learner_records": records})
+    train, _ = sides(usable_rows(data_dir))
+    folds = train.groupby(train.bucket % 3)
+    exact = fmean(area_from_pairs(held[LABEL], held.nchapters) for _, held in folds)
+
+    rows = modelling.tune_logistic_model(spark, data_dir).collect()
+    assert [row.mean_auc for row in rows] == pytest.approx([exact] * 6)
+    assert [(row.strength, row.l1_share) for row in rows if row.is_best] == [(0.1, 0.0)]
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with learners.training_set(spark, awkward_dir) as data:
+        with pytest.warns(ConvergenceWarning):
+            start = fit_logistic(data, max_iterations=2)
+        with pytest.warns(ConvergenceWarning):
+            assert refit(data, start) == start
+
+
 def test_tuning_without_a_usable_fold_takes_the_strongest_smooth_penalty(spark, tmp_path):
     records = [record(n, completed_or_not=int(n == 1), nevents=n) for n in range(1, 40)]
     data_dir = write_tables(tmp_path, {"learner_records": records})
