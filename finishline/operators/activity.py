@@ -18,7 +18,7 @@ COUNTERS = ("nevents", "ndays_act", "nplay_video", "nforum_posts", "nchapters")
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each attributable event once. Its deliveries are equal, so a plain ``distinct`` will do."""
-    return _attributable(events).distinct()
+    return attributable(events).distinct()
 
 
 def enrolment_facts(events: DataFrame) -> DataFrame:
@@ -34,14 +34,11 @@ def enrolment_facts(events: DataFrame) -> DataFrame:
             'chapter', bigint(chapter_no)
         ) AS (kind, value)"""
     )
-    return _attributable(events).select(*ENROLMENT, facts).where(F.col("value").isNotNull())
+    return attributable(events).select(*ENROLMENT, facts).where(F.col("value").isNotNull())
 
 
 def enrolment_counters(facts: DataFrame) -> DataFrame:
-    """The ``COUNTERS`` and the first and last active day, from distinct :func:`enrolment_facts`.
-
-    These are plain counts and extremes, so a stream's state per enrolment has a fixed size.
-    """
+    """The ``COUNTERS`` and the first and last active day, from distinct :func:`enrolment_facts`."""
     kind = F.col("kind")
     day = F.when(kind == "day", F.date_from_unix_date("value"))
     return facts.groupBy(*ENROLMENT).agg(
@@ -55,6 +52,23 @@ def enrolment_counters(facts: DataFrame) -> DataFrame:
     )
 
 
+def running_counters(events: DataFrame) -> DataFrame:
+    """:func:`enrolment_counters` straight from :func:`attributable` events that come once each.
+
+    A stream's state per enrolment is then its counts, and its distinct days and chapters.
+    """
+    days = F.collect_set("activity_date")
+    return events.groupBy(*ENROLMENT).agg(
+        F.count("*").alias("nevents"),
+        F.size(days).cast("bigint").alias("ndays_act"),
+        F.count_if("is_play").alias("nplay_video"),
+        F.count_if("is_post").alias("nforum_posts"),
+        F.size(F.collect_set("chapter_no")).cast("bigint").alias("nchapters"),
+        F.array_min(days).alias("start_dt"),
+        F.array_max(days).alias("last_dt"),
+    )
+
+
 def daily_by_outcome(events: DataFrame, records: DataFrame, label: str) -> DataFrame:
     """Events and learners per course, day and outcome. The newest record gives the outcome."""
     learner_days = (
@@ -151,7 +165,7 @@ def with_early_activity(records: DataFrame, events: DataFrame, days: int = 7) ->
     return with_group_values(with_values_in(records, start), start, "row_id", refine=add_counters)
 
 
-def _attributable(events: DataFrame) -> DataFrame:
+def attributable(events: DataFrame) -> DataFrame:
     """The deliveries that name an enrolment and a time, cut down to what the counters need."""
     return with_values_in(events, [*ENROLMENT, "event_time"]).select(
         "event_id",

@@ -9,7 +9,7 @@ from finishline.operators.keyed import latest_per_key, with_values_in
 from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT, LEARNER_UPDATES
 from finishline.sources.tables import read_table
-from finishline.sources.versioned import UpsertTable
+from finishline.sources.versioned import KEY_BUCKETS, UpsertTable
 
 # Of two updates of an enrolment, the greater in these columns wins. Arrival does not matter.
 UPDATE_ORDER = ("changed_at", "update_id")
@@ -24,7 +24,7 @@ _STORED = StructType(
 
 
 def merge_record_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = KEY_BUCKETS
 ) -> DataFrame:
     """Merge the change feed into the stored enrolments, keeping one current row for each.
 
@@ -32,7 +32,7 @@ def merge_record_updates(
     whole row, whenever it arrives, so the job is safe to repeat.
     """
     records = learners.read_records(spark, data_dir)
-    table = open_enrolments(records, output_folder(spark, output_dir))
+    table = open_enrolments(records, output_folder(spark, output_dir), buckets)
     updates = read_table(spark, data_dir, "learner_updates")
     merge_updates(table, updates, version=table.latest_version() + 1)
     return table.read()
@@ -44,21 +44,23 @@ def current_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(placed, ENROLMENT, UPDATE_ORDER)
 
 
-def open_enrolments(records: DataFrame, folder: str) -> UpsertTable:
+def open_enrolments(records: DataFrame, folder: str, buckets: int = KEY_BUCKETS) -> UpsertTable:
     """The table in ``folder``. On first use, version 0 is each enrolment's newest record."""
-    table = UpsertTable(records.sparkSession, child(folder, "enrolments"), _STORED, ENROLMENT)
+    path = child(folder, "enrolments")
+    table = UpsertTable(records.sparkSession, path, _STORED, ENROLMENT, buckets)
     if table.latest_version() is None:
         newest = latest_per_key(with_values_in(records, ENROLMENT), ENROLMENT, ["row_id"])
         never_updated = {name: F.lit(None).cast(_STORED[name].dataType) for name in UPDATE_ORDER}
-        table.replace(newest.withColumns({"merge_result": F.lit("unchanged"), **never_updated}), 0)
+        table.upsert(newest.withColumns({"merge_result": F.lit("unchanged"), **never_updated}), 0)
     return table
 
 
 def merge_updates(table: UpsertTable, updates: DataFrame, version: int) -> None:
     """Write the updates that are newer than the stored row as ``version`` of the table.
 
-    Only changed rows are written, and of the stored ones only keys and versions are read.
-    Neither repeating a merge nor cutting the feed into other batches changes the outcome.
+    Only changed rows are written. Of the stored ones, only keys and versions are read, and only in
+    the buckets that the updates touch. Neither repeating a merge nor cutting the feed into other
+    batches changes the outcome.
     """
     winners = current_updates(updates)
     stored = table.read(as_of=version - 1, matching=winners).select(

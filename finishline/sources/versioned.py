@@ -5,9 +5,10 @@ costs what it adds rather than what the table holds, and repeating one changes n
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from finishline.operators.keyed import latest_per_key
@@ -15,12 +16,24 @@ from finishline.sources.folders import MARK_FINISHED, child, finished_children
 
 _VERSION = "write_no"
 
+# A large table needs more, so that a small batch leaves most of them untouched.
+KEY_BUCKETS = 32
+
 
 class AppendTable:
-    """Rows that are only ever added. ``foreachBatch`` passes its batch id as the version."""
+    """Rows that are only ever added. ``foreachBatch`` passes its batch id as the version.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path, schema
+    ``layout`` names integer expressions by which each write is divided into subfolders.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        layout: Mapping[str, Column] | None = None,
+    ):
+        self.spark, self.path, self.schema, self.layout = spark, path, schema, dict(layout or {})
 
     def versions(self, among: Sequence[int] | None = None) -> list[int]:
         """The finished writes, oldest first."""
@@ -30,20 +43,24 @@ class AppendTable:
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as this version, unless it has been stored already."""
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        rows = rows.select(*self.schema.names)
         if self.versions(among=[version]):
             # A replayed batch must still be computed, because that commits the stream's state.
-            writer.format("noop").save()
-        else:
-            writer.options(**MARK_FINISHED).parquet(self._folder(version))
+            rows.write.mode("overwrite").format("noop").save()
+            return
+        if self.layout:
+            rows = rows.withColumns(self.layout).hint("rebalance", *self.layout)
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static")
+        writer.options(**MARK_FINISHED).parquet(self._folder(version), partitionBy=[*self.layout])
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given writes, or of all finished ones."""
-        return self.read_numbered(self.versions() if versions is None else versions).drop(_VERSION)
+        rows = self.read_numbered(self.versions() if versions is None else versions)
+        return rows.select(*self.schema.names)
 
     def read_numbered(self, versions: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_VERSION, LongType())])
-        reader = self.spark.read.schema(schema)
+        folders = (StructField(name, LongType()) for name in (_VERSION, *self.layout))
+        reader = self.spark.read.schema(StructType([*self.schema, *folders]))
         if not versions:
             return reader.parquet()
         return reader.option("basePath", self.path).parquet(*map(self._folder, versions))
@@ -55,9 +72,13 @@ class AppendTable:
 class UpsertTable:
     """One current row per non-null key: the one from the newest write that has the key.
 
-    After ``compact_every`` writes the current rows are saved as a snapshot, which keeps reads
-    short. Nothing is deleted, so running readers are safe; folders older than the newest two
-    snapshots can be left to the storage's retention rules.
+    Write 0 is the initial load and is never rewritten. Later writes are merged with each other:
+    every ``fan_in`` of them into one, every ``fan_in`` of those into one, and so on. That keeps
+    reads short at a cost that follows the changes, not the table. Nothing is deleted, so running
+    readers are safe.
+
+    With ``buckets``, rows are stored by a hash of their key, and looking up some keys opens only
+    their buckets. The number must stay the same for the life of the table.
     """
 
     def __init__(
@@ -66,49 +87,71 @@ class UpsertTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 50,
+        buckets: int | None = None,
+        fan_in: int = 8,
     ):
-        self.keys, self.compact_every = list(keys), compact_every
-        self.snapshots = AppendTable(spark, child(path, "snapshots"), schema)
-        self.changes = AppendTable(spark, child(path, "changes"), schema)
+        self.keys, self.fan_in = list(keys), fan_in
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+        self.layout = {f"bucket_of_{buckets}": bucket} if buckets else {}
+        self.changes = AppendTable(spark, child(path, "changes"), schema, self.layout)
+        self.merged = AppendTable(spark, child(path, "merged"), schema, self.layout)
 
     def latest_version(self) -> int | None:
-        return max(self.snapshots.versions() + self.changes.versions(), default=None)
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table."""
-        self.snapshots.append(rows, version)
+        return max(self.changes.versions(), default=None)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self.changes.append(rows, version)
-        if len(self._live(version)[1]) >= self.compact_every:
-            self.replace(self.read(as_of=version), version)
+        if version and version % self.fan_in == 0 and not self.merged.versions(among=[version]):
+            changed, _ = self._changed(self._merges_after(version), version)
+            self.merged.append(latest_per_key(changed, self.keys, [_VERSION]), version)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood after write ``as_of``, by default the newest.
 
-        ``matching`` limits them to its keys before versions are compared. The snapshot is never
-        aggregated: it only loses the keys that have changed since.
+        ``matching`` limits them to its keys before versions are compared. The initial load is
+        never aggregated: it only loses the keys that have changed since.
         """
-        snapshot, changes = self._live(as_of)
-        settled, changed = self.snapshots.read(snapshot), self.changes.read_numbered(changes)
-        if matching is not None:
-            settled, changed = (
-                part.join(matching, self.keys, "left_semi") for part in (settled, changed)
+        as_of = (self.latest_version() or 0) if as_of is None else as_of
+        loaded = self.changes.read_numbered(self.changes.versions(among=[0] * (as_of >= 0)))
+        changed, n_writes = self._changed(0, as_of)
+        if matching is not None and as_of >= 0:
+            is_touched = self._in_buckets_of(matching)
+            loaded, changed = (
+                part.where(is_touched).join(matching, self.keys, "left_semi")
+                for part in (loaded, changed)
             )
-        if not changes:
-            return settled
-        current = latest_per_key(changed, self.keys, [_VERSION]) if len(changes) > 1 else changed
-        current = current.select(*self.changes.schema.names)
-        if not snapshot:
-            return current
-        return current.unionByName(settled.join(changed, self.keys, "left_anti"))
-
-    def _live(self, as_of: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot up to ``as_of``, if there is one, and the changes after it."""
-        snapshot = [v for v in self.snapshots.versions() if as_of is None or v <= as_of][-1:]
-        first = snapshot[0] + 1 if snapshot else 0
-        if as_of is None:
-            return snapshot, [version for version in self.changes.versions() if version >= first]
-        return snapshot, self.changes.versions(among=range(first, as_of + 1))
+        columns = self.changes.schema.names
+        if not n_writes:
+            return loaded.select(*columns)
+        current = latest_per_key(changed, self.keys, [_VERSION]) if n_writes > 1 else changed
+        unchanged = loaded.join(changed, self.keys, "left_anti")
+        return current.select(*columns).union(unchanged.select(*columns))
+
+    def _merges_after(self, version: int) -> int:
+        """The last write that the merge made at ``version`` does not cover."""
+        span = self.fan_in
+        while version % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return version - span
+
+    def _changed(self, after: int, through: int) -> tuple[DataFrame, int]:
+        """The rows of a range of writes from as few folders as possible, and their number."""
+        merged, single, version = [], [], through
+        while version > after:
+            if version % self.fan_in == 0 and self.merged.versions(among=[version]):
+                merged.append(version)
+                version = self._merges_after(version)
+            else:
+                single.append(version)
+                version -= 1
+        single = self.changes.versions(among=single)
+        rows = self.merged.read_numbered(merged).unionByName(self.changes.read_numbered(single))
+        return rows, len(merged) + len(single)
+
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        if not self.layout:
+            return F.lit(True)
+        ((name, bucket),) = self.layout.items()
+        # Rows stored under another number of buckets have a null here, and are all searched.
+        return F.col(name).isin(keys.agg(F.collect_set(bucket)).first()[0]) | F.isnull(name)

@@ -1,14 +1,17 @@
 """Live views of the event log: throughput, hourly counts and counters per enrolment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finishline.functions.dates import utc_instant, utc_wall_clock
-from finishline.operators.activity import enrolment_counters, enrolment_facts
+from finishline.operators.activity import attributable, running_counters
 from finishline.operators.traffic import rate_per_minute
 from finishline.sources.folders import output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import stream_table
+from finishline.streaming.backlog import BATCH_ROWS, in_arrival_order
 from finishline.streaming.job import StreamJob, append_to, upsert_into
 from finishline.streaming.redelivery import once_each, thin_copies
 
@@ -24,14 +27,13 @@ def event_windows_job(
 ) -> StreamJob:
     """Append each window of device time once it has closed, counting every event once.
 
-    A device clock that runs ahead of the collector's would close all windows at once, so such
-    events are ignored. The watermark bounds the state of both the counts and the ids seen.
+    The batches must come in order of arrival. A device clock that runs ahead of the collector's
+    would close all windows at once, so such events are ignored. The watermark bounds the state
+    of both the counts and the ids seen.
     """
-    plausible = events.where(F.col("event_time") <= F.col("received_at")).select(
-        "event_id", "topic", utc_instant(F.col("event_time")).alias("instant")
-    )
+    instant = utc_instant(F.col("event_time")).alias("instant")
     windows = (
-        thin_copies(plausible, ["event_id"])
+        thin_copies(_plausible(events).select("event_id", "topic", instant), ["event_id"])
         .withWatermark("instant", wait)
         .dropDuplicates(["event_id", "instant"])
         .groupBy("topic", F.window("instant", length))
@@ -42,9 +44,8 @@ def event_windows_job(
 
 
 def activity_counters_job(events: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each enrolment's counters, counting an event once however late it comes again."""
-    facts = enrolment_facts(events)
-    counters = enrolment_counters(once_each(facts, facts.columns))
+    """Keep each enrolment's counters. Of an event only the id is kept, in case it returns."""
+    counters = running_counters(once_each(attributable(events), ["event_id"]))
     return upsert_into(counters, ENROLMENT, output_dir, "activity_counters")
 
 
@@ -57,14 +58,17 @@ def stream_ingestion_rate(
 
 
 def stream_event_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
     """Emit hourly event counts by device time, waiting an hour for late events.
 
-    All waiting files form one batch, so the order in which they are listed makes no event late.
+    A backlog is worked off in order of arrival, about ``batch_rows`` events at a time. So the
+    state stays small, and the order in which files are listed makes no event late.
     """
-    events = stream_table(spark, data_dir, "activity_events", batch_bytes=None)
-    return event_windows_job(events, output_folder(spark, output_dir)).catch_up()
+    folder = output_folder(spark, output_dir)
+    events = _plausible(stream_table(spark, data_dir, "activity_events", batch_bytes=None))
+    windows = partial(event_windows_job, output_dir=folder)
+    return in_arrival_order(events, "received_at", windows, folder, "events", batch_rows).catch_up()
 
 
 def stream_activity_counters(
@@ -73,3 +77,8 @@ def stream_activity_counters(
     """Keep every enrolment's activity counts up to date, ready for scoring."""
     events = stream_table(spark, data_dir, "activity_events")
     return activity_counters_job(events, output_folder(spark, output_dir)).catch_up()
+
+
+def _plausible(events: DataFrame) -> DataFrame:
+    timed = events.select("event_id", "topic", "event_time", "received_at")
+    return timed.where(F.col("event_time") <= F.col("received_at"))

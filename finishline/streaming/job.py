@@ -1,6 +1,7 @@
 """What all streaming jobs share: sinks that survive a restart, and ways to run them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,24 @@ class StreamJob:
         return self.read()
 
 
+@contextmanager
+def side_by_side(*jobs: StreamJob, **trigger) -> Iterator[Callable[[], None]]:
+    """Run the jobs while the block does. It gets a function that waits for all to catch up."""
+    running = []
+
+    def catch_up() -> None:
+        for query in running:
+            query.processAllAvailable()
+
+    try:
+        for job in jobs:
+            running.append(job.start(**trigger))
+        yield catch_up
+    finally:
+        for query in running:
+            query.stop()
+
+
 def checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     """A writer whose progress is kept next to its table, so that the two stay together."""
     return rows.writeStream.option("checkpointLocation", child(folder, f"{name}.checkpoint"))

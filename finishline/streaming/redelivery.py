@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def once_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,14 +17,15 @@ def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the copies that a task sees close together, before they are shuffled.
 
     On a stream, ``dropDuplicates`` has no step before its shuffle. A producer stuck in a retry
-    loop would therefore send all copies of its message to a single task.
+    loop would therefore send all copies of its message to a single task. Only the keys go to
+    Python, however wide the rows are.
     """
-    keys = list(keys)
 
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(*columns: pa.Array) -> pa.Array:
+        names, places = [str(number) for number in range(len(columns))], np.arange(len(columns[0]))
+        numbered = pa.table([*columns, places], [*names, "place"])
+        firsts = numbered.group_by(names, use_threads=False).aggregate([("place", "min")])
+        return pa.array(np.isin(places, firsts["place_min"]))
 
-    return rows.mapInArrow(first_rows, rows.schema)
+    return rows.where(is_first.asNondeterministic()(*keys))

@@ -1,11 +1,13 @@
 """Retraining the completion model while scoring goes on.
 
 Two streams follow the change feed and share a table of model versions. The trainer merges
-updates into the stored enrolments and publishes a version once enough new outcomes are in.
+updates into the stored enrolments and publishes a version whenever new outcomes are in.
 The scorer looks for a new version at every batch, so it neither restarts nor waits for a fit.
 """
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -21,13 +23,14 @@ from finishline.models.experiments import held_out_metrics
 from finishline.models.logistic import TERMS_SCHEMA, LogisticModel, fit_logistic
 from finishline.models.training_set import prepared
 from finishline.models.variants import refit
+from finishline.operators.joins import Lookup
 from finishline.operators.splitting import HashSplit
 from finishline.plans.enrolments import merge_updates, open_enrolments
 from finishline.runtime import cached
 from finishline.sources.folders import child, output_folder
 from finishline.sources.tables import stream_table
-from finishline.sources.versioned import AppendTable
-from finishline.streaming.job import StreamJob, checkpointed
+from finishline.sources.versioned import KEY_BUCKETS, AppendTable
+from finishline.streaming.job import StreamJob, checkpointed, side_by_side
 from finishline.streaming.redelivery import once_each
 from finishline.streaming.scoring import UPDATE_COLUMNS
 
@@ -89,30 +92,34 @@ class ModelVersions:
 
 
 def retraining_job(
-    records: DataFrame, updates: DataFrame, output_dir: str, min_new_share: float = 0.005
+    records: DataFrame, updates: DataFrame, output_dir: str, buckets: int = KEY_BUCKETS
 ) -> StreamJob:
-    """Publish version 0 from ``records`` now, and later versions as outcomes stream in.
+    """Publish version 0 from ``records`` now, and another for every batch with new outcomes.
 
-    A fit reads all enrolments, so it waits until the labelled changes since the last one amount
-    to ``min_new_share`` of that model's train rows. Reading the job lists all versions.
+    A fit reads all enrolments, so set the pace with the trigger. Reading the job lists all
+    versions.
     """
     spark = updates.sparkSession
-    enrolments, models = open_enrolments(records, output_dir), ModelVersions(spark, output_dir)
+    enrolments = open_enrolments(records, output_dir, buckets)
+    models = ModelVersions(spark, output_dir)
     if not models.table.versions():
         models.train(enrolments.read(as_of=0), version=0)
+    # The latest arrival among all batches so far, which may have come in any order.
+    seen = AppendTable(spark, child(output_dir, "arrivals"), updates.select("received_at").schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         merge_updates(enrolments, batch, version)
-        last = models.newest()
-        changed = enrolments.changes.read(range(last.version + 1, version + 1))
-        if changed.where(is_binary(LABEL)).count() < max(1, min_new_share * last.model.n_train):
+        arrivals = batch.select("received_at").union(seen.read(seen.versions(among=[batch_id])))
+        seen.append(arrivals.agg(F.max("received_at").alias("received_at")), version)
+        has_outcomes = not enrolments.changes.read([version]).where(is_binary(LABEL)).isEmpty()
+        if not has_outcomes or models.table.versions(among=[version]):
             return
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
+        (last_arrival,) = seen.read([version]).first()
         try:
-            models.train(enrolments.read(version), version, last_arrival, start=last.model)
+            models.train(enrolments.read(version), version, last_arrival, models.newest().model)
         except MissingClassError as error:
-            log.warning("model %d stays in use: %s", last.version, error)
+            log.warning("no model is published for batch %d: %s", batch_id, error)
 
     writer = checkpointed(updates, output_dir, "model_versions").foreachBatch(absorb)
     return StreamJob(spark, writer, models.table.read)
@@ -121,8 +128,8 @@ def retraining_job(
 def live_scoring_job(updates: DataFrame, output_dir: str) -> StreamJob:
     """Score each update once, and record which ``model_version`` did it.
 
-    As long as the feed is read in order of arrival, a batch gets a model that has not seen it,
-    even if the trainer is ahead. The stored predictions and labels are thus a fair test of it.
+    A batch gets a model that has only seen earlier arrivals, even if the trainer is ahead or files
+    come out of order. The stored predictions and labels are thus a fair test of it.
     """
     spark = updates.sparkSession
     models = ModelVersions(spark, output_dir)
@@ -141,14 +148,37 @@ def live_scoring_job(updates: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(spark, writer.foreachBatch(score), predictions.read)
 
 
+@contextmanager
+def refreshing(
+    records: DataFrame, updates: DataFrame, output_dir: str, buckets: int = KEY_BUCKETS, **trigger
+) -> Iterator[Callable[[], DataFrame]]:
+    """Run trainer and scorer side by side while the block does.
+
+    The block gets a function that waits until both have caught up. It returns every prediction so
+    far, with the train rows and the test ROC area of the model version that made it.
+    """
+    trainer = retraining_job(records, updates, output_dir, buckets)
+    scorer = live_scoring_job(updates, output_dir)
+
+    def predictions() -> DataFrame:
+        catch_up()
+        versions = Lookup.of(
+            trainer.read().select("model_version", "n_train", "test_auc").distinct()
+        )
+        return versions.join_to(scorer.read(), ["model_version"], spread_by="update_id")
+
+    with side_by_side(trainer, scorer, **trigger) as catch_up:
+        yield predictions
+
+
 def stream_model_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = KEY_BUCKETS
 ) -> DataFrame:
     """Learn from the updates that have arrived, and score them with the model from before them."""
-    folder = output_folder(spark, output_dir)
+    records = learners.read_records(spark, data_dir)
     updates = stream_table(spark, data_dir, "learner_updates")
-    retraining_job(learners.read_records(spark, data_dir), updates, folder).catch_up()
-    return live_scoring_job(updates, folder).catch_up()
+    with refreshing(records, updates, output_folder(spark, output_dir), buckets) as predictions:
+        return predictions()
 
 
 def _wall_clock(time: datetime | None) -> Column:

@@ -10,7 +10,7 @@ from finishline.plans.enrolments import UPDATE_ORDER, current_updates
 from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import stream_table
-from finishline.sources.versioned import UpsertTable
+from finishline.sources.versioned import KEY_BUCKETS, UpsertTable
 from finishline.streaming.job import StreamJob, checkpointed, upsert_into
 
 _OUTCOMES = ("dropout", "completed", "undecided")
@@ -24,13 +24,15 @@ def record_upsert_job(updates: DataFrame, output_dir: str) -> StreamJob:
     return upsert_into(current_updates(updates), ENROLMENT, output_dir, "current_enrolments")
 
 
-def course_outcomes_job(updates: DataFrame, output_dir: str) -> StreamJob:
+def course_outcomes_job(
+    updates: DataFrame, output_dir: str, buckets: int = KEY_BUCKETS
+) -> StreamJob:
     """Keep outcome counts per course, taking back what an enrolment counted as before.
 
     A streaming aggregate cannot retract from a second one. So the stream keeps each
     enrolment's current outcome, and every batch moves the stored course counts by the
     difference to the outcomes stored before it. Both tables are read as of the previous
-    batch, which makes a replay compute the same counts.
+    batch, which makes a replay compute the same counts, and only in the buckets that it touches.
     """
     spark, label = updates.sparkSession, F.col(LABEL)
     outcome = F.when(label == 0, "dropout").when(label == 1, "completed").otherwise("undecided")
@@ -39,7 +41,7 @@ def course_outcomes_job(updates: DataFrame, output_dir: str) -> StreamJob:
     current = current.select(*ENROLMENT, "outcome")
 
     def table(name: str, schema: StructType, *keys: str) -> UpsertTable:
-        return UpsertTable(spark, child(output_dir, name), schema, keys)
+        return UpsertTable(spark, child(output_dir, name), schema, keys, buckets)
 
     outcomes = table("enrolment_outcomes", current.schema, *ENROLMENT)
     courses = table("course_outcomes", StructType.fromDDL(_COURSE_COUNTS), "course_id")
@@ -73,14 +75,14 @@ def stream_record_upsert(
 
 
 def stream_course_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = KEY_BUCKETS
 ) -> DataFrame:
     """Keep live dropout and completion counts per course while outcomes change.
 
     An enrolment counts once, by its latest change, and as ``undecided`` until it has a label.
     """
     updates = stream_table(spark, data_dir, "learner_updates")
-    return course_outcomes_job(updates, output_folder(spark, output_dir)).catch_up()
+    return course_outcomes_job(updates, output_folder(spark, output_dir), buckets).catch_up()
 
 
 def _votes(sign: int) -> list[Column]:

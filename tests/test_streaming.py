@@ -23,7 +23,7 @@ from finishline.streaming import (
 )
 from finishline.streaming.redelivery import thin_copies
 from tests import awkward
-from tests.awkward import deliver, event, update, write_csv, write_tables
+from tests.awkward import deliver, event, record, update, write_csv, write_tables
 from tests.brute_force import Optimum, usable_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -121,6 +121,21 @@ def test_a_window_waits_an_hour_and_never_changes_afterwards(spark, tmp_path):
     assert closed_after(first, too_late, event(7, at(5.5))) == [(at(2), 2), (at(3), 1)]
 
 
+def test_a_shuffled_backlog_of_events_is_worked_off_in_order(spark, tmp_path):
+    times = [datetime(2024, 3, 10) + timedelta(minutes=3 * number) for number in range(200)]
+    arrivals = [
+        event(number, time, received_at=time + timedelta(minutes=number * 7 % 60))
+        for number, time in enumerate(times)
+    ]
+    for part in (arrivals[150:], arrivals[1:150:2], arrivals[:150:2] + arrivals[::9]):
+        deliver(tmp_path, "activity_events", part)
+    for _ in range(2):
+        crash_before_last_commit(tmp_path / "out")
+        windows = events.stream_event_windows(spark, str(tmp_path), str(tmp_path / "out"), 60)
+        assert sorted(windows.collect()) == [("web", times[20 * hour], 20) for hour in range(8)]
+    assert len(list(tmp_path.glob("out/event_windows.checkpoint/sources/0/[0-9]*"))) == 4
+
+
 def test_a_changed_outcome_is_taken_back(spark, tmp_path):
     def counts_after(day: int, **state) -> list[tuple]:
         deliver(tmp_path, "learner_updates", [update(day, datetime(2025, 1, day), **state)])
@@ -167,7 +182,9 @@ def test_running_streams_switch_to_each_retrained_model(spark, awkward_dir, tmp_
     for version in (0, 1):
         model = LogisticModel.from_terms(versions.read([version]).collect())
         expected = model.predict(scorable.where(F.floor(F.col("update_id") / 200) == version))
-        found = predictions.where(F.col("model_version") == version).drop("model_version")
+        found = predictions.where(F.col("model_version") == version)
+        assert {row.n_train for row in found.collect()} == {model.n_train}
+        found = found.drop("model_version", "n_train", "test_auc")
         assert_same_rows(found.collect(), expected.select(*found.columns).collect())
 
 
@@ -181,3 +198,17 @@ def test_a_retrained_model_is_the_optimum_on_the_merged_enrolments(spark, sample
     train = rows[rows.side == "train"]
     assert (version, model.n_train) == (1, len(train))
     assert list(model.unscaled()[1].values()) == pytest.approx(Optimum(train).slopes, abs=1e-3)
+
+
+def test_few_outcomes_retrain_and_no_model_scores_what_it_may_have_seen(spark, tmp_path):
+    records = [record(n, learner_id=n, completed_or_not=n % 2, nevents=n) for n in range(20_000)]
+    data_dir, out = write_tables(tmp_path, {"learner_records": records}), str(tmp_path / "out")
+    for first in (200, 100):
+        changes = [update(n, datetime(2025, 1, 1), learner_id=n) for n in range(first, first + 20)]
+        deliver(tmp_path, "learner_updates", changes)
+        feed = stream_table(spark, data_dir, "learner_updates", batch_bytes=1)
+        refresh.retraining_job(learners.read_records(spark, data_dir), feed, out).catch_up()
+    assert refresh.ModelVersions(spark, out).table.versions() == [0, 1, 2]
+
+    predictions = refresh.live_scoring_job(feed, out).catch_up()
+    assert [row.model_version for row in predictions.collect()] == [0] * 40

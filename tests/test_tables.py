@@ -46,18 +46,40 @@ def test_a_write_counts_once_and_only_when_finished(spark, tmp_path):
     assert table.read().collect() == [("retried", 1)]
 
 
-def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], compact_every=3)
-    writes = [{"a": 0, "b": 0}, {"b": None}, {"c": 2}, {"a": 3}, {"a": 4, "d": 4}]
+def test_upserts_read_the_same_before_and_after_merging(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], fan_in=2)
+    writes = [{"a": 0, "b": 0}, {"b": None}, {"c": 2}, {"a": 3}, {"a": 4, "d": 4}, {"c": 5}]
     for version, rows in enumerate(writes):
         table.upsert(small_frame(spark, rows.items(), PAIRS), version)
-    assert table.snapshots.versions() == [2]
+    assert table.merged.versions() == [2, 4]
 
     expected = {}
     for version, rows in enumerate(writes):
         expected |= rows
         assert_same_rows(table.read(as_of=version).collect(), expected.items())
     assert_same_rows(table.read().collect(), expected.items())
+    (tmp_path / "merged" / "write_no=4" / "_SUCCESS").unlink()
+    assert_same_rows(table.read().collect(), expected.items())
+
+
+def test_small_batches_neither_read_nor_rewrite_the_buckets_they_miss(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], buckets=16)
+    expected = {str(number): 0 for number in range(20_000)}
+    table.upsert(small_frame(spark, expected.items(), PAIRS), 0)
+    for version in range(1, 67):
+        expected[str(version % 3)] = version
+        table.upsert(small_frame(spark, [(str(version % 3), version)], PAIRS), version)
+    assert table.merged.read().count() == 3 * 8
+    assert_same_rows(table.read().collect(), expected.items())
+
+    touched = {folder.name for folder in tmp_path.glob("merged/*/bucket_*")}
+    missed = [p for p in tmp_path.glob("changes/*/*/*.parquet") if p.parent.name not in touched]
+    assert len(missed) >= 13
+    for file in missed:
+        # Made-up damage, so that reading this file would fail.
+        file.write_bytes(b"damaged")
+    keys = small_frame(spark, [("0",), ("2",)], "key string")
+    assert_same_rows(table.read(matching=keys).collect(), [("0", 66), ("2", 65)])
 
 
 def test_merging_in_any_batches_and_again_gives_the_same_table(spark, awkward_dir, tmp_path):
