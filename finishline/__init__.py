@@ -5,4 +5,4 @@ the training code; all three take their column names as arguments. ``learners``
 the learner export, and ``plans`` and ``streaming`` put everything together as runnable jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -66,6 +66,11 @@ def test_the_input_is_scanned_once_and_never_paired_up(final_plan, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_the_audit_shuffles_digests_and_no_text(final_plan):
+    plan = final_plan(quality.csv_file_audit)
+    assert "hashpartitioning(digest" in plan and "line_text" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(final_plan):
     plan = final_plan(reports.motivation_pivot)
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan).groups()
