@@ -27,7 +27,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines and documents that had nothing else; recount ``n_chars``."""
     edited = drop_repeated_lines(spread(docs, "doc_id"))
-    return edited.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted if "n_chars" in docs.columns else edited
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
