@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ from finishline.streaming import ingest, refresh, scoring, updates
 _DESCRIPTIVE = (preparation, quality, reports, events, enrolments)
 _PREDICTIVE = (sampling, modelling, scorecard, outlook)
 _STREAMING = (ingest, live_events, updates, scoring, refresh)
+_MODULES = (study, *_DESCRIPTIVE, *_PREDICTIVE, *_STREAMING)
 
 _HELP = {
     "data_dir": "folder with the input tables, each as NAME.parquet",
@@ -46,20 +48,21 @@ _HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that makes a DataFrame from a session and an input path."""
     return {
         name: function
-        for module in (study, *_DESCRIPTIVE, *_PREDICTIVE, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(inspect.signature(function))
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
+    """Run one job of the ``modules``, and show or save its result. Returns the exit status."""
+    available = jobs(modules)
+    options = vars(_parser(available).parse_args(arguments))
     name, rows, save_to = (options.pop(key) for key in ("job", "rows", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("finishline").setLevel(logging.INFO)
@@ -67,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder(f"finishline {name}").getOrCreate()
     try:
         with default_settings(spark, machine_settings(spark)):
-            result = jobs()[name](spark, **_gather_settings(options))
+            result = available[name](spark, **_gather_settings(options))
             if save_to:
                 result = write_table(result, save_to, name)
             result.show(rows, truncate=40)
@@ -82,10 +85,10 @@ def _is_job(signature: inspect.Signature) -> bool:
     return takes_input and signature.return_annotation is DataFrame
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("finishline", description="Course-completion analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -109,7 +112,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(command, *setting)
     elif name == "runs":
         command.add_argument(flag, type=_runs, default=default, help=text)
-    elif name in _HELP:
+    elif name.endswith("_dir"):
         command.add_argument(flag, help=text)
 
 
