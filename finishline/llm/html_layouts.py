@@ -12,7 +12,9 @@ ARTICLES = (
     "article article article.post main div.article div.article-body div.content div.entry-content "
     "div.main div.main-content div.post div.post-body div.story div.text section.content div"
 ).split()
-WRAPPERS = "div div.container div.layout div.page div.row div.site div.wrapper main".split()
+WRAPPERS = (
+    "div div.container div.has-sidebar div.layout div.page div.row div.site div.wrapper form main"
+).split()
 MENUS = (
     "nav nav div.breadcrumb div.breadcrumbs div.links div.menu div.nav div.navbar div.navigation "
     "div.pager div.pagination div.share div.social div.tags div.toolbar div"
@@ -44,7 +46,7 @@ THREADS = (
 COMMENTS = "article.comment div.comment div.comment-body div.reply li.comment div".split()
 
 
-def starter_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pairs of a page's HTML and its main text. A seed always gives the same pages."""
     draw = random.Random(seed)
     return [_PageWriter(draw).page() for _ in range(count)]
@@ -75,14 +77,17 @@ class _PageWriter:
         return self._element(WRAPPERS, body) if self._draw.random() < 0.25 else body
 
     def _article(self) -> str:
-        parts = [f"<h1>{self._content(12)}</h1>"] if self._draw.random() < 0.75 else []
+        title = self._draw.choice(["<h1>{}</h1>"] * 4 + ["<header><h1>{}</h1></header>"])
+        parts = [title.format(self._content(12))] if self._draw.random() < 0.75 else []
         longest = self._draw.choice([2, 10, 40, 120])
         for _ in range(self._draw.choice([1, 1, 2, 3, 5, 9]) + (not parts)):
             parts.append(self._passage(longest))
             parts.append(self._some(0.05, self._advert, self._sidebar, self._form, self._notice))
         parts.append(self._some(0.1, self._menu, self._footer, self._thread))
-        has_container = len(self._main_blocks) < 4 or self._draw.random() < 0.9
-        return self._element(ARTICLES, "".join(parts)) if has_container else "".join(parts)
+        may_stand_alone = len(self._main_blocks) > 3 and "header" not in title
+        if may_stand_alone and self._draw.random() < 0.1:
+            return "".join(parts)
+        return self._element(ARTICLES, "".join(parts))
 
     def _passage(self, longest: int) -> str:
         def each(tag: str, words: int) -> str:
