@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finishline.llm.frames import attach, attach_salted, stored
+from finishline.llm.frames import attach, attach_salted, stored, whole_row, without_copies
 from finishline.operators.joins import with_group_values
 from finishline.runtime import require_columns
 
@@ -33,7 +33,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     table gives an empty result. Other columns are not read.
     """
     require_columns(docs, ["doc_id", "text"], "Exact deduplication")
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select("doc_id", _text())
     digested = {"digest": digest(F.col("text"))}
     digests = stored(texts.withColumns(digested).drop("text"), "digests")
 
@@ -60,6 +60,18 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns."""
+    copies = exact_duplicates(docs).where(F.col("group_size") > 1)
+    copies = copies.withColumn("is_keeper", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    rows = docs.select(whole_row(), "doc_id", sha256(_text()).alias("digest"))
+    return without_copies(rows, copies, ["doc_id", "digest"])
+
+
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+
+
 def _combine(texts: DataFrame) -> DataFrame:
     """One row per distinct text, with its ``keep_id`` and ``group_size``.
 

@@ -71,6 +71,20 @@ def attach_salted(
     )
 
 
+def without_copies(rows: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unpack each ``row`` that is not among the ``copies``, and one for each ``is_keeper`` there.
+
+    ``copies`` has a row for every input row that belongs to a group of several.
+    """
+    marks = copies.groupBy(*keys, "is_keeper").count()
+    marks = stored(marks.where(~F.col("is_keeper") | (F.col("count") > 1)).drop("count"), "marks")
+    rows = attach(rows, marks, keys, "left")
+    kept = rows.where(F.col("is_keeper").isNull())
+    if not marks.where("is_keeper").isEmpty():
+        kept = kept.unionByName(rows.where("is_keeper").dropDuplicates(list(keys)))
+    return kept.select("row.*")
+
+
 def total_before(value: Column, *order: Column | str, within: Sequence[str] = ()) -> Column:
     """The sum of ``value`` over the earlier rows of a window that the caller knows is bounded."""
     return F.sum(value).over(so_far(Window.partitionBy(*within).orderBy(*order))) - value

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from finishline.llm.exact_dedup import exact_duplicates, sha256
+from finishline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, sha256
 from tests.llm.corpora import frame, odd_rows, ordered
 
 
@@ -30,5 +30,11 @@ def test_odd_rows(odd):
     assert ordered(exact_duplicates(odd).drop("digest")) == brute_force(odd_rows())
 
 
+def test_the_rows_that_stay_keep_their_columns(odd):
+    kept = drop_exact_duplicates(odd.union(odd))
+    assert kept.columns == odd.columns
+    assert [row[:5] for row in ordered(kept)] == ordered([*odd_rows()[2:5], *odd_rows()[6:]])
+
+
 def test_an_empty_table(odd):
     assert exact_duplicates(odd.limit(0)).isEmpty()
