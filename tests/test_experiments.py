@@ -67,11 +67,13 @@ def test_tuning_ranks_rows_whose_odds_an_outlier_squeezes_together(spark, tmp_pa
         row["nchapters"] = 197757
     data_dir = write_tables(tmp_path, {"learner_records": records})
     train, _ = sides(usable_rows(data_dir))
-    folds = train.groupby(train.bucket % 3)
-    exact = fmean(area_from_pairs(held[LABEL], held.nchapters) for _, held in folds)
-
     rows = modelling.tune_logistic_model(spark, data_dir).collect()
-    assert [row.mean_auc for row in rows] == pytest.approx([exact] * 6)
+    for row in rows:
+        areas = []
+        for _, held in train.groupby(train.bucket % 3):
+            optimum = Optimum(train.drop(held.index), FEATURES, row.strength, row.l1_share)
+            areas.append(area_from_pairs(held[LABEL], optimum(held)))
+        assert row.mean_auc == pytest.approx(fmean(areas))
     assert [(row.strength, row.l1_share) for row in rows if row.is_best] == [(0.1, 0.0)]
 
 

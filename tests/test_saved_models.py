@@ -16,7 +16,7 @@ from finishline.plans import modelling, scorecard
 from finishline.sources.tables import read_table
 from finishline.streaming import scoring
 from tests.awkward import record, write_tables
-from tests.brute_force import Optimum, area_from_pairs, metrics, resplit, sides, usable_rows
+from tests.brute_force import Optimum, area_from_pairs, metrics, resplit, usable_rows
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_models import SCORABLE, by_row_id
 
