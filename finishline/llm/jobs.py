@@ -74,11 +74,14 @@ def packed_pieces(
 
 
 def token_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum from the files."""
-    folder = output_folder(spark, out_dir)
-    encoding = load_encoding("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
+    folder = output_folder(spark, output_dir)
+    encoding = load_encoding(spark, "byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), encoding, folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -96,7 +99,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    encoding = load_encoding("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
+    encoding = load_encoding(docs.sparkSession, "word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
     return cut_into_pieces(docs, encoding, SEQUENCE_TOKENS)
 
 

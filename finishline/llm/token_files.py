@@ -165,9 +165,10 @@ def _file_loads(encoded: Iterator[tuple], file_tokens: int) -> Iterator[tuple]:
 def _file_content(
     part: int, start_in_part: int, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray
 ) -> bytes:
-    counts = np.bincount(ids)
+    counts = np.zeros(int(ids.max()) + 1, np.int64)
+    np.add.at(counts, ids, 1)
     by_frequency = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    places = np.zeros(len(counts), np.uint32)
+    places = np.zeros(len(counts), np.min_scalar_type(len(by_frequency)))
     places[by_frequency] = np.arange(len(by_frequency))
     sections = [
         doc_ids.fill_null(0).to_numpy().astype("<i8"),

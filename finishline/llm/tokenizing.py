@@ -14,6 +14,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from finishline.errors import FinishlineError
@@ -23,7 +25,7 @@ from finishline.llm.batches import offsets_of, ranges, sliced
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 4 * 2**20
-_CACHE_BYTES = 48 * 2**20
+_CACHE_BYTES = 28 * 2**20
 # A noncharacter that keeps pieces apart when many go through the library as one text.
 _DIVIDER = chr(0xFDD0)
 _PIECES_PER_CALL = 128
@@ -39,17 +41,28 @@ _PROBE = (
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's definition, and the id that ends every document."""
+    """A tokenizer, and the id that ends every document.
 
-    definition: str
+    ``shared`` holds a dictionary with the tokenizer's definition. A Python worker keeps that
+    between tasks, and adds its cache to it. The library never frees all of a tokenizer's memory,
+    so one must not be built for every task.
+    """
+
+    shared: Broadcast
     end_id: int
     cuts_words: bool
 
+    @property
+    def definition(self) -> str:
+        return self.shared.value["definition"]
+
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of a task's rows, each with the ids of its ``text`` column and their offsets."""
-        cache = _PieceCache(self.definition)
+        if "cache" not in self.shared.value:
+            self.shared.value["cache"] = _PieceCache(self.definition)
+        cache = self.shared.value["cache"]
         for rows in sliced(batches, max_bytes=_SLICE_BYTES):
             pieces, first_pieces = _cut(rows["text"], self.cuts_words)
             ids, offsets = cache.encode(pieces)
@@ -58,7 +71,9 @@ class Encoding:
             yield rows, ids, offsets + np.arange(len(offsets))
 
 
-def load_encoding(file: str, end_id: int, folder: str | None = None) -> Encoding:
+def load_encoding(
+    spark: SparkSession, file: str, end_id: int, folder: str | None = None
+) -> Encoding:
     """Read a tokenizer's JSON file, by default from the folder named in ``TOKENIZER_DIR``.
 
     Only this process needs the file. The ids are those of ``encode(text,
@@ -70,7 +85,8 @@ def load_encoding(file: str, end_id: int, folder: str | None = None) -> Encoding
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Encoding(tokenizer.to_str(), end_id, _survives_cutting(tokenizer))
+    shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    return Encoding(shared, end_id, _survives_cutting(tokenizer))
 
 
 def _survives_cutting(tokenizer: Tokenizer) -> bool:
@@ -118,7 +134,7 @@ def _cut(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
 
 
 class _PieceCache:
-    """The ids of the pieces that a task has met. It starts afresh when it is full."""
+    """The ids of the pieces that a worker has met. It starts afresh when it is full."""
 
     def __init__(self, definition: str):
         self._definition, self._plain = definition, None
@@ -139,21 +155,24 @@ class _PieceCache:
         self._learn(coded.dictionary.take(new))
 
         codes = coded.indices.to_numpy()
-        starts, lengths = offsets_of(self._lengths)[slots][codes], self._lengths[slots][codes]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)
+        starts = self._offsets[slots]
+        lengths = (self._offsets[slots + 1] - starts)[codes]
+        return self._ids[ranges(starts[codes], lengths)], offsets_of(lengths)
 
     def _clear(self) -> None:
         self._pieces = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
+        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
     def _learn(self, pieces: pa.Array) -> None:
         calls = map(self._ids_and_dividers, batched(pieces.to_pylist(), _PIECES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
         is_divider = ids == self._divided.token_to_id(_DIVIDER)
-        lengths = np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+        ends = len(self._ids) + np.flatnonzero(is_divider) - np.arange(len(pieces))
         self._pieces = pa.concat_arrays([self._pieces, pieces])
         self._ids = np.concatenate([self._ids, ids[~is_divider]])
-        self._lengths = np.concatenate([self._lengths, lengths])
+        self._offsets = np.concatenate([self._offsets, ends])
+        # Arrow would hold on to every outgrown copy of the pieces.
+        pa.default_memory_pool().release_unused()
 
     def _ids_and_dividers(self, pieces: tuple[str, ...]) -> list[int]:
         """The ids of each piece, followed by the divider's."""
