@@ -1,9 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of links never grows, and both steps use salted joins, so a hub may have any number
-of neighbours.
+of neighbours. Before each pair of steps, every task contracts the links that it holds into
+stars, which saves most of the steps.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +15,20 @@ from finishline.llm.frames import stored
 from finishline.operators.joins import with_group_values
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     """Each ``node`` with the ``root`` of its component, which is its smallest node.
 
-    ``links`` has two columns of one orderable type. Roots get no row of their own.
+    ``links`` has two columns of one orderable type. Roots get no row of their own. A task holds
+    about ``task_links`` links in memory at a time.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = stored(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
-    while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "edges")
-    return edges
+    edges = stored(links.toDF("node", "root"), "links")
+    while True:
+        tasks = edges.coalesce(1 + edges.count() // task_links)
+        contracted = tasks.mapInArrow(lambda batches: _contract(batches, task_links), edges.schema)
+        edges = stored(contracted, "stars")
+        if _are_stars(edges):
+            return edges
+        edges = stored(_small_star(_large_star(edges)), "links")
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -29,6 +36,35 @@ def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _contract(batches: Iterator[pa.RecordBatch], most_links: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars with the same components, by union-find."""
+    parents = {}
+
+    def root_of(node):
+        path = []
+        while node in parents:
+            path.append(node)
+            node = parents[node]
+        parents.update(dict.fromkeys(path, node))
+        return node
+
+    def stars(schema: pa.Schema) -> pa.RecordBatch:
+        nodes = list(parents)
+        rows = pa.record_batch([nodes, list(map(root_of, nodes))], schema=schema)
+        parents.clear()
+        return rows
+
+    for batch in batches:
+        for ends in zip(*batch.to_pydict().values()):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+        if len(parents) >= most_links:
+            yield stars(batch.schema)
+    if parents:
+        yield stars(batch.schema)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     both = F.stack(F.lit(2), "node", "root", "root", "node")
     return edges.select(both.alias("node", "neighbour"))

@@ -5,9 +5,12 @@ between nodes. No bucket is expanded into all its pairs:
 
 1. Each member of a band bucket is verified against the bucket's shortest text.
 2. That settles a bucket of two, and any bucket whose members end up in one class. The members of
-   the other buckets go through an exact prefix filter, which compares texts of different classes
-   only if they share one of their rarest shingles. A passage that many texts have in common
-   therefore causes no comparisons, and no link inside a bucket is lost however large it is.
+   the other buckets go through an exact prefix filter, which groups texts only if they share one
+   of their rarest shingles. A passage that many texts have in common thus causes no comparisons.
+3. Each member of a group is verified against the group's most central text, which merges a crowd
+   of near copies in linear time.
+4. Groups that still span classes are searched exactly inside tasks, in tiles of bounded size that
+   return only links which join classes. So no link inside a bucket is lost, however large it is.
 """
 
 from collections.abc import Iterator
@@ -19,26 +22,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.errors import FinishlineError
-from finishline.llm.batches import run_sums, sliced
+from finishline.llm.batches import sliced
 from finishline.llm.components import connected_components, with_roots
-from finishline.llm.frames import (
-    DOCUMENT_KEY,
-    attach,
-    attach_salted,
-    document_key,
-    stored,
-    text_of,
-    whole_row,
-)
-from finishline.llm.probminhash import ShingleBags, band_buckets
+from finishline.llm.frames import DOCUMENT_KEY, attach, document_key, stored, text_of, whole_row
+from finishline.llm.probminhash import ShingleBags, band_buckets, probability_jaccard
 from finishline.operators.joins import with_group_values
 from finishline.operators.ordering import so_far
 from finishline.runtime import require_columns
 
 # Keeps rounding from losing a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
-# Pivots that a group of the prefix filter draws in its first passes; the last number repeats.
-_PIVOTS_BY_PASS = (4, 64, 1024)
+# Texts that one copy of a pivot is verified against.
+_PART_ROWS = 128
+# A tile holds two chunks of up to about twice this size. Each text counts for a little extra.
+_CHUNK_BYTES = 2**19
+_TEXT_OVERHEAD_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -139,8 +137,7 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     texts = attach(texts, wanted, DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
     texts = stored(texts, "candidates")
 
-    links = _verified(members.where(F.col("node") != F.col("pivot")), texts, similarity)
-    components = connected_components(links)
+    components = connected_components(_verified(members, texts, similarity))
     unsettled = with_group_values(
         with_roots(members.where(F.col("size") > 2).select("bucket", "node"), components),
         ["bucket"],
@@ -152,65 +149,106 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     return components if texts.isEmpty() else _settle_exactly(texts, components, similarity)
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` whose exact similarity reaches the threshold."""
+def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``node`` and ``pivot`` whose exact similarity reaches the threshold.
+
+    A pivot's text is sent once per part of its group of ``size`` texts, ahead of that part's.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in sliced(sliced(batches, "text"), "pivot_text"):
-            coded = pa.concat_arrays([rows["text"], rows["pivot_text"]]).dictionary_encode()
-            bags = ShingleBags.of(coded.dictionary, similarity.shingle_words)
-            ours, theirs = coded.indices.to_numpy().reshape(2, -1)
-            scores = np.fromiter(map(bags.similarity, ours, theirs), float)
+        for rows in sliced(batches):
+            bags = ShingleBags.of(rows["text"], similarity.shingle_words)
+            scores = np.zeros(len(rows))
+            for place, is_pivot in enumerate(rows["is_pivot"].to_pylist()):
+                if is_pivot:
+                    pivot = bags.bag(place)
+                else:
+                    scores[place] = probability_jaccard(pivot, bags.bag(place))
             yield rows.select(["node", "pivot"]).filter(scores >= similarity.threshold - _TOLERANCE)
 
-    ends = F.greatest("node", "pivot").alias("node"), F.least("node", "pivot").alias("pivot")
-    pairs = candidates.select(*ends).distinct()
-    pairs = attach_salted(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"], "node")
-    pairs = attach_salted(pairs, texts, ["node"], "pivot")
-    return pairs.mapInArrow(verify, "node binary, pivot binary")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / _PART_ROWS)).alias("part")
+    pairs = members.where(F.col("node") != F.col("pivot")).groupBy("node", "pivot").agg(part)
+    ends = pairs.select("pivot", "part", F.explode(F.array("node", "pivot")).alias("node"))
+    return (
+        ends.distinct()
+        .join(texts, "node")
+        .withColumn("is_pivot", F.col("node") == F.col("pivot"))
+        .repartition("pivot", "part")
+        .sortWithinPartitions("pivot", "part", F.desc("is_pivot"))
+        .mapInArrow(verify, "node binary, pivot binary")
+    )
 
 
 def _settle_exactly(texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add every link between ``texts`` that joins two components.
+    """Add every link between ``texts`` that joins two components."""
+    groups = _prefixes(texts, similarity)
+    for find_links in (_verified, _searched_in_tiles):
+        groups = stored(_open_groups(groups, components, similarity), "groups")
+        if groups.isEmpty():
+            break
+        components = connected_components(components.union(find_links(groups, texts, similarity)))
+    return components
+
+
+def _open_groups(groups: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups that span components, with the members that may still have a partner there.
 
-    In each pass, the groups that still span components compare their members with a few pivots,
-    and the pivots then leave. The member with the least slack is always one, as it can match
-    whatever any member can; so a crowd of near copies usually merges in the first pass.
+    The ``pivot`` has the least slack, so whoever may match any member may match the pivot.
     """
+    members = with_group_values(
+        with_roots(groups.select("shingle", "node", "slack"), components),
+        ["shingle"],
+        "node",
+        [
+            (F.min("root") != F.max("root")).alias("is_mixed"),
+            F.count("*").alias("size"),
+            F.min(F.struct("slack", "node")).alias("best"),
+        ],
+        refine=lambda shingles: shingles.where("is_mixed"),
+    )
     most_slack = 1 / similarity.threshold - 1 + _TOLERANCE
-    groups, passes = _prefixes(texts, similarity), 0
-    while True:
-        n_pivots = _PIVOTS_BY_PASS[min(passes, len(_PIVOTS_BY_PASS) - 1)]
-        member = F.struct("slack", "node", "root")
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(passes)), "size") < n_pivots
-        groups = with_group_values(
-            with_roots(groups, components),
-            ["shingle"],
-            "node",
-            [
-                (F.min("root") != F.max("root")).alias("is_mixed"),
-                F.count("*").alias("remaining"),
-                F.min(member).alias("best"),
-                F.collect_list(F.when(is_drawn, member)).alias("drawn"),
-            ],
-            refine=lambda rows: rows.where("is_mixed"),
-        )
-        groups = stored(groups.where(F.col("slack") + F.col("best.slack") <= most_slack), "groups")
-        if groups.isEmpty():
-            return components
-
-        pivots = F.filter(
-            F.array_append("drawn", F.col("best")),
-            lambda pivot: (pivot["root"] != F.col("root"))
-            & (pivot["slack"] + F.col("slack") <= most_slack),
-        )
-        candidates = groups.select("node", F.explode(pivots["node"]).alias("pivot"))
-        links = stored(_verified(candidates, texts, similarity), "links")
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-        groups = groups.where(~is_drawn & (F.col("node") != F.col("best.node")))
-        groups = groups.select("shingle", "node", "slack", F.col("remaining").alias("size"))
-        passes += 1
+    members = members.where(F.col("slack") + F.col("best.slack") <= most_slack)
+    return members.withColumn("pivot", F.col("best.node")).drop("is_mixed", "best")
+
+
+def _searched_in_tiles(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that join all classes which can be joined inside the groups.
+
+    Overlapping groups form a *region*, which is cut into chunks. The texts outside its largest
+    class fill the first chunks, and a tile pairs one of those with any chunk. The work therefore
+    follows the outsiders times the region, and a region that fits one chunk is sent just once.
+    """
+
+    def search(tile: pa.Table) -> pa.Table:
+        bags = ShingleBags.of(tile["text"].combine_chunks(), similarity.shingle_words)
+        classes = tile["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = bags.spanning_links(classes, similarity.threshold - _TOLERANCE)
+        ends = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table([tile["node"].take(end) for end in ends], ["node", "other"])
+
+    regions = connected_components(groups.select("node", "pivot").distinct())
+    members = with_roots(groups.select("node", F.col("root").alias("own")).distinct(), regions)
+    members = stored(members.toDF("node", "root", "region").join(texts, "node"), "regions")
+
+    chunks = (F.sum(F.octet_length("text") + _TEXT_OVERHEAD_BYTES) / _CHUNK_BYTES).alias("chunks")
+    sizes = members.groupBy("region", "root").agg(chunks).groupBy("region")
+    sizes = sizes.agg(
+        F.max_by("root", "chunks").alias("largest"),
+        F.ceil(F.sum("chunks")).alias("n_chunks"),
+        F.greatest(F.ceil(F.sum("chunks") - F.max("chunks")), F.lit(1)).alias("n_outer"),
+    )
+    own, other = F.col("chunk"), F.col("partner")
+    n_chunks, n_outer = F.col("n_chunks"), F.col("n_outer")
+    choices = F.when(F.col("root") == F.col("largest"), n_chunks).otherwise(n_outer)
+    partners = F.sequence(F.lit(0), F.when(own < n_outer, n_chunks).otherwise(n_outer) - 1)
+    return (
+        attach(members, stored(sizes, "sizes"), ["region"], spread_by="node")
+        .withColumn("chunk", F.pmod(F.xxhash64("node"), choices))
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"first": F.least(own, other), "second": F.greatest(own, other)})
+        .groupBy("region", "first", "second")
+        .applyInArrow(search, "node binary, other binary")
+    )
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,8 +262,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in sliced(batches):
             bags = ShingleBags.of(rows["text"], similarity.shingle_words)
-            owners = np.repeat(np.arange(len(bags)), np.diff(bags.offsets))
-            shares = bags.weights / run_sums(bags.weights, bags.offsets)[owners]
+            owners, shares = bags.shares()
             columns = [rows["node"].take(owners), bags.hashes.view(np.int64), shares]
             yield pa.record_batch(columns, ["node", "shingle", "share"])
 
@@ -239,4 +276,4 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     frequent_first = Window.partitionBy("node").orderBy(F.desc("size"), "shingle")
     rows = shared.withColumn("share", F.sum("share").over(so_far(frequent_first)))
     rows = rows.where(F.col("share") >= similarity.threshold - _TOLERANCE)
-    return rows.select("shingle", "node", (1 / F.col("share") - 1).alias("slack"), "size")
+    return rows.select("shingle", "node", (1 / F.col("share") - 1).alias("slack"))

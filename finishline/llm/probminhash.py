@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from finishline.llm.batches import find_sorted, mix64, offsets_of, ranges, run_starts
+from finishline.llm.batches import find_sorted, mix64, offsets_of, ranges, run_starts, run_sums
 
 # The increment of SplitMix64, which also serves as an odd multiplier.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_BURST = 64
 
+Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ShingleBags:
@@ -58,10 +60,15 @@ class ShingleBags:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def bag(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+    def bag(self, text: int) -> Bag:
         rows = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[rows], self.weights[rows]
 
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle's text, and its share of that text's weight."""
+        owners = np.repeat(np.arange(len(self)), np.diff(self.offsets))
+        return owners, self.weights / run_sums(self.weights, self.offsets)[owners]
+
     def name(self, text: int) -> bytes:
         """Sixteen bytes that equal bags share, and that sort smaller bags first."""
         hashes, weights = self.bag(text)
@@ -69,20 +76,30 @@ class ShingleBags:
         digest = xxhash.xxh3_128_digest(hashes.tobytes() + counts.tobytes())
         return len(hashes).to_bytes(4) + digest[:12]
 
-    def similarity(self, one: int, other: int) -> float:
-        """The exact probability Jaccard similarity (Moulton and Jiang, 2018) of two texts.
+    def spanning_links(self, classes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+        """Enough pairs that reach ``threshold`` to join all ``classes`` that any such pair joins.
 
-        With weights ``x`` and ``y``, it sums ``1 / sum_j max(x_j / x_i, y_j / y_i)`` over the
-        shared shingles ``i``. Where no shingle repeats, that is the plain Jaccard similarity.
-        In the order of ``x / y``, each inner sum is a prefix of ``y`` and the rest of ``x``.
+        An inverted index gives the shares ``a`` and ``b`` of their weights that two texts have in
+        common. Their similarity is at most ``1 / (1 / a + 1 / b - 1)``, which leaves few pairs to
+        verify. The largest class is only searched from the other side.
         """
-        (hashes, all_x), (other_hashes, all_y) = self.bag(one), self.bag(other)
-        is_shared, places = find_sorted(other_hashes, hashes)
-        x, y = all_x[is_shared], all_y[places]
-        order = np.argsort(x / y, kind="stable")
-        x, y = x[order], y[order]
-        inner = (all_x.sum() - x.cumsum()) / x + (all_y.sum() - y.sum() + y.cumsum()) / y
-        return float((1 / inner).sum())
+        owners, shares = self.shares()
+        postings = np.argsort(self.hashes)
+        hashes, classes, links = self.hashes[postings], classes.copy(), []
+        for text in np.flatnonzero(classes != np.bincount(classes).argmax()):
+            own = slice(self.offsets[text], self.offsets[text + 1])
+            firsts = np.searchsorted(hashes, self.hashes[own])
+            counts = np.searchsorted(hashes, self.hashes[own], side="right") - firsts
+            met = postings[ranges(firsts, counts)]
+            a = np.bincount(owners[met], np.repeat(shares[own], counts), len(self))
+            b = np.bincount(owners[met], shares[met], len(self))
+            may_link = (a > 0) & (a * b >= threshold * (a + b - a * b)) & (classes != classes[text])
+            for other in np.flatnonzero(may_link):
+                is_open = classes[other] != classes[text]
+                if is_open and probability_jaccard(self.bag(text), self.bag(other)) >= threshold:
+                    classes[classes == classes[other]] = classes[text]
+                    links.append((text, other))
+        return links
 
     def signatures(self, size: int) -> np.ndarray:
         """``size`` registers per text. Two texts agree in each with their similarity as chance.
@@ -114,6 +131,22 @@ class ShingleBags:
         return registers.reshape(-1, size)
 
 
+def probability_jaccard(one: Bag, other: Bag) -> float:
+    """The exact probability Jaccard similarity (Moulton and Jiang, 2018) of two texts.
+
+    With weights ``x`` and ``y``, it sums ``1 / sum_j max(x_j / x_i, y_j / y_i)`` over the
+    shared shingles ``i``. Where no shingle repeats, that is the plain Jaccard similarity.
+    In the order of ``x / y``, each inner sum is a prefix of ``y`` and the rest of ``x``.
+    """
+    (hashes, all_x), (other_hashes, all_y) = one, other
+    is_shared, places = find_sorted(other_hashes, hashes)
+    x, y = all_x[is_shared], all_y[places]
+    order = np.argsort(x / y, kind="stable")
+    x, y = x[order], y[order]
+    inner = (all_x.sum() - x.cumsum()) / x + (all_y.sum() - y.sum() + y.cumsum()) / y
+    return float((1 / inner).sum())
+
+
 def band_buckets(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit hash per text and band, of the band's number and its registers."""
     buckets = np.tile(np.arange(bands, dtype=np.uint64), (len(signatures), 1))
