@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from finishline.errors import FinishlineError
 from finishline.llm.batches import sliced
 from finishline.llm.components import connected_components, with_roots
-from finishline.llm.frames import DOCUMENT_KEY, attach, document_key, stored, text_of, whole_row
+from finishline.llm.frames import (
+    DOCUMENT_KEY,
+    attach,
+    document_key,
+    stored,
+    text_of,
+    whole_row,
+    without_copies,
+)
 from finishline.llm.probminhash import ShingleBags, band_buckets, probability_jaccard
 from finishline.operators.joins import with_group_values
 from finishline.operators.ordering import so_far
@@ -32,8 +40,8 @@ from finishline.runtime import require_columns
 
 # Keeps rounding from losing a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
-# Texts that one copy of a pivot is verified against.
-_PART_ROWS = 128
+# Texts that one copy of a pivot is verified against. Beyond the most copies, the parts grow.
+_PART_ROWS, _MOST_PARTS = 128, 65_536
 # A tile holds two chunks of up to about twice this size. Each text counts for a little extra.
 _CHUNK_BYTES = 2**19
 _TEXT_OVERHEAD_BYTES = 256
@@ -68,14 +76,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicates` keeps, with all their columns."""
-    in_classes = _classes(docs, similarity).where(F.col("class_size") > 1)
-    marks = in_classes.groupBy(*DOCUMENT_KEY, "is_keeper").count()
-    marks = stored(marks.where(~F.col("is_keeper") | (F.col("count") > 1)).drop("count"), "marks")
-    rows = attach(docs.select(whole_row(), *document_key()), marks, DOCUMENT_KEY, "left")
-    kept = rows.where(F.col("is_keeper").isNull())
-    if not marks.where("is_keeper").isEmpty():
-        kept = kept.union(rows.where("is_keeper").dropDuplicates(DOCUMENT_KEY))
-    return kept.select("row.*")
+    copies = _classes(docs, similarity).where(F.col("class_size") > 1)
+    return without_copies(docs.select(whole_row(), *document_key()), copies, DOCUMENT_KEY)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,7 +168,8 @@ def _verified(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
                     scores[place] = probability_jaccard(pivot, bags.bag(place))
             yield rows.select(["node", "pivot"]).filter(scores >= similarity.threshold - _TOLERANCE)
 
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / _PART_ROWS)).alias("part")
+    parts = F.least(F.ceil(F.max("size") / _PART_ROWS), F.lit(_MOST_PARTS))
+    part = F.pmod(F.xxhash64("node"), parts).alias("part")
     pairs = members.where(F.col("node") != F.col("pivot")).groupBy("node", "pivot").agg(part)
     ends = pairs.select("pivot", "part", F.explode(F.array("node", "pivot")).alias("node"))
     return (
