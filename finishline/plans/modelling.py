@@ -25,7 +25,7 @@ from finishline.models.training_set import TrainingSet, prepare, prepared
 from finishline.models.trees import FIT_BY_NAME, TreeModel, fit_boosted_trees, fit_forest
 from finishline.operators.activity import COUNTERS, with_early_activity
 from finishline.operators.features import FeatureRules, add_features
-from finishline.operators.splitting import TRAIN
+from finishline.operators.splitting import TRAIN, HashSplit
 from finishline.runtime import cached, in_parallel
 from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT
@@ -129,7 +129,8 @@ def batch_scoring(
     """
     folder = output_folder(spark, output_dir)
     model = saved_model(spark, data_dir, model_dir, folder)
-    scored = model.predict(_records_to_score(spark, data_dir))
+    split = learners.split_of(TrainingSettings.load(spark, model_dir or folder))
+    scored = model.predict(_records_to_score(spark, data_dir, split))
     return write_table(scored.select(*_SCORED, "probability", "prediction"), folder, "predictions")
 
 
@@ -199,7 +200,7 @@ def tree_model_deployment(
     be the ``model_dir`` of any job that scores or assesses. Without ``model_dir`` they are looked
     for in the output folder, and trained into it first if they are not there.
     """
-    folder, rows = output_folder(spark, output_dir), _records_to_score(spark, data_dir)
+    folder, rows = output_folder(spark, output_dir), _records_to_score(spark, data_dir, SPLIT)
     for name, model in saved_trees(spark, data_dir, model_dir, folder).items():
         rows = model.with_probability(rows, name)
     scored = rows.unpivot(list(_SCORED), list(FIT_BY_NAME), "model_name", "probability").select(
@@ -330,6 +331,6 @@ def _test_predictions(
     return scored.select("row_id", LABEL, "probability", "prediction")
 
 
-def _records_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records_to_score(spark: SparkSession, data_dir: str, split: HashSplit) -> DataFrame:
     side = F.when(is_binary(LABEL), F.col("side")).otherwise("unlabelled")
-    return SPLIT(learners.read_scorable(spark, data_dir)).withColumn("side", side)
+    return split(learners.read_scorable(spark, data_dir)).withColumn("side", side)

@@ -65,6 +65,9 @@ def test_a_saved_model_is_assessed_on_its_own_test_rows(spark, awkward_dir, tmp_
     label, score = rows[LABEL].to_numpy(), rows.score.to_numpy()
     assert score == pytest.approx(Optimum(train)(test).to_numpy(), abs=0.005)
 
+    scored = modelling.batch_scoring(spark, awkward_dir, model_dir=model_dir)
+    assert np.allclose(by_row_id(scored.where("side = 'test'"), test).probability, score)
+
     at_least = score >= score[:, None]
     assert (rows.cell == np.array([["tn", "fp"], ["fn", "tp"]])[label, 1 * (score > 0.5)]).all()
     assert rows.tpr.to_numpy() == pytest.approx(at_least[:, label == 1].mean(axis=1))
