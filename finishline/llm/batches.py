@@ -1,6 +1,9 @@
 """Helpers for the code that runs inside tasks, on Arrow batches and numpy arrays."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 2048
 
+Batch = TypeVar("Batch")
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Row ranges of at most ``max_bytes``. A longer text comes whole, in a range of its own.
@@ -28,11 +33,23 @@ def sliced(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut by :func:`text_slices` on one of their columns."""
-    for batch in batches:
+    for batch in then_release_memory(batches):
         for rows in text_slices(batch[column], max_bytes):
             yield batch[rows]
 
 
+def then_release_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Hand a task's freed memory back to the system when its batches end.
+
+    Spark keeps idle Python workers for later tasks, and their allocators would each hold on to
+    the most that they ever needed.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)])

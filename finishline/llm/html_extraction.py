@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finishline.errors import FinishlineError
-from finishline.llm.batches import offsets_of, text_slices
+from finishline.llm.batches import offsets_of, text_slices, then_release_memory
 from finishline.llm.frames import text_of
 from finishline.llm.html_tree import Node, node_features, parse_page
 from finishline.llm.tree_crf import Forest, edge_marginals, fit_weights
@@ -90,7 +90,7 @@ def main_text(model: ContentModel, column: str = "html", threshold: float = 0.5)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for htmls in batches:
+        for htmls in then_release_memory(batches):
             texts = (
                 "\n".join(text for text, chance in blocks if chance >= threshold)
                 for rows in text_slices(htmls)

@@ -23,6 +23,8 @@ MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 SEQUENCE_TOKENS = 4096
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
@@ -43,7 +45,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on common layouts."""
-    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    pages = for_text_work(read_table(spark, data_dir, "pages"), "page_id")
     text = main_text(fit_content_model(starter_pages())).alias("text")
     return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -82,7 +84,7 @@ def token_files(
     """Write all documents as token files, and list each one's place and checksum from the files."""
     folder = output_folder(spark, output_dir)
     encoding = load_encoding(spark, "byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
-    write_token_files(read_table(spark, data_dir, "documents"), encoding, folder)
+    write_token_files(_documents(spark, data_dir), encoding, folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -103,8 +105,19 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return cut_into_pieces(docs, encoding, SEQUENCE_TOKENS)
 
 
+def for_text_work(scan: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Spread a scan of few splits, and limit the session's Arrow batches unless the user has.
+
+    Spark's 64 MB of text per batch would be held several times over, outside the JVM's heap. The
+    setting outlasts the job, whose result may be computed later. No result depends on it.
+    """
+    settings = scan.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
+    return spread(scan, key)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return for_text_work(read_table(spark, data_dir, "documents"))
 
 
 def _fold(folds: int) -> Column:

@@ -25,6 +25,7 @@ from finishline.llm.batches import (
     ranges,
     sliced,
     text_slices,
+    then_release_memory,
 )
 from finishline.llm.char_model import SPACE, Alphabet, CharModel, code_points, train_char_models
 from finishline.llm.deobfuscation import Restorer
@@ -157,7 +158,7 @@ def restored_text(language_model: CharModel, column: str = "text") -> Column:
     @F.arrow_udf("string")
     def restore(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(language_model)
-        for texts in batches:
+        for texts in then_release_memory(batches):
             yield pa.concat_arrays([restorer.restore(texts[rows]) for rows in text_slices(texts)])
 
     return restore(text_of(column))
@@ -173,7 +174,7 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(model.language_model)
-        for texts in batches:
+        for texts in then_release_memory(batches):
             scores = [model.scores(texts[rows], restorer) for rows in text_slices(texts)]
             yield pa.array(np.concatenate(scores))
 
