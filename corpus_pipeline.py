@@ -13,27 +13,26 @@ from finishline.llm.line_dedup import drop_repeated_lines
 from finishline.llm.near_dedup import drop_near_duplicates
 from finishline.llm.packing import pack_pieces
 from finishline.llm.toxicity import drop_toxic, train_toxicity_model
-from finishline.runtime import spread
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import read_table, write_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's ``labels``, and drop the documents that score 0.5 or more."""
-    docs = spread(docs, "doc_id")
+    docs = jobs.for_text_work(docs)
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines and documents that had nothing else; recount ``n_chars``."""
-    edited = drop_repeated_lines(spread(docs, "doc_id"))
+    edited = drop_repeated_lines(jobs.for_text_work(docs))
     recounted = edited.withColumn("n_chars", F.length("text").cast("long"))
     return recounted if "n_chars" in docs.columns else edited
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates."""
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(jobs.for_text_work(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, with its token ``ids`` and its place in a sequence."""
-    pieces = jobs.standard_pieces(spread(docs, "doc_id"))
+    pieces = jobs.standard_pieces(jobs.for_text_work(docs))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
 
 
