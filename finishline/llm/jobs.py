@@ -9,7 +9,7 @@ from finishline.llm.html_layouts import starter_pages
 from finishline.llm.language_id import identify_languages, train_language_identifier
 from finishline.llm.line_dedup import deduplicate_lines
 from finishline.llm.mixing import Mix, plan_mix
-from finishline.llm.packing import cut_into_pieces, pack_pieces
+from finishline.llm.packing import pack_documents
 from finishline.llm.search import quantize, top_inner_products
 from finishline.llm.token_files import read_token_files, write_token_files
 from finishline.llm.tokenizing import load_encoding
@@ -71,8 +71,7 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    pieces = standard_pieces(_documents(spark, data_dir), tokenizer_dir)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return standard_packing(_documents(spark, data_dir), tokenizer_dir=tokenizer_dir)
 
 
 def token_files(
@@ -100,9 +99,10 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, MIX_WEIGHTS, [MIX_BUDGET], MIX_EPOCHS)
 
 
-def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def standard_packing(docs: DataFrame, *keep: str, tokenizer_dir: str | None = None) -> DataFrame:
     encoding = load_encoding(docs.sparkSession, "word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
-    return cut_into_pieces(docs, encoding, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(docs, encoding, SEQUENCE_TOKENS, [checksum, *keep])
 
 
 def for_text_work(scan: DataFrame, key: str = "doc_id") -> DataFrame:

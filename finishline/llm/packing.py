@@ -1,8 +1,10 @@
 """Packing documents into fixed-length training sequences by hierarchical residual best fit.
 
-Pieces are dealt at random into leaves, and each leaf packs its own by best-fit decreasing.
-Nearly full bins are final. The underfull ones move up a tree as single items, and every inner
-node packs those of its children in the same way. No node holds more than about a leaf's rows.
+Each partition packs its own pieces by best-fit decreasing as it encodes them. Nearly full bins
+are final, so most tokens are never shuffled. What is left is dealt at random into leaves, where
+it meets other partitions' leftovers and is packed again. Bins that are still underfull move up a
+tree as single items, and every inner node packs those of its children in the same way. No node
+holds more than about a leaf's rows.
 """
 
 import math
@@ -12,7 +14,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finishline.errors import FinishlineError
@@ -21,36 +24,53 @@ from finishline.llm.frames import id_of, stored, text_of, whole_row
 from finishline.llm.tokenizing import Encoding
 from finishline.runtime import require_columns
 
+FULL_SHARE = 0.995
+
+_FIRST_MERGED_ID = 2**62
+_PIECES = (
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+)
 _PLACED = "node long, item long, bin long, offset long, fill long, moves_up boolean"
 
 
-def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
-    """Encode each document, and cut those longer than ``capacity`` into pieces of that length.
+def pack_documents(
+    docs: DataFrame,
+    encoding: Encoding,
+    capacity: int,
+    payload: Sequence[Column | str] = ("ids",),
+    full_share: float = FULL_SHARE,
+) -> DataFrame:
+    """Encode the documents, cut those longer than ``capacity``, and pack the pieces.
 
-    Returns ``doc_id``, ``piece`` (from 0), its ``start`` in the document, ``length`` and the
-    binary ``ids``. A null or empty text gives one piece, the end id. Every row is a document of
-    its own, whether its id is null or repeats. Other columns are not read.
+    One row per piece: ``doc_id``, ``piece`` (from 0), its ``start`` in the document, ``length``,
+    the ``payload``, ``sequence_id`` and its gapless ``offset`` there. The payload is what to keep
+    of the piece's binary ``ids``. A bin is nearly full from ``full_share`` of ``capacity``.
+
+    A null or empty text gives one piece, the end id, and a text of any length is packed whole.
+    Every row is a document of its own, whether its id is null or repeats. Pieces of equal length
+    are placed in their order. An empty table gives no rows. Other columns are not read.
     """
     require_columns(docs, ["doc_id", "text"], "Packing")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_id = TaskContext.get().partitionId() << 32
         for rows, ids, offsets in encoding.encode_batches(batches):
-            counts = -(-np.diff(offsets) // capacity)
-            owners = np.repeat(np.arange(len(rows)), counts)
-            numbers = ranges(np.zeros_like(counts), counts)
-            cuts = np.append(offsets[owners] + numbers * capacity, len(ids))
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(owners),
-                    "piece": numbers.astype(np.int32),
-                    "start": numbers * capacity,
-                    "length": np.diff(cuts),
-                    "ids": binary_runs(ids, cuts),
-                }
+            pieces = _cut(rows["doc_id"], ids, offsets, capacity).sort_by(
+                [("length", "descending")]
             )
+            lengths = pieces["length"].to_pylist()
+            bins, places = map(np.array, best_fit(lengths, capacity))
+            is_left = np.bincount(bins, lengths)[bins] < full_share * capacity
+            pieces = pieces.append_column("sequence_id", pa.array(first_id + bins, mask=is_left))
+            yield pieces.append_column("offset", pa.array(places))
+            first_id += len(pieces)
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(id_of(), text_of()).mapInArrow(cut, schema)
+    pieces = docs.select(id_of(), text_of()).mapInArrow(pack_partition, _PIECES)
+    columns = "doc_id", "piece", "start", "length", *payload, "sequence_id", "offset"
+    pieces, sequence_id = stored(pieces.select(*columns), "pieces"), F.col("sequence_id")
+    leftovers = pack_pieces(pieces.where(sequence_id.isNull()), capacity, full_share=full_share)
+    leftovers = leftovers.withColumn("sequence_id", _FIRST_MERGED_ID + sequence_id)
+    return pieces.where(sequence_id.isNotNull()).unionByName(leftovers)
 
 
 def pack_pieces(
@@ -58,7 +78,7 @@ def pack_pieces(
     capacity: int,
     leaf_rows: int = 32_768,
     fan_in: int = 8,
-    full_share: float = 0.995,
+    full_share: float = FULL_SHARE,
 ) -> DataFrame:
     """Add to each row its ``sequence_id`` and its ``offset`` there, by its ``length``.
 
@@ -76,7 +96,7 @@ def pack_pieces(
         F.monotonically_increasing_id().alias("item"),
         F.greatest(F.col("length").cast("long"), F.lit(0)).alias("size"),
     )
-    items = stored(items, "pieces")
+    items = stored(items, "items")
     count, longest = items.agg(F.count("*"), F.max("size")).first()
     if count and longest > capacity:
         raise FinishlineError(f"a piece of {longest} tokens does not fit into {capacity}")
@@ -139,6 +159,22 @@ def best_fit(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]]
     return bins, offsets
 
 
+def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+    counts = -(-np.diff(offsets) // capacity)
+    owners = np.repeat(np.arange(len(doc_ids)), counts)
+    numbers = ranges(np.zeros_like(counts), counts)
+    cuts = np.append(offsets[owners] + numbers * capacity, len(ids))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * capacity,
+            "length": np.diff(cuts),
+            "ids": binary_runs(ids, cuts),
+        }
+    )
+
+
 def _pack_node(node: pa.Table, capacity: int, full_share: float, most_moving: int) -> pa.Table:
     """Pack one node's items, largest first, and mark the first item of each bin that moves up.
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from finishline.errors import FinishlineError
-from finishline.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack_pieces
+from finishline.llm.packing import assemble_sequences, best_fit, pack_documents, pack_pieces
 from finishline.llm.tokenizing import ID_TYPE, load_encoding
 from tests.llm.corpora import frame, odd_rows, ordered
 from tests.llm.test_tokens import by_the_library
@@ -51,7 +51,7 @@ def test_null_lengths_take_no_room_and_overlong_ones_are_refused(spark):
 
 def test_sequences_hold_every_token_of_odd_rows(spark, odd):
     encoding = load_encoding(spark, "word_bpe_49k.json", end_id=1)
-    packed = pack_pieces(cut_into_pieces(odd, encoding, 4096), 4096)
+    packed = pack_documents(odd, encoding, 4096)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert len(sequences) == count_sequences(packed, 4096)
 
@@ -65,4 +65,4 @@ def test_sequences_hold_every_token_of_odd_rows(spark, odd):
         for row, ids in zip(odd_rows(), documents)
         for start in range(0, len(ids), 4096)
     )
-    assert pack_pieces(cut_into_pieces(odd.limit(0), encoding, 4096), 4096).isEmpty()
+    assert pack_documents(odd.limit(0), encoding, 4096).isEmpty()
