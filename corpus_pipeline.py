@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from finishline.llm import jobs
 from finishline.llm.line_dedup import drop_repeated_lines
 from finishline.llm.near_dedup import drop_near_duplicates
-from finishline.llm.packing import pack_pieces
 from finishline.llm.toxicity import drop_toxic, train_toxicity_model
 from finishline.sources.folders import output_folder
 from finishline.sources.tables import read_table, write_table
@@ -42,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, with its token ``ids`` and its place in a sequence."""
-    pieces = jobs.standard_pieces(jobs.for_text_work(docs))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
+    return jobs.standard_packing(jobs.for_text_work(docs), "ids")
 
 
 STAGES = [
