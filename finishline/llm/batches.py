@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 SLICE_ROWS = 2048
 
 Batch = TypeVar("Batch")

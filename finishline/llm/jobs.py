@@ -23,7 +23,7 @@ MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 SEQUENCE_TOKENS = 4096
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1800k"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

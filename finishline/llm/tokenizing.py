@@ -24,7 +24,7 @@ from finishline.llm.batches import offsets_of, ranges, sliced
 # Ids travel as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _CACHE_BYTES = 28 * 2**20
 # A noncharacter that keeps pieces apart when many go through the library as one text.
 _DIVIDER = chr(0xFDD0)
