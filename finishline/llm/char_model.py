@@ -2,18 +2,19 @@
 
 A model sees lower-case letters and combining marks; every run of anything else is one space.
 Each such character is a 12-bit *symbol*, and an n-gram is its symbols in one integer with the
-newest in the highest bits. Spark counts the n-grams of all texts. Only a bounded number of the
-most frequent ones leave the cluster to become the model.
+newest in the highest bits. Spark takes counts, context totals and discounts from the n-grams of
+all texts. Only a bounded number of the most frequent ones leave the cluster to become the model.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.llm.batches import find_sorted, mix64, offsets_of, sliced
@@ -27,6 +28,8 @@ _START = 0x02
 # Code points below this are their own symbols. Higher ones share the others, modulo a prime.
 _DIRECT, _SHARED = 2048, 2039
 _UNIFORM = 2.0**-SYMBOL_BITS
+# N-grams are ranked in tiers of frequency, and by lot inside a tier.
+_TIERS_PER_DOUBLING, _LOTS = 4, 64
 
 
 def code_points(text: str) -> np.ndarray:
@@ -99,27 +102,21 @@ class CharModel:
     backoff_costs: HashArray
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharModel":
-        """Fit on the counts of distinct n-grams of the highest order.
+    def of(cls, all_grams: np.ndarray, all_shares: np.ndarray) -> "CharModel":
+        """Interpolate sorted n-grams of all orders, among which is the suffix of each.
 
-        Lower orders count how many different symbols precede an n-gram. Each order's discount
-        comes from its numbers of n-grams seen once and twice (Ney, Essen and Kneser, 1994).
+        A share is an n-gram's discounted count over its context's total. What the shares of a
+        context leave, by discounting or because n-grams were pruned, goes to the order below.
         """
-        order = np.argsort(grams)
-        tables = [(grams[order], counts[order])]
-        for _ in range(ORDER - 1):
-            tables.append(np.unique(tables[-1][0] >> SYMBOL_BITS, return_counts=True))
-
+        firsts = np.searchsorted(all_grams, 1 << SYMBOL_BITS * np.arange(1, ORDER, dtype=np.uint64))
+        orders = zip(np.split(all_grams, firsts), np.split(all_shares, firsts))
         shorter, shorter_chances = np.zeros(1, np.uint64), np.full(1, _UNIFORM)
         costs, backoffs = [], []
-        for length, (grams, counts) in enumerate(reversed(tables), start=1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95)
+        for length, (grams, shares) in enumerate(orders, start=1):
             contexts, context_of = np.unique(_context(grams, length), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            spare = discount * np.bincount(context_of) / totals
+            spare = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
             lower = shorter_chances[np.searchsorted(shorter, grams >> SYMBOL_BITS)]
-            chances = (counts - discount) / totals[context_of] + spare[context_of] * lower
+            chances = shares + spare[context_of] * lower
             costs.append((grams, -np.log(chances)))
             backoffs.append((contexts, -np.log(spare)))
             shorter, shorter_chances = grams, chances
@@ -142,29 +139,71 @@ class CharModel:
 def train_char_models(texts: DataFrame, max_ngrams: int = 1_000_000) -> dict[str, CharModel]:
     """One model per non-null ``label``, from the n-gram counts of every ``text``.
 
-    ``max_ngrams`` bounds all models together. A label that has more n-grams than its equal share
-    loses its rarest ones, and lower orders score those. A label without letters gets no model.
+    ``max_ngrams`` bounds all models and orders together. A label that has more n-grams than its
+    equal share loses its rarest ones. Lower orders score those, and they still count in every
+    statistic of the ones that stay. A label without letters gets no model.
     """
     labelled = texts.select(F.col("label").cast("string"), text_of()).dropna(subset="label")
     counts = labelled.mapInArrow(_count_ngrams, "label string, gram long, n long")
-    counts = stored(counts.groupBy("label", "gram").agg(F.sum("n").alias("n")), "ngrams")
+    counts = stored(counts.groupBy("label", "gram").agg(F.sum("n").alias("n")), "counts")
+    ngrams = stored(_all_orders(counts), "ngrams")
     quota = max_ngrams // max(counts.select("label").distinct().count(), 1)
-
-    # A few hash bits below the count split the many ties among rare n-grams.
-    priority = (F.col("n") * 256 + F.pmod(F.xxhash64("gram"), F.lit(256))).alias("priority")
-    tiers = counts.groupBy("label", priority).count()
-    through = total_before(F.col("count"), F.desc("priority"), within=["label"]) + F.col("count")
-    tiers = tiers.withColumn("through", through).where(F.col("through") <= quota)
-    cutoffs = stored(tiers.groupBy("label").agg(F.min("priority").alias("cutoff")), "cutoffs")
-    kept = attach(counts, cutoffs, ["label"], spread_by="gram").where(priority >= F.col("cutoff"))
-
-    table = kept.select("label", "gram", "n").toArrow().to_pandas()
+    limits = stored(_cutoffs_and_discounts(ngrams, quota), "limits")
+
+    # A context has at most one n-gram per symbol.
+    total = F.sum("n").over(Window.partitionBy("label", "context"))
+    kept = attach(ngrams.withColumn("total", total), limits, ["label", "length"], spread_by="gram")
+    kept = kept.where(F.col("priority") >= F.col("cutoff"))
+    share = ((F.col("n") - F.col("discount")) / F.col("total")).alias("share")
+    table = kept.select("label", "gram", share).toArrow().sort_by("gram").to_pandas()
     return {
-        label: CharModel.estimate(rows.gram.to_numpy(np.uint64), rows.n.to_numpy())
+        label: CharModel.of(rows.gram.to_numpy(np.uint64), rows.share.to_numpy())
         for label, rows in table.groupby("label")
     }
 
 
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """Add the lower orders, whose ``n`` counts the different symbols that precede an n-gram."""
+    rows, orders = counts.withColumn("frequency", F.col("n")), []
+    for length in range(ORDER, 0, -1):
+        context = F.col("gram") % 2 ** (SYMBOL_BITS * (length - 1))
+        added = {"length": F.lit(length), "context": context, "priority": _priority(length)}
+        orders.append(rows.withColumns(added).drop("frequency"))
+        rows = rows.groupBy("label", F.shiftright("gram", SYMBOL_BITS).alias("gram")).agg(
+            F.count("*").alias("n"), F.sum("frequency").alias("frequency")
+        )
+    return reduce(DataFrame.unionByName, orders)
+
+
+def _priority(length: int) -> Column:
+    """Higher for frequent n-grams and then for short ones, so a suffix outranks its n-gram.
+
+    It takes fewer than 100,000 values, however large the corpus is.
+    """
+    tier = F.floor(F.log2("frequency") * _TIERS_PER_DOUBLING)
+    return (tier * ORDER - length) * _LOTS + F.pmod(F.xxhash64("gram"), F.lit(_LOTS))
+
+
+def _cutoffs_and_discounts(ngrams: DataFrame, quota: int) -> DataFrame:
+    """Per label and order, the lowest priority that fits the label's quota, and the discount.
+
+    That comes from the numbers of n-grams seen once and twice (Ney, Essen and Kneser, 1994).
+    """
+    tiers = ngrams.groupBy("label", "length", "priority").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.col("n") == 1).alias("once"),
+        F.count_if(F.col("n") == 2).alias("twice"),
+    )
+    size, once, twice = F.col("size"), F.sum("once"), F.sum("twice")
+    fits = total_before(size, F.desc("priority"), within=["label"]) + size <= quota
+    discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(0.1)), F.lit(0.95))
+    return (
+        tiers.withColumn("fitting", F.when(fits, F.col("priority")))
+        .groupBy("label", "length")
+        .agg(F.min("fitting").alias("cutoff"), discount.alias("discount"))
+    )
+
+
 def _context(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (2 ** (SYMBOL_BITS * (length - 1)) - 1)
 

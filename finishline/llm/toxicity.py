@@ -132,7 +132,7 @@ def train_toxicity_model(
     require_columns(docs, ["doc_id", "text"], "Learning toxicity")
     require_columns(labels, ["doc_id", "toxic"], "Learning toxicity")
     models = train_char_models(docs.select(F.lit("corpus").alias("label"), "text"))
-    language_model = models.get("corpus") or CharModel.estimate(np.empty(0, np.uint64), np.empty(0))
+    language_model = models.get("corpus") or CharModel.of(np.empty(0, np.uint64), np.empty(0))
 
     usable = labels.select(id_of(), F.col("toxic").try_cast("int")).dropna()
     usable = usable.where(F.col("toxic").isin(0, 1))

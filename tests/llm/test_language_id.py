@@ -33,6 +33,16 @@ def symbols(gram: int) -> tuple:
     return tuple(int(gram) >> (SYMBOL_BITS * age) & 0xFFF for age in range(ORDER))
 
 
+def model_of(spark, texts: list[str], **bounds) -> CharModel:
+    rows = frame(spark, [("aa", text) for text in texts], "label string, text string")
+    return train_char_models(rows, **bounds)["aa"]
+
+
+def total_chance_after(model: CharModel, gram: int) -> float:
+    newest = np.arange(1, 2**SYMBOL_BITS, dtype=np.uint64) << (SYMBOL_BITS * (ORDER - 1))
+    return np.exp(-model.costs(newest | gram >> SYMBOL_BITS)).sum()
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [
@@ -44,20 +54,27 @@ def identifier(spark):
     return train_language_identifier(frame(spark, rows, "text string, lang string"))
 
 
-def test_the_model_is_interpolated_kneser_ney():
-    alphabet = Alphabet()
-    seen, _ = alphabet.ngrams(pa.array([prose(1, 80), "", prose(2, 40)]))
-    model = CharModel.estimate(*np.unique(seen, return_counts=True))
+def test_the_model_is_interpolated_kneser_ney(spark):
+    alphabet, texts = Alphabet(), [prose(1, 80), "", prose(2, 40)]
+    seen, _ = alphabet.ngrams(pa.array(texts))
+    model = model_of(spark, texts)
     asked, offsets = alphabet.ngrams(pa.array(["", "Bake,  LIMO... qx", "12"]))
     assert offsets.tolist() == [0, 0, len("bake limo qx "), len("bake limo qx ")]
     expected = [textbook_chance(Counter(map(symbols, seen)), symbols(gram)) for gram in asked]
     assert np.exp(-model.costs(asked)) == pytest.approx(expected, rel=1e-4)
-
-    newest = np.arange(1, 2**SYMBOL_BITS, dtype=np.uint64) << (SYMBOL_BITS * (ORDER - 1))
     for gram in asked:
-        assert np.exp(
-            -model.costs(newest | gram >> SYMBOL_BITS)
-        ).sum() == pytest.approx(1, abs=1e-3)
+        assert total_chance_after(model, gram) == pytest.approx(1, abs=1e-3)
+
+
+def test_pruned_ngrams_still_count_towards_their_contexts(spark):
+    """Half of the words after "abcd" end in "x", whether or not the rare endings are kept."""
+    texts = ["abcdx " * 2000, *(f"abcd{ending} " * 100 for ending in "efghijklmnopqrstuvwy")]
+    model = model_of(spark, texts, max_ngrams=45)
+    common, pruned = (Alphabet().ngrams(pa.array([word]))[0][4:5] for word in ("abcdx", "abcde"))
+    assert len(model.ngram_costs.hashes) <= 45 and not model.ngram_costs.find(pruned)[0]
+    assert np.exp(-model.costs(common)) == pytest.approx(0.5, abs=0.05)
+    for gram in Alphabet().ngrams(pa.array(["abcdx abcde"]))[0]:
+        assert total_chance_after(model, gram) == pytest.approx(1, abs=1e-3)
 
 
 def test_the_size_bound_keeps_the_most_frequent_ngrams(spark):
