@@ -23,9 +23,18 @@ from finishline.runtime import require_columns
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
 
+_RULED_OUT = -100.0
 # By the parent's and the child's state. Content holds no frame, and boilerplate nothing else.
-_FIXED_POTENTIALS = -100.0 * np.array([[0, 0, 0], [1, 0, 0], [1, 1, 0]])
-_IS_LEARNED = np.array([[1, 1, 0], [0, 1, 1], [0, 0, 0]], bool)
+_FIXED_POTENTIALS = _RULED_OUT * np.array([[0, 0, 0], [1, 0, 0], [1, 1, 0]])
+# What is learned per feature. A sign of boilerplate holds inside the article as well as beside it.
+_LEARNED_PATTERNS = np.array(
+    [
+        [[1, 0, 0], [0, 0, 0], [0, 0, 0]],
+        [[0, 1, 0], [0, 0, 0], [0, 0, 0]],
+        [[0, 0, 0], [0, 1, 0], [0, 0, 0]],
+        [[0, 0, 1], [0, 0, 1], [0, 0, 0]],
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -60,10 +69,12 @@ def fit_content_model(
     features = [own for nodes in pages for own in node_features(nodes)]
     names = sorted({name for own in features for name in own})
     vocabulary = {name: number for number, name in enumerate(names)}
-    start = np.zeros((len(vocabulary), len(STATES), len(STATES)))
-    start[vocabulary["node"]] = _FIXED_POTENTIALS
+    fixed = np.zeros((len(vocabulary), len(STATES), len(STATES)))
+    fixed[vocabulary["node"]] = _FIXED_POTENTIALS
+    # A page is never given up as a whole; each of its parts has to look like boilerplate.
+    fixed[vocabulary["tag=#page"], FRAME, BOILERPLATE] = _RULED_OUT
     forest = _forest(pages, features, vocabulary)
-    weights = fit_weights(forest, np.array(labels), start, _IS_LEARNED, steps, penalty)
+    weights = fit_weights(forest, np.array(labels), fixed, _LEARNED_PATTERNS, steps, penalty)
     return ContentModel(vocabulary, weights)
 
 
@@ -107,6 +118,8 @@ def _states(nodes: Sequence[Node], text: str) -> list[int]:
     held = [int(node.text in wanted) for node in nodes]
     for place in range(len(nodes) - 1, 0, -1):
         held[nodes[place].parent] += held[place]
+    if not held[0]:
+        return [FRAME] + [BOILERPLATE] * (len(nodes) - 1)
     elements = (place for place, node in enumerate(nodes) if not node.text)
     article = max(place for place in elements if held[place] == held[0])
     return [

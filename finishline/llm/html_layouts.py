@@ -12,8 +12,15 @@ ARTICLES = (
     "article article article.post main div.article div.article-body div.content div.entry-content "
     "div.main div.main-content div.post div.post-body div.story div.text section.content div"
 ).split()
+TITLES = (
+    "header header.article-header header.entry-header div.headline div.post-header div.title div"
+).split()
+BODIES = (
+    "div div div.article-body div.body div.entry-content div.post-content div.text section"
+).split()
 WRAPPERS = (
-    "div div.container div.has-sidebar div.layout div.page div.row div.site div.wrapper form main"
+    "div div.container div.content-area div.has-sidebar div.layout div.page div.row div.site "
+    "div.site-content div.wrapper form main main main.site-main"
 ).split()
 MENUS = (
     "nav nav div.breadcrumb div.breadcrumbs div.links div.menu div.nav div.navbar div.navigation "
@@ -24,7 +31,7 @@ HEADERS = (
 ).split()
 FOOTERS = (
     "footer footer footer div.bottom div.contentinfo div.copyright div.foot div.footer div.legal "
-    "div.site-footer"
+    "div.site-footer p.copyright"
 ).split()
 SIDEBARS = (
     "aside aside div.complementary div.popular div.rail div.recommended div.related div.side "
@@ -32,11 +39,12 @@ SIDEBARS = (
 ).split()
 NOTICES = (
     "dialog div.alert div.consent div.cookie div.cookie-banner div.cookies div.dialog "
-    "div.disclaimer div.gdpr div.modal div.notice div.overlay div.paywall div.popup"
+    "div.disclaimer div.gdpr div.modal div.notice div.overlay div.paywall div.popup p.cookie "
+    "p.disclaimer p.notice"
 ).split()
 ADVERTS = (
     "aside.ad div.ad div.ad div.ad-slot div.ads div.advert div.advertisement div.promo div.sponsor "
-    "div.sponsored"
+    "div.sponsored p.ad p.advert p.promo p.sponsored section.ads"
 ).split()
 FORMS = "form form form.search div.login div.newsletter div.signup div.subscribe".split()
 THREADS = (
@@ -44,9 +52,11 @@ THREADS = (
     "section.comments"
 ).split()
 COMMENTS = "article.comment div.comment div.comment-body div.reply li.comment div".split()
+# How paragraphs are set apart where the tag for them is not used.
+LOOSE_PARAGRAPHS = ["<div>{}</div>", '<div class="paragraph">{}</div>', "<br>{}<br>"]
 
 
-def starter_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 1500, seed: int = 0) -> list[tuple[str, str]]:
     """``count`` pairs of a page's HTML and its main text. A seed always gives the same pages."""
     draw = random.Random(seed)
     return [_PageWriter(draw).page() for _ in range(count)]
@@ -56,48 +66,75 @@ class _PageWriter:
     def __init__(self, draw: random.Random):
         self._draw = draw
         self._main_blocks: list[str] = []
+        self._loose_shell = draw.choice(LOOSE_PARAGRAPHS)
 
     def page(self) -> tuple[str, str]:
-        body = self._full_body() if self._draw.random() < 0.9 else self._bare_body()
+        writers = [self._full_body, self._bare_body, self._table_body, self._body_without_article]
+        body = self._draw.choices(writers, weights=[82, 10, 4, 4])[0]()
         shell = self._draw.choice(["<html><body>{}</body></html>"] * 2 + ["{}"])
         return shell.format(body), "\n".join(self._main_blocks)
 
+    def _body_without_article(self) -> str:
+        return self._some(0.5, self._notice, self._header, self._menu, self._advert, self._footer)
+
+    def _table_body(self) -> str:
+        rows = [[self._links()], [self._links(), self._article()], [self._blurb(15)]]
+        cells = ("".join(f"<td>{cell}</td>" for cell in row) for row in rows)
+        return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
+
     def _bare_body(self) -> str:
         shell = self._draw.choice(["{}", "<p>{}</p>", "<article><p>{}</p></article>"])
         return shell.format(self._content(self._draw.choice([2, 30])))
 
     def _full_body(self) -> str:
         before = self._some(0.45, self._notice, self._header, self._menu, self._advert)
-        after = self._some(0.3, self._thread, self._sidebar, self._form, self._advert)
+        after = self._some(0.3, self._thread, self._sidebar, self._form, self._advert, self._menu)
         body = self._article()
-        for _ in range(self._draw.choice([0, 0, 1, 2])):
+        for _ in range(self._draw.choice([0, 0, 1, 1, 2, 3])):
             beside = self._some(0.2, self._thread, self._sidebar, self._menu)
             body = self._element(WRAPPERS, self._some(0.15, self._sidebar) + body + beside)
         body = before + body + after + self._some(0.8, self._footer)
         return self._element(WRAPPERS, body) if self._draw.random() < 0.25 else body
 
     def _article(self) -> str:
-        title = self._draw.choice(["<h1>{}</h1>"] * 4 + ["<header><h1>{}</h1></header>"])
-        parts = [title.format(self._content(12))] if self._draw.random() < 0.75 else []
-        longest = self._draw.choice([2, 10, 40, 120])
-        for _ in range(self._draw.choice([1, 1, 2, 3, 5, 9]) + (not parts)):
-            parts.append(self._passage(longest))
-            parts.append(self._some(0.05, self._advert, self._sidebar, self._form, self._notice))
-        parts.append(self._some(0.1, self._menu, self._footer, self._thread))
+        title = self._some(0.7, self._title)
+        longest = self._draw.choice([2, 10, 40, 120, 120])
+        (write,) = self._draw.choices([self._passage, self._section, self._loose_text], [3, 1, 1])
+        body = "".join(
+            write(longest) + self._some(0.05, self._advert, self._sidebar, self._form, self._notice)
+            for _ in range(self._draw.choice([1, 1, 2, 3, 5, 9]) + (not title))
+        )
+        if self._draw.random() < 0.3:
+            body = self._element(BODIES, body)
+        whole = title + body + self._some(0.1, self._menu, self._footer, self._thread)
         may_stand_alone = len(self._main_blocks) > 3 and "header" not in title
         if may_stand_alone and self._draw.random() < 0.1:
-            return "".join(parts)
-        return self._element(ARTICLES, "".join(parts))
+            return whole
+        return self._element(self._often_unnamed(ARTICLES), whole)
+
+    def _title(self) -> str:
+        heading = self._element(["h1", "h1", "h1", "h1.entry-title", "h2"], self._content(12))
+        return self._element(TITLES, heading) if self._draw.random() < 0.3 else heading
+
+    def _section(self, longest: int) -> str:
+        heading = self._some(0.7, lambda: self._element(["h2", "h3"], self._content(8)))
+        passages = (self._passage(longest) for _ in range(self._draw.randint(1, 5)))
+        return self._element(["section", "section", "div", "div.text"], heading + "".join(passages))
+
+    def _loose_text(self, longest: int) -> str:
+        return self._loose_shell.format(self._content(longest))
 
     def _passage(self, longest: int) -> str:
         def each(tag: str, words: int) -> str:
             return "".join(f"<{tag}>{self._content(words)}</{tag}>" for _ in range(3))
 
-        match self._draw.randrange(16):
+        match self._draw.randrange(18):
             case 0:
                 return self._element(["ul", "ol"], each("li", 15))
             case 1:
-                return f"<table><tr>{each('th', 2)}</tr><tr>{each('td', 4)}</tr></table>"
+                head, body = f"<tr>{each('th', 2)}</tr>", f"<tr>{each('td', 4)}</tr>"
+                shell = self._draw.choice(["{}{}", "<thead>{}</thead><tbody>{}</tbody>"])
+                return f"<table>{shell.format(head, body)}</table>"
             case 2:
                 return self._element(["blockquote", "pre", "div"], self._content(longest))
             case 3:
@@ -110,10 +147,12 @@ class _PageWriter:
                 text, link = self._words(longest + 10), self._words(3)
                 self._main_blocks.append(f"{text} {link}")
                 return f'<p>{text} <a href="/">{link}</a></p>'
+            case 7:
+                return f"<dl><dt>{self._content(3)}</dt>{each('dd', 15)}</dl>"
         return f"<p>{self._content(longest)}</p>"
 
     def _menu(self) -> str:
-        return self._element(MENUS, self._links())
+        return self._element(self._often_unnamed(MENUS), self._links())
 
     def _header(self) -> str:
         title = self._element(["div.logo", "h1", "p"], self._words(6))
@@ -164,7 +203,13 @@ class _PageWriter:
 
     def _element(self, openings: list[str], inner: str) -> str:
         tag, _, name = self._draw.choice(openings).partition(".")
+        # A paragraph cannot hold other blocks.
+        tag = "div" if tag == "p" and "<" in inner else tag
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _often_unnamed(self, openings: list[str]) -> list[str]:
+        """Many sites generate their class names, so some parts must be told by structure alone."""
+        return openings if self._draw.random() < 0.75 else ["div"]
+
     def _some(self, chance: float, *writers) -> str:
         return "".join(write() for write in writers if self._draw.random() < chance)

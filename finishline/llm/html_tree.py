@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 # Elements that start a block of their own. Custom elements do too; all others run inline.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre search section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -32,6 +34,7 @@ ENDED_BY = {
 }
 LANDMARK_TAGS = frozenset({"article", "main", "h1"})
 
+_HEADING_TAGS = frozenset({"header", "h1", "h2", "h3"})
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -43,13 +46,17 @@ class Node:
 
     tag: str
     parent: int
-    depth: int
-    names: list[str] = field(default_factory=list)
+    depth: int = 0
+    names: set[str] = field(default_factory=set)
     text: str = ""
     size: int = 0
     linked_size: int = 0
     holds: set[str] = field(default_factory=set)
 
+    @property
+    def plain_size(self) -> int:
+        return self.size - self.linked_size
+
 
 def parse_page(html: str) -> list[Node]:
     """The nodes that hold text, in page order. Node 0 is the root, and parents come first."""
@@ -64,42 +71,88 @@ def parse_page(html: str) -> list[Node]:
         parent.holds |= node.holds
         if node.size and node.tag in LANDMARK_TAGS:
             parent.holds.add(node.tag)
+    return _simplified(nodes)
+
 
+def _simplified(nodes: list[Node]) -> list[Node]:
+    """Leave out elements without text, and merge a ``div`` around one element into that element.
+
+    Otherwise each wrapper would count the same evidence again, and nesting would decide a page.
+    """
+    children = Counter(node.parent for node in nodes if node.size)
+    wrappers = {
+        node.parent
+        for node in nodes[1:]
+        if node.size and not node.text
+        if children[node.parent] == 1 and nodes[node.parent].tag == "div"
+    }
     kept, new_place = [nodes[0]], {0: 0}
     for place, node in enumerate(nodes[1:], start=1):
-        if node.size:
+        if node.parent in wrappers:
+            node.names |= nodes[node.parent].names
+            node.holds |= nodes[node.parent].holds - {node.tag}
+        if place in wrappers:
+            new_place[place] = new_place[node.parent]
+        elif node.size:
             new_place[place], node.parent = len(kept), new_place[node.parent]
+            node.depth = kept[node.parent].depth + 1
             kept.append(node)
     return kept
 
 
 def node_features(nodes: list[Node]) -> list[list[str]]:
     """What the model knows about each node. It sees no words, so it suits any language."""
-    plain_sizes = [node.size - node.linked_size for node in nodes]
-    paragraphs, largest_child = [0] * len(nodes), [0] * len(nodes)
-    for node, plain_size in zip(nodes[1:], plain_sizes[1:]):
-        paragraphs[node.parent] += node.tag == "p" or bool(node.text)
-        largest_child[node.parent] = max(largest_child[node.parent], plain_size)
+    children: list[list[int]] = [[] for _ in nodes]
+    for place, node in enumerate(nodes[1:], start=1):
+        children[node.parent].append(place)
 
     described = []
-    for place, (node, plain_size) in enumerate(zip(nodes, plain_sizes)):
-        parent = nodes[max(node.parent, 0)]
-        features = ["node", f"tag={node.tag}", f"links={4 * node.linked_size // max(node.size, 1)}"]
-        features += [f"name={name}" for name in node.names]
-        features += [f"beside={tag}" for tag in parent.holds - node.holds - {node.tag, "control"}]
+    for node, own_children in zip(nodes, children):
+        parent, links = nodes[max(node.parent, 0)], 4 * node.linked_size // max(node.size, 1)
+        features = ["node", f"tag={node.tag}", *(f"name={name}" for name in node.names)]
+        features += _up_to("links", links)
+        features += _up_to("text" if node.text else "size", min(node.size.bit_length() // 2, 5))
+        beside = (parent.holds & LANDMARK_TAGS) - node.holds - {node.tag}
+        features += [f"beside={tag}" for tag in beside]
         if node.text:
-            features += [f"in={parent.tag}", f"length={min(node.size.bit_length() // 2, 5)}"]
+            features.append(f"in={parent.tag}")
         else:
+            paragraphs = sum(nodes[child].tag in ("p", "#text") for child in own_children)
             features += [f"holds={tag}" for tag in node.holds]
-            features += [
-                f"share={5 * plain_size // (plain_sizes[0] + 1)}",
-                f"paragraphs={min(paragraphs[place], 4)}",
-                f"largest={plain_size >= largest_child[max(node.parent, 0)]}",
-            ]
+            features += [f"linking={node.tag}"] * (node.linked_size > 0)
+            features += _up_to("share", 5 * node.plain_size // (nodes[0].plain_size + 1))
+            features += _up_to("paragraphs", min(paragraphs, 4))
         described.append(features)
+    for places in children:
+        if len(places) > 1:
+            for place, more in zip(places, _among_siblings([nodes[place] for place in places])):
+                described[place] += more
     return described
 
 
+def _up_to(name: str, level: int) -> list[str]:
+    """One feature per level reached, so that neighbouring levels share what is learned."""
+    return [f"{name}>{lower}" for lower in range(level)]
+
+
+def _among_siblings(siblings: list[Node]) -> Iterator[list[str]]:
+    """How each node stands to the one with the most text, and what follows a heading."""
+    most = max(range(len(siblings)), key=lambda place: siblings[place].plain_size)
+    largest = siblings[most]
+    titled = [place for place, node in enumerate(siblings) if "h1" in (node.tag, *node.holds)]
+    before_another_title = set(titled[:-1])
+    for place, (node, following) in enumerate(zip_longest(siblings, siblings[1:])):
+        side = "largest" if place == most else "before" if place < most else "after"
+        features = [side, f"{side}={node.tag}"]
+        if place != most and (node.tag, node.names) == (largest.tag, largest.names):
+            features.append("named alike" if node.names else "alike")
+        if following and node.tag in _HEADING_TAGS:
+            features.append(f"heads={following.tag}")
+        if place in before_another_title:
+            features.append("before another title")
+        yield features
+
+
 @dataclass(frozen=True)
 class _Open:
     """An open element, with the block that its text belongs to and what it inherits."""
@@ -139,9 +192,7 @@ class _TreeBuilder(HTMLParser):
         if is_block:
             self._end_block()
             named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            node = self._add(
-                tag, names=sorted({part.lower() for part in _NAME_PART.findall(named)})
-            )
+            node = self._add(tag, names={part.lower() for part in _NAME_PART.findall(named)})
         is_unread = outer.is_unread or is_hidden or tag in UNREAD_TAGS
         self._stack.append(_Open(tag, node, is_unread, outer.is_linked or "href" in values))
         self._open_tags[tag] += 1
@@ -189,6 +240,5 @@ class _TreeBuilder(HTMLParser):
         self._runs, self._linked_size = [], 0
 
     def _add(self, tag: str, **values) -> int:
-        parent = self._stack[-1].node
-        self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, **values))
+        self.nodes.append(Node(tag, self._stack[-1].node, **values))
         return len(self.nodes) - 1

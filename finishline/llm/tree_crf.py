@@ -56,24 +56,29 @@ def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 def fit_weights(
     forest: Forest,
     labels: np.ndarray,
-    start: np.ndarray,
-    is_learned: np.ndarray,
+    fixed: np.ndarray,
+    patterns: np.ndarray,
     steps: int,
     penalty: float,
 ) -> np.ndarray:
     """Maximise the likelihood of the labelled states less an L2 ``penalty``.
 
-    Pairs of states that ``is_learned`` does not mark keep the weights of ``start``.
+    A feature's table is its ``fixed`` one plus a learned multiple of each of the ``patterns``.
+    Pairs of states that lie in one pattern thus share what is learned about them.
     """
-    observed = np.zeros((len(labels), *is_learned.shape))
+    observed = np.zeros((len(labels), *fixed.shape[1:]))
     observed[np.arange(len(labels)), np.append(labels, 0)[forest.parents], labels] = 1
 
-    def gradient_at(weights: np.ndarray) -> np.ndarray:
-        errors = observed - edge_marginals(forest, weights)
-        gradient = _sum_tables(errors, forest.owners, forest.features, len(weights))
-        return is_learned * (gradient - penalty * weights)
+    def tables(multiples: np.ndarray) -> np.ndarray:
+        return fixed + np.einsum("fp,pij->fij", multiples, patterns)
 
-    return maximise(gradient_at, start, steps, first_rate=0.3)
+    def gradient_at(multiples: np.ndarray) -> np.ndarray:
+        errors = observed - edge_marginals(forest, tables(multiples))
+        gradient = _sum_tables(errors, forest.owners, forest.features, len(fixed))
+        return np.einsum("fij,pij->fp", gradient, patterns) - penalty * multiples
+
+    start = np.zeros((len(fixed), len(patterns)))
+    return tables(maximise(gradient_at, start, steps, first_rate=0.2))
 
 
 def _sum_tables(tables: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int):

@@ -32,6 +32,23 @@ Next line.
 Salt
 Vinegar
 The end <3"""
+# Each layout shows a title and two paragraphs. Whatever else it shows is boilerplate.
+LAYOUTS = {
+    "deep wrappers": "{menu}" + "<div>" * 8 + "<h1>{title}</h1><div><div><p>{one}<p>{two}",
+    "blog": """<div class="site"><header class="site-header"><p>My blog</p>{menu}</header>
+        <div class="site-content"><div id="primary"><main class="site-main">
+        <article class="post hentry"><header class="entry-header"><h1>{title}</h1></header>
+        <div class="entry-content"><p>{one}<p>{two}</div></article>
+        <div class="comments-area"><ol><li class="comment"><p>{other}</ol></div></main>""",
+    "sections": """{menu}<main><h1>{title}</h1><section><p>{one}</section>
+        <section><p>{two}</section></main><footer>{other}</footer>""",
+    "advert as a paragraph": """{menu}<article><h1>{title}</h1><p>{one}
+        <p class="ad">Buy the best frying pans today.<p>{two}</article>""",
+    "layout table": """<table><tr><td>{links}<tr><td>{links}<td><h1>{title}</h1><p>{one}<p>{two}
+        <tr><td>All rights reserved.</table>""",
+    "roles": """<div role="navigation">{links}</div><div role="main"><h1>{title}</h1><p>{one}
+        <p>{two}</div><div role="complementary"><p>{other}</div>""",
+}
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +83,21 @@ def test_a_page_without_landmarks_or_known_names(model):
     assert extract(model, html) == "\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_common_ways_to_nest_an_article(model, layout):
+    wanted = {"title": prose(1, 5), "one": prose(2, 60), "two": prose(3, 25)}
+    links = "".join(f'<a href="/{n}">Link {n}</a> ' for n in range(6))
+    others = {"links": links, "menu": f"<nav>{links}</nav>", "other": prose(4, 70)}
+    assert extract(model, LAYOUTS[layout].format(**wanted, **others)) == "\n".join(wanted.values())
+
+
+def test_wrappers_do_not_change_any_chance(model):
+    article = f"<article><h1>Title</h1><p>{prose(1, 30)}</p></article>"
+    pages = [f"{'<div>' * n}{article}{'</div>' * n}<footer>Imprint</footer>" for n in (0, 1, 20)]
+    plain, *wrapped = model.blocks(pages)
+    assert wrapped == [plain, plain]
+
+
 def test_unseen_layouts_are_extracted_exactly(model):
     right = [extract(model, html) == text for html, text in starter_pages(300, seed=1)]
     assert np.mean(right) >= 0.97
