@@ -9,11 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from finishline.runtime import cached, evaluate_now
 from finishline.sources.tables import write_table
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+# What a row costs in a broadcast hash table, beside its values.
+_ROW_OVERHEAD_BYTES = 48
 
 
 def salt(spark: SparkSession, spread_by: str) -> Column:
@@ -53,6 +57,33 @@ def with_group_values(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they would take in a broadcast."""
+    width = _bytes_of(F.struct("*"), table.schema) + _ROW_OVERHEAD_BYTES
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(width)).first()
+    return n_rows, n_bytes or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StructType():
+            inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            inner = F.aggregate(
+                value,
+                F.lit(0).cast("long"),
+                lambda total, item: total + _bytes_of(item, kind.elementType),
+            )
+        case MapType():
+            keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            inner = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+        case StringType() | BinaryType():
+            inner = F.octet_length(value)
+        case _:
+            inner = F.lit(0)
+    return F.coalesce(inner, F.lit(0)).cast("long") + 8
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table of per-group values whose size has been measured."""
@@ -64,12 +95,14 @@ class Lookup:
     def of(cls, table: DataFrame) -> "Lookup":
         """Evaluate ``table`` up to the broadcast limits. If it fits, it is not evaluated again.
 
-        A larger table is stored in the shared folder instead, to the same end.
+        A larger table is stored in the shared folder instead, to the same end. Its rows are
+        measured where they lie, so none of them is ever collected.
         """
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-            return cls(write_table(table, None, "lookup"), is_small=False)
-        return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
+        with cached(table.limit(BROADCAST_ROWS + 1)) as head:
+            n_rows, n_bytes = measure(head)
+            if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES:
+                return cls(evaluate_now(head), is_small=True)
+        return cls(write_table(table, None, "lookup"), is_small=False)
 
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"

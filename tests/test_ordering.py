@@ -93,3 +93,13 @@ def test_correlations_keep_their_precision_far_from_zero(spark):
     found = {(row.column_a, row.column_b): row.correlation for row in matrix}
     assert found["a", "b"] == pytest.approx(near.a.corr(near.b), abs=1e-8)
     assert found["a", "constant"] is None and found["constant", "constant"] is None
+
+
+@pytest.mark.parametrize("wide", ["text", "array(text)", "map(1, text)", "struct(text)"])
+def test_a_lookup_of_few_wide_rows_is_never_collected(spark, monkeypatch, wide):
+    rows = spark.range(10).withColumn("text", F.lit("x" * 1000)).selectExpr("id", f"{wide} AS wide")
+    assert joins.Lookup.of(rows).is_small
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5000)
+    monkeypatch.setattr(type(rows), "toArrow", lambda _: pytest.fail("rows were collected"))
+    lookup = joins.Lookup.of(rows)
+    assert not lookup.is_small and lookup.table.count() == 10
