@@ -4,15 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from finishline.operators.joins import join_null_safe, with_group_values
+from finishline.operators.joins import join_null_safe, measure, with_group_values
 from finishline.operators.ordering import so_far
 from finishline.sources.tables import write_table
 
 BROADCAST_BYTES = 16 * 2**20
-# What a row costs in a broadcast hash table, beside its values.
-_ROW_OVERHEAD_BYTES = 48
 
 # Ids may be null or repeat, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
@@ -54,8 +51,8 @@ def attach(
     is joined by a shuffle. Where one key may hold many of the rows, ``spread_by`` names a
     column that varies among them, and that shuffle is salted.
     """
-    width = _bytes_of(F.struct("*"), table.schema) + _ROW_OVERHEAD_BYTES
-    if (table.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES:
+    _, n_bytes = measure(table)
+    if n_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     if spread_by is None:
         return join_null_safe(rows, table, keys, how)
@@ -100,20 +97,3 @@ def numbered(rows: DataFrame, order: Column, name: str) -> DataFrame:
     ranges = F.broadcast(ranged.groupBy("_range").count().select("_range", earlier))
     number = F.col("_earlier") + total_before(F.lit(1), order, within=["_range"])
     return ranged.join(ranges, "_range").select(*rows.columns, number.alias(name))
-
-
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    match kind:
-        case StructType():
-            inner = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-        case ArrayType():
-            inner = F.aggregate(
-                value,
-                F.lit(0).cast("long"),
-                lambda total, item: total + _bytes_of(item, kind.elementType),
-            )
-        case StringType() | BinaryType():
-            inner = F.octet_length(value)
-        case _:
-            inner = F.lit(0)
-    return F.coalesce(inner, F.lit(0)).cast("long") + 8
