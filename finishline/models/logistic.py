@@ -141,10 +141,13 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimise the weighted mean log loss of the train rows plus the penalty.
 
-    MLlib centres and scales its input itself. It is given the features as they are, and its
-    answer is restated for the training set's scaling.
+    MLlib centres and scales its input itself. It is given the features as they are, or huge ones
+    in a larger unit, and its answer is restated for the training set's scaling.
     """
-    varying = [name if scale.std else F.lit(0.0) for name, scale in data.scaling.items()]
+    varying = [
+        F.col(name) * scale.unit if scale.std else F.lit(0.0)
+        for name, scale in data.scaling.items()
+    ]
     tasks = 1 + data.train_counts.total // _MIN_ROWS_PER_TASK
     examples = data.mllib_examples(varying).coalesce(tasks)
     fitted = mllib_estimator(penalty).setMaxIter(max_iterations).fit(examples)
@@ -152,7 +155,8 @@ def fit_logistic(
         message = f"the fit did not converge in {max_iterations} iterations"
         warnings.warn(message, ConvergenceWarning, stacklevel=2)
 
-    slopes = list(zip(fitted.coefficients.toArray().tolist(), data.scaling.values()))
+    found = zip(fitted.coefficients.toArray().tolist(), data.scaling.values())
+    slopes = [(slope * scale.unit, scale) for slope, scale in found]
     intercept = fitted.intercept + sum(slope * scale.mean for slope, scale in slopes)
     return LogisticModel.at([intercept, *(slope * scale.std for slope, scale in slopes)], data)
 

@@ -1,5 +1,6 @@
 """Model-ready rows: complete, weighted, split, and with a scaling taken from the train side."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finishline.errors import LeakageError, MissingClassError
+from finishline.functions.numbers import HUGE, SHRINK
 from finishline.functions.scores import is_binary
 from finishline.functions.sql_text import double_literal, quoted
 from finishline.operators.balancing import ClassCounts
@@ -28,6 +30,11 @@ class Scale(NamedTuple):
     mean: float | None
     std: float | None
 
+    @property
+    def unit(self) -> float:
+        """What to multiply the feature by, so that sums of its squares stay finite."""
+        return SHRINK if self.std and self.std >= HUGE else 1.0
+
     def standardise(self, name: str) -> Column:
         """The z-score of the named column, or 0 for a feature that does not vary."""
         if not self.std:
@@ -108,10 +115,7 @@ def prepare(
     require_columns(rows, ["side", label, *features], "training")
 
     usable = is_binary(label) & all_finite(features)
-    scales = ", ".join(
-        f"struct(avg({x}), if(min({x}) < max({x}), stddev_samp({x}), if(count(*) > 1, 0D, NULL)))"
-        for x in map(quoted, features)
-    )
+    scales = ", ".join(_scale_of(quoted(name)) for name in features)
     summary = rows.groupBy(F.when(usable, F.col("side")).alias("side")).agg(
         F.count("*").alias("n_rows"), *class_counts(label), F.expr(f"array({scales}) AS scales")
     )
@@ -127,10 +131,11 @@ def prepare(
 
     weighed = count(*sides) if weights_from == "all" else count(TRAIN)
     measured = sides[TRAIN]["scales"] if TRAIN in sides else [(None, None)] * len(features)
+    train = rows.where(usable & (F.col("side") == TRAIN))
     return TrainingSet(
         rows=rows.where(usable).withColumn("class_weight", weighed.weight(label)),
         label=label,
-        scaling={name: Scale(*scale) for name, scale in zip(features, measured)},
+        scaling={name: _finite(scale, train, name) for name, scale in zip(features, measured)},
         weighed_counts=weighed,
         train_counts=count(TRAIN),
         test_counts=count(TEST),
@@ -149,3 +154,17 @@ def prepared(
     require_columns(rows, ["side", label, *features, *keep], "training")
     with cached(rows.select(*keep, "side", label, *features)) as narrow:
         yield prepare(narrow, label, features, barred)
+
+
+def _scale_of(x: str) -> str:
+    """SQL for the mean and deviation of the expression ``x``. A constant deviates by exactly 0."""
+    spread = f"if(min({x}) < max({x}), stddev_samp({x}), if(count(*) > 1, 0D, NULL))"
+    return f"struct(avg({x}), {spread})"
+
+
+def _finite(measured: Sequence[float | None], train: DataFrame, name: str) -> Scale:
+    """The scale as measured or, if a huge value overflowed it, measured again in a larger unit."""
+    if all(value is None or math.isfinite(value) for value in measured):
+        return Scale(*measured)
+    (shrunk,) = train.selectExpr(_scale_of(f"{quoted(name)} * {double_literal(SHRINK)}")).first()
+    return Scale(*(value / SHRINK for value in shrunk))

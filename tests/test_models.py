@@ -251,3 +251,18 @@ def test_the_forecast_adds_up_unweighted_chances(spark, filled_dir):
     assert (totals.n_open, totals.n_test) == (len(undecided), len(test))
     assert totals.test_completed == test[LABEL].sum()
     assert abs(totals.test_expected - totals.test_completed) < 3 * totals.test_completed**0.5
+
+
+@pytest.mark.parametrize("factor", [1e130, 1e200, 1e307])
+def test_a_model_does_not_depend_on_the_unit_of_a_feature(spark, factor):
+    def fitted(unit: float) -> tuple[LogisticModel, list[float]]:
+        label = (F.col("id") % 4 == 0).cast("int")
+        value = (F.col("id") % 7 + 3 * label) * unit
+        rows = spark.range(200).withColumns({"side": F.lit("train"), LABEL: label, "x": value})
+        model = fit_logistic(prepare(rows, LABEL, ["x"], []))
+        return model, [row.probability for row in model.predict(rows).collect()]
+
+    (plain, expected), (huge, found) = fitted(1.0), fitted(factor)
+    assert huge.scaling["x"] == pytest.approx([factor * value for value in plain.scaling["x"]])
+    assert huge.point(["x"]) == pytest.approx(plain.point(["x"]), abs=1e-5)
+    assert found == pytest.approx(expected, abs=1e-5)
