@@ -51,7 +51,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of 3 lines or 50 words that occur earlier."""
+    """Each document's text without later copies of shared lines and of runs of lines."""
     return deduplicate_lines(_documents(spark, data_dir))
 
 

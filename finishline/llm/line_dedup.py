@@ -3,7 +3,8 @@
 A *window* is the shortest run from a line onwards, or up to a line, that is long enough to be
 deleted. The line with the smallest hash in a window is its fingerprint (Schleimer, Wilkerson and
 Aiken, 2003). Equal runs have equal windows and so share a fingerprint, which guarantees that
-every repeated run is found. Only fingerprints and their neighbours' hashes are shuffled.
+every repeated run is found. A short line that stands alone fills no window, so the documents that
+share each line are counted as well. Only hashes and places are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,10 +30,14 @@ _FINGERPRINTS = (
 
 @dataclass(frozen=True)
 class RunRule:
-    """A run is long enough to delete with ``min_lines`` lines or with ``min_words`` words."""
+    """A run is long enough to delete with ``min_lines`` lines or with ``min_words`` words.
 
-    min_lines: int = 3
+    With ``min_documents``, so is a single line of any length that so many documents hold.
+    """
+
+    min_lines: int = 2
     min_words: int = 50
+    min_documents: int | None = None
 
     def windows(self, words: Sequence[int]) -> set[tuple[int, int]]:
         """The first and last line of every window, given the number of words in each line."""
@@ -53,11 +58,15 @@ class RunRule:
         return lines >= self.min_lines or words >= self.min_words
 
 
-def deduplicate_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+STANDARD_RULE = RunRule(min_documents=2)
+
+
+def deduplicate_lines(docs: DataFrame, rule: RunRule = STANDARD_RULE) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated runs, and ``lines_removed``.
 
     A line goes exactly if it lies in a long enough run that also starts at an earlier place, in
     the same document or in one with a smaller id. So the first occurrence of every line stays.
+    By default, no other copy stays of a line that documents share, however short it is.
     Lines end at line feeds and are compared without their outer white space. Blank lines do not
     count or interrupt a run; they go with the line before them.
 
@@ -70,14 +79,14 @@ def deduplicate_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return _edited(docs, rule).select("row.doc_id", "text", lines_removed.alias("lines_removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, rule: RunRule = STANDARD_RULE) -> DataFrame:
     """``docs`` with all its columns and the new texts. Documents that lose every line go."""
     is_used_up = F.col("positions").isNotNull() & (F.col("text") == "")
     kept = _edited(docs, rule).where(~is_used_up)
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def repeated_lines(docs: DataFrame, rule: RunRule = STANDARD_RULE) -> DataFrame:
     """For each document that has any, the ``positions`` among its non-blank lines that go.
 
     Every occurrence of a fingerprint is joined to the first one, never to all the others, and the
@@ -87,6 +96,8 @@ def repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "Line deduplication")
     if min(rule.min_lines, rule.min_words) < 1:
         raise FinishlineError("a run needs at least one line and one word")
+    if rule.min_documents is not None and rule.min_documents < 1:
+        raise FinishlineError("a shared line needs at least one document")
     fingerprints = docs.select(*document_key(), text_of()).mapInArrow(
         lambda batches: _winnow_batches(batches, rule), _FINGERPRINTS
     )
@@ -94,7 +105,8 @@ def repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     fingerprints = stored(fingerprints, "fingerprints").select(
         place, "fingerprint", "before", "after", "windows"
     )
-    matches = _after_the_first(fingerprints, ["fingerprint"], "before", "after").select(
+    selected = fingerprints.where(F.array_size("windows") > 0)
+    matches = _after_the_first(selected, ["fingerprint"], "before", "after").select(
         "place",
         "fingerprint",
         "before",
@@ -118,13 +130,18 @@ def repeated_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     others = _after_the_first(windows.where(~F.col("is_covered")), ["fingerprint", "context"])
     repeated = windows.where("is_covered").unionByName(others.select(*windows.columns))
     positions = repeated.select("place.doc_id", "place.text_hash", F.explode("lines").alias("line"))
+    if rule.min_documents is not None:
+        positions = positions.unionByName(_shared_lines(fingerprints, rule.min_documents))
     return positions.groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_set("line")).alias("positions")
     )
 
 
 def winnow(lines: Sequence[str], rule: RunRule) -> Iterator[tuple]:
-    """Each selected line's position, hash, neighbours' hashes from it outwards, and windows."""
+    """Each selected line's position, hash, neighbours' hashes from it outwards, and windows.
+
+    If the rule counts documents, the other lines follow, without neighbours and windows.
+    """
     digests = [xxhash.xxh3_128_digest(line.encode()) for line in lines]
     hashes = [int.from_bytes(digest[:8], signed=True) for digest in digests]
     selected: dict[int, list[tuple[int, int]]] = {}
@@ -136,6 +153,10 @@ def winnow(lines: Sequence[str], rule: RunRule) -> Iterator[tuple]:
         before = hashes[position - back : position][::-1]
         after = hashes[position + 1 : position + 1 + forth]
         yield position, digests[position], before, after, windows
+    if rule.min_documents is not None:
+        for position, digest in enumerate(digests):
+            if position not in selected:
+                yield position, digest, [], [], []
 
 
 def _winnow_batches(batches: Iterator[pa.RecordBatch], rule: RunRule) -> Iterator[pa.RecordBatch]:
@@ -166,6 +187,20 @@ def _after_the_first(rows: DataFrame, keys: Sequence[str], *carried: str) -> Dat
     return joined.where(F.col("place") > F.col("first.place"))
 
 
+def _shared_lines(fingerprints: DataFrame, min_documents: int) -> DataFrame:
+    """Every occurrence but the first of the lines that at least ``min_documents`` hold."""
+    documents = F.count_distinct(F.struct("place.doc_id", "place.text_hash"))
+    joined = with_group_values(
+        fingerprints.select("place", "fingerprint"),
+        ["fingerprint"],
+        "place",
+        [F.min("place").alias("first"), documents.alias("documents")],
+        refine=lambda groups: groups.where(F.col("documents") >= min_documents),
+    )
+    later = joined.where(F.col("place") > F.col("first"))
+    return later.select("place.doc_id", "place.text_hash", F.col("place.position").alias("line"))
+
+
 def _common_prefix(ours: str, theirs: str) -> Column:
     agree = F.zip_with(ours, theirs, lambda left, right: left.eqNullSafe(right))
     return F.array_position(F.array_append(agree, False), False) - 1

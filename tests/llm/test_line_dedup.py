@@ -38,12 +38,28 @@ def test_blank_lines_and_padding_do_not_hide_a_run(spark):
         (3, "a\nb\nelse\nd"),
         (4, "again\n" * 50),
     ]
-    assert ordered(deduplicate_lines(frame(spark, rows))) == [
+    assert ordered(deduplicate_lines(frame(spark, rows), RunRule(3, 50))) == [
         (1, "a\nb\nc\nd", 0),
         (2, "new\n\nend\n", 3),
         (3, "a\nb\nelse\nd", 0),
         (4, "again", 49),
     ]
+    assert ordered(deduplicate_lines(frame(spark, rows))) == [
+        (1, "a\nb\nc\nd", 0),
+        (2, "new\n\nend\n", 3),
+        (3, "else", 3),
+        (4, "again", 49),
+    ]
+
+
+def test_two_line_runs_and_short_shared_lines_go(spark, no_broadcasts):
+    rows = [(None, "menu\nx"), (1, "y\nmenu"), (2, "a\nb\nz\na\nb"), *[(3, "la\nli\nla")] * 2]
+    assert ordered(deduplicate_lines(frame(spark, rows))) == [
+        (None, "menu\nx", 0),
+        (1, "y", 1),
+        (2, "a\nb\nz", 2),
+        *[(3, "la\nli\nla", 0)] * 2,
+    ]
 
 
 def test_winnowing_selects_few_lines_but_one_in_every_window():
