@@ -3,7 +3,7 @@
 A model sees lower-case letters and combining marks; every run of anything else is one space.
 Each such character is a 12-bit *symbol*, and an n-gram is its symbols in one integer with the
 newest in the highest bits. Spark takes counts, context totals and discounts from the n-grams of
-all texts. Only a bounded number of the most frequent ones leave the cluster to become the model.
+all texts. Every distinct one becomes part of the model, unless the caller sets a bound.
 """
 
 import unicodedata
@@ -136,9 +136,10 @@ class CharModel:
         return total
 
 
-def train_char_models(texts: DataFrame, max_ngrams: int = 1_000_000) -> dict[str, CharModel]:
+def train_char_models(texts: DataFrame, max_ngrams: int | None = None) -> dict[str, CharModel]:
     """One model per non-null ``label``, from the n-gram counts of every ``text``.
 
+    The models are whole by default, so they grow with the corpus and must fit in memory.
     ``max_ngrams`` bounds all models and orders together. A label that has more n-grams than its
     equal share loses its rarest ones. Lower orders score those, and they still count in every
     statistic of the ones that stay. A label without letters gets no model.
@@ -147,7 +148,9 @@ def train_char_models(texts: DataFrame, max_ngrams: int = 1_000_000) -> dict[str
     counts = labelled.mapInArrow(_count_ngrams, "label string, gram long, n long")
     counts = stored(counts.groupBy("label", "gram").agg(F.sum("n").alias("n")), "counts")
     ngrams = stored(_all_orders(counts), "ngrams")
-    quota = max_ngrams // max(counts.select("label").distinct().count(), 1)
+    quota = None
+    if max_ngrams is not None:
+        quota = max_ngrams // max(counts.select("label").distinct().count(), 1)
     limits = stored(_cutoffs_and_discounts(ngrams, quota), "limits")
 
     # A context has at most one n-gram per symbol.
@@ -184,7 +187,7 @@ def _priority(length: int) -> Column:
     return (tier * ORDER - length) * _LOTS + F.pmod(F.xxhash64("gram"), F.lit(_LOTS))
 
 
-def _cutoffs_and_discounts(ngrams: DataFrame, quota: int) -> DataFrame:
+def _cutoffs_and_discounts(ngrams: DataFrame, quota: int | None) -> DataFrame:
     """Per label and order, the lowest priority that fits the label's quota, and the discount.
 
     That comes from the numbers of n-grams seen once and twice (Ney, Essen and Kneser, 1994).
@@ -195,7 +198,8 @@ def _cutoffs_and_discounts(ngrams: DataFrame, quota: int) -> DataFrame:
         F.count_if(F.col("n") == 2).alias("twice"),
     )
     size, once, twice = F.col("size"), F.sum("once"), F.sum("twice")
-    fits = total_before(size, F.desc("priority"), within=["label"]) + size <= quota
+    rank = total_before(size, F.desc("priority"), within=["label"]) + size
+    fits = F.lit(True) if quota is None else rank <= quota
     discount = F.least(F.greatest(F.try_divide(once, once + 2 * twice), F.lit(0.1)), F.lit(0.95))
     return (
         tiers.withColumn("fitting", F.when(fits, F.col("priority")))

@@ -61,7 +61,7 @@ class LanguageIdentifier:
 def train_language_identifier(
     docs: DataFrame,
     false_rejections: float = 0.005,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int | None = None,
     max_calibration_texts: int = 20_000,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, leaving out rows whose ``lang`` is null.

@@ -84,6 +84,14 @@ def test_the_size_bound_keeps_the_most_frequent_ngrams(spark):
     assert model.costs(Alphabet().ngrams(pa.array(["often " * 50]))[0]).mean() < 0.2
 
 
+def test_a_large_language_stays_whole_beside_many_small_ones(spark):
+    text = prose(1, 3000)
+    rows = [(text, "aa"), *(("da", f"small{n}") for n in range(400))]
+    identifier = train_language_identifier(frame(spark, rows, "text string, lang string"))
+    found, _ = identifier.models["aa"].ngram_costs.find(Alphabet().ngrams(pa.array([text]))[0])
+    assert found.all()
+
+
 def test_unseen_texts_get_their_language(spark, identifier):
     langs = list(LANGUAGES) * 100
     rows = [(n, prose(f"new{n}", 8 + n % 30, LANGUAGES[lang])) for n, lang in enumerate(langs)]
