@@ -2,8 +2,9 @@
 
 Each written character has a few possible readings: itself, a letter that it imitates, or nothing
 if it only separates or repeats. That makes a lattice, and Viterbi's algorithm finds the path
-with the lowest sum of channel costs and costs under a character language model. Where a text
-shows no sign of disguise, the lattice is the text itself, and it is copied.
+with the lowest sum of channel costs and costs under a character language model. It is run on
+every word with a sign or a doubled letter, and across every *gap*, or run of separators, that has
+no space, lies in a chain of single letters or reads far better closed. Other text is copied.
 """
 
 from collections.abc import Sequence
@@ -45,6 +46,8 @@ SUBSTITUTION_COST = 2.0
 KEPT_SIGN_COST = 4.0
 SEPARATOR_COST = 1.0
 REPETITION_COST = 2.0
+# The log odds against a space lying inside a word. Without them, plain words are glued together.
+WORD_BREAK_ODDS = 5.0
 
 # Limits on one lattice and on the lattices decoded together. A longer stretch is cut into several.
 _SPAN_CHARACTERS = 96
@@ -78,6 +81,9 @@ class Restorer:
         self._kinds = self.alphabet.is_letter.astype(np.uint8) * _LETTER
         self._kinds[code_points("".join(LEETSPEAK))] |= _SIGN
         self._kinds[code_points(SEPARATORS)] |= _SEPARATOR
+        self._plain_symbols = self.alphabet.symbols.copy()
+        for sign, letters in LEETSPEAK.items():
+            self._plain_symbols[ord(sign)] = ord(letters[0])
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspicious span replaced by its best reading."""
@@ -102,7 +108,10 @@ class Restorer:
     def decode(self, spans: Sequence[str]) -> list[str]:
         """The best reading of each span. All lattices advance together, a character at a time."""
         # A line feed closes each span, so that the model also scores the end of its last word.
-        columns = [readings(*pair) for span in spans for pair in zip(" " + span, span + "\n")]
+        written = code_points("".join(span + "\n" for span in spans))
+        previous = code_points("".join(" " + span for span in spans)).astype(np.int64)
+        pairs, pair_of = np.unique(previous << 32 | written, return_inverse=True)
+        columns = [readings(*map(chr, divmod(pair, 2**32))) for pair in pairs.tolist()]
         arcs = [arc for column in columns for arc in column]
         emitted = np.array([ord(text) if text else -1 for text, _ in arcs])
         channel_costs = np.array([cost for _, cost in arcs])
@@ -114,9 +123,10 @@ class Restorer:
         survivors, trail = np.arange(len(spans)), []
         while len(owners):
             column = first_columns[owners] + len(trail)
-            widths = first_arcs[column + 1] - first_arcs[column]
+            pair = pair_of[column]
+            widths = first_arcs[pair + 1] - first_arcs[pair]
             paths = np.repeat(np.arange(len(owners)), widths)
-            taken = ranges(first_arcs[column], widths)
+            taken = ranges(first_arcs[pair], widths)
             states, model_costs = self._advance(states[paths], emitted[taken])
             owners, costs = owners[paths], costs[paths] + channel_costs[taken] + model_costs
 
@@ -134,10 +144,13 @@ class Restorer:
         after_space = states >> (_NEWEST - SYMBOL_BITS) == SPACE
         is_silent = (emitted < 0) | ((symbols == SPACE) & after_space)
         grams = states | (symbols << _NEWEST)
-        distinct, codes = np.unique(grams, return_inverse=True)
-        costs = np.where(is_silent, 0.0, self._model.costs(distinct)[codes])
+        costs = np.where(is_silent, 0.0, self._costs(grams))
         return np.where(is_silent, states, grams >> SYMBOL_BITS), costs
 
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        coded = pa.array(grams).dictionary_encode()
+        return self._model.costs(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+
     def _survivors(self, owners: np.ndarray, states: np.ndarray, costs: np.ndarray):
         """The cheapest path into each state of each lattice, and which is its lattice's best."""
         order = np.lexsort((costs, states, owners))
@@ -165,18 +178,28 @@ class Restorer:
         in_word = letter | sign
         glyph = in_word & ~separator
         alone = glyph & ~at(-1, glyph) & ~at(1, glyph)
-        between_singles = separator & at(-1, alone) & at(1, alone)
-        spaced_out = between_singles & (at(2, between_singles) | at(-2, between_singles))
+        imitates = (opens & at(1, letter)) | (closes & at(-1, letter))
+        starts, stops = _runs(in_word)
+        disguised = np.unique(np.searchsorted(stops, np.flatnonzero(imitates), side="right"))
+        readable = letter.copy()
+        readable[ranges(starts[disguised], (stops - starts)[disguised])] = True
+
+        starts, stops = _runs(separator)
+        readable &= ~separator
+        between_singles = alone[starts - 1] & alone[stops]
+        joins = glyph[starts - 1] & glyph[stops]
+        spaces = np.cumsum(points == SPACE, dtype=np.int32)
+        joins &= spaces[stops - 1] == spaces[starts - 1]
+        in_doubt = readable[starts - 1] & readable[stops] & ~between_singles & ~joins
+        symbols = np.where(readable, self._plain_symbols[points], SPACE)
+        joins[in_doubt] = self._read_better_closed(symbols, starts[in_doubt], stops[in_doubt])
+        links, touches_next = joins | between_singles, stops + 1 == at(1, starts)
+        joins |= between_singles & ((touches_next & at(1, links)) | at(-1, touches_next & links))
         split = separator & (points != SPACE) & at(-1, in_word) & at(1, in_word)
+        split[ranges(starts[joins], (stops - starts)[joins])] = True
 
-        beside_letter = at(-1, letter) | at(1, letter)
-        suspicious = (
-            (opens & at(1, letter))
-            | (closes & at(-1, letter))
-            | (letter & (tripled | (doubled & at(2, doubled) & at(4, doubled))))
-            | ((spaced_out | split) & beside_letter)
-        )
-        inside = in_word | spaced_out | split
+        suspicious = imitates | (letter & doubled) | (split & (at(-1, letter) | at(1, letter)))
+        inside = in_word | split
         edges = np.flatnonzero(inside != at(-1, inside))
         ends = np.unique(np.searchsorted(edges, np.flatnonzero(suspicious), side="right"))
         edges -= margin
@@ -186,6 +209,34 @@ class Restorer:
             for start in range(first, stop, _SPAN_CHARACTERS)
         ]
 
+    def _read_better_closed(
+        self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Whether dropping each gap saves enough in the n-grams across it to suspect a split."""
+        is_space = symbols == SPACE
+        is_seen = ~(is_space & np.roll(is_space, 1))
+        seen = np.pad(symbols[is_seen], ORDER, constant_values=SPACE).astype(np.uint64)
+        places = np.cumsum(is_seen, dtype=np.int32)[starts] + (ORDER - 1)
+        before = sum(seen[places - age] << (_NEWEST - SYMBOL_BITS * age) for age in range(1, ORDER))
+
+        saved, states = -WORD_BREAK_ODDS - SEPARATOR_COST * (stops - starts), before
+        for step in range(ORDER):
+            grams = states | (seen[places + step] << _NEWEST)
+            saved += self._costs(grams)
+            states = grams >> SYMBOL_BITS
+        gaps, states = np.arange(len(places)), before
+        for step in range(1, ORDER):
+            grams = states | (seen[places[gaps] + step] << _NEWEST)
+            saved[gaps] -= self._costs(grams)
+            may_pay = saved[gaps] > 0
+            gaps, states = gaps[may_pay], grams[may_pay] >> SYMBOL_BITS
+        return saved > 0
+
+
+def _runs(marks: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of marks. The last place must be unmarked."""
+    return np.flatnonzero(marks != np.roll(marks, 1)).reshape(-1, 2).T
+
 
 def _trace_back(trail: list[tuple], n_spans: int) -> list[str]:
     """Follow each lattice's best path from its last character to its first."""

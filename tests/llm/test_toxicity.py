@@ -26,6 +26,14 @@ DISGUISES = {
     "loooooserrr": "loser",
     "iiddiioott": "idiot",
     "5-t-u-p-1-d": "stupid",
+    "stuupid": "stupid",
+    "iidiot": "idiot",
+    "id iot": "idiot",
+    "1d 10t": "idiot",
+    "st up id": "stupid",
+    "worth less": "worthless",
+    "i. d. i. o. t": "idiot",
+    "i--d--i--o--t": "idiot",
     "wor\N{ZERO WIDTH SPACE}thlessssss": "worthless",
 }
 
