@@ -16,7 +16,6 @@ from finishline.functions.scores import is_binary
 from finishline.functions.sql_text import double_literal, quoted
 from finishline.operators.balancing import ClassCounts
 from finishline.operators.features import all_finite
-from finishline.operators.outcomes import class_counts
 from finishline.operators.splitting import TEST, TRAIN
 from finishline.runtime import cached, require_columns
 
@@ -115,30 +114,34 @@ def prepare(
     require_columns(rows, ["side", label, *features], "training")
 
     usable = is_binary(label) & all_finite(features)
+    marked = rows.withColumn("side", F.when(usable, F.col("side")))
+    is_train, is_test = F.col("side") == TRAIN, F.col("side") == TEST
+
+    def count(among: Column) -> Column:
+        classes = (F.count_if(among & (F.col(label) == outcome)) for outcome in (0, 1))
+        return F.array(F.count_if(among), *classes)
+
+    # Hiding the other rows' features, instead of grouping by side, halves the cost of a row.
+    train_only = {name: F.when(is_train, F.col(quoted(name))) for name in features}
     scales = ", ".join(_scale_of(quoted(name)) for name in features)
-    summary = rows.groupBy(F.when(usable, F.col("side")).alias("side")).agg(
-        F.count("*").alias("n_rows"), *class_counts(label), F.expr(f"array({scales}) AS scales")
+    summary = marked.withColumns(train_only).agg(
+        F.expr(f"array({scales}) AS scales"), *map(count, (F.lit(True), is_train, is_test))
     )
-    # At most three rows: train, test and unusable.
-    sides = {side["side"]: side for side in summary.collect()}
-
-    def count(*names: str | None) -> ClassCounts:
-        n_rows, dropout, completed = (
-            sum(sides[name][column] for name in names if name in sides)
-            for column in ("n_rows", "dropout", "completed")
-        )
-        return ClassCounts(dropout, completed, n_rows - dropout - completed)
-
-    weighed = count(*sides) if weights_from == "all" else count(TRAIN)
-    measured = sides[TRAIN]["scales"] if TRAIN in sides else [(None, None)] * len(features)
+    measured, *counts = summary.first()
+    all_counts, train_counts, test_counts = (
+        ClassCounts(dropout, completed, n_rows - dropout - completed)
+        for n_rows, dropout, completed in counts
+    )
+
+    weighed = all_counts if weights_from == "all" else train_counts
     train = rows.where(usable & (F.col("side") == TRAIN))
     return TrainingSet(
         rows=rows.where(usable).withColumn("class_weight", weighed.weight(label)),
         label=label,
         scaling={name: _finite(scale, train, name) for name, scale in zip(features, measured)},
         weighed_counts=weighed,
-        train_counts=count(TRAIN),
-        test_counts=count(TEST),
+        train_counts=train_counts,
+        test_counts=test_counts,
     )
 
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,9 +21,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int
 ) -> DataFrame:
-    """Each key's first ``limit`` rows in ascending ``order``, numbered from 1 by ``rank``.
+    """Each key's first ``limit`` rows in the given ``order``, numbered from 1 by ``rank``.
 
     Spark cuts keys down in each task for limits up to its ``windowGroupLimitThreshold`` (1,000).
     """

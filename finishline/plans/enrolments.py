@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from finishline import learners
-from finishline.operators.keyed import latest_per_key, with_values_in
+from finishline.operators.keyed import first_per_key, latest_per_key, with_values_in
 from finishline.sources.folders import child, output_folder
 from finishline.sources.schemas import ENROLMENT, LEARNER_UPDATES
 from finishline.sources.tables import read_table
@@ -49,7 +49,7 @@ def open_enrolments(records: DataFrame, folder: str, buckets: int = KEY_BUCKETS)
     path = child(folder, "enrolments")
     table = UpsertTable(records.sparkSession, path, _STORED, ENROLMENT, buckets)
     if table.latest_version() is None:
-        newest = latest_per_key(with_values_in(records, ENROLMENT), ENROLMENT, ["row_id"])
+        newest = first_per_key(with_values_in(records, ENROLMENT), ENROLMENT, [F.desc("row_id")], 1)
         never_updated = {name: F.lit(None).cast(_STORED[name].dataType) for name in UPDATE_ORDER}
         table.upsert(newest.withColumns({"merge_result": F.lit("unchanged"), **never_updated}), 0)
     return table

@@ -128,6 +128,12 @@ class UpsertTable:
         unchanged = loaded.join(changed, self.keys, "left_anti")
         return current.select(*columns).union(unchanged.select(*columns))
 
+    def read_changed(self, as_of: int) -> DataFrame:
+        """The rows of :meth:`read` that replace or add to those of the initial load."""
+        changed, n_writes = self._changed(0, as_of)
+        current = latest_per_key(changed, self.keys, [_VERSION]) if n_writes > 1 else changed
+        return current.select(*self.changes.schema.names)
+
     def _merges_after(self, version: int) -> int:
         """The last write that the merge made at ``version`` does not cover."""
         span = self.fan_in

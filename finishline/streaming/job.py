@@ -24,11 +24,16 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a way to ``read`` what it has stored so far."""
+    """A stream that is ready to start, and a way to ``read`` what it has stored so far.
+
+    ``release`` frees what the job caches between batches. Call it after stopping a stream that
+    was started by hand; the job can still be started again.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    release: Callable[[], None] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background, for example with ``processingTime="1 minute"``."""
@@ -43,6 +48,7 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+            self.release()
         return self.read()
 
 
@@ -62,6 +68,8 @@ def side_by_side(*jobs: StreamJob, **trigger) -> Iterator[Callable[[], None]]:
     finally:
         for query in running:
             query.stop()
+        for job in jobs:
+            job.release()
 
 
 def checkpointed(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:

@@ -21,15 +21,16 @@ from finishline.functions.scores import is_binary
 from finishline.learners import BARRED, FEATURES, LABEL
 from finishline.models.experiments import held_out_metrics
 from finishline.models.logistic import TERMS_SCHEMA, LogisticModel, fit_logistic
-from finishline.models.training_set import prepared
+from finishline.models.training_set import prepare
 from finishline.models.variants import refit
 from finishline.operators.joins import Lookup
 from finishline.operators.splitting import HashSplit
 from finishline.plans.enrolments import merge_updates, open_enrolments
-from finishline.runtime import cached
+from finishline.runtime import cached, machine_settings
 from finishline.sources.folders import child, output_folder
+from finishline.sources.schemas import ENROLMENT
 from finishline.sources.tables import stream_table
-from finishline.sources.versioned import KEY_BUCKETS, AppendTable
+from finishline.sources.versioned import KEY_BUCKETS, AppendTable, UpsertTable
 from finishline.streaming.job import StreamJob, checkpointed, side_by_side
 from finishline.streaming.redelivery import once_each
 from finishline.streaming.scoring import UPDATE_COLUMNS
@@ -53,6 +54,41 @@ class Published(NamedTuple):
     model: LogisticModel
 
 
+class Examples:
+    """The stored enrolments with their features and their side of the split.
+
+    The initial load never changes, so its features are derived once and stay cached, in the order
+    of a join on the enrolment. Later versions derive and shuffle only the rows that have changed.
+    """
+
+    def __init__(self, enrolments: UpsertTable):
+        self.enrolments = enrolments
+        self.loaded: DataFrame | None = None
+
+    @contextmanager
+    def as_of(self, version: int) -> Iterator[DataFrame]:
+        """The examples after that write, cheap to read many times while the block runs."""
+        if self.loaded is None:
+            self.loaded = _in_join_order(_examples(self.enrolments.read(as_of=0))).persist()
+            # Spark relies on the order of a cache only once it is filled.
+            self.loaded.count()
+        if not version:
+            yield self.loaded
+            return
+        with (
+            cached(_in_join_order(self.enrolments.read_changed(version))) as changed,
+            cached(_examples(changed)) as fresh,
+        ):
+            fresh.count()
+            # A change that cleaning drops still takes its enrolment's old example away.
+            yield self.loaded.join(changed, list(ENROLMENT), "left_anti").unionByName(fresh)
+
+    def release(self) -> None:
+        if self.loaded is not None:
+            self.loaded.unpersist()
+            self.loaded = None
+
+
 class ModelVersions:
     """Every published model: its terms, its test ROC area, and the last arrival it has seen."""
 
@@ -62,16 +98,15 @@ class ModelVersions:
 
     def train(
         self,
-        enrolments: DataFrame,
+        examples: DataFrame,
         version: int,
         trained_through: datetime | None = None,
         start: LogisticModel | None = None,
     ) -> None:
-        """Fit on the enrolments as they stand, measure the model and publish it."""
-        rows = _SPLIT(learners.engagement_features(enrolments))
-        with prepared(rows, LABEL, FEATURES, BARRED) as data:
-            model = refit(data, start) if start else fit_logistic(data)
-            test_auc = held_out_metrics(data, model).first()["roc_auc"]
+        """Fit on the :class:`Examples` as they stand, measure the model and publish it."""
+        data = prepare(examples, LABEL, FEATURES, BARRED)
+        model = refit(data, start) if start else fit_logistic(data)
+        test_auc = held_out_metrics(data, model).first()["roc_auc"]
         facts = {
             "model_version": F.lit(version).cast("bigint"),
             "trained_through": _wall_clock(trained_through),
@@ -96,14 +131,19 @@ def retraining_job(
 ) -> StreamJob:
     """Publish version 0 from ``records`` now, and another for every batch with new outcomes.
 
-    A fit reads all enrolments, so set the pace with the trigger. Reading the job lists all
-    versions.
+    A fit reads all enrolments, so set the pace with the trigger. Their features stay cached until
+    the job is released. Reading the job lists all versions.
     """
     spark = updates.sparkSession
     enrolments = open_enrolments(records, output_dir, buckets)
-    models = ModelVersions(spark, output_dir)
+    examples, models = Examples(enrolments), ModelVersions(spark, output_dir)
     if not models.table.versions():
-        models.train(enrolments.read(as_of=0), version=0)
+        try:
+            with examples.as_of(0) as rows:
+                models.train(rows, version=0)
+        except BaseException:
+            examples.release()
+            raise
     # The latest arrival among all batches so far, which may have come in any order.
     seen = AppendTable(spark, child(output_dir, "arrivals"), updates.select("received_at").schema)
 
@@ -117,12 +157,13 @@ def retraining_job(
             return
         (last_arrival,) = seen.read([version]).first()
         try:
-            models.train(enrolments.read(version), version, last_arrival, models.newest().model)
+            with examples.as_of(version) as rows:
+                models.train(rows, version, last_arrival, models.newest().model)
         except MissingClassError as error:
             log.warning("no model is published for batch %d: %s", batch_id, error)
 
     writer = checkpointed(updates, output_dir, "model_versions").foreachBatch(absorb)
-    return StreamJob(spark, writer, models.table.read)
+    return StreamJob(spark, writer, models.table.read, examples.release)
 
 
 def live_scoring_job(updates: DataFrame, output_dir: str) -> StreamJob:
@@ -181,6 +222,19 @@ def stream_model_refresh(
         return predictions()
 
 
+def _examples(enrolments: DataFrame) -> DataFrame:
+    rows = _SPLIT(learners.engagement_features(enrolments))
+    return rows.select(*ENROLMENT, "side", LABEL, *FEATURES)
+
+
+def _in_join_order(rows: DataFrame) -> DataFrame:
+    """Two cached tables in this layout are joined on the enrolment without a shuffle or a sort."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(setting, None) or machine_settings(spark).get(setting)
+    partitions = int(chosen or spark.conf.get(setting))
+    return rows.repartition(partitions, *ENROLMENT).sortWithinPartitions(*ENROLMENT)
+
+
 def _wall_clock(time: datetime | None) -> Column:
     """A zoneless literal. ``lit`` would read the value in the machine's time zone."""
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")

@@ -212,3 +212,50 @@ def test_few_outcomes_retrain_and_no_model_scores_what_it_may_have_seen(spark, t
 
     predictions = refresh.live_scoring_job(feed, out).catch_up()
     assert [row.model_version for row in predictions.collect()] == [0] * 40
+
+
+def test_retraining_derives_the_features_of_unchanged_enrolments_once(spark, tmp_path, monkeypatch):
+    derived, derive = spark.sparkContext.accumulator(0), learners.engagement_features
+
+    @F.udf("int")
+    def counted(learner_id, viewed):
+        derived.add(int(learner_id >= 100))
+        return viewed
+
+    def counting(rows):
+        return derive(rows).withColumn("viewed", counted("learner_id", "viewed"))
+
+    monkeypatch.setattr(learners, "engagement_features", counting)
+    records = [record(n, learner_id=n, completed_or_not=n % 2, nevents=n) for n in range(300)]
+    data_dir, out = write_tables(tmp_path, {"learner_records": records}), str(tmp_path / "out")
+    for n in (1, 2):
+        deliver(tmp_path, "learner_updates", [update(n, datetime(2025, 1, 1), learner_id=n)])
+    feed = stream_table(spark, data_dir, "learner_updates", batch_bytes=1)
+    refresh.retraining_job(learners.read_records(spark, data_dir), feed, out).catch_up()
+    assert refresh.ModelVersions(spark, out).table.versions() == [0, 1, 2]
+    assert derived.value == 200
+
+
+def test_examples_follow_changes_that_add_spoil_and_repair_enrolments(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = [record(n, learner_id=n, nevents=events) for n, events in enumerate([10, 11, -1])]
+    feed = [
+        update(number, datetime(2025, 1, number), learner_id=learner, nevents=events)
+        for number, (learner, events) in enumerate([(1, -1), (2, 22), (3, 23), (1, 31)], start=1)
+    ]
+    data_dir = write_tables(tmp_path, {"learner_records": records, "learner_updates": feed})
+    table = enrolments.open_enrolments(learners.read_records(spark, data_dir), str(tmp_path))
+    updates = read_table(spark, data_dir, "learner_updates")
+    enrolments.merge_updates(table, updates.where("update_id < 4"), 1)
+    enrolments.merge_updates(table, updates, 2)
+
+    examples = refresh.Examples(table)
+    versions = [{0: 10, 1: 11}, {0: 10, 2: 22, 3: 23}, {0: 10, 1: 31, 2: 22, 3: 23}]
+    for version, expected in enumerate(versions):
+        with examples.as_of(version) as rows:
+            found = rows.select("learner_id", F.round(F.expm1("log_nevents")).cast("int"))
+            assert_same_rows(found.collect(), expected.items())
+    loaded = examples.loaded
+    assert loaded.storageLevel.useMemory
+    examples.release()
+    assert not loaded.storageLevel.useMemory
