@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +14,7 @@ from finishline.models.training_set import TrainingSet
 from finishline.models.trees import fit_boosted_trees, fit_forest
 from finishline.models.variants import Variant, fit_variants, refit
 from finishline.operators.balancing import mark_downsample
-from finishline.operators.evaluation import area_under_roc, classification_metrics
-from finishline.operators.ordering import double_levels
+from finishline.operators.evaluation import areas_of_scores, classification_metrics
 from finishline.operators.outcomes import class_counts
 from finishline.runtime import evaluate_now, in_parallel, small_frame
 
@@ -120,7 +119,7 @@ def tune_penalty(
         for penalty in grid
     }
     validation = train.where(F.col("fold").isin(*rotations))
-    mean_area = _mean_areas(validation, data.label, models) if rotations else dict.fromkeys(grid)
+    mean_area = _mean_areas(validation, data, models) if rotations else dict.fromkeys(grid)
 
     best = max(grid, key=lambda p: (mean_area[p] or 0.0, p.strength, -p.l1_share))
     nearby = next(iter(models[best].values()), None)
@@ -131,22 +130,25 @@ def tune_penalty(
 
 
 def _mean_areas(
-    rows: DataFrame, label: str, models: Mapping[Penalty, Mapping[int, LogisticModel]]
+    rows: DataFrame, data: TrainingSet, models: Mapping[Penalty, Mapping[int, LogisticModel]]
 ) -> dict[Penalty, float]:
     """Each penalty's mean ROC area, with every row scored by the model that left its fold out.
 
     The log odds are ranked as they are. Beside an outlier, ordinary rows differ very little.
     """
-
-    def out_of_fold(by_fold: Mapping[int, LogisticModel]) -> Column:
-        own = (F.when(F.col("fold") == fold, model.log_odds()) for fold, model in by_fold.items())
-        return F.coalesce(*own)
-
-    odds = F.posexplode(F.array(*map(out_of_fold, models.values()))).alias("setting", "log_odds")
-    by = ["setting", "fold"]
-    tallies = rows.select("fold", label, odds).groupBy(*by, "log_odds").agg(*class_counts(label))
-    areas = area_under_roc(tallies, by, double_levels("log_odds"))
-    means = dict(areas.groupBy("setting").avg("roc_auc").collect())
+    # The JVM does not compile very long methods. One branch per fold, without null checks, keeps
+    # the generated code short enough.
+    known = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in data.features}
+    rows, names = rows.withColumns(known), [f"log_odds_{place}" for place in range(len(models))]
+
+    def out_of_fold(fold: int) -> DataFrame:
+        odds = (by_fold[fold].log_odds() for by_fold in models.values())
+        return rows.where(F.col("fold") == fold).withColumns(dict(zip(names, odds)))
+
+    scored = reduce(DataFrame.union, map(out_of_fold, next(iter(models.values()))))
+    scores = [F.col(name) for name in names]
+    areas = areas_of_scores(scored, data.label, scores, "fold", data.train_counts.total)
+    means = dict(areas.groupBy("place").avg("roc_auc").collect())
     # Rounding keeps the order in which equal areas were added up from deciding a tie.
     return {penalty: round(means[setting], 12) for setting, penalty in enumerate(models)}
 

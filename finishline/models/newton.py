@@ -23,6 +23,7 @@ MAX_STEPS = 100
 _SMALL_GAIN = 1e-6
 _ROUNDING = 1e-12
 _MAX_SWEEPS = 1000
+_CODEC = "zstd"
 
 
 class Search(NamedTuple):
@@ -38,17 +39,35 @@ class Search(NamedTuple):
         return self.point if self.done else self.best
 
 
+def pack_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of ``example`` arrays into one compressed matrix, a column per example."""
+    for batch in filter(len, batches):
+        values = batch["example"].flatten().to_numpy(zero_copy_only=False)
+        matrix = values.reshape(len(batch), -1).T
+        block = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
+        yield pa.record_batch({"shape": [matrix.shape], "block": [block]})
+
+
 def variant_sums(
-    batches: Iterator[pa.RecordBatch],
-    features: Sequence[str],
-    trials: Sequence[tuple[str, np.ndarray]],
+    batches: Iterator[pa.RecordBatch], trials: Sequence[tuple[int, np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
-    """A partition's sums for every trial (a weight column and a point), numbered by ``slot``."""
-    total = None
-    for batch in batches:
-        design, label = _design(batch, features), np.asarray(batch["label"], float)
-        parts = [_sums(point, design, label, np.asarray(batch[name])) for name, point in trials]
-        total = np.concatenate(parts) + (0.0 if total is None else total)
+    """A partition's sums for every trial (a weight's number and a point), numbered by ``slot``.
+
+    The input comes from :func:`pack_examples`: a design matrix, the labels, and then the weights.
+    """
+    total, width = None, len(trials[0][1])
+    for matrix in _unpack(batches):
+        parts = {}
+        for number in {number for number, _ in trials}:
+            weight = matrix[width + 1 + number]
+            used = np.compress(weight != 0, matrix[: width + 1], axis=1)
+            design, label, weight = used[:width], used[width], weight[weight != 0]
+            moments = _moments(design, weight)
+            for place, (own, point) in enumerate(trials):
+                if own == number:
+                    parts[place] = _sums(point, design, label, weight, moments)
+        sums = np.concatenate([parts[place] for place in range(len(trials))])
+        total = sums if total is None else total + sums
     if total is not None:
         yield pa.record_batch({"slot": np.arange(len(total)), "value": total})
 
@@ -140,7 +159,14 @@ def _minimise(matrix: np.ndarray, pull: np.ndarray, lasso: float, start: np.ndar
     return x
 
 
-def _design(examples: pd.DataFrame | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for (height, length), block in zip(batch["shape"].to_pylist(), batch["block"]):
+            raw = pa.decompress(block.as_buffer(), 8 * height * length, _CODEC)
+            yield np.frombuffer(raw).reshape(height, length)
+
+
+def _design(examples: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
     return np.array([np.ones(len(examples)), *(np.asarray(examples[name]) for name in features)])
 
 
@@ -149,8 +175,17 @@ def _arrays(examples: pd.DataFrame, features: Sequence[str]) -> tuple[np.ndarray
     return _design(examples, features), label, weight
 
 
+def _moments(design: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weighted sums of the design and its squares, which are the same at every point."""
+    return np.concatenate([design @ weight, np.square(design) @ weight])
+
+
 def _sums(
-    point: np.ndarray, design: np.ndarray, label: np.ndarray, weight: np.ndarray
+    point: np.ndarray,
+    design: np.ndarray,
+    label: np.ndarray,
+    weight: np.ndarray,
+    moments: np.ndarray | None = None,
 ) -> np.ndarray:
     """Weighted sums of the loss, the design, its squares, the gradient and the Hessian."""
     margin = point @ design
@@ -159,8 +194,7 @@ def _sums(
     return np.concatenate(
         [
             [weight @ (np.maximum(margin, 0) - label * margin + np.log1p(decay))],
-            design @ weight,
-            np.square(design) @ weight,
+            _moments(design, weight) if moments is None else moments,
             design @ (weight * (chance - label)),
             ((design * (weight * decay / np.square(1 + decay))) @ design.T).ravel(),
         ]

@@ -18,6 +18,10 @@ from finishline.errors import ConvergenceWarning
 from finishline.models import newton
 from finishline.models.logistic import LogisticModel, Penalty
 from finishline.models.training_set import TrainingSet
+from finishline.runtime import cached
+
+# A pass costs so little per row that smaller tasks spend their time calling on Python.
+_ROWS_PER_TASK = 250_000
 
 
 class Variant(NamedTuple):
@@ -42,19 +46,15 @@ def fit_variants(
     origin = np.array(start.point(data.features)) if start else np.zeros(1 + len(data.features))
     searches = dict.fromkeys(variants, newton.Search(origin, origin))
     weights = sorted({variant.weight for variant in searches})
-    examples = data.train.select(
-        F.col(data.label).alias("label"),
-        *(F.col(name).cast("double") for name in weights),
-        *data.standardised(),
-    )
-
-    for _ in range(newton.MAX_STEPS):
-        running = {variant: search for variant, search in searches.items() if not search.done}
-        if not running:
-            break
-        for variant, sums in zip(running, _add_up(examples, data.features, running)):
-            allowed = [name not in variant.without for name in data.features]
-            searches[variant] = newton.advance(running[variant], sums, *variant.penalty, allowed)
+
+    with cached(_packed(data, weights)) as blocks:
+        for _ in range(newton.MAX_STEPS):
+            running = {variant: search for variant, search in searches.items() if not search.done}
+            if not running:
+                break
+            for (variant, search), sums in zip(running.items(), _add_up(blocks, weights, running)):
+                allowed = [name not in variant.without for name in data.features]
+                searches[variant] = newton.advance(search, sums, *variant.penalty, allowed)
 
     if unfinished := [variant for variant, search in searches.items() if not search.done]:
         message = f"{unfinished} did not converge in {newton.MAX_STEPS} steps"
@@ -71,12 +71,22 @@ def refit(data: TrainingSet, start: LogisticModel, penalty: Penalty = Penalty())
     return fit_variants(data, [variant], start)[variant]
 
 
+def _packed(data: TrainingSet, weights: list[str]) -> DataFrame:
+    """The train rows in blocks. Handing rows to Python one by one costs more than a step does."""
+    values = [F.lit(1), *data.standardised(), *map(F.col, (data.label, *weights))]
+    example = F.array(*(value.cast("double") for value in values)).alias("example")
+    cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + data.train_counts.total // (cores * _ROWS_PER_TASK))
+    examples = data.train.select(example).coalesce(tasks)
+    return examples.mapInArrow(newton.pack_examples, "shape array<long>, block binary")
+
+
 def _add_up(
-    examples: DataFrame, features: list[str], searches: Mapping[Variant, newton.Search]
+    blocks: DataFrame, weights: list[str], searches: Mapping[Variant, newton.Search]
 ) -> np.ndarray:
-    """One pass over the examples, giving a row of sums per search."""
-    trials = [(variant.weight, search.point) for variant, search in searches.items()]
-    task = partial(newton.variant_sums, features=features, trials=trials)
-    partials = examples.mapInArrow(task, "slot long, value double")
+    """One pass over the packed examples, giving a row of sums per search."""
+    trials = [(weights.index(variant.weight), search.point) for variant, search in searches.items()]
+    task = partial(newton.variant_sums, trials=trials)
+    partials = blocks.mapInArrow(task, "slot long, value double")
     totals = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     return totals.sort_by("slot")["value"].to_numpy().reshape(len(trials), -1)

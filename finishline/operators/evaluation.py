@@ -4,10 +4,12 @@ Inputs have a label of 0 or 1 and a ``score`` from 0 to 1. Scores are ranked at
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finishline.functions.draws import DEFAULT_SEED
 from finishline.functions.scores import (
     CELLS,
     DECISION_THRESHOLD,
@@ -16,11 +18,19 @@ from finishline.functions.scores import (
     decide,
     nine_decimals,
 )
+from finishline.operators import ranking
 from finishline.operators.ordering import Levels, so_far, unit_levels
 
+ROWS_PER_BAND = 1_000_000
+_DRAWS_PER_BAND = 1000
+
 
 def area_under_roc(
-    tallies: DataFrame, by: Sequence[str], levels: Levels, also_sum: Sequence[str] = ()
+    tallies: DataFrame,
+    by: Sequence[str],
+    levels: Levels,
+    also_sum: Sequence[str] = (),
+    wins: str | None = None,
 ) -> DataFrame:
     """Exact ``roc_auc`` per group, from ``completed`` and ``dropout`` counts per distinct value.
 
@@ -28,10 +38,13 @@ def area_under_roc(
     half. No pair is ever built: the wins within a band are the wins within its parts, plus
     each part's completions times the dropouts of the parts below. Wins are doubles because
     their number outgrows 64 bits long before the rows do.
+
+    If a tally stands for a range of values, the column ``wins`` gives the wins within it.
     """
     completed, dropout = F.col("completed").cast("double"), F.col("dropout")
     sums = [F.sum(name).alias(name) for name in ("_wins", "completed", "dropout", *also_sum)]
-    rows = tallies.withColumns({**levels, "_wins": completed * dropout / 2})
+    within = F.col(wins) if wins else completed * dropout / 2
+    rows = tallies.withColumns({**levels, "_wins": within})
     bands = list(levels)
     while bands:
         position = bands.pop()
@@ -42,6 +55,38 @@ def area_under_roc(
     return rows.withColumn("roc_auc", F.try_divide("_wins", completed * dropout)).drop("_wins")
 
 
+def areas_of_scores(
+    rows: DataFrame, label: str, scores: Sequence[Column], group: str, n_rows: int
+) -> DataFrame:
+    """Exact ``roc_auc`` of unrounded ``scores``, by their ``place`` and a few integer groups.
+
+    Unrounded scores seldom repeat, so tallying them would shuffle a row for each, several times.
+    Instead tasks sort them and send them once, in runs, to bands of about ``ROWS_PER_BAND`` rows.
+    As in a range shuffle, ``n_rows`` and a sample place the bands; the areas depend on neither.
+    """
+    scored = rows.select(
+        F.col(group).alias("group"),
+        F.col(label).alias("label"),
+        F.array(*scores).cast("array<double>").alias("scores"),
+    )
+    n_bands, edges = 1 + n_rows // ROWS_PER_BAND, [[]] * len(scores)
+    if n_bands > 1:
+        shares = [band / n_bands for band in range(1, n_bands)]
+        quantiles = (
+            F.percentile_approx(F.col("scores")[place], shares, 100 * n_bands)
+            for place in range(len(scores))
+        )
+        drawn = scored.sample(min(1.0, _DRAWS_PER_BAND / ROWS_PER_BAND), DEFAULT_SEED)
+        edges = [found or [] for found in drawn.agg(*quantiles).first()]
+    bands = (
+        scored.mapInArrow(partial(ranking.cut_runs, edges=edges), ranking.RUNS)
+        .groupBy(*ranking.BAND)
+        .applyInArrow(ranking.band_totals, ranking.BAND_TOTALS)
+    )
+    areas = area_under_roc(bands, ["place", "group"], {"band": F.col("band")}, wins="wins")
+    return areas.withColumnRenamed("group", group)
+
+
 def classification_metrics(
     scored: DataFrame, label: str, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:

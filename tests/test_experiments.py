@@ -1,10 +1,12 @@
 """Models fitted in shared passes equal brute-force optima that are fitted one by one."""
 
 import random
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from finishline import learners
 from finishline.errors import ConvergenceWarning
@@ -30,6 +32,20 @@ def test_shared_passes_agree_with_mllib(spark, sample_dir):
             assert model.point(FEATURES) == pytest.approx(expected, abs=0.005)
 
 
+def test_all_steps_of_a_fit_share_one_read_of_the_train_rows(spark, awkward_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(weight):
+        reads.add(1)
+        return weight
+
+    with learners.training_set(spark, awkward_dir) as data:
+        rows = data.rows.withColumn("class_weight", counted("class_weight"))
+        fit_variants(replace(data, rows=rows), [Variant(), Variant(penalty=Penalty(0.1, 0.5))])
+    assert reads.value == data.train_counts.total
+
+
 def test_a_refit_recovers_from_a_bad_start(spark, awkward_dir):
     train, _ = sides(usable_rows(awkward_dir))
     with learners.training_set(spark, awkward_dir) as data:
