course_motivation_totals: build subtotals from cells, not records

Symptom: Tasks held four hash table entries per enrolment, one for each subtotal level, which is what spills on large exports.
Evidence: On 2 million records the scan stage sent on 7,213,178 entries and held 134 MB in a task; the stage after it held 84 MB.
Fix: Merge records per learner, course and motivation, credit each learner to one cell of each group, and run the cube over the cells only.
Effect: at 1 GB of input CPU 484 -> 522 s, shuffle 1.01 -> 1.09 GB, spill 0.37 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 37 -> 44 s, peak JVM execution memory of a task 940 -> 268 MB; at 6 GB of input CPU 2435 -> 971 s, shuffle 5.32 -> 6.61 GB, spill 3.06 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 68 -> 14 s, peak JVM execution memory of a task 1778 -> 503 MB; with hot keys, at 1 GB of input CPU 578 -> 287 s, shuffle 0.99 -> 1.05 GB, spill 0.37 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 67 -> 6 s, peak JVM execution memory of a task 940 -> 268 MB.

@@ -1,12 +1,16 @@
 """Counts of dropouts and completions: overall, per group, ranked and with subtotals."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finishline.operators.joins import with_group_values
 from finishline.operators.ordering import so_far, totals_from_top, whole
+from finishline.runtime import shuffle_partitions
+
+_ROW_COUNTS = ("n_rows", "dropout", "completed")
 
 
 def outcome_name(label: Column, otherwise: str) -> Column:
@@ -103,25 +107,60 @@ def outcome_cube(
     level = F.concat_ws(
         "_", *(F.when(F.grouping(column) == 0, name) for column, name in dimensions.items())
     )
-    # A cube over no rows is empty. One uncounted row keeps the grand total in existence.
-    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_counted"))
+    cells, learner_counts = _additive_cells(rows, label, list(dimensions), learner)
+    learners_by_level = F.array(*map(_sum_or_zero, learner_counts))
+    # A cube over no rows is empty. One empty cell keeps the grand total in existence.
+    anchor = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n_rows"))
     cube = (
-        rows.select(*dimensions, label, learner, F.lit(True).alias("_counted"))
-        .unionByName(anchor, allowMissingColumns=True)
+        cells.unionByName(anchor, allowMissingColumns=True)
         .cube(*dimensions)
         .agg(
             F.when(level == "", "all").otherwise(level).alias("grouped_by"),
-            F.count_if("_counted").alias("n_rows"),
-            *class_counts(label),
-            F.count_distinct(learner).alias("n_learners"),
+            *(_sum_or_zero(name).alias(name) for name in _ROW_COUNTS),
+            learners_by_level[F.grouping_id()].alias("n_learners"),
         )
     )
     return cube.where((F.col("n_rows") > 0) | (F.col("grouped_by") == "all")).select(
         "grouped_by",
         *dimensions,
-        "n_rows",
-        "dropout",
-        "completed",
+        *_ROW_COUNTS,
         "n_learners",
         completion_rate().alias("completion_rate"),
     )
+
+
+def _additive_cells(
+    rows: DataFrame, label: str, dimensions: Sequence[str], learner: str
+) -> tuple[DataFrame, list[str]]:
+    """The finest groups of a cube, with counts that add up to those of every level.
+
+    Within each group of a level, a learner is credited to just one cell. Each level has its own
+    column of these credits, whose names are returned in the order of ``grouping_id``. Rows are
+    merged first, so even the busiest learner brings at most one row per cell to a task.
+    """
+    # Given no count, Spark would merge partitions by compressed size, though they are sorted twice.
+    visits = (
+        rows.groupBy(learner, *dimensions)
+        .agg(F.count("*").alias("n_rows"), *class_counts(label))
+        .repartition(shuffle_partitions(rows.sparkSession), learner)
+    )
+    is_credited = {}
+    for grouping_id, is_kept in enumerate(product((True, False), repeat=len(dimensions))):
+        kept = list(compress(dimensions, is_kept))
+        others = [name for name in dimensions if name not in kept]
+        group = Window.partitionBy(learner, *kept).orderBy(*others)
+        is_first = F.row_number().over(group) == 1 if others else F.lit(True)
+        is_credited[f"_learners_{grouping_id}"] = is_first & F.isnotnull(learner)
+    cells = (
+        visits.withColumns(is_credited)
+        .groupBy(*dimensions)
+        .agg(
+            *(F.sum(name).alias(name) for name in _ROW_COUNTS),
+            *(F.count_if(name).alias(name) for name in is_credited),
+        )
+    )
+    return cells, list(is_credited)
+
+
+def _sum_or_zero(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))

@@ -40,6 +40,11 @@ def machine_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": cores} if is_single_machine(spark) else {}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has chosen to suit its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the user left open, while the block runs."""

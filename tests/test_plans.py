@@ -71,6 +71,13 @@ def test_the_audit_shuffles_digests_and_no_text(final_plan):
     assert "hashpartitioning(digest" in plan and "line_text" not in plan
 
 
+def test_subtotals_multiply_only_cells_and_no_learners(final_plan):
+    plan = final_plan(reports.course_motivation_totals)
+    assert not re.search(r"Expand .*learner_id", plan)
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+    assert "partial_count" in plan[plan.rindex("Exchange") :]
+
+
 def test_filters_and_columns_reach_the_scan(final_plan):
     plan = final_plan(reports.motivation_pivot)
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan).groups()

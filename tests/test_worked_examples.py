@@ -138,3 +138,29 @@ def test_one_huge_value_does_not_overflow_the_statistics(scored, huge):
     assert correlation.single_column_power(rows, LABEL, ["score"]).first().correlation == expected
     summary = distributions.class_summaries(rows, LABEL, ["score"]).where(f"{LABEL} = 1").first()
     assert (summary.mean_value, summary.std_value) == pytest.approx((huge / 2, huge / math.sqrt(2)))
+
+
+def test_a_learner_counts_once_in_each_subtotal_and_null_is_a_group(spark, records_dir):
+    columns = ("learner_id", "course_id", "motivation_label", "completed_or_not")
+    enrolments = [
+        *[(1, "a", "fun", 0)] * 2,
+        (1, "a", None, 1),
+        (1, None, "fun", 1),
+        (2, "a", None, 2),
+        (None, None, None, 0),
+    ]
+    records = [record(n, **dict(zip(columns, row))) for n, row in enumerate(enrolments)]
+    assert_same_rows(
+        reports.course_motivation_totals(spark, records_dir(records)).collect(),
+        [
+            ("course_motivation", "a", "fun", 2, 2, 0, 1, 0.0),
+            ("course_motivation", "a", None, 2, 0, 1, 2, 1.0),
+            ("course_motivation", None, "fun", 1, 0, 1, 1, 1.0),
+            ("course_motivation", None, None, 1, 1, 0, 0, 0.0),
+            ("course", "a", None, 4, 2, 1, 2, 1 / 3),
+            ("course", None, None, 2, 1, 1, 1, 0.5),
+            ("motivation", None, "fun", 3, 2, 1, 1, 1 / 3),
+            ("motivation", None, None, 3, 1, 1, 2, 0.5),
+            ("all", None, None, 6, 3, 2, 2, 0.4),
+        ],
+    )
