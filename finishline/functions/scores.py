segment_metrics: merge scores before repeating them per dimension

Symptom: Every scored record was tripled before the first hash table, then shuffled twice in that form and sorted as wide rows, which is what spills on large exports.
Evidence: On 2 million records the scan stage sent on 5,460,014 tallies and held 117 MB in a task; the tally stage held 84 MB and the ranking stage 120 MB.
Fix: Merge equal rows first, repeat them per dimension afterwards, and deal them once by segment and score band to more, smaller tasks that tally and rank narrower rows, sorted band first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 448 s, shuffle 2.16 -> 1.77 GB, spill 0.39 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 839 -> 805 MB; at 6 GB of input CPU 3051 -> 2143 s, shuffle 10.97 -> 10.52 GB, spill 3.25 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 73 -> 39 s, peak JVM execution memory of a task 1544 -> 839 MB; with hot keys, at 1 GB of input CPU 567 -> 546 s, shuffle 2.10 -> 1.73 GB, spill 0.39 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 839 -> 805 MB.

@@ -42,11 +42,20 @@ def decide(score: Column, threshold: float = DECISION_THRESHOLD) -> Column:
     return (score > threshold).cast("int")
 
 
-def confusion_cells(label: Column, prediction: Column) -> list[Column]:
-    """Aggregates named as in ``CELLS``. A label other than 0 and 1 is in none of them."""
+def confusion_cells(label: Column, prediction: Column, copies: str | None = None) -> list[Column]:
+    """Aggregates named as in ``CELLS``. A label other than 0 and 1 is in none of them.
+
+    A row counts once, or as often as its column ``copies`` says.
+    """
+
+    def count(is_in_cell: Column) -> Column:
+        if copies is None:
+            return F.count_if(is_in_cell)
+        return F.sum(F.when(is_in_cell, F.col(copies)).otherwise(0))
+
     pairs = [(1, 1), (0, 1), (1, 0), (0, 0)]
     return [
-        F.count_if((label == actual) & (prediction == predicted)).alias(cell)
+        count((label == actual) & (prediction == predicted)).alias(cell)
         for cell, (actual, predicted) in zip(CELLS, pairs)
     ]
 

@@ -19,7 +19,9 @@ from finishline.functions.scores import (
     nine_decimals,
 )
 from finishline.operators import ranking
+from finishline.operators.distributions import name_at_place
 from finishline.operators.ordering import Levels, so_far, unit_levels
+from finishline.runtime import shuffle_partitions
 
 ROWS_PER_BAND = 1_000_000
 _DRAWS_PER_BAND = 1000
@@ -44,14 +46,15 @@ def area_under_roc(
     completed, dropout = F.col("completed").cast("double"), F.col("dropout")
     sums = [F.sum(name).alias(name) for name in ("_wins", "completed", "dropout", *also_sum)]
     within = F.col(wins) if wins else completed * dropout / 2
-    rows = tallies.withColumns({**levels, "_wins": within})
+    rows = tallies.withColumns(dict(levels))
     bands = list(levels)
     while bands:
         position = bands.pop()
-        band = Window.partitionBy(*by, *bands).orderBy(position)
+        # With the band first, the sort settles most comparisons without reading a group's text.
+        band = Window.partitionBy(*bands, *by).orderBy(position)
         below = F.sum(dropout).over(so_far(band)) - dropout
-        rows = rows.withColumn("_wins", F.col("_wins") + completed * below)
-        rows = rows.groupBy(*by, *bands).agg(*sums)
+        rows = rows.withColumn("_wins", within + completed * below)
+        rows, within = rows.groupBy(*by, *bands).agg(*sums), F.col("_wins")
     return rows.withColumn("roc_auc", F.try_divide("_wins", completed * dropout)).drop("_wins")
 
 
@@ -88,19 +91,37 @@ def areas_of_scores(
 
 
 def classification_metrics(
-    scored: DataFrame, label: str, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
+    scored: DataFrame,
+    label: str,
+    by: Sequence[str] = (),
+    threshold: float = DECISION_THRESHOLD,
+    copies: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Per group, from one pass: ``n_rows``, the confusion cells, their metrics and ``roc_auc``."""
-    score = F.col("score")
+    """Per group, from one pass: ``n_rows``, the confusion cells, their metrics and ``roc_auc``.
+
+    If equal rows have been merged, the column ``copies`` gives their number. Such rows need no
+    shuffle of their own for the tally: with ``partitions``, they are dealt by group and band to
+    that many tasks, which both tally and rank them. Either way only distinct scores are held.
+    """
+    score, levels = F.col("score"), unit_levels("score")
     tp, fp, fn, tn = map(F.col, CELLS)
+    keys = [*by, "score"]
+    rows = scored.withColumn("_predicted", decide(score, threshold))
+    rows = rows.withColumn("score", nine_decimals(score))
+    if partitions:
+        band, _ = levels
+        rows = rows.withColumns(levels).repartition(partitions, *by, band)
+        keys, levels = [*keys, band], {name: F.col(name) for name in levels}
     tallies = (
-        scored.groupBy(*by, nine_decimals(score).alias("score"))
-        .agg(*confusion_cells(F.col(label), decide(score, threshold)))
+        rows.groupBy(*keys)
+        .agg(*confusion_cells(F.col(label), F.col("_predicted"), copies))
         .withColumns({"completed": tp + fn, "dropout": fp + tn})
     )
-    totals = area_under_roc(tallies, by, unit_levels("score"), also_sum=CELLS)
+    totals = area_under_roc(tallies, by, levels, also_sum=["tp", "fp"])
     return (
-        totals.select(*by, *CELLS, "roc_auc")
+        totals.withColumns({"fn": F.col("completed") - tp, "tn": F.col("dropout") - fp})
+        .select(*by, *CELLS, "roc_auc")
         .fillna(0, list(CELLS))
         .withColumns({"n_rows": tp + fp + fn + tn, **cell_metrics()})
     )
@@ -133,6 +154,18 @@ def confusion_table(cells: DataFrame) -> DataFrame:
 
 
 def metrics_by_segment(scored: DataFrame, label: str, dimensions: Sequence[str]) -> DataFrame:
-    """:func:`classification_metrics` for every value of each text column in ``dimensions``."""
-    segments = scored.unpivot([label, "score"], list(dimensions), "dimension", "segment")
-    return classification_metrics(segments, label, by=["dimension", "segment"])
+    """:func:`classification_metrics` for every value of each text column in ``dimensions``.
+
+    Equal rows are merged first, which thins out a common score. Only then is a row repeated for
+    each dimension. Every dimension gets the tasks of two shuffles, as they both tally and rank.
+    """
+    merged = scored.groupBy(*dimensions, label, "score").agg(F.count("*").alias("_copies"))
+    segment = F.posexplode(F.array(*dimensions)).alias("place", "segment")
+    metrics = classification_metrics(
+        merged.select(segment, label, "score", "_copies"),
+        label,
+        by=["place", "segment"],
+        copies="_copies",
+        partitions=2 * len(dimensions) * shuffle_partitions(scored.sparkSession),
+    )
+    return metrics.select(name_at_place(dimensions).alias("dimension"), "*").drop("place")

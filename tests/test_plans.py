@@ -78,6 +78,16 @@ def test_subtotals_multiply_only_cells_and_no_learners(final_plan):
     assert "partial_count" in plan[plan.rindex("Exchange") :]
 
 
+def test_scores_are_merged_before_they_are_repeated_for_each_dimension(final_plan):
+    plan = re.sub(r"#\d+L?", "", final_plan(scorecard.segment_metrics))
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == [
+        "place, segment",
+        "place, segment, _score_band",
+        "course_id, motivation_label, gender, completed_or_not, score",
+    ]
+    assert "partial_count" in plan[plan.rindex("Exchange") :]
+
+
 def test_filters_and_columns_reach_the_scan(final_plan):
     plan = final_plan(reports.motivation_pivot)
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: struct<(.*)>", plan).groups()

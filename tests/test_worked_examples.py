@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from finishline.learners import LABEL
-from finishline.operators import correlation, curves, distributions
+from finishline.operators import correlation, curves, distributions, evaluation
 from finishline.operators.drift import stability_index
 from finishline.plans import events, outlook, reports, sampling, scorecard
 from finishline.runtime import small_frame
@@ -164,3 +164,27 @@ def test_a_learner_counts_once_in_each_subtotal_and_null_is_a_group(spark, recor
             ("all", None, None, 6, 3, 2, 2, 0.4),
         ],
     )
+
+
+def test_segments_count_every_copy_and_keep_nulls_and_dimensions_apart(spark):
+    # The second score is above the threshold, yet ties with the third at nine decimals.
+    rows = [
+        *[("x", None, 1, 0.9)] * 2,
+        ("x", "x", 1, 0.5 + 1e-12),
+        *[("x", None, 0, 0.5)] * 3,
+        (None, "x", 0, 0.7),
+        (None, None, 2, 0.1),
+        ("", None, 1, None),
+    ]
+    scores = small_frame(spark, rows, "a string, b string, label int, score double")
+    metrics = evaluation.metrics_by_segment(scores, "label", ["a", "b"])
+    assert_same_rows(
+        metrics.select("dimension", "segment", "tp", "fp", "fn", "tn", "roc_auc").collect(),
+        [
+            ("a", "x", 3, 0, 0, 3, 7.5 / 9),
+            ("a", None, 0, 1, 0, 0, None),
+            ("a", "", 0, 0, 0, 0, None),
+            ("b", "x", 1, 1, 0, 0, 0.0),
+            ("b", None, 2, 0, 0, 3, 1.0),
+        ],
+    )
